@@ -1,0 +1,29 @@
+"""Per-device state over a stream, with each batch's rows in order."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+Step = Callable[[str, pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple]]
+
+
+def fold_devices(rows: DataFrame, order: Sequence[str], step: Step, output_schema: str, state_schema: str) -> DataFrame:
+    """Call `step(device_id, rows, state)` for each device of a batch; it returns output rows and the new state.
+
+    A shuffle loses order and a stream cannot be sorted, so a device's rows of one batch are sorted
+    in the task. The source's intake limit bounds how many those are. State never expires.
+    """
+
+    def run(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        in_order = pd.concat(chunks, ignore_index=True).sort_values(list(order), ignore_index=True)
+        output, new_state = step(key[0], in_order, state.getOption)
+        state.update(new_state)
+        if len(output):
+            yield output
+
+    devices = rows.groupBy("device_id")
+    return devices.applyInPandasWithState(run, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)

@@ -1,0 +1,79 @@
+"""Detectors that also keep a record: of what they scored, or of how long each batch took."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from plumewatch.functions.times import from_epoch_minutes
+from plumewatch.model.alignment import RESULT_SCHEMA
+from plumewatch.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA, SCORED_COLUMNS, SERIES_SCHEMA
+from plumewatch.settings import Settings
+from plumewatch.sources.tables import AppendTable
+from plumewatch.streaming.detector import Detector
+
+POLL_SECONDS = 1
+SECONDS_PER_READING = 0.0005
+LOAD_SCHEMA = "batch_id bigint, n_rows bigint, n_devices bigint, busiest_device_rows bigint"
+TIMING_SCHEMA = "batch_id bigint, n_models bigint, duration_seconds double"
+
+
+class JournalingDetector(Detector):
+    """Also notes in `journal` which raw message each scored reading came from, and its record number."""
+
+    def __init__(self, spark: SparkSession, settings: Settings) -> None:
+        super().__init__(spark, settings)
+        schema = f"{MESSAGE_ID_SCHEMA}, {SERIES_SCHEMA}, {RESULT_SCHEMA}"
+        self.journal = AppendTable(spark, settings.table_folder("detector_journal"), schema)
+
+    def publish(self, scored: DataFrame, name: str) -> None:
+        super().publish(scored, name)
+        timed = scored.withColumn("event_time", from_epoch_minutes(F.col("minute")))
+        self.journal.append(timed.select(*MESSAGE_ID, *SCORED_COLUMNS), name)
+
+
+def intake_for_deadline(seconds: float, n_cores: int, busiest_share: float = 1 / 3) -> int:
+    """Messages per batch such that the models take at most a quarter of the deadline.
+
+    A device is scored on one core, so the busiest device's share limits what more cores can add.
+    """
+    return max(1, int(seconds / 4 / SECONDS_PER_READING / max(busiest_share, 1 / n_cores)))
+
+
+class TimedDetector(Detector):
+    """Also notes each batch's size in `loads`, to be held against its duration."""
+
+    def __init__(self, spark: SparkSession, settings: Settings) -> None:
+        super().__init__(spark, settings)
+        self.loads = AppendTable(spark, settings.table_folder("detector_loads"), LOAD_SCHEMA)
+
+    def publish(self, scored: DataFrame, name: str) -> None:
+        super().publish(scored, name)
+        devices = scored.groupBy("device_id").count()
+        load = devices.agg(
+            F.lit(int(name.rpartition("-")[2])).cast("bigint").alias("batch_id"),
+            F.ifnull(F.sum("count"), F.lit(0)).alias("n_rows"),
+            F.count("*").alias("n_devices"),
+            F.ifnull(F.max("count"), F.lit(0)).alias("busiest_device_rows"),
+        )
+        self.loads.append(load, name)
+
+    def report(self, query: StreamingQuery, ideal_seconds: float = 3) -> DataFrame:
+        """Wait for the query to end and list its batches. The deadline is the batch interval; the first batch has none."""
+        timings, ended = {}, False
+        while not ended:
+            ended = query.awaitTermination(POLL_SECONDS)
+            for progress in query.recentProgress:
+                if "addBatch" in progress.durationMs:
+                    seconds = progress.durationMs["triggerExecution"] / 1000
+                    timings[progress.batchId] = (progress.batchId, progress.stateOperators[0].numRowsTotal, seconds)
+        timed = self.loads.read().join(self.spark.createDataFrame(list(timings.values()), TIMING_SCHEMA), "batch_id")
+        is_first, seconds = F.col("batch_id") == min(timings, default=0), F.col("duration_seconds")
+        return timed.withColumns(
+            {
+                "is_first": is_first,
+                "within_deadline": is_first | (seconds <= self.interval_seconds),
+                "within_ideal": seconds <= ideal_seconds,
+            }
+        )
