@@ -1 +1,5 @@
-"""Column expressions. All are built-in Spark functions and work on tables and streams alike."""
+"""Scalar expressions made of built-in Spark functions; they work on tables and streams alike.
+
+They take and return SQL text, for `selectExpr`, `where` and `F.expr`. Text reaches the JVM in one
+call instead of hundreds, which matters where a plan is built for each micro-batch.
+"""

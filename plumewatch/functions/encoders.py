@@ -2,48 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from plumewatch.model.config import DAYS_IN_RING, ModelConfig
 
 
-def bucket_in_range(value: Column, low: Column, high: Column, n_buckets: int) -> Column:
+def bucket_in_range(value: str, low: str, high: str, n_buckets: int) -> str:
     """The nearest of `n_buckets` evenly spaced levels from `low` to `high`; values outside are clipped."""
-    step = (high - low) / (n_buckets - 1)
-    clipped = F.least(F.greatest(value, low), high)
-    return F.floor((clipped - low + step / 2) / step).cast("int")
+    step = f"(({high} - {low}) / {n_buckets - 1})"
+    return f"int(floor((least(greatest({value}, {low}), {high}) - {low} + {step} / 2) / {step}))"
 
 
-def bucket(value: Column, config: ModelConfig) -> Column:
+def bucket(value: str, config: ModelConfig) -> str:
     """The bucket of a finite, non-null value in the model's own range."""
-    return bucket_in_range(value, F.lit(float(config.range_min)), F.lit(float(config.range_max)), config.n_buckets)
+    return bucket_in_range(value, f"{config.range_min}D", f"{config.range_max}D", config.n_buckets)
 
 
-def season_centre(time: Column, config: ModelConfig) -> Column:
+def season_centre(time: str, config: ModelConfig) -> str:
     """Where the day of the year lies on the season ring."""
-    return F.floor((F.dayofyear(time) - 1) * config.season_ring / DAYS_IN_RING).cast("int")
+    return f"int((dayofyear({time}) - 1) * {config.season_ring} div {DAYS_IN_RING})"
 
 
-def value_bits(bucket_no: Column, config: ModelConfig) -> Column:
+def value_bits(bucket_no: str, config: ModelConfig) -> str:
     """The adjacent bits that stand for a bucket; near buckets share most of them."""
-    return F.sequence(bucket_no, bucket_no + (config.value_bits - 1))
+    return f"sequence({bucket_no}, {bucket_no} + {config.value_bits - 1})"
 
 
-def season_bits(centre: Column, config: ModelConfig) -> Column:
+def season_bits(centre: str, config: ModelConfig) -> str:
     """The bits around a centre, wrapping at the turn of the year, ascending."""
     reach, ring = config.season_bits // 2, config.season_ring
-    first, last = F.pmod(centre - reach, F.lit(ring)), (centre + reach) % ring
-    wrapped = F.concat(F.sequence(F.lit(0), last), F.sequence(first, F.lit(ring - 1)))
-    return F.when(first <= last, F.sequence(first, last)).otherwise(wrapped)
+    first, last = f"pmod({centre} - {reach}, {ring})", f"pmod({centre} + {reach}, {ring})"
+    return f"if({first} <= {last}, sequence({first}, {last}), sequence(0, {last}) || sequence({first}, {ring - 1}))"
 
 
-def input_bits(centre: Column, bucket_no: Column, config: ModelConfig) -> Column:
+def input_bits(centre: str, bucket_no: str, config: ModelConfig) -> str:
     """The on-bits of the whole input vector, ascending: season first, then measurement."""
-    return F.concat(season_bits(centre, config), value_bits(bucket_no + config.season_ring, config))
+    return f"concat({season_bits(centre, config)}, {value_bits(f'{bucket_no} + {config.season_ring}', config)})"
 
 
-def as_text(positions: Column | str) -> Column:
+def as_text(positions: str) -> str:
     """A list of positions joined by commas."""
-    column = F.col(positions) if isinstance(positions, str) else positions
-    return F.array_join(column.cast("array<string>"), ",")
+    return f"array_join(cast({positions} AS array<string>), ',')"

@@ -10,48 +10,44 @@ from plumewatch.schema import ALERT_THRESHOLD, DEVICE_CODES
 NUMBER_PATTERN = r"\A *+[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+ *+\z"
 TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}\z"
 
+# The five codes joined by '-', unchanged; a null code is written 'null'.
+DEVICE_ID = "concat_ws('-', " + ", ".join(f"ifnull({code}, 'null')" for code in DEVICE_CODES) + ")"
 
-def device_id() -> Column:
-    """The five codes joined by '-', unchanged; a null code is written 'null'."""
-    return F.concat_ws("-", *(F.coalesce(code, F.lit("null")) for code in DEVICE_CODES))
+# The GMT date and time as a zoneless timestamp; null unless they name a real minute.
+EVENT_TIME = f"""
+    CASE WHEN date_gmt || ' ' || time_gmt RLIKE r'{TIME_PATTERN}'
+    THEN try_cast(date_gmt || ' ' || time_gmt AS timestamp_ntz) END"""
 
+# Why a typed reading cannot be scored, or null if it can.
+SERIES_FAULT = "CASE WHEN event_time IS NULL THEN 'bad_time' WHEN measurement IS NULL THEN 'bad_measurement' END"
 
-def event_time() -> Column:
-    """The GMT date and time as a zoneless timestamp; null unless they name a real minute."""
-    text = F.concat("date_gmt", F.lit(" "), "time_gmt")
-    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
-
-def is_finite(value: Column) -> Column:
+def is_finite(value: str) -> str:
     """False for infinities and NaN, which Spark orders above infinity."""
-    return F.abs(value) < float("inf")
+    return f"abs({value}) < double('inf')"
 
 
-def number(text: Column) -> Column:
+def number(text: str) -> str:
     """A finite decimal with optional sign, exponent and outer spaces; null for any other text."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(NUMBER_PATTERN) & is_finite(value), value)
+    value = f"try_cast({text} AS double)"
+    return f"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' AND {is_finite(value)} THEN {value} END"
 
 
 def is_flagged(threshold: float = ALERT_THRESHOLD) -> Column:
     """Whether the row's anomaly score reaches the threshold."""
-    return F.col("anomaly") >= threshold
-
-
-def series_fault() -> Column:
-    """Why a typed reading cannot be scored, or null if it can."""
-    return F.when(F.isnull("event_time"), "bad_time").when(F.isnull("measurement"), "bad_measurement")
+    return F.expr(f"anomaly >= {float(threshold)}D")
 
 
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def with_columns_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 
     Catalyst copies a projected expression into every later filter on it, but not a generator's output.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+    members = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
+    return rows.selectExpr("*", f"inline(array(struct({members})))")
 
 
 def with_series_columns(readings: DataFrame) -> DataFrame:
     """Add `device_id`, `event_time` and `measurement`; the last two are null where the text is invalid."""
-    typed = with_columns_once(readings, event_time=event_time(), measurement=number(F.col("sample_measurement")))
-    return typed.withColumn("device_id", device_id())
+    typed = with_columns_once(readings, event_time=EVENT_TIME, measurement=number("sample_measurement"))
+    return typed.selectExpr("*", f"{DEVICE_ID} AS device_id")

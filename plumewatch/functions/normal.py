@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Hart's rational approximation of the normal tail (Computer Approximations, 1968), highest power first.
 TAIL_NUMERATOR = (
     0.0352624965998911,
@@ -30,12 +27,12 @@ TAIL_DENOMINATOR = (
 TAIL_UNDERFLOWS_AT = 40.0
 
 
-def normal_cdf(z: Column) -> Column:
+def normal_cdf(z: str) -> str:
     """P(Z <= z), within 1e-14."""
-    distance = F.least(F.abs(z), F.lit(TAIL_UNDERFLOWS_AT))
+    distance = f"least(abs({z}), {TAIL_UNDERFLOWS_AT}D)"
 
-    def polynomial(coefficients: tuple[float, ...]) -> Column:
-        return reduce(lambda value, coefficient: value * distance + coefficient, coefficients)
+    def polynomial(coefficients: tuple[float, ...]) -> str:
+        return reduce(lambda value, term: f"({value} * {distance} + {term})", (f"{term}D" for term in coefficients))
 
-    tail = F.exp(-distance * distance / 2) * polynomial(TAIL_NUMERATOR) / polynomial(TAIL_DENOMINATOR)
-    return F.when(z > 0, 1 - tail).when(z <= 0, tail)
+    tail = f"exp(-{distance} * {distance} / 2) * {polynomial(TAIL_NUMERATOR)} / {polynomial(TAIL_DENOMINATOR)}"
+    return f"CASE WHEN {z} > 0 THEN 1 - {tail} WHEN {z} <= 0 THEN {tail} END"

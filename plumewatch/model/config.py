@@ -29,6 +29,7 @@ class ModelConfig:
     n_active_columns: int = 40
     potential_share: float = 0.8
     pooler_connected: int = 1000
+    pooler_strongest_start: int = 4000
     pooler_gain: int = 1
     pooler_loss: int = 5
 
@@ -55,6 +56,8 @@ class ModelConfig:
             (self.n_buckets >= 2, "n_buckets must be at least 2"),
             (self.season_bits % 2 == 1, "season_bits must be odd"),
             (self.season_bits <= self.season_ring, "season_radius_days must not exceed a year"),
+            (0 < self.pooler_connected <= self.pooler_strongest_start <= 10_000, "pooler strengths are 1..10,000"),
+            (0 <= self.pooler_gain <= 10_000 and 0 <= self.pooler_loss <= 10_000, "pooler steps are 0..10,000"),
             (0 < self.n_active_columns * self.cells_per_column < 4096, "1 to 4,095 cells may be active at once"),
             (0 < self.match_threshold <= self.activation_threshold, "match_threshold must be 1..activation_threshold"),
             (0 < self.new_synapses <= self.max_synapses_per_segment, "new_synapses must fit on a segment"),

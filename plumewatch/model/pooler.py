@@ -11,11 +11,15 @@ NO_SYNAPSE = -1
 
 
 def seeded_permanences(config: ModelConfig) -> np.ndarray:
-    """Columns x input bits of starting strengths; about half of the synapses start connected."""
+    """Columns x input bits of starting strengths; about half of the synapses start connected.
+
+    None starts near full strength. Unused synapses would then linger, and a column trained on one
+    value would go on winning for values far from it, which hides anomalies.
+    """
     random = np.random.RandomState(config.seed)
     shape = (config.n_columns, config.n_inputs)
     draw = random.random_sample(shape)
-    strong = random.randint(config.pooler_connected, FULL_STRENGTH + 1, shape, np.int16)
+    strong = random.randint(config.pooler_connected, config.pooler_strongest_start + 1, shape, np.int16)
     weak = random.randint(0, config.pooler_connected, shape, np.int16)
     strength = np.where(draw < config.potential_share / 2, strong, weak)
     return np.where(draw < config.potential_share, strength, NO_SYNAPSE)

@@ -39,7 +39,7 @@ def fault_detection_report(scored: DataFrame, labels: DataFrame, threshold: floa
         return F.expr(f"{time} >> parent_bits")
 
     blocks = (
-        scored.select("device_id", "anomaly", epoch_micros(F.col("event_time")).alias("at"))
+        scored.selectExpr("device_id", "anomaly", f"{epoch_micros('event_time')} AS at")
         .select("*", tiers)
         .withColumns({"block": F.expr("at >> bits"), "parent": parent_of("at")})
         .groupBy("device_id", "bits", "parent", "block")
@@ -52,7 +52,7 @@ def fault_detection_report(scored: DataFrame, labels: DataFrame, threshold: floa
     )
     ends = (
         _periods(labels.distinct())
-        .withColumns({"first": epoch_micros(F.col("starts_at")), "last": epoch_micros(F.col("ends_at"))})
+        .selectExpr("*", f"{epoch_micros('starts_at')} AS first", f"{epoch_micros('ends_at')} AS last")
         .select("*", tiers)
         .withColumn("parent", F.explode(F.array_distinct(F.array(parent_of("first"), parent_of("last")))))
     )

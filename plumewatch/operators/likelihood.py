@@ -42,5 +42,5 @@ def anomaly_likelihood(scored: DataFrame, long_window: int = 8000, short_window:
     spread = F.col("sum_2") - F.col("sum_1") ** 2 / n
     excess = F.col("recent_sum") / F.least(n, F.lit(short_window)) - F.col("sum_1") / n
     z = F.when(spread > 0, F.try_divide(excess, F.sqrt(spread / (n - 1))))
-    likelihood = F.ifnull(normal_cdf(F.col("z")), F.lit(0.5))
+    likelihood = F.expr(f"ifnull({normal_cdf('z')}, 0.5D)")
     return ordered.own(rows.withColumns(sums)).withColumn("z", z).select("seq", "device_id", likelihood.alias("likelihood"))

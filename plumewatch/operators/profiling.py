@@ -34,7 +34,7 @@ def clipping_report(readings: DataFrame, config: ModelConfig = ModelConfig()) ->
         F.count("*").alias("n_readings"),
         F.count_if(value < config.range_min).alias("n_below"),
         F.count_if(value > config.range_max).alias("n_above"),
-        F.count_distinct(bucket(value, config)).cast("int").alias("n_buckets"),
+        F.count_distinct(F.expr(bucket("measurement", config))).cast("int").alias("n_buckets"),
         F.min(value).alias("min_measurement"),
         F.max(value).alias("max_measurement"),
     )

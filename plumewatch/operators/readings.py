@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumewatch.functions.fields import device_id, series_fault, with_series_columns
+from plumewatch.functions.fields import DEVICE_ID, SERIES_FAULT, with_series_columns
 from plumewatch.operators.ordered import with_record_number
 from plumewatch.operators.skew import Census
 from plumewatch.schema import SERIES_COLUMNS
@@ -15,22 +15,22 @@ from plumewatch.schema import SERIES_COLUMNS
 
 def check_readings(readings: DataFrame) -> DataFrame:
     """Add the series columns and `reason`, which is null for a reading that can be scored."""
-    return with_series_columns(readings).withColumn("reason", series_fault())
+    return with_series_columns(readings).selectExpr("*", f"{SERIES_FAULT} AS reason")
 
 
 def usable_readings(readings: DataFrame) -> DataFrame:
     """The readings with a valid time and measurement, with the series columns added."""
-    return check_readings(readings).where(F.isnull("reason")).drop("reason")
+    return with_series_columns(readings).where("event_time IS NOT NULL AND measurement IS NOT NULL")
 
 
 def unusable_readings(readings: DataFrame) -> DataFrame:
     """The other readings, unchanged, with their `reason`."""
-    return check_readings(readings).where(F.isnotnull("reason")).select(*readings.columns, "reason")
+    return check_readings(readings).where("reason IS NOT NULL").drop(*SERIES_COLUMNS)
 
 
 def device_census(readings: DataFrame) -> Census:
     """Size the devices from the five code columns alone, without parsing anything."""
-    return Census.take(readings.select(device_id().alias("device_id")), ["device_id"])
+    return Census.take(readings.selectExpr(f"{DEVICE_ID} AS device_id"), ["device_id"])
 
 
 def to_series(readings: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def regional_events(
 ) -> DataFrame:
     """Each flagged row with its event: all flagged rows that a chain of near neighbours leads to."""
     span = minutes * 60_000_000
-    flagged = scored.where(is_flagged(threshold)).withColumn("at", epoch_micros(F.col("event_time")))
+    flagged = scored.where(is_flagged(threshold)).withColumn("at", F.expr(epoch_micros("event_time")))
     span_no = F.expr(f"(at - pmod(at, {span})) div {span}").alias("span")
     rows = materialize(flagged.select("seq", "device_id", "event_time", "at", span_no, *_position(distance_km)))
     placed = rows.where(F.isnotnull("x"))

@@ -19,7 +19,7 @@ def arrival_order_audit(readings: DataFrame) -> DataFrame:
     series = census.settle(usable_readings(readings).select("seq", *SERIES_COLUMNS))
     by_arrival = Ordered(series, census=census)
     timed = by_arrival.with_running_max(by_arrival.rows, "newest", F.col("event_time"))
-    timed = timed.select(*series.columns, minutes_between(F.col("event_time"), F.col("newest")).alias("late_by"))
+    timed = timed.selectExpr(*series.columns, f"{minutes_between('event_time', 'newest')} AS late_by")
 
     by_time = Ordered(census.settle(timed), order=["event_time", "seq"], before=1, census=census)
     seen_before = F.lag("event_time").over(by_time.window) == F.col("event_time")
@@ -40,7 +40,7 @@ def reading_gaps(readings: DataFrame, factor: float = 2) -> DataFrame:
     times = census.settle(usable_readings(readings).select("seq", "device_id", "event_time"))
     ordered = Ordered(times, order=["event_time", "seq"], before=1, census=census)
     pairs = ordered.own(ordered.rows.withColumn("gap_start", F.lag("event_time").over(ordered.window)))
-    minutes = minutes_between(F.col("gap_start"), F.col("event_time"))
+    minutes = F.expr(minutes_between("gap_start", "event_time"))
     steps = pairs.select("device_id", "gap_start", F.col("event_time").alias("gap_end"), minutes.alias("gap_minutes"))
     steps = steps.where(F.col("gap_minutes") > 0)
     most_frequent = F.min_by("gap_minutes", F.struct(-F.col("count"), "gap_minutes")).alias("usual_minutes")

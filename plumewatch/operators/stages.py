@@ -25,9 +25,7 @@ INPUTS_PER_TASK = 4_000
 
 def encode(series: DataFrame, config: ModelConfig = ModelConfig(), time: str = "event_time") -> DataFrame:
     """Add `season` and `bucket`: two integers that stand for the whole input vector through the shuffle."""
-    return series.withColumns(
-        {"season": season_centre(F.col(time), config), "bucket": bucket(F.col("measurement"), config)}
-    )
+    return series.selectExpr("*", f"{season_centre(time, config)} AS season", f"{bucket('measurement', config)} AS bucket")
 
 
 def pool_frozen(encoded: DataFrame, pooler_columns: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
@@ -52,7 +50,7 @@ def pool_frozen(encoded: DataFrame, pooler_columns: DataFrame, config: ModelConf
         encoded.sparkSession.range(n_inputs, numPartitions=n_inputs // INPUTS_PER_TASK + 1)
         .selectExpr(f"int(id div {config.n_buckets}) AS season", f"int(id % {config.n_buckets}) AS bucket")
         .mapInArrow(pool, "season int, bucket int, active_columns array<bigint>, min_overlap int")
-        .withColumn("active_columns", as_text("active_columns"))
+        .withColumn("active_columns", F.expr(as_text("active_columns")))
     )
     return encoded.join(F.broadcast(pooled) if n_inputs <= MAX_BROADCAST_INPUTS else pooled, ["season", "bucket"], "left")
 
@@ -90,7 +88,7 @@ def forecast(traces: DataFrame, config: ModelConfig = ModelConfig()) -> DataFram
         "seq",
         "device_id",
         "measurement",
-        bucket(F.col("measurement"), config).alias("bucket"),
+        F.expr(bucket("measurement", config)).alias("bucket"),
         F.sort_array(_as_set(F.col("active_cells"))).alias("active_cells"),
     )
     return fold_series(rows, ["device_id"], ["seq"], ForecastLearner(config)).rows.drop("active_cells")

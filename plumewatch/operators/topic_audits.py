@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumewatch.functions.fields import device_id
+from plumewatch.functions.fields import DEVICE_ID
 from plumewatch.functions.routing import home_partition, partition_of_hash, string_hash
 from plumewatch.schema import RAW_PARTITIONS, SERIES_COLUMNS
 from plumewatch.sources.csv_files import usable_lines
@@ -27,7 +27,7 @@ def routing_audit(messages: DataFrame, n_partitions: int = RAW_PARTITIONS) -> Da
         readable_messages(messages)
         .groupBy("device_id", "topic", "partition_no")
         .agg(F.count("*").alias("sent"), F.count_if(~has_own_key).alias("wrong_key"))
-        .withColumn("home_partition", home_partition(F.col("device_id"), n_partitions))
+        .withColumn("home_partition", F.expr(home_partition("device_id", n_partitions)))
     )
     return lanes.groupBy("device_id", "home_partition").agg(
         F.sum("sent").alias("n_messages"),
@@ -40,9 +40,9 @@ def routing_audit(messages: DataFrame, n_partitions: int = RAW_PARTITIONS) -> Da
 def partition_load(readings: DataFrame, sizes: Sequence[int] = (10, 20, 100), current: int = RAW_PARTITIONS) -> DataFrame:
     """Devices and readings per partition for each topic size, and the devices that would move from the current one."""
     each_size = F.explode(F.lit(list(sizes))).alias("n_partitions")
-    devices = readings.groupBy(device_id().alias("key")).count()
-    hashed = devices.select("count", string_hash(F.col("key")).alias("key_hash")).select("*", each_size)
-    routed = hashed.withColumn("partition_no", partition_of_hash(F.col("key_hash"), F.col("n_partitions")))
+    devices = readings.groupBy(F.expr(DEVICE_ID).alias("key")).count()
+    hashed = devices.selectExpr("count", f"{string_hash('key')} AS key_hash").select("*", each_size)
+    routed = hashed.withColumn("partition_no", F.expr(partition_of_hash("key_hash", "n_partitions")))
     every_partition = (
         readings.sparkSession.range(1, numPartitions=1)
         .select(each_size)
@@ -54,7 +54,7 @@ def partition_load(readings: DataFrame, sizes: Sequence[int] = (10, 20, 100), cu
         .agg(
             F.count("key_hash").alias("n_devices"),
             _total("count").alias("n_readings"),
-            F.count_if(F.col("partition_no") != partition_of_hash(F.col("key_hash"), current)).alias("n_moved"),
+            F.count_if(F.col("partition_no") != F.expr(partition_of_hash("key_hash", current))).alias("n_moved"),
         )
     )
 

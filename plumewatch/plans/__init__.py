@@ -8,6 +8,13 @@ from importlib.resources import files
 
 def equivalent_sql(query: str) -> str:
     """A DuckDB statement of what the named query returns, over views named after the tables."""
-    folder = files(__name__) / "sql"
-    terms, statement = ((folder / f"{name}.sql").read_text(encoding="utf-8") for name in ("common_terms", query))
-    return f"{terms}\nSELECT * FROM (\n{statement}\n)"
+    return with_common_terms(_read_sql(query))
+
+
+def with_common_terms(statement: str) -> str:
+    """Let a DuckDB statement use the shared definitions of usable readings, lines and messages."""
+    return f"{_read_sql('common_terms')}SELECT * FROM (\n{statement}\n)"
+
+
+def _read_sql(name: str) -> str:
+    return (files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

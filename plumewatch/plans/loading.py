@@ -23,7 +23,7 @@ KEY_AND_VALUE = ("string(msg_key) AS msg_key", "string(msg_value) AS msg_value")
 def scan_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read plain and already scored CSV files into the 28 wire fields, with each line's place in its file."""
     lines = read_lines(spark, with_csv_files(spark, data_dir).inbox)
-    return parse_lines(lines).where("readable").select(*LINE_ORDER, *WIRE_FIELDS)
+    return parse_lines(lines).where("readable").selectExpr(*LINE_ORDER, *WIRE_FIELDS)
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_enriched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the readable enriched messages into a table of the 28 wire fields."""
     messages = read_table(spark, data_dir, "enriched_messages")
-    return readable_messages(messages, TEXT_FIELDS).select(*MESSAGE_ID, *WIRE_FIELDS)
+    return readable_messages(messages, TEXT_FIELDS).selectExpr(*MESSAGE_ID, *WIRE_FIELDS)
 
 
 def to_series(spark: SparkSession, data_dir: str) -> DataFrame:

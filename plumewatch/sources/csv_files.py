@@ -6,13 +6,13 @@ whose parts follow each other in order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from plumewatch.functions.fields import number, series_fault, with_columns_once, with_series_columns
+from plumewatch.functions.fields import SERIES_FAULT, number, with_columns_once, with_series_columns
 from plumewatch.schema import LINE_ORDER, SCORE_FIELDS, SERIES_COLUMNS, TEXT_FIELDS, WIRE_FIELDS
 
 BLOCK = ("file_path", "file_block_start")
+EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 REJECT_COLUMNS = ("file_name", "line_no", "reason", "n_fields", "line_text")
 REJECT_SCHEMA = "file_name string, line_no bigint, reason string, n_fields int, line_text string"
 
@@ -28,32 +28,29 @@ def watch_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(F.col("value").alias("line_text"), *(f"_metadata.{name}" for name in BLOCK))
+    return text.selectExpr("value AS line_text", *(f"_metadata.{name}" for name in BLOCK))
 
 
 def number_lines(text: DataFrame) -> DataFrame:
     """Number lines within each input split and add the lines of earlier splits, so no task holds a whole file."""
-    folder = F.regexp_extract("file_path", "^(.*/file_name=[^/]*)/[^/]*$", 1)
-    delivery = F.when(folder != "", folder).otherwise(F.col("file_path"))
-    last_step = _unescape(F.substring_index(delivery, "/", -1))
-    name = F.when(folder != "", _unescape(F.substr(last_step, F.lit(len("file_name=") + 1)))).otherwise(last_step)
-    so_far = Window.partitionBy(delivery).orderBy(F.length("file_path"), *BLOCK)
-    blocks = (
-        text.groupBy(*BLOCK)
-        .count()
-        .select(*BLOCK, name.alias("file_name"), (F.sum("count").over(so_far) - F.col("count")).alias("lines_before"))
+    folder = "nullif(regexp_extract(file_path, '^(.*/file_name=[^/]*)/[^/]*$'), '')"
+    folder_name = _unescape(_unescape(f"regexp_extract(folder, 'file_name=(?:{EMPTY_NAME})?([^/]*)$')"))
+    plain_name = _unescape("substring_index(file_path, '/', -1)")
+    in_delivery = "PARTITION BY ifnull(folder, file_path) ORDER BY length(file_path), file_path, file_block_start"
+    counts = text.groupBy(*BLOCK).count().selectExpr("*", f"{folder} AS folder")
+    blocks = counts.selectExpr(
+        *BLOCK, f"ifnull({folder_name}, {plain_name}) AS file_name", f"sum(count) OVER ({in_delivery}) - count AS before"
     )
-    in_block = Window.partitionBy(*BLOCK).orderBy("read_order")
     return (
-        text.withColumn("read_order", F.monotonically_increasing_id())
-        .withColumn("line_in_block", F.row_number().over(in_block))
+        text.selectExpr("*", "monotonically_increasing_id() AS read_order")
+        .selectExpr("*", "row_number() OVER (PARTITION BY file_path, file_block_start ORDER BY read_order) AS in_block")
         .join(blocks, list(BLOCK))
-        .select("file_name", (F.col("lines_before") + F.col("line_in_block")).alias("line_no"), "line_text")
+        .selectExpr("file_name", "before + in_block AS line_no", "line_text")
     )
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _unescape(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -69,33 +66,28 @@ def parse_lines(lines: DataFrame, skip_header: bool = True) -> DataFrame:
     'short_line', 'bad_score', 'bad_time' and 'bad_measurement' that applies, or null. A line brings
     its own scores only if it has exactly 28 fields; otherwise they are 0.
     """
-    body = lines.where(F.col("line_no") != 1) if skip_header else lines
-    n_fields = F.size("fields")
     scores = {
-        name: F.when(n_fields == len(WIRE_FIELDS), number(F.get("fields", place))).otherwise(0.0)
+        name: f"if(size(fields) = {len(WIRE_FIELDS)}, {number(f'get(fields, {place})')}, 0D)"
         for place, name in enumerate(SCORE_FIELDS, len(TEXT_FIELDS))
     }
-    split = with_columns_once(body, fields=F.split("line_text", ","))
-    readings = with_columns_once(split, n_fields=n_fields, **scores).selectExpr(
-        *lines.columns,
-        "n_fields",
-        *(f"get(fields, {place}) AS {name}" for place, name in enumerate(TEXT_FIELDS)),
-        *SCORE_FIELDS,
+    lacks_score = " OR ".join(f"{name} IS NULL" for name in SCORE_FIELDS)
+    fault = f"CASE WHEN n_fields < {len(TEXT_FIELDS)} THEN 'short_line' WHEN {lacks_score} THEN 'bad_score' END"
+    split = with_columns_once(lines.where("line_no != 1") if skip_header else lines, fields="split(line_text, ',')")
+    readings = with_columns_once(split, n_fields="size(fields)", **scores).selectExpr(
+        "* EXCEPT (fields)", *(f"get(fields, {place}) AS {name}" for place, name in enumerate(TEXT_FIELDS))
     )
-    lacks_score = F.expr(" OR ".join(f"{name} IS NULL" for name in SCORE_FIELDS))
-    fault = F.when(F.col("n_fields") < len(TEXT_FIELDS), "short_line").when(lacks_score, "bad_score")
-    return with_series_columns(readings).withColumns(
-        {"readable": fault.isNull(), "reason": F.coalesce(fault, series_fault())}
+    return with_series_columns(readings).selectExpr(
+        "*", f"{fault} IS NULL AS readable", f"ifnull({fault}, {SERIES_FAULT}) AS reason"
     )
 
 
 def usable_lines(lines: DataFrame, skip_header: bool = True) -> DataFrame:
     """The lines that can be scored, parsed."""
-    return parse_lines(lines, skip_header).where(F.isnull("reason"))
+    return parse_lines(lines, skip_header).where("reason IS NULL")
 
 
 def screen_lines(lines: DataFrame, accepted_path: str, rejected_path: str, skip_header: bool = True) -> None:
     """Write two new tables: the readings that can be scored, and the other lines with their reason."""
     parsed = parse_lines(lines, skip_header)
-    parsed.where(F.isnull("reason")).select(*LINE_ORDER, *SERIES_COLUMNS, *WIRE_FIELDS).write.parquet(accepted_path)
-    parsed.where(F.isnotnull("reason")).select(*REJECT_COLUMNS).write.parquet(rejected_path)
+    parsed.where("reason IS NULL").selectExpr(*LINE_ORDER, *SERIES_COLUMNS, *WIRE_FIELDS).write.parquet(accepted_path)
+    parsed.where("reason IS NOT NULL").selectExpr(*REJECT_COLUMNS).write.parquet(rejected_path)

@@ -7,37 +7,36 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumewatch.functions.fields import device_id, series_fault, with_columns_once, with_series_columns
+from plumewatch.functions.fields import DEVICE_ID, SERIES_FAULT, with_columns_once, with_series_columns
 from plumewatch.functions.routing import home_partition
 from plumewatch.schema import SCORE_FIELDS, SERIES_FIELDS, TEXT_FIELDS, WIRE_FIELDS
 
 ENVELOPE = "__envelope__"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
-def json_object(names: Iterable[str]) -> Column:
+def json_object(names: Iterable[str]) -> str:
     """The named columns as a JSON object under their wire names; nulls are written, not left out."""
     fields = ", ".join(f"{name} AS {WIRE_FIELDS[name]}" for name in names)
-    return F.to_json(F.expr(f"struct({fields})"), {"ignoreNullFields": "false"})
+    return f"to_json(struct({fields}), map('ignoreNullFields', 'false'))"
 
 
-def with_scores_appended(text_object: Column) -> Column:
-    """Complete the JSON object of a reading's text fields with the row's four scores."""
-    scores = json_object(SCORE_FIELDS)
-    return F.concat(F.left(text_object, F.length(text_object) - 1), F.lit(","), F.substr(scores, F.lit(2)))
-
-
-def message_value() -> Column:
-    """The row's 28 wire fields as a JSON object in UTF-8."""
-    return json_object(WIRE_FIELDS).cast("binary")
+def message_value(text_object: str | None = None) -> Column:
+    """The row's 28 wire fields as a JSON object in UTF-8; the text fields may already be one, `text_object`."""
+    if text_object is None:
+        return F.expr(f"binary({json_object(WIRE_FIELDS)})")
+    return F.expr(f"binary(left({text_object}, length({text_object}) - 1) || ',' || substr({json_object(SCORE_FIELDS)}, 2))")
 
 
 def addressed(readings: DataFrame, n_partitions: int) -> DataFrame:
     """Add `partition_no` and `msg_key`, and 0 for the scores that the readings lack."""
-    missing = {name: F.lit(0.0) for name in SCORE_FIELDS if name not in readings.columns}
-    key = device_id()
-    return readings.withColumns({**missing, "partition_no": home_partition(key, n_partitions), "msg_key": key.cast("binary")})
+    return readings.selectExpr(
+        "*",
+        *(f"0D AS {name}" for name in SCORE_FIELDS if name not in readings.columns),
+        f"{home_partition(DEVICE_ID, n_partitions)} AS partition_no",
+        f"binary({DEVICE_ID}) AS msg_key",
+    )
 
 
 def decode_messages(messages: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
@@ -53,23 +52,20 @@ def decode_messages(messages: DataFrame, fields: Iterable[str] = ()) -> DataFram
         f"AND {payload} IS NOT NULL AND get(parsed.{ENVELOPE}, 1).{ENVELOPE}"
     )
     has_scores = " AND ".join(
-        f"left(ifnull(schema_of_variant({payload}.{wire}), 'VOID'), 6) IN ('VOID', 'BIGINT', 'DECIMA', 'DOUBLE')"
+        f"substring_index(ifnull(schema_of_variant({payload}.{wire}), 'VOID'), '(', 1) "
+        "IN ('VOID', 'BIGINT', 'DECIMAL', 'DOUBLE')"
         for wire in SCORE_FIELDS.values()
     )
-    parsed = with_columns_once(messages, parsed=_parse(F.col("msg_value"), [TEXT_FIELDS[name] for name in names]))
-    fault = f"CASE WHEN ({is_object}) IS NOT TRUE THEN 'bad_json' WHEN NOT ({has_scores}) THEN 'bad_score' END"
-    readings = with_columns_once(parsed, reason=F.expr(fault)).selectExpr(
-        *messages.columns,
-        "reason",
-        *(f"{payload}.{TEXT_FIELDS[name]} AS {name}" for name in names),
-        *(f"ifnull(try_cast({payload}.{wire} AS double), 0D) AS {name}" for name, wire in SCORE_FIELDS.items()),
-    )
-    return with_series_columns(readings).withColumns(
-        {
-            "device_id": F.when(~F.col("reason").eqNullSafe("bad_json"), F.col("device_id")),
-            "readable": F.isnull("reason"),
-            "reason": F.coalesce("reason", series_fault()),
-        }
+    readings = with_columns_once(
+        with_columns_once(messages, parsed=_parse([TEXT_FIELDS[name] for name in names])),
+        fault=f"CASE WHEN ({is_object}) IS NOT TRUE THEN 'bad_json' WHEN NOT ({has_scores}) THEN 'bad_score' END",
+        **{name: f"ifnull(try_cast({payload}.{wire} AS double), 0D)" for name, wire in SCORE_FIELDS.items()},
+    ).selectExpr("* EXCEPT (parsed)", *(f"{payload}.{TEXT_FIELDS[name]} AS {name}" for name in names))
+    return with_series_columns(readings).selectExpr(
+        "* EXCEPT (fault, device_id)",
+        "if(fault <=> 'bad_json', NULL, device_id) AS device_id",
+        "fault IS NULL AS readable",
+        f"ifnull(fault, {SERIES_FAULT}) AS reason",
     )
 
 
@@ -80,25 +76,25 @@ def readable_messages(messages: DataFrame, fields: Iterable[str] = ()) -> DataFr
 
 def usable_messages(messages: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     """The readable messages that also have a valid time and measurement, decoded."""
-    return decode_messages(messages, fields).where(F.isnull("reason"))
+    return decode_messages(messages, fields).where("reason IS NULL")
 
 
-def _parse(value: Column, properties: list[str]) -> Column:
+def _parse(properties: list[str]) -> str:
     """`from_json`, made strict and lossless.
 
     Spark stops reading after the first JSON value, so the text is put in an array before a closing
     mark: anything trailing breaks the array. Spark also respells a bare number in a text field
     (0.020 becomes 0.02), so those are quoted first. Scores are variants, which tell 0.5 from "0.5".
     """
-    bare_number = rf'"(?=\s*+:\s*+[-0-9])(?<="(?:{"|".join(properties)})")(\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])'
-    text = F.regexp_replace(F.try_validate_utf8(value.cast("string")), bare_number, '"$1"$2"')
+    names = "|".join(properties)
+    bare_number = rf'"(?=\s*+:\s*+[-0-9])(?<="(?:{names})")(\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])'
+    text = f"""regexp_replace(try_validate_utf8(string(msg_value)), r'{bare_number}', '"$1"$2"')"""
     members = [
         *(f"{wire}: string" for wire in properties),
         *(f"{wire}: variant" for wire in SCORE_FIELDS.values()),
         f"{ENVELOPE}: boolean",
     ]
-    return F.from_json(
-        F.concat(F.lit(f'{{"{ENVELOPE}":['), text, F.lit(f',{{"{ENVELOPE}":true}}]}}')),
-        f"{ENVELOPE} array<struct<{', '.join(members)}>>, damage string",
-        STRICT_JSON,
-    )
+    return f"""from_json(
+        '{{"{ENVELOPE}":[' || {text} || ',{{"{ENVELOPE}":true}}]}}',
+        '{ENVELOPE} array<struct<{", ".join(members)}>>, damage string',
+        {STRICT_JSON})"""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import threading
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plumewatch.settings import Settings
-from plumewatch.sources.storage import cached
+from plumewatch.sources.storage import cached, session_defaults
 from plumewatch.sources.topics import Topics
 
 # State never expires, so it is kept off the heap and only changes are uploaded.
@@ -22,7 +21,6 @@ STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_STARTING = threading.Lock()
 
 
 class StreamingJob(ABC):
@@ -73,23 +71,14 @@ class StreamingJob(ABC):
         return self._launch(stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", folder))
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        """A query copies the session's settings as it starts, so defaults are set only for that moment."""
         if self.settings.stop_when_drained:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{round(self.interval_seconds * 1000)} milliseconds")
         writer = writer.queryName(f"{self.name}-{zlib.crc32(self.checkpoint.encode()):08x}")
-        conf, cores = self.spark.conf, str(self.spark.sparkContext.defaultParallelism)
-        defaults = {**STATE_STORE, "spark.sql.shuffle.partitions": cores, **self.spark_defaults}
-        with _STARTING:
-            unset = [key for key in defaults if conf.get(key, None) is None]
-            try:
-                for key in unset:
-                    conf.set(key, defaults[key])
-                return writer.option("checkpointLocation", self.checkpoint).start()
-            finally:
-                for key in unset:
-                    conf.unset(key)
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with session_defaults(self.spark, {**STATE_STORE, **partitions, **self.spark_defaults}):
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
 
 class EnrichedConsumer(StreamingJob):

@@ -29,7 +29,7 @@ class JournalingDetector(Detector):
 
     def publish(self, scored: DataFrame, name: str) -> None:
         super().publish(scored, name)
-        timed = scored.withColumn("event_time", from_epoch_minutes(F.col("minute")))
+        timed = scored.withColumn("event_time", F.expr(from_epoch_minutes("minute")))
         self.journal.append(timed.select(*MESSAGE_ID, *SCORED_COLUMNS), name)
 
 

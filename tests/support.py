@@ -1,7 +1,9 @@
 """Helpers shared by the tests."""
 
 import math
+import uuid
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -50,3 +52,16 @@ def _close(one, other):
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
     return one == other
+
+
+def deliver(topics, messages):
+    """Append numbered messages to folder topics as one delivery, which a stream takes as one batch."""
+    topics.send_as_numbered(messages, messages["msg_value"], uuid.uuid4().hex)
+
+
+def lose_last_commit(job):
+    """Leave the checkpoint as a crash would that came after a batch's writes and before its commit."""
+    commits = Path(job.checkpoint, "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
