@@ -18,6 +18,8 @@ N_DRAWS = 509
 LOW_BITS = 12
 LOW_MASK = np.int32((1 << LOW_BITS) - 1)
 NEVER_DRAWN = np.iinfo(np.int32).max
+BYTE_ONES = np.full(32, 0x0101010101010101, np.uint64)
+TOP_BYTE = np.array(56, np.uint64)
 
 
 @dataclass
@@ -70,7 +72,13 @@ def remember(
 
 
 def _count(mask: np.ndarray) -> np.ndarray:
-    return np.einsum("ij->i", mask.view(np.uint8))
+    """True entries per row, eight at a time: times 0x0101...01, a word's bytes add up in its top byte."""
+    words = mask.view(np.uint64)
+    return (words.dot(BYTE_ONES[: words.shape[1]]) >> TOP_BYTE).view(np.int64)
+
+
+def _whole_words(width: int) -> int:
+    return -(-width // 8) * 8
 
 
 def _enlarged(array: np.ndarray, *shape: int) -> np.ndarray:
@@ -94,8 +102,11 @@ class _Cohort:
         self.active_mask = np.zeros(self.first_cell[-1], np.int8)
         self.active_mask[self.active] = -1
         self.choice_of_cell = np.zeros(self.first_cell[-1], np.int16)
+        self.cells_of_column = np.arange(self.first_cell[-1]).reshape(-1, config.cells_per_column)
+        levels = (0, FULL_STRENGTH, config.memory_connected, config.memory_loss, config.memory_gain + config.memory_loss)
+        self.zero, self.full, self.connected, self.loss, self.swing = (np.array(level, np.int8) for level in levels)
 
-        width = max(config.new_synapses, *(memory.strength.shape[1] for memory in memories))
+        width = _whole_words(max(config.new_synapses, *(memory.strength.shape[1] for memory in memories)))
         self.source = np.zeros((len(self.cell), width), np.intp)
         self.strength = np.zeros((len(self.cell), width), np.int8)
         self.n_segments = 1
@@ -108,7 +119,7 @@ class _Cohort:
         self.load = np.bincount(self.cell[1:], minlength=self.first_cell[-1]).reshape(-1, config.cells_per_column)
         self.depth = np.bincount(column, minlength=len(self.load))
         filled = np.arange(self.depth.max() + 1) < self.depth[:, None]
-        self.by_column = np.zeros(filled.shape, np.int32)
+        self.by_column = np.zeros(filled.shape, np.intp)
         self.by_column[filled] = column.argsort(kind="stable") + 1
 
     def run(self, columns: list[np.ndarray], predict: bool) -> list[Activity]:
@@ -147,56 +158,44 @@ class _Cohort:
 
     def _step(self, step: int, columns: np.ndarray, learning: np.ndarray, bursting: np.ndarray, repeated: bool) -> bool:
         """Fill in the learning cells and bursting columns; return whether the same input again changes nothing."""
-        config = self.config
         table = self.by_column.take(columns, 0)
         places = table.astype(bool).ravel().nonzero()[0]
-        segments = table.take(places).astype(np.intp)
+        segments, column_of = table.take(places), places // table.shape[1]
         strength = self.strength.take(segments, 0)
         live = strength & self.active_mask.take(self.source.take(segments, 0))
-        learns = _count(live >= config.memory_connected) >= config.activation_threshold
-        column_of = places // table.shape[1]
+        chosen = (_count(live >= self.connected) >= self.config.activation_threshold).nonzero()[0]
         bursting.fill(True)
-        bursting[column_of[learns]] = False
+        bursting[column_of.take(chosen)] = False
 
         unmatched = burst = bursting.nonzero()[0]
         if len(burst):
-            rivals = bursting.take(column_of).nonzero()[0]
-            merit = np.zeros(table.shape, np.uint8)
-            merit.put(places.take(rivals), _count(live.take(rivals, 0).astype(bool)))
+            merit = np.zeros(table.shape, np.int64)
+            merit.ravel()[places] = _count(live > self.zero)
             best = merit.take(burst, 0).argmax(axis=1) + burst * table.shape[1]
-            matched = merit.take(best) >= config.match_threshold
-            learns[places.searchsorted(best[matched])] = True
-            unmatched = burst[~matched]
-
-        chosen = learns.nonzero()[0]
-        segments, before, hits = segments.take(chosen), strength.take(chosen, 0), live.take(chosen, 0) > 0
-        after = hits.view(np.int8) * np.int8(config.memory_gain + config.memory_loss)
-        after += before
-        after -= np.int8(config.memory_loss)
-        self.strength[segments] = after = after.clip(np.int8(0), np.int8(FULL_STRENGTH))
-        cells = (columns * config.cells_per_column)[:, None] + np.arange(config.cells_per_column)
-        column_of = column_of.take(chosen)
-        learning[column_of, self.cell.take(segments) % config.cells_per_column] = True
-
-        n_hits = _count(hits)
+            matched = merit.take(best) >= self.config.match_threshold
+            chosen, unmatched = np.concatenate([chosen, places.searchsorted(best[matched])]), burst[~matched]
+
+        segments, before, hits = segments.take(chosen), strength.take(chosen, 0), live.take(chosen, 0) > self.zero
+        self.strength[segments] = after = (hits.view(np.int8) * self.swing - self.loss + before).clip(self.zero, self.full)
+        cells, n_hits, was_active = self.cells_of_column.take(columns, 0), _count(hits), self.active
+        self.active_mask[was_active] = 0
+        self.active_mask[self.cell.take(segments)] = -1
         if len(unmatched):
-            least_used = self.load.take(columns.take(unmatched), 0).argmin(axis=1)
-            learning[unmatched, least_used] = True
-            hosts = cells[unmatched, least_used]
+            hosts = cells[unmatched, self.load.take(columns.take(unmatched), 0).argmin(axis=1)]
+            self.active_mask[hosts] = -1
             if step == 0:
                 hosts = hosts[self.n_rows[hosts // self.n_cells] > 0]
             segments = np.concatenate([segments, self._add_segments(hosts)])
-            n_hits = _enlarged(n_hits, len(segments))
+            n_hits = np.concatenate([n_hits, np.zeros(len(hosts), np.int64)])
         short = (n_hits < self.wanted).nonzero()[0]
         if len(short):
-            self._grow(step, segments.take(short), n_hits.take(short))
+            self._grow(step, segments.take(short), self.wanted - n_hits.take(short))
 
-        was_active = self.active
+        learning[:] = self.active_mask.take(cells)
         self.active = self.learners = cells[learning]
         if len(burst):
             self.active = np.concatenate([self.learners, cells.take(burst, 0).ravel()])
-        self.active_mask[was_active] = 0
-        self.active_mask[self.active] = -1
+            self.active_mask[self.active] = -1
         quiet = repeated and not len(short) and not len(burst)
         return quiet and was_active.tobytes() == self.active.tobytes() and before.tobytes() == after.tobytes()
 
@@ -225,37 +224,44 @@ class _Cohort:
         self.cell[segments] = cells
         return np.concatenate([segments, reused]) if reused else segments
 
-    def _grow(self, step: int, segments: np.ndarray, n_hits: np.ndarray) -> None:
-        """Top each segment up with synapses from previous learning cells that it lacks.
-
-        A series' learning cells are its choices 1, 2, ...; new synapses take the weakest slots.
-        """
+    def _grow(self, step: int, segments: np.ndarray, n_new: np.ndarray) -> None:
+        """Give each segment `n_new` synapses from previous learning cells that it lacks, in its weakest slots."""
         strength = self.strength.take(segments, 0)
+        in_use = strength > self.zero
+        rows = np.arange(len(segments)).repeat(n_new)
+        nth = np.arange(len(rows)) - (n_new.cumsum() - n_new).take(rows)
+        sources = self._draw_sources(step, segments, in_use, rows, nth)
+
+        limit = self.config.max_synapses_per_segment
+        needed = min(max((_count(in_use) + n_new).tolist()), limit)
+        if strength.shape[1] < needed:
+            self._reserve(len(self.cell), _whole_words(needed))
+            strength = self.strength.take(segments, 0)
+        width = strength.shape[1]
+        weakest = (strength.astype(np.int32) << LOW_BITS) + np.arange(width, dtype=np.int32)
+        weakest[:, :limit].sort(axis=1)
+        slots = (weakest.take(rows * width + nth) & LOW_MASK) + (segments * width).take(rows)
+        self.source.ravel()[slots] = sources
+        self.strength.ravel()[slots] = self.config.memory_initial
+
+    def _draw_sources(
+        self, step: int, segments: np.ndarray, in_use: np.ndarray, rows: np.ndarray, nth: np.ndarray
+    ) -> np.ndarray:
+        """The `nth` pick of each of `segments[rows]`. A series' learning cells are its choices 1, 2 and so on."""
         series, cell = np.divmod(self.cell.take(segments), self.n_cells)
         before_first = self.learners.searchsorted(self.first_cell) - 1
         n_choices = before_first[1:] - before_first[:-1]
         self.choice_of_cell[self.learners] = np.arange(len(self.learners)) - before_first[:-1].repeat(n_choices)
-        taken = self.choice_of_cell.take(self.source.take(segments, 0)) * strength.astype(bool)
+        taken = self.choice_of_cell.take(self.source.take(segments, 0)) * in_use
         self.choice_of_cell[self.learners] = 0
 
         most = max(n_choices.tolist()) + 1
         tickets = self.draws[((self.n_rows + step).take(series) * 31 + cell) % N_DRAWS, :most]
-        tickets[np.arange(most) > n_choices.take(series)[:, None]] = NEVER_DRAWN
-        tickets.put(taken + np.arange(0, tickets.size, most)[:, None], NEVER_DRAWN)
+        if len(self.memories) > 1:
+            tickets[np.arange(most) > n_choices.take(series)[:, None]] = NEVER_DRAWN
+        tickets.ravel()[taken + np.arange(0, tickets.size, most)[:, None]] = NEVER_DRAWN
         tickets.sort(axis=1)
-        rows, nth = (np.arange(self.wanted, 0, -1, dtype=np.uint8) > n_hits[:, None]).nonzero()
-
-        width = strength.shape[1]
-        needed = int((_count(strength.astype(bool)).astype(int) - n_hits).max()) + self.wanted
-        if width < min(needed, self.config.max_synapses_per_segment):
-            width = min(needed + 7 & ~7, self.config.max_synapses_per_segment)
-            self._reserve(len(self.cell), width)
-            strength = self.strength.take(segments, 0)
-        weakest = (strength.astype(np.int32) << LOW_BITS) + np.arange(width, dtype=np.int32)
-        weakest.sort(axis=1)
-        slots = (weakest[rows, nth] & LOW_MASK) + (segments * width).take(rows)
-        self.source.put(slots, self.learners.take((tickets[rows, nth] & LOW_MASK) + before_first.take(series).take(rows)))
-        self.strength.put(slots, self.config.memory_initial)
+        return self.learners.take((tickets.take(rows * most + nth) & LOW_MASK) + before_first.take(series).take(rows))
 
     def _reserve(self, n_segments: int, width: int) -> None:
         used = slice(self.n_segments)

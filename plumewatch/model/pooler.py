@@ -8,6 +8,7 @@ from plumewatch.model.config import ModelConfig
 
 FULL_STRENGTH = 10_000
 NO_SYNAPSE = -1
+ROW_PADDING = 16
 
 
 def seeded_permanences(config: ModelConfig) -> np.ndarray:
@@ -36,7 +37,7 @@ class PoolerStart:
     def __init__(self, config: ModelConfig, permanences: np.ndarray | None = None) -> None:
         if permanences is None:
             permanences = seeded_permanences(config)
-        self.config, self.ring = config, config.season_ring
+        self.config = config
         self.exists = permanences >= 0
         self.permanences = permanences.clip(0, FULL_STRENGTH + config.pooler_loss).astype(np.int16)
         self.n_winners = min(config.n_active_columns, len(permanences))
@@ -48,15 +49,16 @@ class PoolerStart:
         self.patterns = np.vstack(
             [(bit < ring) & (from_season < config.season_bits), (from_bucket >= 0) & (from_bucket < config.value_bits)]
         )
-        self.patterns_with_bit = [np.flatnonzero(on) for on in self.patterns.T]
-
-        connected = (permanences >= config.pooler_connected).astype(np.float32)
-        self.rank = (self.patterns.astype(np.float32) @ connected.T).astype(np.int32) * -self.stride
+        self.rank = self.rank_of(self.patterns, permanences >= config.pooler_connected)
         self.rank[:ring] += np.arange(len(permanences), dtype=np.int32)
 
-    def best(self, rank: np.ndarray, season: int, bucket: int) -> np.ndarray:
-        """The winners' rank entries for one input, in no order."""
-        ranks = rank[season] + rank[self.ring + bucket]
+    def rank_of(self, patterns: np.ndarray, connected: np.ndarray) -> np.ndarray:
+        """Patterns x columns of `-overlap * stride`. Sums this small are exact in float32."""
+        return (patterns.astype(np.float32) @ connected.astype(np.float32).T).astype(np.int32) * -self.stride
+
+    def best(self, season_half: np.ndarray, bucket_half: np.ndarray) -> np.ndarray:
+        """The winners' ranks for one input, in no order."""
+        ranks = season_half + bucket_half
         ranks.partition(self.n_winners - 1)
         return ranks[: self.n_winners]
 
@@ -67,7 +69,6 @@ class Pooler:
     def __init__(self, start: PoolerStart) -> None:
         self.start = start
         self.permanences = start.permanences.copy()
-        self.rank = start.rank.copy()
         self.has_won = np.zeros(len(self.permanences), bool)
 
     def feed(self, seasons: np.ndarray, buckets: np.ndarray, overlaps: np.ndarray | None = None) -> np.ndarray:
@@ -77,38 +78,46 @@ class Pooler:
         only gain overlap from their own input, so a run of equal inputs is learned in one step.
         """
         start, config = self.start, self.start.config
-        longest_run = FULL_STRENGTH // max(config.pooler_gain, config.pooler_loss, 1)
-        opens = np.arange(len(buckets)) % longest_run == 0
-        opens[1:] |= (seasons[1:] != seasons[:-1]) | (buckets[1:] != buckets[:-1])
-        firsts = np.flatnonzero(opens)
-        lengths = np.diff(firsts, append=len(buckets))
-        on_bits = start.patterns[seasons[firsts]] | start.patterns[config.season_ring + buckets[firsts]]
-        steps = np.where(on_bits, np.int16(config.pooler_gain), np.int16(-config.pooler_loss))
+        firsts, lengths = _runs(seasons, buckets, FULL_STRENGTH // max(config.pooler_gain, config.pooler_loss, 1))
+        used, halves = np.unique(np.stack([seasons, buckets + config.season_ring], 1)[firsts], return_inverse=True)
+        patterns, rank = start.patterns[used], self._rank(used)
+        on_bits = patterns[halves[:, 0]] | patterns[halves[:, 1]]
+        steps = on_bits * np.int16(config.pooler_gain + config.pooler_loss) - np.int16(config.pooler_loss)
         steps *= lengths.astype(np.int16)[:, None]
 
-        winners = np.empty((len(firsts), start.n_winners), np.intp)
+        winners = np.empty((len(firsts), start.n_winners), np.int32)
+        of_pattern, of_column, worth = list(rank), rank.T, patterns.T * np.int32(start.stride)
         floor = np.zeros((start.n_winners, config.n_inputs), np.int16)
-        ceiling, connected = floor + FULL_STRENGTH, np.int16(config.pooler_connected)
-        for run, (season, bucket) in enumerate(zip(seasons[firsts].tolist(), buckets[firsts].tolist())):
-            columns = np.bitwise_and(start.best(self.rank, season, bucket), start.stride - 1, out=winners[run])
+        ceiling, connected = floor + FULL_STRENGTH, np.array(config.pooler_connected, np.int16)
+        column_mask, n_inputs = np.array(start.stride - 1, np.int32), config.n_inputs
+        for run, ((season, bucket), step, columns) in enumerate(zip(halves.tolist(), steps, winners)):
+            np.bitwise_and(start.best(of_pattern[season], of_pattern[bucket]), column_mask, columns)
+            columns = columns.astype(np.intp)
             before = self.permanences.take(columns, 0)
             if overlaps is not None:
-                rising = before[start.exists[columns] & on_bits[run]]
-                gained = config.pooler_gain * np.arange(lengths[run])
-                rising.sort()
-                overlaps[firsts[run] :][: lengths[run]] = len(rising) - rising.searchsorted(connected - gained)
-            after = before + steps[run]
+                rising = np.sort(before[start.exists.take(columns, 0) & on_bits[run]].astype(np.int32))
+                needed = config.pooler_connected - config.pooler_gain * np.arange(lengths[run], dtype=np.int32)
+                overlaps[firsts[run] :][: len(needed)] = len(rising) - rising.searchsorted(needed)
+            after = before + step
             self.permanences[columns] = np.minimum(np.maximum(after, floor, out=after), ceiling, out=after)
             for crossing in ((before >= connected) != (after >= connected)).ravel().nonzero()[0].tolist():
-                place, bit = divmod(crossing, floor.shape[1])
-                column = columns[place]
-                if start.exists[column, bit]:
-                    change = -start.stride if on_bits[run, bit] else start.stride
-                    self.rank[:, column][start.patterns_with_bit[bit]] += change
+                column, bit = columns.item(crossing // n_inputs), crossing % n_inputs
+                if start.exists.item(column, bit):
+                    ranks = of_column[column]
+                    (np.subtract if step.item(bit) > 0 else np.add)(ranks, worth[bit], ranks)
         self.has_won[winners] = True
         winners.sort(axis=1)
         return winners.repeat(lengths, axis=0)
 
+    def _rank(self, used: np.ndarray) -> np.ndarray:
+        """The shared table's rows for the patterns in use, corrected for what this series has rewired."""
+        start, won = self.start, np.flatnonzero(self.has_won)
+        now, at_first = (own[won] >= start.config.pooler_connected for own in (self.permanences, start.permanences))
+        # Rows of a power-of-two length would put a column's entries into one set of the processor's cache.
+        rank = np.pad(start.rank[used], [(0, 0), (0, ROW_PADDING)])[:, :-ROW_PADDING]
+        rank[:, won] += start.rank_of(start.patterns[used], (now & start.exists[won]).astype(np.int8) - at_first)
+        return rank
+
     def dump(self) -> dict[str, np.ndarray]:
         """Only columns that have won differ from the start, and their differences compress well."""
         won = np.flatnonzero(self.has_won)
@@ -116,9 +125,13 @@ class Pooler:
         return {"won": won.astype(np.int32), "change": change}
 
     def restore(self, saved: dict[str, np.ndarray]) -> None:
-        start, won = self.start, saved["won"]
-        self.has_won[won] = True
-        self.permanences[won] += saved["change"]
-        threshold = start.config.pooler_connected
-        rewired = (self.permanences[won] >= threshold).astype(np.float32) - (start.permanences[won] >= threshold)
-        self.rank[:, won] -= (start.patterns.astype(np.float32) @ rewired.T).astype(np.int32) * start.stride
+        self.has_won[saved["won"]] = True
+        self.permanences[saved["won"]] += saved["change"]
+
+
+def _runs(seasons: np.ndarray, buckets: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """First rows and lengths of the runs of equal inputs, cut so that a run's step fits 16 bits."""
+    opens = np.arange(len(buckets)) % longest == 0
+    opens[1:] |= (seasons[1:] != seasons[:-1]) | (buckets[1:] != buckets[:-1])
+    firsts = np.flatnonzero(opens)
+    return firsts, np.diff(firsts, append=len(buckets))

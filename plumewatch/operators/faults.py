@@ -5,6 +5,7 @@ Neither operator pairs every label of a device with every one of its readings.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,7 @@ from plumewatch.schema import ALERT_THRESHOLD
 
 # Nested blocks of time, as powers of two of a microsecond: an instant, 4.5 minutes, 19 hours, 204 days, all time.
 BLOCK_BITS = (0, 28, 36, 44, 62)
+BLOCK_SUMS = {"rows": "sum", "flags": "sum", "peak": "max", "first_flag": "min"}
 
 
 def _periods(labels: DataFrame) -> DataFrame:
@@ -32,30 +34,11 @@ def fault_detection_report(scored: DataFrame, labels: DataFrame, threshold: floa
     Readings are summed over nested blocks of time. A label is tiled by the largest blocks that fit
     inside it, and those all lie in the parent blocks of its two ends, which makes an equi-join.
     """
-    tiers = F.inline(F.array(*(F.expr(f"struct({own} AS bits, {up} AS parent_bits)") for own, up in pairwise(BLOCK_BITS))))
-    flagged = is_flagged(threshold)
-
-    def parent_of(time: str) -> Column:
-        return F.expr(f"{time} >> parent_bits")
-
-    blocks = (
-        scored.selectExpr("device_id", "anomaly", f"{epoch_micros('event_time')} AS at")
-        .select("*", tiers)
-        .withColumns({"block": F.expr("at >> bits"), "parent": parent_of("at")})
-        .groupBy("device_id", "bits", "parent", "block")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(flagged).alias("flags"),
-            F.max("anomaly").alias("peak"),
-            F.min(F.when(flagged, F.col("at"))).alias("first_flag"),
-        )
-    )
-    ends = (
-        _periods(labels.distinct())
-        .selectExpr("*", f"{epoch_micros('starts_at')} AS first", f"{epoch_micros('ends_at')} AS last")
-        .select("*", tiers)
-        .withColumn("parent", F.explode(F.array_distinct(F.array(parent_of("first"), parent_of("last")))))
+    periods = _periods(labels.distinct()).selectExpr(
+        "*", f"{epoch_micros('starts_at')} AS first", f"{epoch_micros('ends_at')} AS last"
     )
+    ends = _with_tiers(periods, BLOCK_BITS).withColumn("parent", _blocks_of_ends("parent_bits"))
+    blocks = _block_sums(scored, periods, threshold)
 
     def fits(block: str, bits: str) -> Column:
         return F.expr(f"({block} << {bits}) >= first AND (({block} + 1) << {bits}) - 1 <= last")
@@ -71,6 +54,32 @@ def fault_detection_report(scored: DataFrame, labels: DataFrame, threshold: floa
     )
 
 
+def _with_tiers(rows: DataFrame, block_bits: Sequence[int]) -> DataFrame:
+    tiers = ", ".join(f"struct({own} AS bits, {parent} AS parent_bits)" for own, parent in pairwise(block_bits))
+    return rows.selectExpr("*", f"inline(array({tiers}))")
+
+
+def _blocks_of_ends(bits: str | int) -> Column:
+    return F.expr(f"explode(array_distinct(array(shiftright(first, {bits}), shiftright(last, {bits}))))")
+
+
+def _block_sums(scored: DataFrame, periods: DataFrame, threshold: float) -> DataFrame:
+    """Sums over all long blocks, and over the short ones only where a label begins or ends."""
+    short, long = BLOCK_BITS[:3], BLOCK_BITS[2:]
+    sums = [F.expr(f"{fold}({name}) AS {name}") for name, fold in BLOCK_SUMS.items()]
+    readings = (
+        scored.withColumns({"at": F.expr(epoch_micros("event_time")), "flagged": is_flagged(threshold)})
+        .selectExpr("*", "1L AS rows", "bigint(flagged) AS flags", "anomaly AS peak", "if(flagged, at, NULL) AS first_flag")
+        .withColumn("stretch", F.shiftright("at", long[0]))
+    )
+    label_ends = periods.select("device_id", _blocks_of_ends(long[0]).alias("stretch")).distinct()
+    near_ends = readings.join(label_ends, ["device_id", "stretch"], "left_semi")
+    stretches = readings.groupBy("device_id", "stretch").agg(F.min("at").alias("at"), *sums)
+    tiered = _with_tiers(near_ends.select(stretches.columns), short).union(_with_tiers(stretches, long))
+    places = F.expr("at >> parent_bits").alias("parent"), F.expr("at >> bits").alias("block")
+    return tiered.groupBy("device_id", "bits", *places).agg(*sums)
+
+
 def learn_alert_threshold(
     scored: DataFrame,
     labels: DataFrame,

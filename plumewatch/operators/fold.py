@@ -74,7 +74,7 @@ def fold_series(
 
     relayed = None
     if census.hot:
-        sliced, n_slices = census.cut(rows.where(census.is_hot), order)
+        sliced, n_slices, _ = census.cut(rows.where(census.is_hot), order, census.task_rows)
         staged = materialize(sliced, SLICE)
         legs = [staged.where(F.col(SLICE) == leg).drop(SLICE) for leg in range(n_slices)]
         folder, baton = scratch_folder(spark, "relay"), models.where(census.is_hot)

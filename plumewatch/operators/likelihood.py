@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumewatch.functions.normal import normal_cdf
@@ -19,28 +19,28 @@ def anomaly_likelihood(scored: DataFrame, long_window: int = 8000, short_window:
     """
     if not 0 < short_window < long_window:
         raise ValueError("the short window must hold at least one row, and fewer than the long one")
-    ordered = Ordered(scored.select("seq", "device_id", "anomaly"), before=long_window - 1)
-    score, place = F.col("anomaly"), F.col("place")
-    block = Window.partitionBy(*ordered.group, "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    head, tail = block.orderBy("seq"), block.orderBy(F.desc("seq"))
-
-    rows = ordered.rows.withColumns({"place": ordered.position, "following": F.lead(score).over(ordered.window)})
-    rows = rows.withColumn("block", F.expr(f"place div {long_window}"))
-    rows = rows.withColumn("off_next", score - F.first("following").over(tail))
-    rows = rows.withColumns({f"tail_{power}": F.sum(F.col("off_next") ** power).over(tail) for power in (1, 2)})
-    rows = rows.withColumn("pivot", F.first(score).over(head))
-    rows = rows.withColumns({f"head_{power}": F.sum((score - F.col("pivot")) ** power).over(head) for power in (1, 2)})
-
-    sums = {}
-    for power in (1, 2):
-        earlier = F.lag(F.when(place % long_window > 0, F.col(f"tail_{power}")), long_window - 1).over(ordered.window)
-        sums[f"sum_{power}"] = F.col(f"head_{power}") + F.ifnull(earlier, F.lit(0.0))
-    recent = (F.lag(score, back).over(ordered.window) - F.col("pivot") for back in range(short_window))
-    sums["recent_sum"] = sum(F.ifnull(offset, F.lit(0.0)) for offset in recent)
-
-    n = F.least(place + 1, F.lit(long_window))
-    spread = F.col("sum_2") - F.col("sum_1") ** 2 / n
-    excess = F.col("recent_sum") / F.least(n, F.lit(short_window)) - F.col("sum_1") / n
-    z = F.when(spread > 0, F.try_divide(excess, F.sqrt(spread / (n - 1))))
-    likelihood = F.expr(f"ifnull({normal_cdf('z')}, 0.5D)")
-    return ordered.own(rows.withColumns(sums)).withColumn("z", z).select("seq", "device_id", likelihood.alias("likelihood"))
+    ordered = Ordered(scored.select("seq", "device_id", "anomaly"))
+    in_block = "PARTITION BY device_id, block ORDER BY place"
+    forwards, backwards = (f"OVER ({in_block} {way} ROWS UNBOUNDED PRECEDING)" for way in ("ASC", "DESC"))
+    whole = f"OVER ({in_block} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    first_place, powers = f"block * {long_window}", {"sum_1": "shifted", "sum_2": "shifted * shifted"}
+
+    tails = (f"sum(if(place < {first_place}, {power}, 0)) {backwards} AS tail_{name}" for name, power in powers.items())
+    sums = (
+        f"sum(if(place < {first_place}, 0, {power})) {forwards} "
+        f"+ lag(tail_{name}, {long_window - 1}, 0) OVER ({in_block}) AS {name}"
+        for name, power in powers.items()
+    )
+    spread = "(sum_2 - sum_1 * sum_1 / n)"
+    return (
+        ordered.rows.withColumns({"place": ordered.position, "last_place": ordered.length - 1})
+        .withColumn("own", F.expr(f"place div {long_window}"))
+        .withColumn("block", F.expr(f"explode(sequence(own, least(own + 1, last_place div {long_window})))"))
+        .withColumn("shifted", F.expr(f"anomaly - max(if(place = {first_place}, anomaly, NULL)) {whole}"))
+        .selectExpr("seq", "device_id", "block", "place", "shifted", *tails)
+        .selectExpr("*", *sums, f"avg(shifted) OVER ({in_block} ROWS {short_window - 1} PRECEDING) AS recent")
+        .where(f"place >= {first_place}")
+        .withColumn("n", F.expr(f"least(place + 1, {long_window})"))
+        .withColumn("z", F.expr(f"if({spread} > 0, try_divide(recent - sum_1 / n, sqrt({spread} / (n - 1))), NULL)"))
+        .selectExpr("seq", "device_id", f"ifnull({normal_cdf('z')}, 0.5D) AS likelihood")
+    )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from plumewatch.operators.skew import SLICE, Census
+from plumewatch.operators.skew import LENT, SLICE, Census
+from plumewatch.session import broadcast_if_small
 
 
 class Ordered:
@@ -18,8 +19,8 @@ class Ordered:
     is their number. `order` must be non-null and unique within a key.
 
     Without hot keys this is a plain window per key. A hot key is cut into slices that run in
-    parallel: each learns its first position from a broadcast of the slice sizes, and borrows copies
-    of the neighbouring rows that its frames reach, which `own` removes again.
+    parallel after the same single shuffle: each learns its first position from a broadcast of the
+    slice sizes, and borrows copies of the neighbouring rows that its frames reach.
     """
 
     def __init__(
@@ -44,52 +45,36 @@ class Ordered:
 
     def own(self, rows: DataFrame) -> DataFrame:
         """Drop borrowed rows, once all window functions have been applied."""
-        return rows.where("_own") if self._borrows else rows
+        return rows.where(f"{LENT} = 0") if self._borrows else rows
 
     def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the greatest non-null `value` from the key's first row up to this one, however far back that is."""
         so_far = F.max(value).over(self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         if not self.census.hot:
             return rows.withColumn(name, so_far)
-        earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        peaks = rows.where(self.census.is_hot).groupBy(*self.group).agg(F.max(value).alias("peak"))
-        carried = self._with_summary(rows.withColumn(name, so_far), peaks, _carried=F.max("peak").over(earlier))
+        peaks = self._hot_slices(rows).agg(F.max(value).alias("peak"))
+        carried = self._with_summary(rows.withColumn(name, so_far), peaks, f"max(peak) {self._earlier} AS _carried")
         return carried.withColumn(name, F.greatest(name, "_carried")).drop("_carried")
 
     def _split(self, order: Sequence[str], before: int, after: int) -> None:
-        census, whole = self.census, self.rows
-        sliced, _ = census.cut(whole, order)
-        hot = sliced.where(census.is_hot)
-        of_key = Window.partitionBy(*self.keys)
-        self.rows = self._with_summary(
-            hot if self._borrows else sliced,
-            hot.groupBy(*self.group).count(),
-            _first=F.sum("count").over(of_key.orderBy(SLICE)) - F.col("count"),
-            _length=F.sum("count").over(of_key),
-        )
-        self.position = self.position + F.coalesce("_first", F.lit(0))
-        self.length = F.coalesce("_length", self.length)
-        if not self._borrows:
-            return
-
-        # Exact positions allow even blocks, so it is known which blocks need a copy of each row.
-        size = max(census.slice_rows, before, after)
-        blocks = f"sequence(greatest(_position - {after}, 0) div {size}, (_position + {before}) div {size})"
-        copies = (
-            self.rows.withColumn("_position", self.position)
-            .withColumn(SLICE, F.explode(F.expr(blocks)))
-            .withColumn("_own", F.expr(f"{SLICE} = _position div {size}"))
-            .withColumn("_first", F.greatest(F.col(SLICE) * size - before, F.lit(0)))
-            .drop("_position")
-        )
-        cold = whole.where(~census.is_hot).withColumns({SLICE: F.lit(0), "_own": F.lit(True)})
-        self.rows = copies.unionByName(cold, allowMissingColumns=True)
-
-    def _with_summary(self, rows: DataFrame, per_slice: DataFrame, **columns: Column) -> DataFrame:
+        """Catalyst drops the join with the slice sizes again if neither `position` nor `length` is used."""
+        sliced, _, self._n_slices = self.census.cut(self.rows, order, self.census.piece_rows, before, after)
+        of_key = "PARTITION BY " + ", ".join(f"_group.{key}" for key in self.keys)
+        self._earlier = f"OVER ({of_key} ORDER BY _group.{SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        lent = F.col(LENT) if self._borrows else F.lit(0)
+        sizes = self._hot_slices(sliced).agg(F.count_if(lent == 0).alias("own"), F.count_if(lent == 1).alias("lead_in"))
+        first, length = f"ifnull(sum(own) {self._earlier}, 0) - lead_in", f"sum(own) OVER ({of_key})"
+        self.rows = self._with_summary(sliced, sizes, f"{first} AS _first", f"{length} AS _length")
+        self.position = self.position + F.ifnull("_first", F.lit(0))
+        self.length = F.ifnull("_length", self.length)
+
+    def _hot_slices(self, rows: DataFrame) -> GroupedData:
+        return rows.where(self.census.is_hot).withColumn("_group", F.struct(*self.group)).groupBy("_group")
+
+    def _with_summary(self, rows: DataFrame, per_slice: DataFrame, *columns: str) -> DataFrame:
         """Attach columns computed on one row per hot slice. Structs compare null keys as equal."""
-        group = F.struct(*self.group)
-        summary = per_slice.select(group.alias("_group"), *(column.alias(name) for name, column in columns.items()))
-        return rows.join(F.broadcast(summary), group == F.col("_group"), "left").drop("_group")
+        summary = broadcast_if_small(per_slice.selectExpr("_group", *columns), self._n_slices)
+        return rows.join(summary, F.struct(*self.group) == F.col("_group"), "left").drop("_group")
 
 
 def with_record_number(

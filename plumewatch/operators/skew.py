@@ -8,52 +8,73 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumewatch.session import SHUFFLE_PARTITIONS, broadcast_if_small
 from plumewatch.sources.storage import materialize
 
 SLICE = "_slice"
-MIN_SLICE_ROWS_SETTING = "spark.plumewatch.minSliceRows"
-MIN_SLICE_ROWS = 50_000
-MAX_SLICE_ROWS = 20_000_000
-CENSUS_SAMPLES_PER_SLICE = 1_000
+LENT = "_lent"
+MIN_HOT_ROWS_SETTING = "spark.plumewatch.minHotKeyRows"
+MIN_HOT_ROWS = 50_000
+MAX_TASK_ROWS = 20_000_000
+CENSUS_SAMPLES_PER_HOT_KEY = 1_000
 CUT_SAMPLES_PER_SLICE = 64
+SAMPLES_PER_BORROWED_ROW = 16
+PIECES_PER_TASK = 4
 LISTED_KEYS = 256
 SEED = 42
 
 
+class Slices(NamedTuple):
+    """Rows with `_slice`, which rises with the order within a hot key and is 0 elsewhere, and the slices' number.
+
+    If slices overlap, `_lent` is 1 on a copy in the next slice, -1 on one in the previous, and 0 on the row itself.
+    """
+
+    rows: DataFrame
+    most_per_key: int
+    in_all: int
+
+
 @dataclass(frozen=True)
 class Census:
     """Estimated sizes of the largest keys, by key hash, largest first.
 
-    A key is hot if it holds more than `slice_rows`, one task's fair share of the table. So there
-    are fewer hot keys, and about as many slices, as tasks: that bounds every summary of them.
+    A key is hot if it holds more than `task_rows`, one task's fair share of the table. So there
+    are fewer hot keys than tasks, and only a few slices per task.
     """
 
     keys: tuple[str, ...]
     n_tasks: int
-    slice_rows: int
+    task_rows: int
     largest: dict[int, int]
 
     @classmethod
     def take(cls, rows: DataFrame, keys: Sequence[str]) -> Census:
         """Count a sample of the key columns. Any table with about the same keys will do, such as the unparsed one."""
         spark = rows.sparkSession
-        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        fraction = min(1.0, CENSUS_SAMPLES_PER_SLICE / min_rows)
+        min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+        partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        fraction = min(1.0, CENSUS_SAMPLES_PER_HOT_KEY / min_rows)
         sizes = rows.sample(fraction, SEED).select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
         top = sizes.orderBy(F.desc("count"), "key_hash").limit(max(partitions, LISTED_KEYS) + 1).collect()
         largest = {key_hash: round(count / fraction) for key_hash, count in top}
         total = largest.pop(None, 0)
         n_tasks = min(partitions, max(spark.sparkContext.defaultParallelism, total // min_rows))
-        return cls(tuple(keys), n_tasks, max(min_rows, min(total // partitions, MAX_SLICE_ROWS)), largest)
+        return cls(tuple(keys), n_tasks, max(min_rows, min(total // partitions, MAX_TASK_ROWS)), largest)
 
     @property
     def hot(self) -> list[int]:
-        return [key_hash for key_hash, n_rows in self.largest.items() if n_rows > self.slice_rows]
+        return [key_hash for key_hash, n_rows in self.largest.items() if n_rows > self.task_rows]
+
+    @property
+    def piece_rows(self) -> int:
+        """The size for pieces that are hashed to tasks, where several may meet."""
+        return -(-self.task_rows // PIECES_PER_TASK)
 
     @property
     def key_hash(self) -> Column:
@@ -67,31 +88,44 @@ class Census:
         """Splitting hot keys reads its input several times; store a costly input first, but only then."""
         return materialize(rows) if self.hot else rows
 
-    def cut(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-        """Add `_slice`, which rises with `order` within a hot key and is 0 elsewhere; also return how many there are."""
-        place = F.struct(*order)
-        every = min(CUT_SAMPLES_PER_SLICE, self.slice_rows)
-        sample = rows.where(self.is_hot).sample(every / self.slice_rows, SEED)
+    def cut(self, rows: DataFrame, order: Sequence[str], size: int, before: int = 0, after: int = 0) -> Slices:
+        """Cut each hot key at sampled rows into slices of about `size`; a row finds its own by binary search.
+
+        A slice also gets copies of at least `before` rows before it and `after` rows after it: all
+        rows as far as that many sampled ones, each of which is a real row.
+        """
+        place, reach = f"struct({', '.join(order)})", max(before, after)
+        every = max(min(max(CUT_SAMPLES_PER_SLICE, reach * SAMPLES_PER_BORROWED_ROW), size), reach)
+        sample = rows.sample(min(1.0, every / size), SEED).where(self.is_hot)
+        over = "OVER (PARTITION BY _cut_key ORDER BY place)"
+        back, ahead = f"lag(place, {max(before - 1, 0)}) {over} AS back", f"lead(place, {after}) {over} AS ahead"
         cuts = materialize(
-            sample.select(self.key_hash.alias("_cut_key"), place.alias("place"))
-            .withColumn("nth", F.row_number().over(Window.partitionBy("_cut_key").orderBy("place")))
-            .where(F.col("nth") % every == 0)
+            sample.select(self.key_hash.alias("_cut_key"), F.expr(place).alias("place"))
+            .selectExpr("_cut_key", f"row_number() {over} AS nth", f"struct(place, {back}, {ahead}) AS cut")
+            .where(f"nth % {every} = 0")
             .groupBy("_cut_key")
-            .agg(F.sort_array(F.collect_set("place")).alias("_cuts"))
+            .agg(F.sort_array(F.collect_set("cut")).alias("_cuts"))
         )
-        n_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-        sliced = rows.join(F.broadcast(cuts), self.key_hash == F.col("_cut_key"), "left").withColumn(SLICE, F.lit(0))
-        for power in reversed(range(n_cuts.bit_length())):
-            further = F.col(SLICE) + (1 << power)
-            sliced = sliced.withColumn(SLICE, F.when(F.get("_cuts", further - 1) < place, further).otherwise(F.col(SLICE)))
-        return sliced.drop("_cut_key", "_cuts"), n_cuts + 1
+        most, in_all = cuts.selectExpr("ifnull(max(size(_cuts)), 0)", "ifnull(sum(size(_cuts)), 0)").first()
+
+        sliced = rows.join(broadcast_if_small(cuts, in_all), self.key_hash == F.col("_cut_key"), "left")
+        sliced = sliced.withColumn(SLICE, F.lit(0))
+        for power in reversed(range(most.bit_length())):
+            probe = f"{SLICE} + {1 << power}"
+            sliced = sliced.withColumn(SLICE, F.expr(f"if(get(_cuts, {probe} - 1).place < {place}, {probe}, {SLICE})"))
+        if reach:
+            lent_back = f"{after} > 0 AND {SLICE} > 0 AND ({place} > get(_cuts, {SLICE} - 1).ahead) IS NOT TRUE"
+            lent_on = f"{before} > 0 AND {place} >= get(_cuts, {SLICE}).back"
+            copies = sliced.selectExpr("*", f"explode(sequence(if({lent_back}, -1, 0), if({lent_on}, 1, 0))) AS {LENT}")
+            sliced = copies.withColumn(SLICE, F.expr(f"{SLICE} + {LENT}"))
+        return Slices(sliced.drop("_cut_key", "_cuts"), most + 1, in_all + len(self.hot))
 
     def balance(self, rows: DataFrame) -> DataFrame:
         """Partition by key for work that is heavy per row: listed keys go to the least loaded task, others by hash."""
         loads, placed = [(0, task) for task in range(self.n_tasks)], []
         for key_hash, n_rows in self.largest.items():
             load, task = heapq.heappop(loads)
-            heapq.heappush(loads, (load + min(n_rows, self.slice_rows), task))
+            heapq.heappush(loads, (load + min(n_rows, self.task_rows), task))
             placed.append(f"{key_hash}L, {task}")
         listed = F.try_element_at(F.expr(f"cast(map({', '.join(placed)}) AS map<bigint, int>)"), self.key_hash)
         return rows.repartitionById(self.n_tasks, F.coalesce(listed, F.hash(*self.keys)))
@@ -100,7 +134,7 @@ class Census:
         """Left join one `lookup` row per key; hot keys are salted by the column `spread_by`."""
         if not self.hot:
             return rows.join(lookup, list(self.keys), "left")
-        n_salts = max(self.largest.values()) // self.slice_rows + 1
+        n_salts = max(self.largest.values()) // self.piece_rows + 1
         salt = F.when(self.is_hot, F.pmod(F.hash(spread_by), F.lit(n_salts))).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(self.is_hot, n_salts - 1).otherwise(0)))
         salted = rows.withColumn("_salt", salt)

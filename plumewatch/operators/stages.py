@@ -17,9 +17,9 @@ from plumewatch.model.pooler import NO_SYNAPSE, PoolerStart
 from plumewatch.operators.fold import fold_series
 from plumewatch.operators.ordered import Ordered
 from plumewatch.operators.skew import Census
+from plumewatch.session import broadcast_if_small
 
 MAX_POOLER_COLUMNS = 65_536
-MAX_BROADCAST_INPUTS = 100_000
 INPUTS_PER_TASK = 4_000
 
 
@@ -39,8 +39,8 @@ def pool_frozen(encoded: DataFrame, pooler_columns: DataFrame, config: ModelConf
     def pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = PoolerStart(config, permanences)
         for batch in batches:
-            inputs = zip(batch["season"].to_pylist(), batch["bucket"].to_pylist())
-            ranks = np.array([start.best(start.rank, season, level).copy() for season, level in inputs])
+            inputs = zip(batch["season"].to_numpy(), batch["bucket"].to_numpy() + config.season_ring)
+            ranks = np.array([start.best(start.rank[season], start.rank[level]).copy() for season, level in inputs])
             winners = rows_as_lists(labels[np.sort(ranks % start.stride)])
             least = pa.array(-(ranks.max(axis=1) // start.stride))
             yield batch.append_column("active_columns", winners).append_column("min_overlap", least)
@@ -52,7 +52,7 @@ def pool_frozen(encoded: DataFrame, pooler_columns: DataFrame, config: ModelConf
         .mapInArrow(pool, "season int, bucket int, active_columns array<bigint>, min_overlap int")
         .withColumn("active_columns", F.expr(as_text("active_columns")))
     )
-    return encoded.join(F.broadcast(pooled) if n_inputs <= MAX_BROADCAST_INPUTS else pooled, ["season", "bucket"], "left")
+    return encoded.join(broadcast_if_small(pooled, n_inputs), ["season", "bucket"], "left")
 
 
 def pool(

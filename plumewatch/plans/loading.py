@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumewatch.functions.fields import DEVICE_ID
+from plumewatch.functions.routing import home_partition
 from plumewatch.operators import readings
 from plumewatch.operators.revisions import ReadingStore
 from plumewatch.plans.replays import fresh_settings, with_csv_files
-from plumewatch.schema import LINE_ORDER, MESSAGE_ID, SERIES_COLUMNS, TEXT_FIELDS, WIRE_FIELDS
+from plumewatch.schema import (
+    LINE_ORDER,
+    MESSAGE_ID,
+    RAW_PARTITIONS,
+    SCORE_FIELDS,
+    SERIES_COLUMNS,
+    TEXT_FIELDS,
+    WIRE_FIELDS,
+)
+from plumewatch.session import spread
 from plumewatch.sources.catalog import read_table
 from plumewatch.sources.csv_files import REJECT_SCHEMA, parse_lines, read_lines, screen_lines
-from plumewatch.sources.messages import addressed, decode_messages, message_value, readable_messages
+from plumewatch.sources.messages import decode_messages, encode_messages, readable_messages
 from plumewatch.sources.replay import Replay
 from plumewatch.sources.storage import scratch_folder
 from plumewatch.streaming.loader import Loader
@@ -26,6 +39,13 @@ def scan_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(lines).where("readable").selectExpr(*LINE_ORDER, *WIRE_FIELDS)
 
 
+def scan_enriched_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores that already scored CSV lines bring along, with each line's device, time and measurement."""
+    lines = parse_lines(read_lines(spark, with_csv_files(spark, data_dir).inbox))
+    scored = lines.where(f"readable AND n_fields = {len(WIRE_FIELDS)}")
+    return scored.selectExpr(*LINE_ORDER, *SERIES_COLUMNS, *SCORE_FIELDS)
+
+
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen CSV deliveries before loading, and return the lines that could not be scored, with the reason."""
     folder = scratch_folder(spark, "screening")
@@ -57,16 +77,28 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = fresh_settings(spark)
     topics = settings.raw(spark)
     rows = read_table(spark, data_dir, "readings").withColumns({"topic": F.lit(topics.names[0]), "msg_offset": F.col("seq")})
-    topics.send_as_numbered(addressed(rows, settings.raw_partitions), message_value(), "stored-readings")
+    topics.send_as_numbered(rows, "stored-readings", partial(encode_messages, n_partitions=settings.raw_partitions))
     return topics.read().selectExpr("msg_offset", "partition_no", *KEY_AND_VALUE)
 
 
 def decode_enriched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the readable enriched messages into a table of the 28 wire fields."""
-    messages = read_table(spark, data_dir, "enriched_messages")
+    messages = spread(read_table(spark, data_dir, "enriched_messages"))
     return readable_messages(messages, TEXT_FIELDS).selectExpr(*MESSAGE_ID, *WIRE_FIELDS)
 
 
+def route_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routing table: each device's key, its partition of the raw topic and the readings that it sends there."""
+    devices = read_table(spark, data_dir, "readings").groupBy(F.expr(DEVICE_ID).alias("device_id")).count()
+    partition_no = f"{home_partition('device_id', RAW_PARTITIONS)} AS partition_no"
+    return devices.selectExpr("device_id", partition_no, "count AS n_readings")
+
+
+def split_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored reading with its device key, parsed time and measurement, and the reason if it is unusable."""
+    return readings.check_readings(read_table(spark, data_dir, "readings")).select("seq", *SERIES_COLUMNS, "reason")
+
+
 def to_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn text readings into the typed, numbered per-device series that models take."""
     return readings.to_series(read_table(spark, data_dir, "readings"))

@@ -18,8 +18,8 @@ from plumewatch.sources.topics import FolderTopics, KafkaTopics, Topics, topic_n
 class Settings:
     """Tables, and by default checkpoints, live below `work_folder`; so do the topics when there is no broker.
 
-    `raw_topics` is a comma-separated list, and the loader writes to its first entry. A stream's
-    intake per batch is limited by `messages_per_batch` on a broker and `files_per_batch` in a folder.
+    `raw_topics` is a comma-separated list, and the loader writes to its first entry. A stream takes
+    in at most `messages_per_batch`; in a folder, that is spread over `files_per_batch` files.
     `starting_offsets` defaults to 'latest' on a broker and 'earliest' in a folder.
     """
 
@@ -36,7 +36,7 @@ class Settings:
     kafka: Mapping[str, str] = field(default_factory=dict)
     starting_offsets: str | None = None
     messages_per_batch: int = 500_000
-    files_per_batch: int = 64
+    files_per_batch: int = 16
 
     detector_interval_seconds: float = 10
     monitor_interval_seconds: float = 3
@@ -75,12 +75,17 @@ class Settings:
         return f"{self.checkpoint_folder or self.work_folder + '/checkpoints'}/{job}"
 
     def raw(self, spark: SparkSession) -> Topics:
-        return self._topics(spark, "raw", self.raw_topics)
+        return self._topics(spark, "raw", self.raw_topics, self.raw_partitions)
 
     def enriched(self, spark: SparkSession) -> Topics:
-        return self._topics(spark, "enriched", self.enriched_topic)
+        return self._topics(spark, "enriched", self.enriched_topic, 1)
 
-    def _topics(self, spark: SparkSession, log: str, listed: str) -> Topics:
-        if self.bootstrap_servers:
-            return KafkaTopics(spark, self.bootstrap_servers, topic_names(listed), self.messages_per_batch, self.kafka)
-        return FolderTopics(spark, self.topic_folder(log), topic_names(listed), self.files_per_batch)
+    def in_folder(self, spark: SparkSession, log: str, listed: str) -> FolderTopics:
+        limits = self.files_per_batch, self.messages_per_batch
+        return FolderTopics(spark, self.topic_folder(log), topic_names(listed), *limits)
+
+    def _topics(self, spark: SparkSession, log: str, listed: str, n_partitions: int) -> Topics:
+        if not self.bootstrap_servers:
+            return self.in_folder(spark, log, listed)
+        names = topic_names(listed)
+        return KafkaTopics(spark, self.bootstrap_servers, names, n_partitions, self.messages_per_batch, self.kafka)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumewatch.functions.fields import SERIES_FAULT, number, with_columns_once, with_series_columns
 from plumewatch.schema import LINE_ORDER, SCORE_FIELDS, SERIES_COLUMNS, TEXT_FIELDS, WIRE_FIELDS
+from plumewatch.session import task_count
 
 BLOCK = ("file_path", "file_block_start")
 EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
@@ -43,6 +44,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
     return (
         text.selectExpr("*", "monotonically_increasing_id() AS read_order")
+        .repartition(task_count(text.sparkSession), *BLOCK)
         .selectExpr("*", "row_number() OVER (PARTITION BY file_path, file_block_start ORDER BY read_order) AS in_block")
         .join(blocks, list(BLOCK))
         .selectExpr("file_name", "before + in_block AS line_no", "line_text")
@@ -55,7 +57,7 @@ def _unescape(text: str) -> str:
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write numbered lines as deliveries that `read_lines` gives back; a large one is written by many tasks."""
-    in_order = lines.repartitionByRange(*LINE_ORDER).sortWithinPartitions(*LINE_ORDER)
+    in_order = lines.repartitionByRange(task_count(lines.sparkSession), *LINE_ORDER).sortWithinPartitions(*LINE_ORDER)
     in_order.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
 
 

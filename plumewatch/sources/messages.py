@@ -12,6 +12,7 @@ from plumewatch.functions.routing import home_partition
 from plumewatch.schema import SCORE_FIELDS, SERIES_FIELDS, TEXT_FIELDS, WIRE_FIELDS
 
 ENVELOPE = "__envelope__"
+PAYLOAD = f"get(parsed.{ENVELOPE}, 0)"
 STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
@@ -39,28 +40,32 @@ def addressed(readings: DataFrame, n_partitions: int) -> DataFrame:
     )
 
 
+def encode_messages(readings: DataFrame, n_partitions: int) -> DataFrame:
+    """Add each reading's `partition_no`, `msg_key` and `msg_value`."""
+    return addressed(readings, n_partitions).withColumn("msg_value", message_value())
+
+
 def decode_messages(messages: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
-    """Parse `msg_value` once and keep every row.
+    """Parse `msg_value` and keep every row.
 
     Adds the series columns, the four scores, the text `fields` asked for, `readable`, and `reason`:
     the first of 'bad_json', 'bad_score', 'bad_time' and 'bad_measurement' that applies, or null.
     """
     names = list(dict.fromkeys([*SERIES_FIELDS, *fields]))
-    payload = f"get(parsed.{ENVELOPE}, 0)"
     is_object = (
         f"parsed.damage IS NULL AND size(parsed.{ENVELOPE}) = 2 "
-        f"AND {payload} IS NOT NULL AND get(parsed.{ENVELOPE}, 1).{ENVELOPE}"
+        f"AND {PAYLOAD} IS NOT NULL AND get(parsed.{ENVELOPE}, 1).{ENVELOPE}"
     )
     has_scores = " AND ".join(
-        f"substring_index(ifnull(schema_of_variant({payload}.{wire}), 'VOID'), '(', 1) "
+        f"substring_index(ifnull(schema_of_variant({PAYLOAD}.{wire}), 'VOID'), '(', 1) "
         "IN ('VOID', 'BIGINT', 'DECIMAL', 'DOUBLE')"
         for wire in SCORE_FIELDS.values()
     )
     readings = with_columns_once(
-        with_columns_once(messages, parsed=_parse([TEXT_FIELDS[name] for name in names])),
+        _with_parsed(messages, [TEXT_FIELDS[name] for name in names]),
         fault=f"CASE WHEN ({is_object}) IS NOT TRUE THEN 'bad_json' WHEN NOT ({has_scores}) THEN 'bad_score' END",
-        **{name: f"ifnull(try_cast({payload}.{wire} AS double), 0D)" for name, wire in SCORE_FIELDS.items()},
-    ).selectExpr("* EXCEPT (parsed)", *(f"{payload}.{TEXT_FIELDS[name]} AS {name}" for name in names))
+        **{name: f"ifnull(try_cast({PAYLOAD}.{wire} AS double), 0D)" for name, wire in SCORE_FIELDS.items()},
+    ).selectExpr("* EXCEPT (parsed)", *(f"{PAYLOAD}.{TEXT_FIELDS[name]} AS {name}" for name in names))
     return with_series_columns(readings).selectExpr(
         "* EXCEPT (fault, device_id)",
         "if(fault <=> 'bad_json', NULL, device_id) AS device_id",
@@ -79,16 +84,30 @@ def usable_messages(messages: DataFrame, fields: Iterable[str] = ()) -> DataFram
     return decode_messages(messages, fields).where("reason IS NULL")
 
 
-def _parse(properties: list[str]) -> str:
-    """`from_json`, made strict and lossless.
+def _with_parsed(messages: DataFrame, properties: list[str]) -> DataFrame:
+    """Add `parsed`, with every text field as it was written.
 
-    Spark stops reading after the first JSON value, so the text is put in an array before a closing
-    mark: anything trailing breaks the array. Spark also respells a bare number in a text field
-    (0.020 becomes 0.02), so those are quoted first. Scores are variants, which tell 0.5 from "0.5".
+    Spark respells a bare fraction in a text field, 0.020 as 0.02. So where a field holds a point and
+    is not found between quotes, the message is parsed again with its bare numbers quoted.
     """
+    text = "try_validate_utf8(string(msg_value))"
+    may_be_respelled = " OR ".join(
+        f"""contains({PAYLOAD}.{wire}, '.') AND NOT contains(string(msg_value), '{wire}":"' || {PAYLOAD}.{wire})"""
+        for wire in properties
+    )
     names = "|".join(properties)
     bare_number = rf'"(?=\s*+:\s*+[-0-9])(?<="(?:{names})")(\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])'
-    text = f"""regexp_replace(try_validate_utf8(string(msg_value)), r'{bare_number}', '"$1"$2"')"""
+    quoted = f"""regexp_replace({text}, r'{bare_number}', '"$1"$2"')"""
+    first_try = messages.selectExpr("*", f"{_from_strict_json(text, properties)} AS parsed")
+    exact = f"if({may_be_respelled}, {_from_strict_json(quoted, properties)}, parsed)"
+    return first_try.selectExpr("* EXCEPT (parsed)", f"explode(array({exact})) AS parsed")
+
+
+def _from_strict_json(text: str, properties: list[str]) -> str:
+    """Spark stops reading after the first JSON value, so the text goes into an array, before a closing mark.
+
+    Anything that trails the object then breaks the array. Scores are variants, which tell 0.5 from "0.5".
+    """
     members = [
         *(f"{wire}: string" for wire in properties),
         *(f"{wire}: variant" for wire in SCORE_FIELDS.values()),

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
-import threading
 import time
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-_SETTING_DEFAULTS = threading.Lock()
 
 
 class Files:
@@ -64,8 +61,8 @@ class Files:
         self.move(draft, path)
 
     def stamp_in_order(self, folder: str) -> list[str]:
-        """Give a written table's files ascending times, by task: a file stream takes the oldest first."""
-        parts = sorted(self.matching(f"{folder}/part-*"), key=lambda part: int(base_name(part).split("-")[1]))
+        """Give a written table's files ascending times, as written: a file stream takes the oldest first."""
+        parts = sorted(self.matching(f"{folder}/part-*"), key=_task_and_file_number)
         stamp = 0
         for part in parts:
             stamp = max(stamp + 1, time.time_ns() // 1_000_000)
@@ -77,6 +74,10 @@ def base_name(path: str) -> str:
     return path.rsplit("/", 1)[-1]
 
 
+def _task_and_file_number(part: str) -> tuple[int, ...]:
+    return tuple(map(int, re.match(r"part-(\d+)-.*[-.]c(\d+)\.", base_name(part)).groups()))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under `spark.checkpoint.dir`. Only a local session may leave that setting out."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
@@ -93,28 +94,3 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = f"{scratch_folder(spark, 'table')}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Set the settings that the user has not, for the moment in which Spark copies them."""
-    with _SETTING_DEFAULTS:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, defaults[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions. The lineage stays, so lost blocks are computed again."""
-    with session_defaults(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

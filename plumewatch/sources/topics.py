@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumewatch.schema import ARRIVAL_ORDER, MESSAGE_COLUMNS, MESSAGE_SCHEMA
-from plumewatch.sources.storage import Files, cached
+from plumewatch.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from plumewatch.session import broadcast_if_small, cached, task_count
+from plumewatch.sources.storage import Files
 from plumewatch.sources.tables import AppendTable
 
 Offsets = dict[tuple[str, int], int]
+BROKER_LATEST = -1
 END_OFFSETS_FILE = "_end_offsets.json"
 
 
@@ -43,13 +45,15 @@ class FolderTopics:
     """A Parquet log of messages. Readers see the topics in `names`; writers add to the first.
 
     A delivery appears at once, and its files are stamped in offset order, so that a stream limited
-    to `files_per_batch` still sees each partition in order.
+    to `files_per_batch` still sees each partition in order. Files are cut so that this many hold at
+    most `messages_per_batch`.
     """
 
     spark: SparkSession
     folder: str
     names: tuple[str, ...]
-    files_per_batch: int | None = None
+    files_per_batch: int = 16
+    messages_per_batch: int = 500_000
 
     def read(self) -> DataFrame:
         return self._log().read().where(F.col("topic").isin(*self.names))
@@ -57,8 +61,7 @@ class FolderTopics:
     def stream(self, start: Offsets | None = None) -> DataFrame:
         """Follow the topics from `start`; a partition that it does not name is read from its beginning."""
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         messages = reader.parquet(self._log().folder).where(F.col("topic").isin(*self.names))
         if not start:
             return messages
@@ -86,23 +89,29 @@ class FolderTopics:
         log = self._log()
         if log.has(name):
             return
-        ranged = rows if keys_together else rows.repartitionByRange("partition_no", *order)
+        ranged = rows if keys_together else rows.repartitionByRange(task_count(self.spark), "partition_no", *order)
         with cached(ranged.sortWithinPartitions("partition_no", *order)) as in_order, log.writing(name) as draft:
             numbered, ends = self._with_offsets(in_order, self._all_end_offsets(log))
             messages = numbered.withColumns({"topic": F.lit(self.names[0]), "msg_value": value})
-            messages.select(*MESSAGE_COLUMNS).write.parquet(draft)
+            self._write_in_order(messages, draft)
             log.files.write_text(f"{draft}/{END_OFFSETS_FILE}", offsets_to_json(ends))
-            log.files.stamp_in_order(draft)
 
-    def send_as_numbered(self, rows: DataFrame, value: Column, name: str) -> None:
-        """Like `send`, for rows that bring their own topic and offset. These must follow those in the log."""
+    def send_as_numbered(self, rows: DataFrame, name: str, encode: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Append rows that bring their own topic and offset, which must follow those in the log.
+
+        They are whole messages, or `encode` makes them so after the shuffle.
+        """
         log = self._log()
         if log.has(name):
             return
-        in_order = rows.repartitionByRange(*ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
+        in_order = rows.repartitionByRange("msg_offset").sortWithinPartitions("msg_offset")
         with log.writing(name) as draft:
-            in_order.withColumn("msg_value", value).select(*MESSAGE_COLUMNS).write.parquet(draft)
-            log.files.stamp_in_order(draft)
+            self._write_in_order(encode(in_order) if encode else in_order, draft)
+
+    def _write_in_order(self, messages: DataFrame, folder: str) -> None:
+        per_file = max(1, self.messages_per_batch // self.files_per_batch)
+        messages.selectExpr(*MESSAGE_COLUMNS).write.option("maxRecordsPerFile", per_file).parquet(folder)
+        Files(self.spark, folder).stamp_in_order(folder)
 
     def _with_offsets(self, in_order: DataFrame, ends: Offsets) -> tuple[DataFrame, Offsets]:
         """Each task holds one unbroken run per partition, so one shift per run turns row ids into offsets."""
@@ -116,7 +125,7 @@ class FolderTopics:
             ends[topic, partition] = first_offset + n_rows
         schema = pa.schema({"task": pa.int32(), "partition_no": pa.int64(), "shift": pa.int64()})
         per_run = in_order.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, schema))
-        numbered = placed.join(F.broadcast(per_run), ["task", "partition_no"], "left")
+        numbered = placed.join(broadcast_if_small(per_run, len(shifts)), ["task", "partition_no"], "left")
         return numbered.withColumn("msg_offset", F.col("row_id") + F.col("shift")), ends
 
     def _log(self) -> AppendTable:
@@ -127,7 +136,10 @@ class FolderTopics:
         last = log.last_write()
         if last and log.files.exists(noted := f"{last}/{END_OFFSETS_FILE}"):
             return offsets_from_json(log.files.read_text(noted))
-        return _scan_end_offsets(log.read()) if log.files.last_matching(f"{log.folder}/*") else {}
+        if not log.files.last_matching(f"{log.folder}/[^_]*"):
+            return {}
+        ends = log.read().groupBy("topic", "partition_no").agg(F.max("msg_offset") + 1)
+        return {(topic, partition): end for topic, partition, end in ends.collect()}
 
 
 @dataclass(frozen=True)
@@ -137,6 +149,7 @@ class KafkaTopics:
     spark: SparkSession
     bootstrap_servers: str
     names: tuple[str, ...]
+    n_partitions: int
     messages_per_batch: int | None = None
     client_options: Mapping[str, str] = field(default_factory=dict)
 
@@ -159,7 +172,8 @@ class KafkaTopics:
         return self._stream("latest")
 
     def end_offsets(self) -> Offsets:
-        return _scan_end_offsets(self.read())
+        """The broker finds the ends itself when a stream starts there."""
+        return {(topic, partition): BROKER_LATEST for topic in self.names for partition in range(self.n_partitions)}
 
     def send(self, rows: DataFrame, value: Column, order: Sequence[str], name: str, keys_together: bool = False) -> None:
         """At least once: a broker does not know delivery names."""
@@ -188,8 +202,3 @@ def to_kafka_columns(rows: DataFrame, value: Column, order: Sequence[str], keys_
         F.col("msg_key").alias("key"),
         value.alias("value"),
     )
-
-
-def _scan_end_offsets(messages: DataFrame) -> Offsets:
-    ends = messages.groupBy("topic", "partition_no").agg(F.max("msg_offset") + 1)
-    return {(topic, partition): end for topic, partition, end in ends.collect()}

@@ -10,8 +10,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from plumewatch.session import SHUFFLE_PARTITIONS, cached, session_defaults, task_count
 from plumewatch.settings import Settings
-from plumewatch.sources.storage import cached, session_defaults
 from plumewatch.sources.topics import Topics
 
 # State never expires, so it is kept off the heap and only changes are uploaded.
@@ -76,7 +76,7 @@ class StreamingJob(ABC):
         else:
             writer = writer.trigger(processingTime=f"{round(self.interval_seconds * 1000)} milliseconds")
         writer = writer.queryName(f"{self.name}-{zlib.crc32(self.checkpoint.encode()):08x}")
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        partitions = {SHUFFLE_PARTITIONS: str(task_count(self.spark))}
         with session_defaults(self.spark, {**STATE_STORE, **partitions, **self.spark_defaults}):
             return writer.option("checkpointLocation", self.checkpoint).start()
 

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from plumewatch.operators.skew import MIN_SLICE_ROWS_SETTING
+from plumewatch.operators.skew import MIN_HOT_ROWS_SETTING
 from plumewatch.settings import Settings
 from tests.support import session_settings
 
@@ -33,7 +33,7 @@ def data_root():
 @pytest.fixture
 def split_hot_keys(spark):
     """Treat any key with more than an eighth of the rows as hot, however small the table."""
-    with session_settings(spark, {MIN_SLICE_ROWS_SETTING: 4}):
+    with session_settings(spark, {MIN_HOT_ROWS_SETTING: 4}):
         yield
 
 

@@ -56,7 +56,7 @@ def _close(one, other):
 
 def deliver(topics, messages):
     """Append numbered messages to folder topics as one delivery, which a stream takes as one batch."""
-    topics.send_as_numbered(messages, messages["msg_value"], uuid.uuid4().hex)
+    topics.send_as_numbered(messages, uuid.uuid4().hex)
 
 
 def lose_last_commit(job):

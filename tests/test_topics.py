@@ -13,7 +13,7 @@ def numbered_rows(spark, begin, end):
 
 
 def test_offsets_run_on_without_gaps_across_tasks_and_deliveries(spark, tmp_path):
-    topics = FolderTopics(spark, str(tmp_path), ("t",))
+    topics = FolderTopics(spark, str(tmp_path), ("t",), files_per_batch=2, messages_per_batch=40)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         for name, begin, end in [("a", 0, 300), ("empty", 0, 0), ("b", 300, 400), ("a", 0, 300)]:
             topics.send(numbered_rows(spark, begin, end), F.expr("binary(string(id))"), ["id"], name)
@@ -24,6 +24,7 @@ def test_offsets_run_on_without_gaps_across_tasks_and_deliveries(spark, tmp_path
 
     by_age = topics.read().where("partition_no = 0").orderBy("_metadata.file_modification_time", "_metadata.row_index")
     assert [row.msg_offset for row in by_age.collect()] == list(range(300))
+    assert topics.read().groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] == 20
     assert FolderTopics(spark, str(tmp_path), ("other",)).read().count() == 0
 
 
