@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumewatch.operators import profiling, series_audits, topic_audits
-from plumewatch.session import spread
-from plumewatch.sources.catalog import read_table
+from plumewatch.sources.catalog import read_for_parsing, read_table
 
 
 def score_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each device stays on one partition under its own key, on which its order depends."""
-    return topic_audits.routing_audit(spread(read_table(spark, data_dir, "raw_messages")))
+    return topic_audits.routing_audit(read_for_parsing(spark, data_dir, "raw_messages"))
 
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +40,8 @@ def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that were lost, added, sent more often or changed between the CSV files and the raw topics."""
-    lines, messages = read_table(spark, data_dir, "csv_lines"), read_table(spark, data_dir, "raw_messages")
-    return topic_audits.load_reconciliation(lines, spread(messages))
+    lines, messages = read_table(spark, data_dir, "csv_lines"), read_for_parsing(spark, data_dir, "raw_messages")
+    return topic_audits.load_reconciliation(lines, messages)
 
 
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_busy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that dominate the raw topics, and so set the detector's batch time."""
-    return topic_audits.busy_devices(spread(read_table(spark, data_dir, "raw_messages")))
+    return topic_audits.busy_devices(read_for_parsing(spark, data_dir, "raw_messages"))
 
 
 def device_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

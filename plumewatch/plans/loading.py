@@ -21,8 +21,7 @@ from plumewatch.schema import (
     TEXT_FIELDS,
     WIRE_FIELDS,
 )
-from plumewatch.session import spread
-from plumewatch.sources.catalog import read_table
+from plumewatch.sources.catalog import read_for_parsing, read_table
 from plumewatch.sources.csv_files import REJECT_SCHEMA, parse_lines, read_lines, screen_lines
 from plumewatch.sources.messages import decode_messages, encode_messages, readable_messages
 from plumewatch.sources.replay import Replay
@@ -83,7 +82,7 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_enriched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the readable enriched messages into a table of the 28 wire fields."""
-    messages = spread(read_table(spark, data_dir, "enriched_messages"))
+    messages = read_for_parsing(spark, data_dir, "enriched_messages")
     return readable_messages(messages, TEXT_FIELDS).selectExpr(*MESSAGE_ID, *WIRE_FIELDS)
 
 

@@ -13,12 +13,10 @@ from plumewatch.sources.csv_files import write_lines
 from plumewatch.sources.replay import ROWS_PER_BATCH, Replay
 from plumewatch.sources.storage import scratch_folder
 
-RAW_TOPICS = "air_raw,air_raw_mobile"
-
 
 def fresh_settings(spark: SparkSession) -> Settings:
     """Default settings in a new scratch folder, with streams that end when their input does."""
-    return Settings(scratch_folder(spark, "run"), raw_topics=RAW_TOPICS, stop_when_drained=True)
+    return Settings(scratch_folder(spark, "run"), stop_when_drained=True)
 
 
 def with_csv_files(spark: SparkSession, data_dir: str) -> Settings:
@@ -28,9 +26,14 @@ def with_csv_files(spark: SparkSession, data_dir: str) -> Settings:
     return settings
 
 
-def with_topic(spark: SparkSession, data_dir: str, log: str, rows_per_batch: int = ROWS_PER_BATCH) -> tuple[Settings, Replay]:
-    """Settings whose 'raw' or 'enriched' log is about to receive the stored messages, in arrival order."""
+def with_topic(
+    spark: SparkSession, data_dir: str, log: str, rows_per_batch: int = ROWS_PER_BATCH
+) -> tuple[Settings, Replay]:
+    """Settings that follow every topic of the stored 'raw' or 'enriched' messages, and their replay in arrival order."""
     settings = fresh_settings(spark)
-    messages = read_table(spark, data_dir, f"{log}_messages").select(*MESSAGE_COLUMNS)
-    replay = Replay.of_rows(messages, ARRIVAL_ORDER, settings.topic_folder(log), rows_per_batch)
+    messages = read_table(spark, data_dir, f"{log}_messages").selectExpr(*MESSAGE_COLUMNS)
+    sizes = dict(messages.groupBy("topic").count().collect())
+    if sizes:
+        settings = replace(settings, **{"raw_topics" if log == "raw" else "enriched_topic": sorted(sizes)})
+    replay = Replay.of_rows(messages, sum(sizes.values()), ARRIVAL_ORDER, settings.topic_folder(log), rows_per_batch)
     return replace(settings, files_per_batch=replay.files_per_batch), replay

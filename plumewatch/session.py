@@ -19,12 +19,6 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a costly parse among all cores when a table is so small that it is read as one or two splits."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= min(2, cores // 4) else rows
-
-
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast narrow rows whose number is known to be small; more than that join through a shuffle."""
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows

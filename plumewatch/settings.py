@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -18,7 +18,7 @@ from plumewatch.sources.topics import FolderTopics, KafkaTopics, Topics, topic_n
 class Settings:
     """Tables, and by default checkpoints, live below `work_folder`; so do the topics when there is no broker.
 
-    `raw_topics` is a comma-separated list, and the loader writes to its first entry. A stream takes
+    Topics are lists, comma-separated or not: readers follow all, writers add to the first. A stream takes
     in at most `messages_per_batch`; in a folder, that is spread over `files_per_batch` files.
     `starting_offsets` defaults to 'latest' on a broker and 'earliest' in a folder.
     """
@@ -29,8 +29,8 @@ class Settings:
     csv_path: str | None = None
     skip_header: bool = True
 
-    raw_topics: str = "air_raw"
-    enriched_topic: str = "air_enriched"
+    raw_topics: str | Sequence[str] = "air_raw"
+    enriched_topic: str | Sequence[str] = "air_enriched"
     raw_partitions: int = RAW_PARTITIONS
     bootstrap_servers: str | None = None
     kafka: Mapping[str, str] = field(default_factory=dict)
@@ -80,11 +80,11 @@ class Settings:
     def enriched(self, spark: SparkSession) -> Topics:
         return self._topics(spark, "enriched", self.enriched_topic, 1)
 
-    def in_folder(self, spark: SparkSession, log: str, listed: str) -> FolderTopics:
+    def in_folder(self, spark: SparkSession, log: str, listed: str | Sequence[str]) -> FolderTopics:
         limits = self.files_per_batch, self.messages_per_batch
         return FolderTopics(spark, self.topic_folder(log), topic_names(listed), *limits)
 
-    def _topics(self, spark: SparkSession, log: str, listed: str, n_partitions: int) -> Topics:
+    def _topics(self, spark: SparkSession, log: str, listed: str | Sequence[str], n_partitions: int) -> Topics:
         if not self.bootstrap_servers:
             return self.in_folder(spark, log, listed)
         names = topic_names(listed)

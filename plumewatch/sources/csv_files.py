@@ -6,11 +6,13 @@ whose parts follow each other in order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumewatch.functions.fields import SERIES_FAULT, number, with_columns_once, with_series_columns
 from plumewatch.schema import LINE_ORDER, SCORE_FIELDS, SERIES_COLUMNS, TEXT_FIELDS, WIRE_FIELDS
 from plumewatch.session import task_count
+from plumewatch.sources.storage import Files
 
 BLOCK = ("file_path", "file_block_start")
 EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
@@ -20,7 +22,7 @@ REJECT_SCHEMA = "file_name string, line_no bigint, reason string, n_fields int,
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """`file_name`, `line_no` (from 1) and `line_text` of a file, or of all files below a folder."""
-    return number_lines(_with_origin(spark.read.text(path, recursiveFileLookup=True)))
+    return number_lines(_with_origin(spark.read.text(path, recursiveFileLookup=True)), path)
 
 
 def watch_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,27 +34,30 @@ def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr("value AS line_text", *(f"_metadata.{name}" for name in BLOCK))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, root: str) -> DataFrame:
     """Number lines within each input split and add the lines of earlier splits, so no task holds a whole file."""
-    folder = "nullif(regexp_extract(file_path, '^(.*/file_name=[^/]*)/[^/]*$'), '')"
-    folder_name = _unescape(_unescape(f"regexp_extract(folder, 'file_name=(?:{EMPTY_NAME})?([^/]*)$')"))
-    plain_name = _unescape("substring_index(file_path, '/', -1)")
-    in_delivery = "PARTITION BY ifnull(folder, file_path) ORDER BY length(file_path), file_path, file_block_start"
-    counts = text.groupBy(*BLOCK).count().selectExpr("*", f"{folder} AS folder")
-    blocks = counts.selectExpr(
-        *BLOCK, f"ifnull({folder_name}, {plain_name}) AS file_name", f"sum(count) OVER ({in_delivery}) - count AS before"
-    )
+    spark = text.sparkSession
+    counts = text.groupBy(*BLOCK).count().withColumn("file_name", _delivery_name(Files(spark, root).depth(root)))
+    in_delivery = "PARTITION BY file_name ORDER BY length(file_path), file_path, file_block_start"
+    blocks = counts.selectExpr(*BLOCK, "file_name", f"sum(count) OVER ({in_delivery}) - count AS before")
     return (
         text.selectExpr("*", "monotonically_increasing_id() AS read_order")
-        .repartition(task_count(text.sparkSession), *BLOCK)
+        .repartition(task_count(spark), *BLOCK)
         .selectExpr("*", "row_number() OVER (PARTITION BY file_path, file_block_start ORDER BY read_order) AS in_block")
         .join(blocks, list(BLOCK))
         .selectExpr("file_name", "before + in_block AS line_no", "line_text")
     )
 
 
-def _unescape(text: str) -> str:
-    return f"url_decode(replace({text}, '+', '%2B'))"
+def _delivery_name(root_depth: int) -> Column:
+    """A file's path below the root or, for a part, its folder's name, which Spark has escaped once more."""
+
+    def unescaped(text: str) -> str:
+        return f"url_decode(replace({text}, '+', '%2B'))"
+
+    below_root = unescaped(f"regexp_replace(file_path, '^[^/]*(//[^/]*)?(/[^/]+){{0,{root_depth}}}/', '')")
+    part = f"'(?s)^file_name=(?:{EMPTY_NAME})?([^/]*)/[^/]*$'"
+    return F.expr(f"if({below_root} RLIKE {part}, {unescaped(f'regexp_extract({below_root}, {part})')}, {below_root})")
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

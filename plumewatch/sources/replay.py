@@ -25,9 +25,11 @@ class Replay:
         files.make_folder(folder)
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, order: Sequence[str], folder: str, rows_per_batch: int = ROWS_PER_BATCH) -> Replay:
+    def of_rows(
+        cls, rows: DataFrame, n_rows: int, order: Sequence[str], folder: str, rows_per_batch: int = ROWS_PER_BATCH
+    ) -> Replay:
         """Parquet files that cover consecutive ranges of `order`. More rows make more batches, not larger ones."""
-        spark, n_rows = rows.sparkSession, rows.count()
+        spark = rows.sparkSession
         n_batches = max(MIN_BATCHES, math.ceil(n_rows / rows_per_batch))
         files_per_batch = min(n_rows // n_batches // ROWS_PER_FILE + 1, spark.sparkContext.defaultParallelism)
         stage = f"{scratch_folder(spark, 'replay')}/rows"

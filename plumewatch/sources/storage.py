@@ -22,6 +22,13 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def depth(self, path: str) -> int:
+        """The number of steps from the file system's root."""
+        return self._system.makeQualified(self._path(path)).depth()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -20,9 +20,9 @@ BROKER_LATEST = -1
 END_OFFSETS_FILE = "_end_offsets.json"
 
 
-def topic_names(listed: str) -> tuple[str, ...]:
-    """The distinct names in a comma-separated list."""
-    names = tuple(dict.fromkeys(name.strip() for name in listed.split(",") if name.strip()))
+def topic_names(listed: str | Sequence[str]) -> tuple[str, ...]:
+    """The distinct names in a list, which may be written as one comma-separated text."""
+    names = tuple(dict.fromkeys(filter(None, map(str.strip, listed.split(","))) if isinstance(listed, str) else listed))
     if not names:
         raise ValueError("the list of topics is empty")
     return names

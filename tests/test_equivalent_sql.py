@@ -5,6 +5,7 @@ from importlib.resources import files
 import pytest
 
 from plumewatch.plans import audits, equivalent_sql, evaluation, loading, monitoring, stages, streams
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, run_sql, session_settings
 
 QUERIES = {
@@ -36,9 +37,17 @@ PER_DEVICE_WINDOWS = [
 ]
 
 
+@pytest.fixture(scope="module", params=["stored", "odd"])
+def data_dir(request, spark, data_root, tmp_path_factory):
+    if request.param == "stored":
+        return f"{data_root}/sf0.01"
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(spark, folder)
+    return folder
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
+def test_query_equals_its_statement(spark, data_dir, name):
     assert_same_rows(QUERIES[name](spark, data_dir), run_sql(equivalent_sql(name), data_dir))
 
 
@@ -49,6 +58,5 @@ def test_splitting_the_larger_devices_changes_nothing(spark, data_root, split_ho
         assert_same_rows(QUERIES[name](spark, data_dir), run_sql(equivalent_sql(name), data_dir))
 
 
-def test_streamed_alignment_equals_the_batch_statement(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
+def test_streamed_alignment_equals_the_batch_statement(spark, data_dir):
     assert_same_rows(streams.stream_align_scores(spark, data_dir), run_sql(equivalent_sql("align_scores"), data_dir))

@@ -149,7 +149,8 @@ def test_consumers_of_the_enriched_topic_count_a_replayed_batch_once(spark, sett
 
 
 def test_a_rehearsed_stop_leaves_input_waiting(spark, settings):
-    replay = Replay.of_rows(spark.range(500).repartition(3), ["id"], settings.topic_folder("numbers"), rows_per_batch=100)
+    numbers = spark.range(500).repartition(3)
+    replay = Replay.of_rows(numbers, 500, ["id"], settings.topic_folder("numbers"), rows_per_batch=100)
     runs = []
 
     class Recorder(StreamingJob):
