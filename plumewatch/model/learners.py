@@ -69,7 +69,9 @@ class Scorer:
             buckets = piece["bucket"].to_numpy()
             _, forecasts = model.forecaster.feed(activity.cells, activity.offsets, buckets, measurements)
             scores = activity.n_unpredicted / columns.shape[1]
-            result, model.last = align(model.last, measurements, forecasts, scores, config.warmup_rows, config.error_lag)
+            result, model.last = align(
+                model.last, measurements, forecasts, scores, config.warmup_rows, config.error_lag
+            )
             results.append(list(result.values()))
         return results
 

@@ -103,7 +103,8 @@ class _Cohort:
         self.active_mask[self.active] = -1
         self.choice_of_cell = np.zeros(self.first_cell[-1], np.int16)
         self.cells_of_column = np.arange(self.first_cell[-1]).reshape(-1, config.cells_per_column)
-        levels = (0, FULL_STRENGTH, config.memory_connected, config.memory_loss, config.memory_gain + config.memory_loss)
+        swing = config.memory_gain + config.memory_loss
+        levels = (0, FULL_STRENGTH, config.memory_connected, config.memory_loss, swing)
         self.zero, self.full, self.connected, self.loss, self.swing = (np.array(level, np.int8) for level in levels)
 
         width = _whole_words(max(config.new_synapses, *(memory.strength.shape[1] for memory in memories)))
@@ -176,7 +177,8 @@ class _Cohort:
             chosen, unmatched = np.concatenate([chosen, places.searchsorted(best[matched])]), burst[~matched]
 
         segments, before, hits = segments.take(chosen), strength.take(chosen, 0), live.take(chosen, 0) > self.zero
-        self.strength[segments] = after = (hits.view(np.int8) * self.swing - self.loss + before).clip(self.zero, self.full)
+        after = (hits.view(np.int8) * self.swing - self.loss + before).clip(self.zero, self.full)
+        self.strength[segments] = after
         cells, n_hits, was_active = self.cells_of_column.take(columns, 0), _count(hits), self.active
         self.active_mask[was_active] = 0
         self.active_mask[self.cell.take(segments)] = -1

@@ -13,7 +13,7 @@ FORMAT = b"1"
 def pack(**parts: dict[str, np.ndarray]) -> bytes:
     arrays = {f"{part}.{name}": array for part, named in parts.items() for name, array in named.items()}
     metadata = {"format": FORMAT, "shapes": json.dumps([array.shape for array in arrays.values()])}
-    columns = [pa.ListArray.from_arrays(np.array([0, array.size], np.int32), array.ravel()) for array in arrays.values()]
+    columns = [pa.ListArray.from_arrays(np.int32([0, array.size]), array.ravel()) for array in arrays.values()]
     batch = pa.record_batch(columns, list(arrays), metadata=metadata)
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)

@@ -55,7 +55,8 @@ def threshold_sweep(scored: DataFrame, n_levels: int = N_LEVELS) -> DataFrame:
     Rows are first reduced to counts of steps from one score level to another; a step opens an
     episode at every threshold that it crosses upwards.
     """
-    ordered = Ordered(scored.select("seq", "device_id", score_level(F.col("anomaly"), n_levels).alias("level")), before=1)
+    levels = scored.select("seq", "device_id", score_level(F.col("anomaly"), n_levels).alias("level"))
+    ordered = Ordered(levels, before=1)
     rows = ordered.own(ordered.rows.withColumn("previous", F.lag("level", 1, 0).over(ordered.window)))
     steps = rows.where(F.col("level") > 0).groupBy("device_id", "previous", "level").count()
     per_device = (

@@ -69,7 +69,8 @@ def _block_sums(scored: DataFrame, periods: DataFrame, threshold: float) -> Data
     sums = [F.expr(f"{fold}({name}) AS {name}") for name, fold in BLOCK_SUMS.items()]
     readings = (
         scored.withColumns({"at": F.expr(epoch_micros("event_time")), "flagged": is_flagged(threshold)})
-        .selectExpr("*", "1L AS rows", "bigint(flagged) AS flags", "anomaly AS peak", "if(flagged, at, NULL) AS first_flag")
+        .selectExpr("*", "1L AS rows", "bigint(flagged) AS flags", "anomaly AS peak")
+        .withColumn("first_flag", F.expr("if(flagged, at, NULL)"))
         .withColumn("stretch", F.shiftright("at", long[0]))
     )
     label_ends = periods.select("device_id", _blocks_of_ends(long[0]).alias("stretch")).distinct()

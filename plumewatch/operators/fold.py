@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from plumewatch.operators.skew import SLICE, Census
+from plumewatch.operators.skew import SEED, SLICE, Census
 from plumewatch.sources.storage import materialize, scratch_folder
 
 MODEL = "model"
@@ -74,8 +74,10 @@ def fold_series(
 
     relayed = None
     if census.hot:
-        sliced, n_slices, _ = census.cut(rows.where(census.is_hot), order, census.task_rows)
-        staged = materialize(sliced, SLICE)
+        # Rows that tie in the order may be learned either way, so even a pile of copies can be cut.
+        hot = rows.where(census.is_hot).withColumn("_tie", F.rand(SEED))
+        sliced, n_slices, _ = census.cut(hot, [*order, "_tie"], census.task_rows)
+        staged = materialize(sliced.drop("_tie"), SLICE)
         legs = [staged.where(F.col(SLICE) == leg).drop(SLICE) for leg in range(n_slices)]
         folder, baton = scratch_folder(spark, "relay"), models.where(census.is_hot)
         for leg, part in enumerate(legs[:-1]):
@@ -137,7 +139,8 @@ class _Task:
     def _open(self, buffer: pa.RecordBatch, begin: int, end: int, resumed: _Series | None) -> _Series:
         saved = buffer[MODEL][begin].as_py()
         state = resumed.state if resumed else self.learner.start(saved)
-        return _Series(self._key_at(buffer, begin), state, buffer[begin + (saved is not None) : end].drop_columns(MODEL))
+        first_row = begin if saved is None else begin + 1
+        return _Series(self._key_at(buffer, begin), state, buffer[first_row:end].drop_columns(MODEL))
 
     def _feed(self, cohort: list[_Series]) -> Iterator[pa.RecordBatch]:
         if not cohort:

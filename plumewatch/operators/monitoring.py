@@ -20,8 +20,8 @@ def recent_readings(scored: DataFrame, size: int = DISPLAY_WINDOW) -> DataFrame:
     """Each device's last `size` rows by arrival, with `record_number` and the number of `readings_since`."""
     ordered = Ordered(scored)
     since = ordered.length - 1 - ordered.position
-    placed = ordered.rows.select(*scored.columns, ordered.position.alias("record_number"), since.alias("readings_since"))
-    return placed.where(F.col("readings_since") < size).withColumn("readings_since", F.col("readings_since").cast("int"))
+    placed = ordered.rows.withColumns({"record_number": ordered.position, "since": since}).where(f"since < {size}")
+    return placed.selectExpr(*scored.columns, "record_number", "int(since) AS readings_since")
 
 
 def chart_series(points: DataFrame, keys: Sequence[str] = (), threshold: float = ALERT_THRESHOLD) -> DataFrame:

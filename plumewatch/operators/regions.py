@@ -88,11 +88,12 @@ def _cells(placed: DataFrame, level: int) -> DataFrame:
 
 
 def _neighbours(cells: DataFrame) -> DataFrame:
-    """Pair each cell with those of the same and the next span in the districts, of at most 64 cells, that it reaches."""
-    probes = cells.select(F.struct("*").alias("one"), F.explode(F.expr("array(cell.span, cell.span + 1)")).alias("span"))
+    """Pair each cell with those of its own and the next span in the districts, of 64 cells each, that it reaches."""
+    probes = cells.selectExpr("struct(*) AS one", "explode(array(cell.span, cell.span + 1)) AS span")
     for axis in AXES:
         nearest, farthest = F.col(f"one.low.{axis}") - REACH, F.col(f"one.high.{axis}") + REACH
-        probes = probes.withColumn(axis, F.explode(F.sequence(F.floor(nearest / DISTRICT), F.floor(farthest / DISTRICT))))
+        reached = F.sequence(F.floor(nearest / DISTRICT), F.floor(farthest / DISTRICT))
+        probes = probes.withColumn(axis, F.explode(reached))
     districts = (F.floor(F.col(f"low.{axis}") / DISTRICT).alias(axis) for axis in AXES)
     homes = cells.select(F.struct("*").alias("other"), "cell.span", *districts)
     pairs = probes.join(homes, ["span", *AXES]).where("one.cell.span < span OR one.node < other.node")

@@ -55,7 +55,8 @@ def stuck_sensor_runs(scored: DataFrame, min_readings: int = 6, threshold: float
         F.max_by("measurement", "seq").alias("measurement"), F.max_by("anomaly", "seq").alias("anomaly")
     )
     ordered = Ordered(census.settle(latest), order=["event_time"], before=1, census=census)
-    rows = ordered.rows.withColumn("continues", F.lag("measurement").over(ordered.window).eqNullSafe(F.col("measurement")))
+    previous = F.lag("measurement").over(ordered.window)
+    rows = ordered.rows.withColumn("continues", previous.eqNullSafe(F.col("measurement")))
     rows = ordered.with_running_max(ordered.own(rows), "started_at", F.when(~F.col("continues"), F.col("event_time")))
     runs = rows.groupBy("device_id", "started_at").agg(
         F.max("event_time").alias("ended_at"),
@@ -81,7 +82,8 @@ def score_chain_audit(scored: DataFrame) -> DataFrame:
     by_arrival = Ordered(by_content.census.settle(rows), before=1, census=by_content.census)
     is_repeat = F.col("first_seq") != F.col("seq")
     link = F.lag(F.when(~is_repeat, F.struct("seq", "prediction_next"))).over(by_arrival.window)
-    rows = by_arrival.with_running_max(by_arrival.own(by_arrival.rows.withColumn("link", link)), "before", F.col("link"))
+    linked = by_arrival.own(by_arrival.rows.withColumn("link", link))
+    rows = by_arrival.with_running_max(linked, "before", F.col("link"))
     is_broken = F.col("prediction") != F.col("before.prediction_next")
     is_fresh = (F.col("prediction") == 0) & (F.col("error") == 0) & (F.col("anomaly") == 0)
     return rows.where(is_repeat | is_broken).select(

@@ -25,7 +25,8 @@ INPUTS_PER_TASK = 4_000
 
 def encode(series: DataFrame, config: ModelConfig = ModelConfig(), time: str = "event_time") -> DataFrame:
     """Add `season` and `bucket`: two integers that stand for the whole input vector through the shuffle."""
-    return series.selectExpr("*", f"{season_centre(time, config)} AS season", f"{bucket('measurement', config)} AS bucket")
+    season, level = season_centre(time, config), bucket("measurement", config)
+    return series.selectExpr("*", f"{season} AS season", f"{level} AS bucket")
 
 
 def pool_frozen(encoded: DataFrame, pooler_columns: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
@@ -99,7 +100,7 @@ def _as_set(entries: Column) -> Column:
 
 
 def _starting_synapses(pooler_columns: DataFrame, config: ModelConfig) -> tuple[np.ndarray, np.ndarray]:
-    """Column numbers, ascending, and columns x input bits of strengths. Every task needs them, so their size is checked."""
+    """Ascending column numbers and columns x input bits of strengths. Every task gets them, hence the size check."""
     width = config.n_inputs
     padded = F.slice(F.concat("permanences", F.array_repeat(F.lit(NO_SYNAPSE), width)), 1, width)
     table = pooler_columns.select("column_index", padded.alias("permanences")).limit(MAX_POOLER_COLUMNS + 1).toArrow()

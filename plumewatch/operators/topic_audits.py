@@ -37,7 +37,9 @@ def routing_audit(messages: DataFrame, n_partitions: int = RAW_PARTITIONS) -> Da
     )
 
 
-def partition_load(readings: DataFrame, sizes: Sequence[int] = (10, 20, 100), current: int = RAW_PARTITIONS) -> DataFrame:
+def partition_load(
+    readings: DataFrame, sizes: Sequence[int] = (10, 20, 100), current: int = RAW_PARTITIONS
+) -> DataFrame:
     """Devices and readings per partition for each topic size, and the devices that would move from the current one."""
     each_size = F.explode(F.lit(list(sizes))).alias("n_partitions")
     devices = readings.groupBy(F.expr(DEVICE_ID).alias("key")).count()
@@ -63,7 +65,8 @@ def consumer_backlog(messages: DataFrame, group_offsets: DataFrame) -> DataFrame
     """The messages that each consumer group has behind and before it in each partition."""
     waiting = F.col("msg_offset") >= F.col("next_offset")
     # An inner join lets Spark broadcast the offsets; the union then keeps partitions without messages.
-    placed = messages.join(group_offsets, ["topic", "partition_no"]).unionByName(group_offsets, allowMissingColumns=True)
+    joined = messages.join(group_offsets, ["topic", "partition_no"])
+    placed = joined.unionByName(group_offsets, allowMissingColumns=True)
     return placed.groupBy("consumer_group", "topic", "partition_no").agg(
         F.count_if(~waiting).alias("n_consumed"),
         F.count_if(waiting).alias("n_waiting"),
@@ -83,7 +86,7 @@ def load_reconciliation(lines: DataFrame, messages: DataFrame) -> DataFrame:
         .agg(F.count_if("in_file").alias("lines"), F.count_if(~F.col("in_file")).alias("messages"))
         .withColumn("one_sided", in_files != in_topic)
         .groupBy("device_id", "event_time")
-        .agg(F.sum("lines").alias("lines"), F.sum("messages").alias("messages"), F.bool_or("one_sided").alias("differs"))
+        .agg(*(F.sum(side).alias(side) for side in ("lines", "messages")), F.bool_or("one_sided").alias("differs"))
         .groupBy("device_id")
         .agg(
             F.count_if(~in_topic).alias("n_files_only"),

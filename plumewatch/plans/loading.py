@@ -75,7 +75,8 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every stored reading to the raw topic, with its arrival number as offset, and return the topic."""
     settings = fresh_settings(spark)
     topics = settings.raw(spark)
-    rows = read_table(spark, data_dir, "readings").withColumns({"topic": F.lit(topics.names[0]), "msg_offset": F.col("seq")})
+    stored = read_table(spark, data_dir, "readings")
+    rows = stored.withColumns({"topic": F.lit(topics.names[0]), "msg_offset": F.col("seq")})
     topics.send_as_numbered(rows, "stored-readings", partial(encode_messages, n_partitions=settings.raw_partitions))
     return topics.read().selectExpr("msg_offset", "partition_no", *KEY_AND_VALUE)
 

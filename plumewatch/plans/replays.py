@@ -29,7 +29,7 @@ def with_csv_files(spark: SparkSession, data_dir: str) -> Settings:
 def with_topic(
     spark: SparkSession, data_dir: str, log: str, rows_per_batch: int = ROWS_PER_BATCH
 ) -> tuple[Settings, Replay]:
-    """Settings that follow every topic of the stored 'raw' or 'enriched' messages, and their replay in arrival order."""
+    """Settings that follow every topic of the stored 'raw' or 'enriched' messages, and their replay in order."""
     settings = fresh_settings(spark)
     messages = read_table(spark, data_dir, f"{log}_messages").selectExpr(*MESSAGE_COLUMNS)
     sizes = dict(messages.groupBy("topic").count().collect())

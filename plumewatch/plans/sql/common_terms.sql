@@ -40,7 +40,8 @@ WITH split_lines AS NOT MATERIALIZED (
         coalesce(try_cast(j ->> 'predictionNext' AS DOUBLE), 0) AS prediction_next,
         CASE WHEN j IS NULL THEN 'bad_json'
             WHEN list_has_any(
-                json_type(j, ['prediction', 'error', 'anomaly', 'predictionNext']), ['VARCHAR', 'BOOLEAN', 'ARRAY', 'OBJECT']
+                json_type(j, ['prediction', 'error', 'anomaly', 'predictionNext']),
+                    ['VARCHAR', 'BOOLEAN', 'ARRAY', 'OBJECT']
             ) THEN 'bad_score' END AS fault
     FROM payloads
 ), checked AS NOT MATERIALIZED (
@@ -54,8 +55,8 @@ WITH split_lines AS NOT MATERIALIZED (
             AND isfinite(try_cast(sample_measurement AS DOUBLE))
             THEN try_cast(sample_measurement AS DOUBLE) END AS measurement,
         fault IS NULL AS readable,
-        coalesce(fault, CASE WHEN event_time IS NULL THEN 'bad_time' WHEN measurement IS NULL THEN 'bad_measurement' END)
-            AS reason
+        CASE WHEN fault IS NOT NULL THEN fault WHEN event_time IS NULL THEN 'bad_time'
+            WHEN measurement IS NULL THEN 'bad_measurement' END AS reason
     FROM (
         SELECT 'readings' AS origin, * FROM readings
         UNION ALL BY NAME SELECT 'lines' AS origin, * FROM line_fields
@@ -70,7 +71,8 @@ WITH split_lines AS NOT MATERIALIZED (
         ((dayofyear(event_time) - 1) * 124 // 366)::INT AS season_centre
     FROM all_readings WHERE reason IS NULL
 ), input_vectors AS (
-    SELECT *, list_sort([(season_centre + 124 + d) % 124 FOR d IN range(-15, 16)]) || range(124 + bucket, 175 + bucket) AS bits
+    SELECT *, list_sort([(season_centre + 124 + d) % 124 FOR d IN range(-15, 16)])
+        || range(124 + bucket, 175 + bucket) AS bits
     FROM (SELECT DISTINCT season_centre, bucket FROM usable_readings)
 ), key_hashes AS (
     -- |h| for the JVM's string hash, which runs over UTF-16 units.

@@ -10,7 +10,8 @@ WITH labelled AS (
     SELECT parameter_code, count(*) FILTER (trains) AS n_train, count(*) FILTER (NOT trains) AS n_test, threshold,
         coalesce(2 * sum(flagged * faulty) FILTER (trains) / nullif(sum(flagged + faulty) FILTER (trains), 0), 0)
             AS train_f1,
-        coalesce(2 * sum(flagged * faulty) FILTER (NOT trains) / nullif(sum(flagged + faulty) FILTER (NOT trains), 0), 0)
+        coalesce(2 * sum(flagged * faulty) FILTER (NOT trains) / nullif(sum(flagged + faulty) FILTER (NOT trains), 0),
+            0)
             AS test_f1,
         coalesce(2 * sum(usual * faulty) FILTER (NOT trains) / nullif(sum(usual + faulty) FILTER (NOT trains), 0), 0)
             AS default_test_f1

@@ -4,5 +4,6 @@ SELECT device_id, event_time, measurement, coalesce(date_of_last_change, '') AS
 FROM checked WHERE origin IN ('readings', 'lines') AND reason IS NULL
 QUALIFY 1 = row_number() OVER (
     PARTITION BY device_id, event_time
-    ORDER BY coalesce(checked.date_of_last_change, '') DESC, origin = 'lines' DESC, seq DESC, file_name DESC, line_no DESC
+    ORDER BY coalesce(checked.date_of_last_change, '') DESC, origin = 'lines' DESC, seq DESC, file_name DESC,
+        line_no DESC
 )

@@ -1,5 +1,6 @@
 SELECT series, x,
-    CASE series WHEN 'error' THEN error WHEN 'anomaly' THEN anomaly WHEN 'prediction' THEN prediction ELSE measurement END AS y
+    CASE series WHEN 'error' THEN error WHEN 'anomaly' THEN anomaly WHEN 'prediction' THEN prediction
+        ELSE measurement END AS y
 FROM (
     SELECT *, unnest(['measurement', 'error', 'anomaly', 'prediction', 'flagged']) AS series
     FROM (

@@ -1,5 +1,6 @@
 WITH connected AS (
-    SELECT column_index, array_to_string([(coalesce(permanences[i], -1) >= 1000)::INT FOR i IN range(1, 276)], '')::BIT AS mask
+    SELECT column_index,
+        array_to_string([(coalesce(permanences[i], -1) >= 1000)::INT FOR i IN range(1, 276)], '')::BIT AS mask
     FROM pooler_columns
 ), inputs AS (
     SELECT season_centre, bucket, array_to_string([list_contains(bits, i)::INT FOR i IN range(275)], '')::BIT AS mask

@@ -27,7 +27,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def watch_text(spark: SparkSession, folder: str) -> DataFrame:
     """The text of files as they appear in a folder; pass each micro-batch to `number_lines`."""
-    return _with_origin(spark.readStream.text(folder, recursiveFileLookup=True))
+    # By default Spark silently skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return _with_origin(reader.text(folder, recursiveFileLookup=True))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from plumewatch.schema import SCORE_FIELDS, SERIES_FIELDS, TEXT_FIELDS, WIRE_FIE
 
 ENVELOPE = "__envelope__"
 PAYLOAD = f"get(parsed.{ENVELOPE}, 0)"
-STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
+STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
+)
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
@@ -27,7 +29,8 @@ def message_value(text_object: str | None = None) -> Column:
     """The row's 28 wire fields as a JSON object in UTF-8; the text fields may already be one, `text_object`."""
     if text_object is None:
         return F.expr(f"binary({json_object(WIRE_FIELDS)})")
-    return F.expr(f"binary(left({text_object}, length({text_object}) - 1) || ',' || substr({json_object(SCORE_FIELDS)}, 2))")
+    unclosed, unopened = f"left({text_object}, length({text_object}) - 1)", f"substr({json_object(SCORE_FIELDS)}, 2)"
+    return F.expr(f"binary({unclosed} || ',' || {unopened})")
 
 
 def addressed(readings: DataFrame, n_partitions: int) -> DataFrame:

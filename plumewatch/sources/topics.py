@@ -80,7 +80,9 @@ class FolderTopics:
         """The offset after the last message of each partition."""
         return {lane: end for lane, end in self._all_end_offsets(self._log()).items() if lane[0] in self.names}
 
-    def send(self, rows: DataFrame, value: Column, order: Sequence[str], name: str, keys_together: bool = False) -> None:
+    def send(
+        self, rows: DataFrame, value: Column, order: Sequence[str], name: str, keys_together: bool = False
+    ) -> None:
         """Append one message per row of `partition_no` and `msg_key`, in `order`, once per delivery `name`.
 
         `value` is computed after the shuffle, and offsets run on without gaps. If each key's rows
@@ -96,7 +98,9 @@ class FolderTopics:
             self._write_in_order(messages, draft)
             log.files.write_text(f"{draft}/{END_OFFSETS_FILE}", offsets_to_json(ends))
 
-    def send_as_numbered(self, rows: DataFrame, name: str, encode: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def send_as_numbered(
+        self, rows: DataFrame, name: str, encode: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
         """Append rows that bring their own topic and offset, which must follow those in the log.
 
         They are whole messages, or `encode` makes them so after the shuffle.
@@ -175,7 +179,9 @@ class KafkaTopics:
         """The broker finds the ends itself when a stream starts there."""
         return {(topic, partition): BROKER_LATEST for topic in self.names for partition in range(self.n_partitions)}
 
-    def send(self, rows: DataFrame, value: Column, order: Sequence[str], name: str, keys_together: bool = False) -> None:
+    def send(
+        self, rows: DataFrame, value: Column, order: Sequence[str], name: str, keys_together: bool = False
+    ) -> None:
         """At least once: a broker does not know delivery names."""
         to_kafka_columns(rows, value, order, keys_together).write.save(format="kafka", **self.sink_options())
 

@@ -41,7 +41,7 @@ class StatusBoard(EnrichedConsumer):
 
 
 class WindowSummary(EnrichedConsumer):
-    """`table` holds totals per pollutant and window of event time. There is no watermark: late readings always count."""
+    """`table` holds totals per pollutant and window of event time. Without a watermark, late readings all count."""
 
     name = "window_summary"
 

@@ -51,8 +51,12 @@ def write_odd_tables(spark, folder):
 
     def scored_row(seq):
         numbers = {name: pick([0.0, 0.0, 0.0, -0.0, 0.5]) for name in ("prediction", "error", "prediction_next")}
-        codes = {name: pick(["1", None, "null"]) for name in ("state_code", "county_code", "site_num", "parameter_code")}
-        values = {"event_time": moment(), "measurement": pick([0.0] * 6 + [-0.0, draw.random()]), "anomaly": pick(SCORES)}
+        codes = {
+            name: pick(["1", None, "null"]) for name in ("state_code", "county_code", "site_num", "parameter_code")
+        }
+        values = {
+            "event_time": moment(), "measurement": pick([0.0] * 6 + [-0.0, draw.random()]), "anomaly": pick(SCORES)
+        }
         return scored(seq, pick(devices)) | numbers | codes | values
 
     def columns():
@@ -60,7 +64,9 @@ def write_odd_tables(spark, folder):
 
     devices = ["a"] * 12 + ["A", "", "🌫", "￮"]
     file_sizes = {"b.csv": 200, "B.csv": 100, "🌫.csv": 50, "￮.csv": 50, "only a header": 1}
-    lanes = [("air_raw", 0, 70), ("air_raw", 1, -1), ("air_raw_mobile", 2, 2**62 + 9), ("AIR_RAW", 0, 0), ("gone", 0, 0)]
+    lanes = [
+        ("air_raw", 0, 70), ("air_raw", 1, -1), ("air_raw_mobile", 2, 2**62 + 9), ("AIR_RAW", 0, 0), ("gone", 0, 0)
+    ]
     tables = {
         "readings": [fields() | {"seq": seq} for seq in seqs(900)],
         "csv_lines": [(name, number + 1, text_line()) for name, size in file_sizes.items() for number in range(size)],
@@ -70,7 +76,9 @@ def write_odd_tables(spark, folder):
         "fault_labels": [(label, pick(devices), moment(), pick([None, moment()]), None) for label in range(40)] * 2,
         "inferences": [(seq, pick(devices), draw.random(), pick([None, 0.5]), pick(SCORES)) for seq in seqs(60)],
         "cell_traces": [(seq, pick(devices), 0.0, columns(), columns(), columns()) for seq in seqs(80)],
-        "pooler_columns": [(-column, draw.choices([None, -1, 999, 1000], k=pick([0, 275, 280]))) for column in range(50)],
+        "pooler_columns": [
+            (-column, draw.choices([None, -1, 999, 1000], k=pick([0, 275, 280]))) for column in range(50)
+        ],
         "encoder_ranges": [],
         "group_offsets": [(group, *lane) for group in ("scoring", "Scoring") for lane in lanes],
         "events": [],

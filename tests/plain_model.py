@@ -77,7 +77,8 @@ def remember(config, column_sets):
             lacking = max(0, min(config.new_synapses, len(columns)) - hits(segment))
             for slot in slots:
                 if slot[1]:
-                    slot[1] = min(100, max(0, slot[1] + (config.memory_gain if slot[0] in active else -config.memory_loss)))
+                    change = config.memory_gain if slot[0] in active else -config.memory_loss
+                    slot[1] = min(100, max(0, slot[1] + change))
             present = {source for source, strength in slots if strength}
             drawn = [source for _, source in sorted(zip(draws[(row * 31 + cell) % N_DRAWS][1:], learners))]
             fresh = [source for source in drawn if source not in present][:lacking]

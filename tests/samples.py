@@ -65,7 +65,7 @@ def line(fields, *extra):
 
 
 def payload(fields):
-    return json.dumps({WIRE_FIELDS[name]: value for name, value in fields.items() if name != "seq"}).encode()
+    return json.dumps({WIRE_FIELDS[name]: value for name, value in fields.items() if name in WIRE_FIELDS}).encode()
 
 
 def messages(spark, values, first_offset=0, topic="air_raw", partition_no=0):

@@ -14,7 +14,8 @@ QUERIES = {
     for name, query in vars(module).items()
     if getattr(query, "__module__", None) == module.__name__
 }
-STATED = sorted({path.name.removesuffix(".sql") for path in (files("plumewatch.plans") / "sql").iterdir()} - {"common_terms"})
+SQL_FILES = (files("plumewatch.plans") / "sql").iterdir()
+STATED = sorted({path.name.removesuffix(".sql") for path in SQL_FILES} - {"common_terms"})
 PER_DEVICE_WINDOWS = [
     "align_scores",
     "anomaly_context",

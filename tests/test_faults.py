@@ -16,7 +16,9 @@ def odd_times():
     """Instants from microseconds to centuries apart, some on the very edges of the time blocks."""
     draw = random.Random(7)
     spread = [START + timedelta(microseconds=draw.choice([-1, 1]) * int(10 ** draw.uniform(0, 16))) for _ in range(150)]
-    edges = [datetime(1970, 1, 1) + timedelta(microseconds=n * 2**44 + step) for n in (-1, 0, 97) for step in (-1, 0, 1)]
+    edges = [
+        datetime(1970, 1, 1) + timedelta(microseconds=n * 2**44 + step) for n in (-1, 0, 97) for step in (-1, 0, 1)
+    ]
     return spread + edges
 
 

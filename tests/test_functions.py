@@ -26,7 +26,9 @@ def test_device_id_keeps_codes_as_they_are(spark):
 
 def test_numbers(spark):
     valid = {"0.016": 0.016, "  2E-2 ": 0.02, "-999": -999.0, "+.5": 0.5, "7.": 7.0, "1e-999": 0.0}
-    invalid = [None, "", " ", ".", "NaN", "Infinity", "1e999", "1d", "1f", "0x1p2", "1\n", "\t1", "1 2", "１", "1e", "1,5"]
+    invalid = [
+        None, "", " ", ".", "NaN", "Infinity", "1e999", "1d", "1f", "0x1p2", "1\n", "\t1", "1 2", "１", "1e", "1,5"
+    ]
     expected = valid | dict.fromkeys(invalid)
     assert apply(spark, fields.number("x"), expected, "string") == expected
 
@@ -38,8 +40,12 @@ def test_event_time_ignores_the_session_zone(spark):
         ("0001-01-01", "00:00"): datetime(1, 1, 1),
         ("1582-10-10", "0:00"): datetime(1582, 10, 10),
     }
-    expected |= {(date, "05:00"): None for date in (None, "2023-02-29", "14-01-01", "0000-01-01", "2024-1-1", " 2024-01-01")}
-    expected |= {("2024-01-01", time): None for time in (None, "", "24:00", "5:60", "5:0", "05:00 ", "05:00\n", "05:00:00")}
+    expected |= {
+        (date, "05:00"): None for date in (None, "2023-02-29", "14-01-01", "0000-01-01", "2024-1-1", " 2024-01-01")
+    }
+    expected |= {
+        ("2024-01-01", time): None for time in (None, "", "24:00", "5:60", "5:0", "05:00 ", "05:00\n", "05:00:00")
+    }
     rows = frame(spark, expected, "date_gmt string, time_gmt string").selectExpr(fields.EVENT_TIME).toArrow()
     assert rows.column(0).to_pylist() == list(expected.values())
 

@@ -22,7 +22,9 @@ def plain_likelihoods(scores, long_window, short_window):
 def test_likelihood_equals_exact_arithmetic(spark, either_plan):
     draw = random.Random(9)
     series = {
-        "noisy, then flat, then barely moving": [draw.random() for _ in range(70)] + [0.7] * 60 + [0.7 + 1e-12, 0.7] * 30,
+        "noisy, then flat, then barely moving": [draw.random() for _ in range(70)] + [0.7] * 60 + [
+            0.7 + 1e-12, 0.7
+        ] * 30,
         "one block": [draw.randrange(41) / 40 for _ in range(20)],
         "flat": [0.1] * 45,
         "single": [1.0],

@@ -107,6 +107,8 @@ def test_encoding_is_compact_and_decodes_to_the_same_reading(spark):
     rows = addressed(frame(spark, [odd], "readings"), 10).selectExpr("*", f"{json_object(TEXT_FIELDS)} AS texts")
     whole, appended = rows.select(message_value(), message_value("texts")).first()
     fields = odd | dict.fromkeys(SCORE_FIELDS, 0.0)
-    text = json.dumps({wire: fields[name] for name, wire in WIRE_FIELDS.items()}, separators=(",", ":"), ensure_ascii=False)
+    text = json.dumps(
+        {wire: fields[name] for name, wire in WIRE_FIELDS.items()}, separators=(",", ":"), ensure_ascii=False
+    )
     assert whole == appended == text.replace("\\u001f", "\\u001F").encode()
     assert decode_messages(messages(spark, [whole]), TEXT_FIELDS).select(*WIRE_FIELDS).first().asDict() == fields

@@ -24,7 +24,8 @@ def are_linked(one, other):
     if not all(None not in place and abs(place[0]) <= 90 and abs(place[1]) <= 180 for place in places):
         return False
     (north, east), (north_2, east_2) = (map(math.radians, place) for place in places)
-    haversine = math.sin((north - north_2) / 2) ** 2 + math.cos(north) * math.cos(north_2) * math.sin((east - east_2) / 2) ** 2
+    along, across = math.sin((north - north_2) / 2), math.sin((east - east_2) / 2)
+    haversine = along**2 + math.cos(north) * math.cos(north_2) * across**2
     in_time = abs((one["event_time"] - other["event_time"]).total_seconds()) <= 3600
     return in_time and 2 * 6371 * math.asin(min(1, math.sqrt(haversine))) <= 25
 

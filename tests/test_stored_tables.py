@@ -12,7 +12,7 @@ from plumewatch.model.alignment import LastResult
 from plumewatch.model.config import ModelConfig
 from plumewatch.model.learners import Scorer
 from plumewatch.plans import audits, detection, loading, monitoring, scoring, stages, streams, with_common_terms
-from plumewatch.schema import WIRE_FIELDS
+from tests.samples import payload
 from tests.support import run_sql, sorted_rows
 from tests.test_regions import all_pairs_events
 
@@ -67,7 +67,9 @@ def assert_learns(scored):
     running_mean = devices.measurement.transform(lambda values: values.expanding().mean().shift())
     settled = scored.record_number >= 50
     assert scored.anomaly[settled].mean() < 0.3 and (scored.anomaly[settled] >= 0.7).mean() < 0.2
-    misses, misses_of_mean = ((guess - scored.measurement)[settled].abs() for guess in (scored.prediction, running_mean))
+    misses, misses_of_mean = (
+        (guess - scored.measurement)[settled].abs() for guess in (scored.prediction, running_mean)
+    )
     assert misses.median() < misses_of_mean.median()
     assert scored.prediction_next.between(devices.measurement.cummin(), devices.measurement.cummax()).all()
     assert (scored.anomaly[scored.record_number == 2] == 1).all()
@@ -123,7 +125,9 @@ def test_parameter_sweep(spark, data_dir, history):
     assert default.mean_anomaly.tolist() == pytest.approx(expected.tolist())
 
 
-@pytest.mark.parametrize("query", [detection.detect_raw_to_enriched, detection.detect_resume_after_stop, detection.detect_live])
+@pytest.mark.parametrize(
+    "query", [detection.detect_raw_to_enriched, detection.detect_resume_after_stop, detection.detect_live]
+)
 def test_streamed_scores(spark, data_dir, streamed, query):
     assert_equals(query(spark, data_dir).drop("topic", "partition_no", "msg_offset"), streamed)
 
@@ -156,13 +160,15 @@ def test_the_loaded_topic_decodes_to_the_lines(spark, data_dir, select):
         FROM all_lines JOIN key_hashes USING (device_id) WHERE readable ORDER BY lane, place""").to_pylist()
     sent = loading.load_csv_to_raw_topic(spark, data_dir).orderBy("partition_no", "msg_offset").collect()
     assert [(*row[:3], json.loads(row.msg_value), row.anomaly) for row in sent] == [
-        (row["lane"], row["place"], row["device_id"], {wire: row[name] for name, wire in WIRE_FIELDS.items()}, row["anomaly"])
+        (row["lane"], row["place"], row["device_id"], json.loads(payload(row)), row["anomaly"])
         for row in lines
     ]
 
 
 def test_pooling_and_memory(spark, data_dir):
-    pooled, traced = (query(spark, data_dir).orderBy("seq").collect() for query in (stages.spatial_pool, stages.sequence_memory))
+    pooled, traced = (
+        query(spark, data_dir).orderBy("seq").collect() for query in (stages.spatial_pool, stages.sequence_memory)
+    )
     frozen = {row.seq: row.active_columns for row in stages.spatial_pool_frozen(spark, data_dir).collect()}
     assert [row[:3] for row in pooled] == [row[:3] for row in traced] and len(frozen) == len(pooled)
     devices, hits, sizes = {}, [], []
@@ -172,7 +178,8 @@ def test_pooling_and_memory(spark, data_dir):
         seen |= columns
         devices[row.device_id] = age + 1, predicted, seen
         firing = Counter(cell // 4 for cell in cells)
-        assert len(columns) == 40 and set(firing) == columns and all(firing[column] == 4 for column in columns - expected)
+        assert len(columns) == 40 and set(firing) == columns
+        assert all(firing[column] == 4 for column in columns - expected)
         assert predicted <= seen and (age >= 4 or not predicted)
         assert age or row.active_columns == frozen[row.seq]
         if age >= 50:
@@ -202,7 +209,8 @@ def test_quantile_estimates(spark, data_dir, select):
     assert not measured
 
     scores = sorted_rows(select("SELECT device_id, list(anomaly), list(error) FROM scored_readings GROUP BY 1"))
-    for (_, anomalies, errors), row in zip(scores, sorted_rows(audits.approx_score_quantiles(spark, data_dir)), strict=True):
+    estimated = sorted_rows(audits.approx_score_quantiles(spark, data_dir))
+    for (_, anomalies, errors), row in zip(scores, estimated, strict=True):
         for values, estimate, share in zip((anomalies, anomalies, errors, errors), row[2:], (0.5, 0.99, 0.5, 0.99)):
             assert_quantile(values, estimate, share, 0.002)
 
@@ -210,7 +218,8 @@ def test_quantile_estimates(spark, data_dir, select):
 def test_count_estimates(spark, data_dir, select):
     days = select("SELECT event_time::DATE, count(*), list(DISTINCT device_id) FROM usable_readings GROUP BY 1")
     known = set()
-    for (*exact, devices), row in zip(sorted_rows(days), sorted_rows(audits.approx_model_counts(spark, data_dir)), strict=True):
+    estimated = sorted_rows(audits.approx_model_counts(spark, data_dir))
+    for (*exact, devices), row in zip(sorted_rows(days), estimated, strict=True):
         known.update(devices)
         assert row[:2] == tuple(exact) and row[2:] == pytest.approx((len(devices), len(known)), rel=0.05, abs=2)
 
@@ -218,4 +227,5 @@ def test_count_estimates(spark, data_dir, select):
     total, busy = sum(sent.values()), audits.approx_busy_devices(spark, data_dir).collect()
     assert {device for device, count in sent.items() if count >= 0.02 * total} <= {row.device_id for row in busy}
     for device, estimate, total_messages in busy:
-        assert total_messages == total and sent[device] >= 0.01 * total and abs(estimate - sent[device]) <= 0.005 * total
+        assert total_messages == total and sent[device] >= 0.01 * total
+        assert abs(estimate - sent[device]) <= 0.005 * total

@@ -1,3 +1,4 @@
+import os
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -49,12 +50,15 @@ def test_the_loader_sends_readings_in_order_under_the_device_key(spark, settings
     assert sent.select(*TEXT_FIELDS).toArrow().to_pylist() == readings
 
 
-def test_watched_files_are_published_once(spark, settings):
+def test_watched_files_are_published_once_however_old(spark, settings):
     loader = Loader(spark, settings)
-    write_files(settings, {"b.csv": ["header", line(reading(value=2)), "short"], "a.csv": ["header", line(reading(value=1))]})
+    write_files(
+        settings, {"b.csv": ["header", line(reading(value=2)), "short"], "a.csv": ["header", line(reading(value=1))]}
+    )
     drain(loader)
     lose_last_commit(loader)
     write_files(settings, {"c.csv": ["header"], "d.csv": ["header", line(reading(value="x")), line(reading(poc="2"))]})
+    os.utime(Path(settings.inbox, "d.csv"), (1000, 1000))
     drain(loader)
     assert sorted_rows(loader.record.read()) == [
         ("a.csv", 1, 1, 0, 1),
@@ -82,7 +86,9 @@ def test_a_subscription_moves_only_its_own_offsets(spark, settings):
     for partition_no in (0, 1):
         deliver(settings.raw(spark), messages(spark, [reading(), NOISE, reading()], 10, partition_no=partition_no))
     subscription = Subscription(spark, settings, "ours")
-    subscription.offsets.upsert(frame(spark, [("ours", "air_raw", 0, 11), ("theirs", "air_raw", 0, 3)], "group_offsets"), "start")
+    subscription.offsets.upsert(
+        frame(spark, [("ours", "air_raw", 0, 11), ("theirs", "air_raw", 0, 3)], "group_offsets"), "start"
+    )
     drain(subscription)
     assert sorted_rows(subscription.offsets.read()) == [
         ("ours", "air_raw", 0, 13),
@@ -97,18 +103,24 @@ def test_a_subscription_moves_only_its_own_offsets(spark, settings):
 
 def test_only_the_first_copy_of_a_reading_passes(spark, settings):
     first = messages(spark, [reading(0, "0.020"), reading(0, "2E-2"), reading(1, "0"), NOISE], 100)
-    from_a_slower_partition = messages(spark, [reading(0, ".02"), reading(1, "-0.0"), reading(0, "0.021")], 5, partition_no=1)
+    from_a_slower_partition = messages(
+        spark, [reading(0, ".02"), reading(1, "-0.0"), reading(0, "0.021")], 5, partition_no=1
+    )
     job = RedeliveryFilter(spark, settings)
     run_with_crash(settings.raw(spark), first, from_a_slower_partition, job)
-    assert sorted_rows(job.cleaned.read()) == sorted_rows(first.union(from_a_slower_partition).where("msg_offset IN (100, 102, 7)"))
+    firsts = first.union(from_a_slower_partition).where("msg_offset IN (100, 102, 7)")
+    assert sorted_rows(job.cleaned.read()) == sorted_rows(firsts)
 
 
 def test_numbering_and_lateness_run_across_a_crash(spark, settings):
-    first = messages(spark, [reading(5), NOISE, reading(5)]).union(messages(spark, [reading(3)], topic="air_raw_mobile"))
+    first = messages(spark, [reading(5), NOISE, reading(5)]).union(
+        messages(spark, [reading(3)], topic="air_raw_mobile")
+    )
     second = messages(spark, [reading(4), reading(date_gmt="9999-12-31"), reading(6)], 10)
     job = DeviceSequencer(spark, settings)
     run_with_crash(settings.raw(spark), first, second, job)
-    assert sorted_rows(job.read().select("record_number", "is_late")) == list(enumerate([False, True, False, True, False, True]))
+    is_late = [False, True, False, True, False, True]
+    assert sorted_rows(job.read().select("record_number", "is_late")) == list(enumerate(is_late))
 
 
 def test_consumers_of_the_enriched_topic_count_a_replayed_batch_once(spark, settings):
@@ -159,7 +171,9 @@ def test_a_rehearsed_stop_leaves_input_waiting(spark, settings):
         def start(self):
             runs.append([])
             stream = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(replay.folder)
-            return self.for_each_batch(stream, lambda batch, _: runs[-1].append(sorted(row.id for row in batch.collect())))
+            return self.for_each_batch(
+                stream, lambda batch, _: runs[-1].append(sorted(row.id for row in batch.collect()))
+            )
 
     play_with_restart(replay, Recorder(spark, settings))
     assert [len(batches) for batches in runs] == [1, 4]

@@ -35,7 +35,9 @@ def test_topic_lists():
 
 
 def test_broker_options_follow_the_settings(spark):
-    settings = Settings("unused", raw_topics="a,b", bootstrap_servers="broker:9092", kafka={"linger.ms": 1}, messages_per_batch=9)
+    settings = Settings(
+        "unused", raw_topics="a,b", bootstrap_servers="broker:9092", kafka={"linger.ms": 1}, messages_per_batch=9
+    )
     assert settings.starts_at_latest
     client = {"kafka.bootstrap.servers": "broker:9092", "kafka.linger.ms": "1"}
     assert settings.raw(spark).source_options("latest") == client | {
@@ -52,7 +54,9 @@ def test_broker_options_follow_the_settings(spark):
 
 
 def test_broker_columns(spark):
-    records = frame(spark, [(b"k", b"v", "t", 3, 8)], "key binary, value binary, topic string, partition int, offset bigint")
+    records = frame(
+        spark, [(b"k", b"v", "t", 3, 8)], "key binary, value binary, topic string, partition int, offset bigint"
+    )
     assert from_kafka_columns(records).dtypes == frame(spark, [], MESSAGE_SCHEMA).dtypes
     assert from_kafka_columns(records).first() == ("t", 3, 8, b"k", b"v")
     outgoing = to_kafka_columns(numbered_rows(spark, 0, 50), F.expr("binary(string(id))"), ["id"])
