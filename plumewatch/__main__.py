@@ -47,6 +47,7 @@ FROM_TABLE = {
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="plumewatch", description="Online anomaly scores for fleets of sensors.")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page, which is off otherwise")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, purpose in (FROM_FILES | FROM_TABLE | {name: job[0] for name, job in STREAMS.items()}).items():
         job = jobs.add_parser(name, help=purpose, description=purpose)
@@ -63,7 +64,8 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     settings = Settings.from_toml(arguments.settings)
-    spark = SparkSession.builder.appName(f"plumewatch-{arguments.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"plumewatch-{arguments.job}")
+    spark = builder.config("spark.ui.enabled", arguments.spark_ui).getOrCreate()
     if arguments.job in STREAMS:
         settings = replace(settings, stop_when_drained=settings.stop_when_drained or arguments.drain)
         drain(*(job(spark, settings) for job in STREAMS[arguments.job][1]))

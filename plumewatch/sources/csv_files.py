@@ -46,7 +46,7 @@ def number_lines(text: DataFrame, root: str) -> DataFrame:
         text.selectExpr("*", "monotonically_increasing_id() AS read_order")
         .repartition(task_count(spark), *BLOCK)
         .selectExpr("*", "row_number() OVER (PARTITION BY file_path, file_block_start ORDER BY read_order) AS in_block")
-        .join(blocks, list(BLOCK))
+        .join(blocks, list(BLOCK), "left")
         .selectExpr("file_name", "before + in_block AS line_no", "line_text")
     )
 

@@ -22,6 +22,8 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BatchWriter = Callable[[DataFrame, str], object]
+
 
 class StreamingJob(ABC):
     """A stream that resumes from its own checkpoint whenever it is started again."""
@@ -47,24 +49,29 @@ class StreamingJob(ABC):
     def follow(self, topics: Topics) -> DataFrame:
         return topics.stream_from_latest(self.checkpoint) if self.settings.starts_at_latest else topics.stream()
 
-    def for_each_batch(
-        self, stream: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append"
-    ) -> StreamingQuery:
-        """Call `write` with each batch, cached, and a name that is the same when the batch is replayed.
+    def for_each_batch(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
+        """Like `for_each_uncached_batch`, but a batch is computed once, however often `write` reads it.
 
-        A run's first batch may be such a replay, whose writes are all skipped. It is computed
-        regardless, because that is what commits its state.
+        A run's first batch may be a replay, whose writes are all skipped. It is computed regardless,
+        because that is what commits its state.
         """
         calls = itertools.count()
 
-        def named(batch: DataFrame, batch_id: int) -> None:
-            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        def write_cached(batch: DataFrame, name: str) -> None:
             with cached(batch):
                 if next(calls) == 0:
                     batch.write.mode("append").format("noop").save()
-                write(batch, f"{query_id}-{batch_id}")
+                write(batch, name)
+
+        return self.for_each_uncached_batch(stream, write_cached, mode)
+
+    def for_each_uncached_batch(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
+        """Call `write` with each batch and a name that is the same when the batch is replayed."""
+
+        def write_named(batch: DataFrame, batch_id: int) -> None:
+            write(batch, f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
 
-        return self._launch(stream.writeStream.outputMode(mode).foreachBatch(named))
+        return self._launch(stream.writeStream.outputMode(mode).foreachBatch(write_named))
 
     def into_parquet(self, stream: DataFrame, folder: str, *partition_by: str) -> StreamingQuery:
         """Append through Spark's file sink, which commits every batch exactly once."""
