@@ -7,7 +7,7 @@ through shared storage. A lost executor then costs one slice, never the key's wh
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any, NamedTuple, Protocol
@@ -23,6 +23,7 @@ from plumewatch.operators.skew import SEED, SLICE, Census
 from plumewatch.sources.storage import materialize, scratch_folder
 
 MODEL = "model"
+KEEP = "_keep_model"
 BUFFER_ROWS = 60_000
 BUFFER_BYTES = 64 << 20
 SERIES_AT_ONCE = 16
@@ -60,37 +61,43 @@ def fold_series(
     census: Census | None = None,
 ) -> Folded:
     """Feed each key's rows to its own model, resuming from the key's `model` in `saved` if there is one."""
-    spark, census = rows.sparkSession, census or Census.take(rows, keys)
+    census = census or Census.take(rows, keys)
     schema = StructType([*rows.schema.toNullable(), *StructType.fromDDL(f"{learner.output}, {MODEL} binary")])
     if len(set(schema.names)) < len(schema):
         raise ValueError(f"the input may not have columns named like the output: {learner.output}, {MODEL}")
-    no_models = rows.limit(0).withColumn(MODEL, F.lit(None).cast("binary"))
-    models = (no_models if saved is None else saved).select(*keys, MODEL)
+    task = _Task(learner, list(keys), to_arrow_schema(schema))
 
-    def run(part: DataFrame, resumed: DataFrame, keep: bool) -> DataFrame:
-        task = _Task(learner, list(keys), to_arrow_schema(schema), keep)
-        together = census.balance(part.unionByName(resumed, allowMissingColumns=True))
-        return together.sortWithinPartitions(*keys, F.isnull(MODEL), *order).mapInArrow(task.run, schema)
+    def learn(part: DataFrame) -> DataFrame:
+        in_order = census.balance(part).sortWithinPartitions(*keys, F.isnull(MODEL), *order)
+        return in_order.withColumn(KEEP, census.is_hot | keep_models).mapInArrow(task.run, schema)
 
-    relayed = None
+    rows = rows.withColumn(MODEL, F.lit(None).cast("binary"))
+    if saved is not None:
+        rows = rows.unionByName(saved.select(*keys, MODEL), allowMissingColumns=True)
     if census.hot:
-        # Rows that tie in the order may be learned either way, so even a pile of copies can be cut.
-        hot = rows.where(census.is_hot).withColumn("_tie", F.rand(SEED))
-        sliced, n_slices, _ = census.cut(hot, [*order, "_tie"], census.task_rows)
-        staged = materialize(sliced.drop("_tie"), SLICE)
-        legs = [staged.where(F.col(SLICE) == leg).drop(SLICE) for leg in range(n_slices)]
-        folder, baton = scratch_folder(spark, "relay"), models.where(census.is_hot)
-        for leg, part in enumerate(legs[:-1]):
-            run(part, baton, keep=True).write.parquet(f"{folder}/{leg}")
-            baton = spark.read.schema(schema).parquet(f"{folder}/{leg}").where(F.isnotnull(MODEL)).select(*keys, MODEL)
-        relayed = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
-        rows = rows.where(~census.is_hot).unionByName(legs[-1])
-        models = models.where(~census.is_hot).unionByName(baton)
-
-    result = materialize(run(rows, models, keep=True)) if keep_models else run(rows, models, keep=False)
-    every_row = result if relayed is None else result.unionByName(relayed)
-    kept = result.where(F.isnotnull(MODEL)) if keep_models else None
-    return Folded(every_row.where(F.isnull(MODEL)).drop(MODEL), kept)
+        result = _relay(rows, order, census, learn)
+    else:
+        result = materialize(learn(rows)) if keep_models else learn(rows)
+    return Folded(result.where(F.isnull(MODEL)).drop(MODEL), result.where(F.isnotnull(MODEL)) if keep_models else None)
+
+
+def _relay(rows: DataFrame, order: Sequence[str], census: Census, learn: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run the hot keys' slices as consecutive jobs. The other keys are dealt out over those, to keep all cores busy."""
+    spark, is_baton = rows.sparkSession, census.is_hot & F.isnotnull(MODEL)
+    # Rows that tie in the order may be learned either way, so even a pile of copies can be cut.
+    # A saved model has no place in the order, which puts it first.
+    tie_broken = rows.withColumn("_tie", F.when(F.isnull(MODEL), F.rand(SEED)))
+    sliced, n_legs, _ = census.cut(tie_broken, [*order, "_tie"], census.task_rows)
+    leg_of_row = F.when(census.is_hot, F.col(SLICE)).otherwise(F.pmod(census.key_hash, F.lit(n_legs)))
+    staged = materialize(sliced.drop("_tie").withColumn(SLICE, leg_of_row).hint("rebalance", SLICE), SLICE)
+
+    folder, batons = scratch_folder(spark, "relay"), rows.limit(0)
+    for leg in range(n_legs):
+        done = learn(staged.where(F.col(SLICE) == leg).drop(SLICE).unionByName(batons.select(*rows.columns)))
+        done.write.parquet(f"{folder}/{leg}")
+        batons = spark.read.schema(done.schema).parquet(f"{folder}/{leg}").where(is_baton)
+    all_legs = spark.read.schema(batons.schema).parquet(folder, recursiveFileLookup=True)
+    return all_legs.where(~is_baton).unionByName(batons)
 
 
 @dataclass
@@ -98,6 +105,7 @@ class _Series:
     key: dict
     state: Any
     rows: pa.RecordBatch
+    is_kept: bool
 
 
 @dataclass
@@ -107,7 +115,6 @@ class _Task:
     learner: Learner
     keys: list[str]
     schema: pa.Schema
-    keep_models: bool
 
     def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = None
@@ -139,8 +146,8 @@ class _Task:
     def _open(self, buffer: pa.RecordBatch, begin: int, end: int, resumed: _Series | None) -> _Series:
         saved = buffer[MODEL][begin].as_py()
         state = resumed.state if resumed else self.learner.start(saved)
-        first_row = begin if saved is None else begin + 1
-        return _Series(self._key_at(buffer, begin), state, buffer[first_row:end].drop_columns(MODEL))
+        rows = buffer[begin if saved is None else begin + 1 : end].drop_columns([MODEL, KEEP])
+        return _Series(self._key_at(buffer, begin), state, rows, buffer[KEEP][begin].as_py())
 
     def _feed(self, cohort: list[_Series]) -> Iterator[pa.RecordBatch]:
         if not cohort:
@@ -153,7 +160,7 @@ class _Task:
         yield from pa.Table.from_batches(pieces).combine_chunks().to_batches()
 
     def _finish(self, series: _Series) -> Iterator[pa.RecordBatch]:
-        if self.keep_models:
+        if series.is_kept:
             yield pa.RecordBatch.from_pylist([series.key | self.learner.save(series.state)], self.schema)
 
 

@@ -121,14 +121,22 @@ class Census:
         return Slices(sliced.drop("_cut_key", "_cuts"), most + 1, in_all + len(self.hot))
 
     def balance(self, rows: DataFrame) -> DataFrame:
-        """Partition by key for work that is heavy per row: listed keys go to the least loaded task, others by hash."""
-        loads, placed = [(0, task) for task in range(self.n_tasks)], []
+        """Partition by key for work that is heavy per row.
+
+        A hot key gets a task to itself, another listed key the least loaded task, and the rest go by hash.
+        """
+        task_of = {key_hash: task for task, key_hash in enumerate(self.hot)}
+        n_hot = len(task_of)
+        n_shared = max(self.n_tasks - n_hot, self.n_tasks // 2, 1)
+        loads = [(0, task) for task in range(n_hot, n_hot + n_shared)]
         for key_hash, n_rows in self.largest.items():
-            load, task = heapq.heappop(loads)
-            heapq.heappush(loads, (load + min(n_rows, self.task_rows), task))
-            placed.append(f"{key_hash}L, {task}")
-        listed = F.try_element_at(F.expr(f"cast(map({', '.join(placed)}) AS map<bigint, int>)"), self.key_hash)
-        return rows.repartitionById(self.n_tasks, F.coalesce(listed, F.hash(*self.keys)))
+            if key_hash not in task_of:
+                load, task_of[key_hash] = loads[0]
+                heapq.heapreplace(loads, (load + n_rows, task_of[key_hash]))
+        entries = ", ".join(f"{key_hash}L, {task}" for key_hash, task in task_of.items())
+        listed = F.try_element_at(F.expr(f"cast(map({entries}) AS map<bigint, int>)"), self.key_hash)
+        hashed = F.pmod(F.hash(*self.keys), F.lit(n_shared)) + n_hot
+        return rows.repartitionById(n_hot + n_shared, F.coalesce(listed, hashed))
 
     def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str) -> DataFrame:
         """Left join one `lookup` row per key; hot keys are salted by the column `spread_by`."""

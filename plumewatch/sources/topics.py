@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -17,6 +19,7 @@ from plumewatch.sources.tables import AppendTable
 
 Offsets = dict[tuple[str, int], int]
 BROKER_LATEST = -1
+ROW_ID_BITS = 33
 END_OFFSETS_FILE = "_end_offsets.json"
 
 
@@ -85,15 +88,17 @@ class FolderTopics:
     ) -> None:
         """Append one message per row of `partition_no` and `msg_key`, in `order`, once per delivery `name`.
 
-        `value` is computed after the shuffle, and offsets run on without gaps. If each key's rows
-        already share a task (`keys_together`), nothing is shuffled and only each key's order is kept.
+        `value` is computed after the shuffle, and offsets run on without gaps. If the rows are cached
+        with each key in one task (`keys_together`), nothing is shuffled and only each key's order is kept.
         """
         log = self._log()
         if log.has(name):
             return
-        ranged = rows if keys_together else rows.repartitionByRange(task_count(self.spark), "partition_no", *order)
-        with cached(ranged.sortWithinPartitions("partition_no", *order)) as in_order, log.writing(name) as draft:
-            numbered, ends = self._with_offsets(in_order, self._all_end_offsets(log))
+        # Range bounds are sampled anew for every action, so the cache is what keeps rows in their tasks.
+        sort = ["partition_no", *order]
+        pinned = nullcontext(rows) if keys_together else cached(rows.repartitionByRange(task_count(self.spark), *sort))
+        with pinned as placed, log.writing(name) as draft:
+            numbered, ends = self._with_offsets(placed, sort, self._all_end_offsets(log))
             messages = numbered.withColumns({"topic": F.lit(self.names[0]), "msg_value": value})
             self._write_in_order(messages, draft)
             log.files.write_text(f"{draft}/{END_OFFSETS_FILE}", offsets_to_json(ends))
@@ -117,20 +122,20 @@ class FolderTopics:
         messages.selectExpr(*MESSAGE_COLUMNS).write.option("maxRecordsPerFile", per_file).parquet(folder)
         Files(self.spark, folder).stamp_in_order(folder)
 
-    def _with_offsets(self, in_order: DataFrame, ends: Offsets) -> tuple[DataFrame, Offsets]:
-        """Each task holds one unbroken run per partition, so one shift per run turns row ids into offsets."""
-        topic = self.names[0]
-        placed = in_order.withColumns({"task": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()})
-        runs = sorted(placed.groupBy("task", "partition_no").agg(F.min("row_id"), F.count("*")).collect())
-        shifts = []
-        for task, partition, first_id, n_rows in runs:
-            first_offset = ends.get((topic, partition), 0)
+    def _with_offsets(self, rows: DataFrame, sort: list[str], ends: Offsets) -> tuple[DataFrame, Offsets]:
+        """Sorted, each task holds one run per partition, so one shift per run turns row ids into offsets."""
+        in_tasks = rows.withColumn("task", F.spark_partition_id())
+        topic, shifts, rows_before = self.names[0], [], Counter()
+        for task, partition, n_rows in sorted(in_tasks.groupBy("task", "partition_no").count().collect()):
+            first_offset, first_id = ends.get((topic, partition), 0), (task << ROW_ID_BITS) + rows_before[task]
             shifts.append({"task": task, "partition_no": partition, "shift": first_offset - first_id})
             ends[topic, partition] = first_offset + n_rows
+            rows_before[task] += n_rows
         schema = pa.schema({"task": pa.int32(), "partition_no": pa.int64(), "shift": pa.int64()})
-        per_run = in_order.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, schema))
-        numbered = placed.join(broadcast_if_small(per_run, len(shifts)), ["task", "partition_no"], "left")
-        return numbered.withColumn("msg_offset", F.col("row_id") + F.col("shift")), ends
+        per_run = rows.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, schema))
+        in_order = in_tasks.sortWithinPartitions(*sort).withColumn("row_id", F.monotonically_increasing_id())
+        numbered = in_order.join(broadcast_if_small(per_run, len(shifts)), ["task", "partition_no"], "left")
+        return numbered.withColumn("msg_offset", F.expr("row_id + shift")), ends
 
     def _log(self) -> AppendTable:
         return AppendTable(self.spark, self.folder, MESSAGE_SCHEMA)

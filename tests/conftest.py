@@ -46,7 +46,12 @@ def either_plan(request):
 
 
 @pytest.fixture
-def settings(spark, tmp_path):
-    """Job settings for a small stream, which needs few state partitions."""
+def few_partitions(spark):
+    """Every partition of a stream costs a state store, however few rows it gets."""
     with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
-        yield Settings(str(tmp_path), raw_topics="air_raw,air_raw_mobile", stop_when_drained=True, files_per_batch=1)
+        yield
+
+
+@pytest.fixture
+def settings(few_partitions, tmp_path):
+    return Settings(str(tmp_path), raw_topics="air_raw,air_raw_mobile", stop_when_drained=True, files_per_batch=1)

@@ -48,7 +48,7 @@ def data_dir(request, spark, data_root, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, data_dir, name):
+def test_query_equals_its_statement(spark, data_dir, few_partitions, name):
     assert_same_rows(QUERIES[name](spark, data_dir), run_sql(equivalent_sql(name), data_dir))
 
 
@@ -59,5 +59,5 @@ def test_splitting_the_larger_devices_changes_nothing(spark, data_root, split_ho
         assert_same_rows(QUERIES[name](spark, data_dir), run_sql(equivalent_sql(name), data_dir))
 
 
-def test_streamed_alignment_equals_the_batch_statement(spark, data_dir):
+def test_streamed_alignment_equals_the_batch_statement(spark, data_dir, few_partitions):
     assert_same_rows(streams.stream_align_scores(spark, data_dir), run_sql(equivalent_sql("align_scores"), data_dir))

@@ -128,18 +128,18 @@ def test_parameter_sweep(spark, data_dir, history):
 @pytest.mark.parametrize(
     "query", [detection.detect_raw_to_enriched, detection.detect_resume_after_stop, detection.detect_live]
 )
-def test_streamed_scores(spark, data_dir, streamed, query):
+def test_streamed_scores(spark, data_dir, few_partitions, streamed, query):
     assert_equals(query(spark, data_dir).drop("topic", "partition_no", "msg_offset"), streamed)
 
 
-def test_the_batch_report_accounts_for_every_reading(spark, data_dir, streamed):
+def test_the_batch_report_accounts_for_every_reading(spark, data_dir, few_partitions, streamed):
     report = detection.detect_within_batch_deadline(spark, data_dir).orderBy("batch_id").collect()
     assert len(report) >= 3 and [row.is_first for row in report] == [row.batch_id == 0 for row in report]
     assert sum(row.n_rows for row in report) == len(streamed)
     assert report[-1].n_models == streamed.device_id.nunique()
 
 
-def test_backfill_then_stream(spark, data_dir, select):
+def test_backfill_then_stream(spark, data_dir, few_partitions, select):
     continued = select(f"""
         FROM checked c WHERE reason IS NULL AND (origin = 'readings' OR origin = 'raw' AND NOT EXISTS (
             FROM usable_readings h WHERE h.device_id = c.device_id AND h.event_time >= c.event_time
@@ -148,7 +148,7 @@ def test_backfill_then_stream(spark, data_dir, select):
     assert_equals(detection.backfill_then_stream(spark, data_dir), expected)
 
 
-def test_files_to_monitor(spark, data_dir, select):
+def test_files_to_monitor(spark, data_dir, few_partitions, select):
     scored = scored_one_by_one(select("FROM all_lines WHERE reason IS NULL ORDER BY file_name, line_no"))
     expected = scored.assign(flagged=scored.anomaly >= 0.7).groupby("device_id").tail(501)
     assert_equals(streams.csv_to_monitor_end_to_end(spark, data_dir), expected)
