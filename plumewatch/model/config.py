@@ -46,6 +46,8 @@ class ModelConfig:
 
     learning_rate: float = 0.001
     bucket_value_weight: float = 0.3
+    # Keep floating-point error from carrying a forecast just outside the measurements seen.
+    clamp_averages: bool = True
 
     warmup_rows: int = 2
     error_lag: int = 1

@@ -76,9 +76,9 @@ class Forecaster:
         for slot, new, chosen in zip(slots, measurements, likeliest):
             if slot == len(values):
                 values.append(new)
-            elif (old := values[slot]) != new:
-                # Rounding must not carry the average outside its two terms.
-                values[slot] = sorted((old, (1 - weight) * old + weight * new, new))[1]
+            else:
+                average = (1 - weight) * values[slot] + weight * new
+                values[slot] = sorted((values[slot], average, new))[1] if self.config.clamp_averages else average
             forecasts.append(values[chosen])
         self.values = np.array(values)
         return np.array(forecasts)
