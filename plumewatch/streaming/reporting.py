@@ -60,7 +60,7 @@ class TimedDetector(Detector):
         self.loads.append(load, name)
 
     def report(self, query: StreamingQuery, ideal_seconds: float = 3) -> DataFrame:
-        """Wait for the query to end and list its batches. The deadline is the interval; the first batch has none."""
+        """Wait for the query to end and list its batches. All but the first should fit the batch interval."""
         timings, ended = {}, False
         while not ended:
             ended = query.awaitTermination(POLL_SECONDS)
@@ -73,7 +73,7 @@ class TimedDetector(Detector):
         return timed.withColumns(
             {
                 "is_first": is_first,
-                "within_deadline": is_first | (seconds <= self.interval_seconds),
+                "within_deadline": seconds <= self.interval_seconds,
                 "within_ideal": seconds <= ideal_seconds,
             }
         )
