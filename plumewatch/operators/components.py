@@ -2,30 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumewatch.sources.storage import materialize
 
-TASK_EDGES = 250_000
-
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for every node of the bigint edges `(a, b)` that links to another node.
 
     A component is named after one of its nodes. Each pass merges every node into the neighbour with
-    the lowest hash, which shrinks even a long chain by a constant factor. Once a counted remainder
-    of at most `task_edges` is left, union-find finishes it.
+    the lowest hash, which shrinks even a long chain by a constant factor, until no edge is left.
     """
     merges: list[DataFrame] = []
-    while True:
-        links = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(links.distinct())
-        if edges.count() <= task_edges:
-            break
+    while not (edges := _distinct_links(edges)).isEmpty():
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.array("a", "b").alias("pair"))
         choices = ends.select("node", F.explode("pair").alias("choice"))
         lowest = F.min_by("choice", F.xxhash64("choice", F.lit(len(merges))))
@@ -33,24 +23,13 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         for end in ("a", "b"):
             edges = edges.join(merges[-1].toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
 
-    labels = edges.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint")
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         followed = merge.join(labels.toDF("component", "final"), "component", "left")
-        labels = materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
-def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = node = parent[above]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-    nodes = list(parent)
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())})
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    links = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(links.distinct())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plumewatch.functions.fields import is_flagged
 from plumewatch.functions.times import epoch_micros
-from plumewatch.operators.components import TASK_EDGES, connected_components
+from plumewatch.operators.components import connected_components
 from plumewatch.operators.skew import Census
 from plumewatch.schema import ALERT_THRESHOLD
 from plumewatch.sources.storage import materialize
@@ -35,7 +35,6 @@ def regional_events(
     distance_km: float = 25.0,
     minutes: int = 60,
     threshold: float = ALERT_THRESHOLD,
-    task_edges: int = TASK_EDGES,
 ) -> DataFrame:
     """Each flagged row with its event: all flagged rows that a chain of near neighbours leads to."""
     span = minutes * 60_000_000
@@ -45,7 +44,7 @@ def regional_events(
     placed = rows.where(F.isnotnull("x"))
 
     cells = materialize(_cells(placed, 0))
-    components = connected_components(_links(placed, cells, span), task_edges)
+    components = connected_components(_links(placed, cells, span))
     labels = cells.join(components, "node", "left").select("cell", F.coalesce("component", "node").alias("event"))
 
     rows = rows.select("seq", "device_id", "event_time", _cell(0).alias("cell"))

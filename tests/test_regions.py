@@ -66,12 +66,11 @@ def test_events_equal_those_from_all_pairs(spark, either_plan):
     assert sorted_rows(regional_events(frame(spark, rows, "scored_readings"))) == all_pairs_events(rows)
 
 
-@pytest.mark.parametrize("task_edges", [40, 10_000], ids=["contracted", "small"])
-def test_components_of_chains_and_stars(spark, task_edges):
+def test_components_of_chains_and_stars(spark):
     draw = random.Random(6)
     edges = [(n, n + 1) for n in range(300)] + [(-1, n) for n in range(400, 700)]
     edges += [tuple(draw.sample(range(1000, 1200), 2)) for _ in range(110)]
-    labels = connected_components(frame(spark, edges * 2, "a bigint, b bigint"), task_edges).collect()
+    labels = connected_components(frame(spark, edges * 2, "a bigint, b bigint")).collect()
     nodes = {node for edge in edges for node in edge}
     assert len(labels) == len(nodes)
     assert groups(nodes, labels) == groups(nodes, edges)
