@@ -29,6 +29,10 @@ class Files:
         """The number of steps from the file system's root."""
         return self._system.makeQualified(self._path(path)).depth()
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host, for libraries that do not know Hadoop's default file system."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
