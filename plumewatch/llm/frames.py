@@ -99,10 +99,11 @@ def with_findings(
     docs: DataFrame, findings: DataFrame, keys: dict[str, Column], result: Callable[[Column], Column]
 ) -> DataFrame:
     """Add the fields of `result(finding)`, where `finding` is the row of `findings` with these keys, or null."""
-    name = spare_name()
-    matches = [key == F.col(name)[field] for field, key in keys.items()]
-    joined = docs.join(findings.select(F.struct("*").alias(name)), matches, "left")
-    return with_fields(joined, result(F.col(name))).drop(name)
+    found, own = spare_name(), {field: spare_name() for field in keys}
+    keyed = docs.withColumns({own[field]: key for field, key in keys.items()})
+    matches = [F.col(own[field]) == F.col(found)[field] for field in keys]
+    joined = keyed.join(findings.select(F.struct("*").alias(found)), matches, "left")
+    return with_fields(joined, result(F.col(found))).drop(found, *own.values())
 
 
 def salt(*identity: Column | str) -> Column:

@@ -46,12 +46,6 @@ _TABLES = {
 }
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
-    """Clean a corpus by an index of itself; see `LineIndex.clean` for the columns."""
-    n_shards = max(1, math.ceil(text_bytes(docs) / TEXT_BYTES_PER_SHARD))
-    return LineIndex.empty(docs.sparkSession, min_docs, n_shards).insert(docs).clean(docs)
-
-
 @dataclass(frozen=True)
 class LineIndex:
     """An immutable index; changes return a new one and read only the texts that come or go.
@@ -73,6 +67,11 @@ class LineIndex:
             raise ValueError("min_docs and n_shards must be at least 1")
         return cls(min_docs, n_shards, *(spark.createDataFrame([], schema).limit(0) for schema in _TABLES.values()))
 
+    @classmethod
+    def of(cls, docs: DataFrame, min_docs: int = 10) -> LineIndex:
+        n_shards = max(1, math.ceil(text_bytes(docs) / TEXT_BYTES_PER_SHARD))
+        return cls.empty(docs.sparkSession, min_docs, n_shards).insert(docs)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
         tables = (spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in _TABLES.items())
@@ -97,11 +96,22 @@ class LineIndex:
 
         A null or empty text is one empty line. Ids may be null or repeated, and the rows need not be in the index.
         """
+        return with_findings(docs, self._common_lines(docs), document_key(), lambda found: _without(found["lines"]))
+
+    def strip(self, docs: DataFrame) -> DataFrame:
+        """Like `clean`, but put the kept text in place of `text` and add no column. A null text stays null."""
+
+        def text(found: Column) -> Column:
+            kept = F.when(found.isNull(), F.col("text")).otherwise(_without(found["lines"])["kept_text"])
+            return F.struct(kept.alias("text"))
+
+        return with_findings(docs, self._common_lines(docs), document_key(), text)
+
+    def _common_lines(self, docs: DataFrame) -> DataFrame:
         common = self.counts.where(F.col("n_docs") >= self.min_docs)
         suspects = settle(self._suspects(_lines(docs)))
         confirmed = join_totals(suspects, _KEY, DOCUMENT, keep=lambda keys: keys.join(common, _KEY, "left_semi"))
-        dropped = confirmed.groupBy(*DOCUMENT).agg(F.collect_set("line").alias("lines"))
-        return with_findings(docs, dropped, document_key(), lambda found: _without(found["lines"]))
+        return confirmed.groupBy(*DOCUMENT).agg(F.collect_set("line").alias("lines"))
 
     def _changed(self, docs: DataFrame, step: int) -> LineIndex:
         members = self.members.union(keyed_texts(docs).select(*DOCUMENT, F.lit(step)))

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumewatch.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from plumewatch.llm.decontamination import find_leaks
 from plumewatch.llm.jaccard_join import link_similar
 from plumewatch.llm.language_id import identify_languages, train_language_model
-from plumewatch.llm.line_dedup import drop_common_lines
+from plumewatch.llm.line_dedup import LineIndex
 from plumewatch.llm.ngram_model import score_documents
 from plumewatch.llm.substring_dedup import remove_repeated_spans
+from plumewatch.llm.toxicity import score_toxicity, train_toxicity_model
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,7 +43,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that occur in ten documents or more."""
-    cleaned = drop_common_lines(_texts(spark, data_dir), min_docs=10)
+    docs = _texts(spark, data_dir)
+    cleaned = LineIndex.of(docs, min_docs=10).clean(docs)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
@@ -68,6 +71,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and the largest share of an item's words found."""
+    return find_leaks(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "contaminated",
+        F.col("leaks.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap"),
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language and number of spans, by a model of three quarters of the corpus."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", in_fold(2, 4))
@@ -75,5 +88,12 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", "held_out", "lang_pred", "score", F.size("spans").cast("long").alias("n_spans"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a classifier that learns from four fifths of the labels."""
+    docs, labels = _texts(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    model = train_toxicity_model(docs.where(~in_fold(0, 5)), labels.where(~in_fold(0, 5)))
+    return score_toxicity(docs, model).select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
