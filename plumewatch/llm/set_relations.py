@@ -149,6 +149,7 @@ def _answer(left: Bundle, right: Bundle, least: Fraction) -> np.ndarray:
     overlaps = left.overlaps(right)
     links = overlaps * least.denominator >= (left.sizes[:, None] + right.sizes - overlaps) * least.numerator
     if left.nodes[0] == right.nodes[0]:
+        np.fill_diagonal(links, True)
         answers = np.stack([left.nodes, left.nodes[_roots(links)], links @ right.copies - left.copies])
     else:
         roots = left.nodes[_roots(links)]
