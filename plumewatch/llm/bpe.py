@@ -3,6 +3,9 @@
 A pattern splits texts into pre-tokens. Those that are whole tokens, as most are in natural text, are resolved for a
 whole batch at once through a minimal perfect hash. The others are merged from their bytes, which are kept in a linked
 list under a heap of pairs, so that even a pre-token of n bytes takes only O(n log n).
+
+The pattern's classes follow the Unicode version of the installed `regex` package. Characters that are newer than
+another tokenizer's tables may be split differently there.
 """
 
 from __future__ import annotations

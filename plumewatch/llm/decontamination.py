@@ -45,7 +45,7 @@ class LeakConfig:
     """
 
     latent: LatentConfig = LatentConfig()
-    min_cosine: float = 0.4
+    min_cosine: float = 0.35
     copy_overlap: float = 0.7
     paraphrase_overlap: float = 0.5
     min_matched_words: int = 12

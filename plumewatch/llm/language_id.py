@@ -106,15 +106,14 @@ class LanguageModel:
         )
 
     def word_scores(self, words: Words) -> np.ndarray:
-        """Languages by words: 0 for a word's best language, and less for the others."""
+        """Languages by words: 0 for a word's best language, less for the others, and all 0 in an unknown script."""
         kinds, examples = _kinds(words)
         features, offsets = _features(words, examples)
         fits = [np.add.reduceat(own.take(features).sum(axis=0, dtype=np.int64), offsets[:-1]) for own in self.weights]
         candidates = self.writes[:, _scripts(words, examples)]
-        candidates |= ~candidates.any(axis=0)
-        fits -= np.where(candidates, fits, np.iinfo(np.int64).min).max(axis=0)
         limit, penalty = (round(nats * _UNITS_PER_NAT) for nats in (self.config.word_limit, self.config.script_penalty))
-        return np.where(candidates, np.maximum(fits, -limit), -penalty).astype(np.int32).take(kinds, axis=1)
+        behind = np.maximum(fits - np.max(fits, axis=0, where=candidates, initial=np.iinfo(np.int32).min), -limit)
+        return np.where(candidates, behind, -penalty * candidates.any(axis=0)).astype(np.int32).take(kinds, axis=1)
 
 
 def train_language_model(docs: DataFrame, config: LanguageConfig = LanguageConfig()) -> LanguageModel:
