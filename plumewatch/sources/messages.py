@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,15 @@ from plumewatch.functions.fields import DEVICE_ID, SERIES_FAULT, with_columns_on
 from plumewatch.functions.routing import home_partition
 from plumewatch.schema import SCORE_FIELDS, SERIES_FIELDS, TEXT_FIELDS, WIRE_FIELDS
 
-ENVELOPE = "__envelope__"
+# Marks that the parser adds to a message. They are drawn at random, so that no payload can hold or forge them.
+ENVELOPE = f"envelope_{secrets.token_hex(8)}"
+NUMBER_MARK = secrets.token_hex(8)
 PAYLOAD = f"get(parsed.{ENVELOPE}, 0)"
 STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
 )
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def json_object(names: Iterable[str]) -> str:
@@ -60,15 +64,15 @@ def decode_messages(messages: DataFrame, fields: Iterable[str] = ()) -> DataFram
         f"AND {PAYLOAD} IS NOT NULL AND get(parsed.{ENVELOPE}, 1).{ENVELOPE}"
     )
     has_scores = " AND ".join(
-        f"substring_index(ifnull(schema_of_variant({PAYLOAD}.{wire}), 'VOID'), '(', 1) "
-        "IN ('VOID', 'BIGINT', 'DECIMAL', 'DOUBLE')"
-        for wire in SCORE_FIELDS.values()
+        f"startswith({PAYLOAD}.{wire}, '{NUMBER_MARK}') IS NOT FALSE" for wire in SCORE_FIELDS.values()
     )
+    parsed = with_columns_once(messages, parsed=_parse([WIRE_FIELDS[name] for name in (*names, *SCORE_FIELDS)]))
     readings = with_columns_once(
-        _with_parsed(messages, [TEXT_FIELDS[name] for name in names]),
+        parsed,
         fault=f"CASE WHEN ({is_object}) IS NOT TRUE THEN 'bad_json' WHEN NOT ({has_scores}) THEN 'bad_score' END",
-        **{name: f"ifnull(try_cast({PAYLOAD}.{wire} AS double), 0D)" for name, wire in SCORE_FIELDS.items()},
-    ).selectExpr("* EXCEPT (parsed)", *(f"{PAYLOAD}.{TEXT_FIELDS[name]} AS {name}" for name in names))
+        **{name: _as_score(f"{PAYLOAD}.{wire}") for name, wire in SCORE_FIELDS.items()},
+        **{name: _as_written(f"{PAYLOAD}.{TEXT_FIELDS[name]}") for name in names},
+    ).drop("parsed")
     return with_series_columns(readings).selectExpr(
         "* EXCEPT (fault, device_id)",
         "if(fault <=> 'bad_json', NULL, device_id) AS device_id",
@@ -87,36 +91,27 @@ def usable_messages(messages: DataFrame, fields: Iterable[str] = ()) -> DataFram
     return decode_messages(messages, fields).where("reason IS NULL")
 
 
-def _with_parsed(messages: DataFrame, properties: list[str]) -> DataFrame:
-    """Add `parsed`, with every text field as it was written.
+def _parse(properties: list[str]) -> str:
+    """Parse `msg_value` strictly, with each of the properties as text.
 
-    Spark respells a bare fraction in a text field, 0.020 as 0.02. So where a field holds a point and
-    is not found between quotes, the message is parsed again with its bare numbers quoted.
+    Spark would respell a bare number, 0.020 as 0.02, so every number token first becomes a marked string. And it
+    stops reading after the first JSON value, so the text goes into an array before a closing mark, which anything
+    that trails the object displaces.
     """
-    text = "try_validate_utf8(string(msg_value))"
-    may_be_respelled = " OR ".join(
-        f"""contains({PAYLOAD}.{wire}, '.') AND NOT contains(string(msg_value), '{wire}":"' || {PAYLOAD}.{wire})"""
-        for wire in properties
-    )
-    names = "|".join(properties)
-    bare_number = rf'"(?=\s*+:\s*+[-0-9])(?<="(?:{names})")(\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])'
-    quoted = f"""regexp_replace({text}, r'{bare_number}', '"$1"$2"')"""
-    first_try = messages.selectExpr("*", f"{_from_strict_json(text, properties)} AS parsed")
-    exact = f"if({may_be_respelled}, {_from_strict_json(quoted, properties)}, parsed)"
-    return first_try.selectExpr("* EXCEPT (parsed)", f"explode(array({exact})) AS parsed")
-
-
-def _from_strict_json(text: str, properties: list[str]) -> str:
-    """Spark stops reading after the first JSON value, so the text goes into an array, before a closing mark.
-
-    Anything that trails the object then breaks the array. Scores are variants, which tell 0.5 from "0.5".
-    """
-    members = [
-        *(f"{wire}: string" for wire in properties),
-        *(f"{wire}: variant" for wire in SCORE_FIELDS.values()),
-        f"{ENVELOPE}: boolean",
-    ]
+    next_number = rf'\G([^"0-9-]*+(?:{JSON_STRING}[^"0-9-]*+)*+)({JSON_NUMBER})(?=\s*+[,}}\]])'
+    text = f"""regexp_replace(try_validate_utf8(string(msg_value)), r'{next_number}', '$1"{NUMBER_MARK}$2"')"""
+    members = [*(f"{wire}: string" for wire in properties), f"{ENVELOPE}: boolean"]
     return f"""from_json(
         '{{"{ENVELOPE}":[' || {text} || ',{{"{ENVELOPE}":true}}]}}',
         '{ENVELOPE} array<struct<{", ".join(members)}>>, damage string',
         {STRICT_JSON})"""
+
+
+def _as_score(value: str) -> str:
+    return f"ifnull(try_cast(substr({value}, {len(NUMBER_MARK) + 1}) AS double), 0D)"
+
+
+def _as_written(value: str) -> str:
+    """A marked number, alone or inside the text of an array or object, bare again."""
+    unmarked = f"""regexp_replace({value}, '"?{NUMBER_MARK}([^"]*)"?', '$1')"""
+    return f"if(contains({value}, '{NUMBER_MARK}'), {unmarked}, {value})"

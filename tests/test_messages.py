@@ -37,6 +37,16 @@ ODD_VALUES = [
     b'{"Anomaly":0.9,"relay":{"anomaly":1.0,"poc":2}}',
     b'{"poc":1,"mdl" : 0.020 ,"latitude":-1E+2,"datum":true,"uncertainty":[1,"a"]}',
     b'{"qualifier":"\\"poc\\":1,","methodName":":1,","\\u0070oc":"\\ud83c\\udf2b"}',
+    b'{"poc":-0}',
+    b'{"mdl":1e999}',
+    b'{"relay":{"mdl":"0.02"},"mdl":0.020}',
+    b'{"poc":"1.5","poc":1.50}',
+    b'{"\\u0070oc":1.50}',
+    b"{1:2}",
+    b'{"poc":"1","__envelope__":"x"}',
+    b'{"poc":"1"},{"__envelope__":true}]} junk',
+    b'{"anomaly":{"a":1,"a":2}}',
+    b'{"qualifier":"' + b'\\"1,' * 50_000 + b'","mdl":0.10}',
 ]
 
 
