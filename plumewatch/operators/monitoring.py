@@ -16,12 +16,21 @@ AREA_CODES = ("state_code", "county_code", "site_num")
 AREA_LEVELS = ("all", "state", "county", "site")
 
 
+def display_windows(scored: DataFrame, size: int = DISPLAY_WINDOW) -> DataFrame:
+    """Each device's last `size` rows by arrival, with the number of `readings_since`.
+
+    Every task forwards only its own last rows of a device, so the archive is not shuffled and no device is hot.
+    """
+    newest_first = Window.partitionBy("device_id").orderBy(F.desc("seq"))
+    shown = scored.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= size)
+    return shown.selectExpr(*scored.columns, "age - 1 AS readings_since")
+
+
 def recent_readings(scored: DataFrame, size: int = DISPLAY_WINDOW) -> DataFrame:
-    """Each device's last `size` rows by arrival, with `record_number` and the number of `readings_since`."""
-    ordered = Ordered(scored)
-    since = ordered.length - 1 - ordered.position
-    placed = ordered.rows.withColumns({"record_number": ordered.position, "since": since}).where(f"since < {size}")
-    return placed.selectExpr(*scored.columns, "record_number", "int(since) AS readings_since")
+    """The display windows, with each row's `record_number` in its device's whole history."""
+    totals = scored.groupBy(F.col("device_id").alias("counted")).count()
+    shown = display_windows(scored, size).join(totals, F.expr("device_id <=> counted"))
+    return shown.selectExpr(*scored.columns, "count - 1 - readings_since AS record_number", "readings_since")
 
 
 def chart_series(points: DataFrame, keys: Sequence[str] = (), threshold: float = ALERT_THRESHOLD) -> DataFrame:

@@ -23,7 +23,7 @@ def recent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged readings that are still inside their device's display window."""
-    shown = monitoring.recent_readings(read_table(spark, data_dir, "scored_readings"))
+    shown = monitoring.display_windows(read_table(spark, data_dir, "scored_readings"))
     return shown.where(is_flagged()).select("seq", *SERIES_COLUMNS, "anomaly", "readings_since")
 
 
