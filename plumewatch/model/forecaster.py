@@ -63,7 +63,8 @@ class Forecaster:
     def _weight_rows(self, active: np.ndarray) -> np.ndarray:
         """Make room for new cells and buckets, and translate cells into weight rows."""
         codes, fired = pd.factorize(active)
-        cells = np.union1d(self.cells, fired)
+        unseen = self.cells.searchsorted(fired) == self.cells.searchsorted(fired, "right")
+        cells = np.sort(np.concatenate([self.cells, fired[unseen]]), kind="stable")
         if (len(cells), len(self.buckets)) != self.weights.shape:
             weights = np.zeros((len(cells), len(self.buckets)))
             weights[cells.searchsorted(self.cells), : self.weights.shape[1]] = self.weights

@@ -1,33 +1,40 @@
-"""Named NumPy arrays as one compressed Arrow stream: compact, and safe to load from shared storage."""
+"""Named NumPy arrays as one compressed buffer: compact, quick to open, and safe to load from shared storage."""
 
 from __future__ import annotations
 
 import json
+import math
+import struct
 
 import numpy as np
 import pyarrow as pa
 
-FORMAT = b"1"
+FORMAT = b"PWM2"
+# The format's name, the length of the JSON that describes the arrays, and the length of all bytes before compression.
+_HEADER = "<4sII"
+_ALIGNMENT = 8
 
 
 def pack(**parts: dict[str, np.ndarray]) -> bytes:
-    arrays = {f"{part}.{name}": array for part, named in parts.items() for name, array in named.items()}
-    metadata = {"format": FORMAT, "shapes": json.dumps([array.shape for array in arrays.values()])}
-    columns = [pa.ListArray.from_arrays(np.int32([0, array.size]), array.ravel()) for array in arrays.values()]
-    batch = pa.record_batch(columns, list(arrays), metadata=metadata)
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+    arrays = [(part, name, array) for part, named in parts.items() for name, array in named.items()]
+    layout = json.dumps([(part, name, array.dtype.str, array.shape) for part, name, array in arrays]).encode()
+    pieces = [layout, *(array.tobytes() for _, _, array in arrays)]
+    plain = b"".join(piece.ljust(_aligned(len(piece))) for piece in pieces)
+    return struct.pack(_HEADER, FORMAT, len(layout), len(plain)) + pa.compress(plain, "lz4_raw", asbytes=True)
 
 
 def unpack(packed: bytes) -> dict[str, dict[str, np.ndarray]]:
-    batch = pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
-    if batch.schema.metadata[b"format"] != FORMAT:
+    if packed[: len(FORMAT)] != FORMAT:
         raise ValueError("the saved model has an unknown format")
+    _, end, size = struct.unpack_from(_HEADER, packed)
+    plain = pa.decompress(memoryview(packed)[struct.calcsize(_HEADER) :], size, "lz4_raw", asbytes=True)
     parts: dict[str, dict[str, np.ndarray]] = {}
-    for label, column, shape in zip(batch.schema.names, batch.columns, json.loads(batch.schema.metadata[b"shapes"])):
-        part, name = label.split(".")
-        parts.setdefault(part, {})[name] = column.values.to_numpy().reshape(shape)
+    for part, name, kind, shape in json.loads(plain[:end]):
+        array = np.frombuffer(plain, kind, math.prod(shape), _aligned(end))
+        parts.setdefault(part, {})[name] = array.reshape(shape)
+        end = _aligned(end) + array.nbytes
     return parts
+
+
+def _aligned(size: int) -> int:
+    return -(-size // _ALIGNMENT) * _ALIGNMENT

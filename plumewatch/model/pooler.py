@@ -114,7 +114,8 @@ class Pooler:
         start, won = self.start, np.flatnonzero(self.has_won)
         now, at_first = (own[won] >= start.config.pooler_connected for own in (self.permanences, start.permanences))
         # Rows of a power-of-two length would put a column's entries into one set of the processor's cache.
-        rank = np.pad(start.rank[used], [(0, 0), (0, ROW_PADDING)])[:, :-ROW_PADDING]
+        rank = np.empty((len(used), len(self.permanences) + ROW_PADDING), np.int32)[:, :-ROW_PADDING]
+        rank[:] = start.rank[used]
         rank[:, won] += start.rank_of(start.patterns[used], (now & start.exists[won]).astype(np.int8) - at_first)
         return rank
 
