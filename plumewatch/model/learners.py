@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -49,7 +50,7 @@ class Scorer:
             model.pooler.restore(parts["pooler"])
             model.forecaster.restore(parts["forecaster"])
             model.memory = Memory(**parts["memory"])
-            model.last = LastResult(**{name: value.item() for name, value in parts["last"].items()})
+            model.last = _last(parts)
         return model
 
     def save(self, model: SeriesModel) -> dict:
@@ -83,6 +84,39 @@ class Scorer:
         return list(zip(columns, remember(self.config, self._draws, memories, columns, predict)))
 
 
+@dataclass
+class _Trial:
+    saved: bytes | None
+    scorer: Scorer | None = None
+    model: SeriesModel | None = None
+
+
+class TrialScorer:
+    """A scorer for each of several settings. The key column `setting` says which one a series is scored under."""
+
+    output = RESULT_SCHEMA
+
+    def __init__(self, configs: Sequence[ModelConfig]) -> None:
+        self.scorers = [Scorer(config) for config in configs]
+
+    def start(self, saved: bytes | None) -> _Trial:
+        return _Trial(saved)
+
+    def save(self, trial: _Trial) -> dict:
+        return trial.scorer.save(trial.model) if trial.scorer else {"model": trial.saved}
+
+    def feed(self, trials: list[_Trial], pieces: list[pa.RecordBatch]) -> list[list[np.ndarray]]:
+        for trial, piece in zip(trials, pieces):
+            if not trial.scorer:
+                trial.scorer = self.scorers[piece["setting"][0].as_py()]
+                trial.model = trial.scorer.start(trial.saved)
+        results = {}
+        for scorer in {trial.scorer for trial in trials}:
+            own = [place for place, trial in enumerate(trials) if trial.scorer is scorer]
+            results |= zip(own, scorer.feed([trials[place].model for place in own], [pieces[place] for place in own]))
+        return [results[place] for place in range(len(trials))]
+
+
 class ColumnTracer(Scorer):
     """The pooler alone, from given synapses. `labels` are the columns' own numbers, ascending."""
 
@@ -147,6 +181,14 @@ class ForecastLearner:
         return results
 
 
+def last_result(saved: bytes) -> LastResult:
+    return _last(unpack(saved))
+
+
+def _last(parts: dict[str, dict[str, np.ndarray]]) -> LastResult:
+    return LastResult(**{name: value.item() for name, value in parts["last"].items()})
+
+
 def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 

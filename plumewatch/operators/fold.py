@@ -2,13 +2,15 @@
 
 Spark shuffles and sorts; a task sees only a bounded buffer of its rows at a time. Learning cannot
 be split within a key, so a hot key runs as a relay: one slice per job, with the model handed on
-through shared storage. A lost executor then costs one slice, never the key's whole history.
+through shared storage. A lost executor then costs one slice, never the key's whole history. The
+other keys take no part in that: they are shuffled once, in the pass that also runs the last slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 from typing import Any, NamedTuple, Protocol
 
@@ -67,37 +69,46 @@ def fold_series(
         raise ValueError(f"the input may not have columns named like the output: {learner.output}, {MODEL}")
     task = _Task(learner, list(keys), to_arrow_schema(schema))
 
-    def learn(part: DataFrame) -> DataFrame:
+    def learn(part: DataFrame, keep: bool) -> DataFrame:
         in_order = census.balance(part).sortWithinPartitions(*keys, F.isnull(MODEL), *order)
-        return in_order.withColumn(KEEP, census.is_hot | keep_models).mapInArrow(task.run, schema)
+        return in_order.withColumn(KEEP, F.lit(keep)).mapInArrow(task.run, schema)
 
     rows = rows.withColumn(MODEL, F.lit(None).cast("binary"))
     if saved is not None:
         rows = rows.unionByName(saved.select(*keys, MODEL), allowMissingColumns=True)
+    relayed = []
     if census.hot:
-        result = _relay(rows, order, census, learn)
-    else:
-        result = materialize(learn(rows)) if keep_models else learn(rows)
-    return Folded(result.where(F.isnull(MODEL)).drop(MODEL), result.where(F.isnotnull(MODEL)) if keep_models else None)
+        relayed, last_leg = _relay(rows.where(census.is_hot), order, census, partial(learn, keep=True))
+        rows = rows.where(~census.is_hot).unionByName(last_leg)
+    result = materialize(learn(rows, True)) if keep_models else learn(rows, False)
+    learned = reduce(DataFrame.union, relayed, result).where(F.isnull(MODEL))
+    return Folded(learned.drop(MODEL), result.where(F.isnotnull(MODEL)) if keep_models else None)
 
 
-def _relay(rows: DataFrame, order: Sequence[str], census: Census, learn: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run the hot keys' slices as consecutive jobs. The other keys are dealt out over those, to keep all cores busy."""
-    spark, is_baton = rows.sparkSession, census.is_hot & F.isnotnull(MODEL)
+def _relay(
+    hot: DataFrame, order: Sequence[str], census: Census, learn: Callable[[DataFrame], DataFrame]
+) -> tuple[list[DataFrame], DataFrame]:
+    """Run all slices of the hot keys but the last as consecutive jobs.
+
+    Returns their results, if there are any, and the last slices with the models that they continue.
+    """
     # Rows that tie in the order may be learned either way, so even a pile of copies can be cut.
     # A saved model has no place in the order, which puts it first.
-    tie_broken = rows.withColumn("_tie", F.when(F.isnull(MODEL), F.rand(SEED)))
+    tie_broken = hot.withColumn("_tie", F.when(F.isnull(MODEL), F.rand(SEED)))
     sliced, n_legs, _ = census.cut(tie_broken, [*order, "_tie"], census.task_rows)
-    leg_of_row = F.when(census.is_hot, F.col(SLICE)).otherwise(F.pmod(census.key_hash, F.lit(n_legs)))
-    staged = materialize(sliced.drop("_tie").withColumn(SLICE, leg_of_row).hint("rebalance", SLICE), SLICE)
-
-    folder, batons = scratch_folder(spark, "relay"), rows.limit(0)
-    for leg in range(n_legs):
-        done = learn(staged.where(F.col(SLICE) == leg).drop(SLICE).unionByName(batons.select(*rows.columns)))
-        done.write.parquet(f"{folder}/{leg}")
-        batons = spark.read.schema(done.schema).parquet(f"{folder}/{leg}").where(is_baton)
-    all_legs = spark.read.schema(batons.schema).parquet(folder, recursiveFileLookup=True)
-    return all_legs.where(~is_baton).unionByName(batons)
+    if n_legs == 1:
+        return [], hot
+    staged = materialize(sliced.drop("_tie").hint("rebalance", SLICE), SLICE)
+    legs = (staged.where(F.col(SLICE) == leg).drop(SLICE) for leg in range(n_legs))
+
+    spark, waiting = hot.sparkSession, next(legs)
+    folder = scratch_folder(spark, "relay")
+    for number, following in enumerate(legs):
+        done = learn(waiting)
+        done.write.parquet(f"{folder}/{number}")
+        batons = spark.read.schema(done.schema).parquet(f"{folder}/{number}").where(F.isnotnull(MODEL))
+        waiting = following.unionByName(batons.select(*hot.columns))
+    return [spark.read.schema(done.schema).parquet(folder, recursiveFileLookup=True)], waiting
 
 
 @dataclass

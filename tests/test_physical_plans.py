@@ -44,6 +44,16 @@ def test_filters_and_projections_reach_the_scan(plan_of):
     assert "qualifier" not in scorer and scorer.count("RLIKE") == 2
 
 
+@pytest.mark.parametrize("query", [monitoring.recent_readings, monitoring.recent_anomalies])
+def test_display_windows_are_pruned_before_the_shuffle(plan_of, query):
+    assert re.search(r"WindowGroupLimit\n.*\nArguments: .*, 501, Partial", plan_of(query))
+
+
+def test_the_sweep_scans_and_learns_in_one_pass(plan_of):
+    plan = plan_of(scoring.model_parameter_sweep)
+    assert count("Scan parquet", plan) == count("MapInArrow", plan) == 1
+
+
 def test_split_windows_shuffle_the_rows_once(spark, plan_of, split_hot_keys):
     with session_settings(spark, {"spark.sql.shuffle.partitions": 20}):
         plan = plan_of(evaluation.forecast_accuracy)
