@@ -52,9 +52,8 @@ def audit_replicas(catalogue: DataFrame, replicas: Mapping[str, str]) -> DataFra
         .otherwise("altered")
     )
     place = (F.coalesce(wanted, found)[field].alias(field) for field in ("offset", "length"))
-    return compared.where(~wanted.eqNullSafe(found)).select(
-        "replica", F.col("node.name").alias("file"), F.col("node.number").alias("ordinal"), *place, problem.alias("problem")
-    )
+    faults = compared.where(~wanted.eqNullSafe(found)).select("replica", "node.*", *place, problem.alias("problem"))
+    return faults.withColumnsRenamed({"name": "file", "number": "ordinal"})
 
 
 def hash_ranges(catalogue: DataFrame, folder: str) -> DataFrame:

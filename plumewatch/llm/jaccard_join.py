@@ -87,7 +87,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     padding = np.where(words.counts > 0, np.maximum(shingle_words - words.counts, 0), 0)
     padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], padding), 0)
     counts = np.maximum(words.counts + padding - shingle_words + 1, 0)
-    shingles = gram_hashes(padded, shingle_words)[ranges(offsets_of(words.counts + padding)[:-1], counts)].view(np.int64)
+    starts = ranges(offsets_of(words.counts + padding)[:-1], counts)
+    shingles = gram_hashes(padded, shingle_words)[starts].view(np.int64)
     offsets = offsets_of(counts)
     for start, end in pairwise(offsets.tolist()):
         shingles[start:end].sort()
@@ -147,7 +148,8 @@ def _candidates(bundles: DataFrame, least: Fraction) -> DataFrame:
     part = F.pmod(F.xxhash64("bundle", "size"), "parts")
     tiles = entries.groupBy("shingle", F.least(part, "other"), F.greatest(part, "other"))
     lists = tiles.agg(F.collect_list(F.struct("size", "position", "bundle")).alias("entries")).select("entries")
-    return lists.mapInArrow(lambda batches: set_relations.probe_lists(batches, least), "one long, other long").distinct()
+    pairs = lists.mapInArrow(lambda batches: set_relations.probe_lists(batches, least), "one long, other long")
+    return pairs.distinct()
 
 
 def _answers(bundles: DataFrame, least: Fraction) -> DataFrame:

@@ -128,7 +128,8 @@ def train_language_model(docs: DataFrame, config: LanguageConfig = LanguageConfi
     found = partial.groupBy("language", "feature").agg(F.sum("n")).toArrow()
     counts = np.zeros((len(languages), _N_COUNTS), np.float32)
     counts[found[0].to_numpy(), found[1].to_numpy()] = found[2].to_numpy()
-    grams, scripts = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in np.hsplit(counts, [_N_FEATURES]))
+    parts = np.hsplit(counts, [_N_FEATURES])
+    grams, scripts = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in parts)
     pooled = grams.mean(axis=0)
     lift = np.divide(grams, pooled, out=np.ones_like(grams), where=pooled > 0)
     weights = np.log((1 - config.pooled_share) * lift + config.pooled_share) * _UNITS_PER_NAT / len(_GRAM_BYTES)

@@ -29,7 +29,7 @@ _SUMMED_AT_ONCE = 1 << 15
 
 @dataclass(frozen=True)
 class LatentConfig:
-    """A passage is two strides of words, and one starts at every stride. The corpus gets `corpus_share` of the weight."""
+    """A passage is two strides of words, and one starts at every stride. The corpus weighs `corpus_share`."""
 
     stride: int = 16
     rank: int = 128
@@ -122,7 +122,9 @@ def fit_projection(docs: DataFrame, queries: Passages, vocabulary: pd.Index, con
     return (basis @ leading).astype(np.float32, order="C")
 
 
-def _sum_over(corpus: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
+def _sum_over(
+    corpus: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, pa.RecordBatch], None]
+) -> np.ndarray:
     """Sum a matrix over all texts. Tasks exchange it in bands of rows, so that only the total is collected."""
     band_rows = max(1, _SUMMED_AT_ONCE // shape[1])
 

@@ -124,7 +124,8 @@ class LineIndex:
         counts = settle(counts.groupBy(*_KEY).agg(F.sum("n_docs").alias("n_docs"), F.sum("before").alias("before")))
         was, now = F.col("before") >= self.min_docs, F.col("n_docs") >= self.min_docs
         common = counts.where(was | now).select(self._shard(), "low", was.alias("was"), now.alias("now"))
-        filters = self.filters.groupBy("shard").cogroup(common.groupBy("shard")).applyInArrow(_update, _TABLES["filters"])
+        shards = self.filters.groupBy("shard").cogroup(common.groupBy("shard"))
+        filters = shards.applyInArrow(_update, _TABLES["filters"])
         return replace(self, members=members, counts=counts.where("n_docs > 0").drop("before"), filters=settle(filters))
 
     def _suspects(self, lines: DataFrame) -> DataFrame:

@@ -193,7 +193,7 @@ def _runs_of_similar(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.nda
 def _bundle(leader: np.ndarray, members: list[_Member]) -> Bundle:
     nodes, sizes, copies, _, _, differences = zip(*members)
     n_differences = np.array([len(own) for own in differences])
-    return Bundle(np.array(nodes), np.array(sizes), np.array(copies), leader, np.concatenate(differences), n_differences)
+    return Bundle(*np.array([nodes, sizes, copies]), leader, np.concatenate(differences), n_differences)
 
 
 def _index_entries(members: list[_Member]) -> pa.StructArray:

@@ -4,7 +4,7 @@ WITH RECURSIVE split AS (
   ) AS words FROM documents
 ), shingles AS (
   SELECT DISTINCT doc_id, unnest(
-    list_transform(range(greatest(len(words) - 2, 1)), lambda i: concat_ws(' ', words[i + 1], words[i + 2], words[i + 3]))
+    [concat_ws(' ', words[i + 1], words[i + 2], words[i + 3]) FOR i IN range(greatest(len(words) - 2, 1))]
   ) AS shingle FROM split WHERE len(words) > 0
 ), sizes AS (
   SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

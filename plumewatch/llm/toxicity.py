@@ -72,7 +72,9 @@ class ToxicityModel:
         return as_struct(score=scores, predicted=(scores >= 0.5).astype(np.int32))
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = ToxicityConfig()) -> ToxicityModel:
+def train_toxicity_model(
+    docs: DataFrame, labels: DataFrame, config: ToxicityConfig = ToxicityConfig()
+) -> ToxicityModel:
     """Learn from every document that `labels` (doc_id, toxic) marks with 0 or 1.
 
     Null ids and labels are ignored, conflicting labels count as toxic, and a text counts once per label however often
@@ -80,7 +82,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, config: ToxicityCon
     """
     labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     labels = labels.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    labelled = docs.select("doc_id", whole_text().alias("text")).join(broadcast_if_small(labels, labels.count()), "doc_id")
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    labelled = texts.join(broadcast_if_small(labels, labels.count()), "doc_id")
     labelled = settle(labelled.select("text", "toxic").distinct())
     n_texts, n_bytes = labelled.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
     if not n_texts:

@@ -54,7 +54,7 @@ class Winnowing:
         ranked = F.transform(grams, lambda gram, place: gram.bitwiseOR(_LAST_PLACE) - place)
         firsts = F.sequence(F.lit(1), F.greatest(F.size(grams) - self.window + 1, F.lit(1)))
         minima = let(ranked, lambda keys: F.transform(firsts, lambda at: F.array_min(F.slice(keys, at, self.window))))
-        places = F.transform(F.array_distinct(minima), lambda key: F.bitwise_not(key).bitwiseAND(_LAST_PLACE).cast("int"))
+        places = F.transform(F.array_distinct(minima), lambda key: F.bitwise_not(key).bitwiseAND(_LAST_PLACE))
         marks = F.transform(places, lambda place: F.struct(grams[place].alias("hash"), place.alias("position")))
         return F.when(F.size(grams) > 0, marks).otherwise(F.array())
 
@@ -80,7 +80,7 @@ def matching_positions(one: Column, other: Column) -> Column:
 
 def as_text(fingerprint: Column) -> Column:
     """Marks as `position:hash`, the hash in hexadecimal, separated by spaces."""
-    marks = F.transform(fingerprint, lambda mark: F.concat(mark["position"].cast("string"), F.lit(":"), F.hex(mark["hash"])))
+    marks = F.transform(fingerprint, lambda mark: F.concat_ws(":", mark["position"], F.hex(mark["hash"])))
     return F.array_join(marks, " ")
 
 

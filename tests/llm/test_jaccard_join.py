@@ -14,7 +14,7 @@ def all_pairs(texts, size, threshold):
     """Compare every two sets, and follow the links to their smallest id."""
     words, least = [words_of(ascii_lower(text)) for text in texts], Fraction(str(threshold))
     sets = [{tuple(own[at : at + size]) for at in range(max(len(own) - size + 1, bool(own)))} for own in words]
-    links = [[b for b, other in enumerate(sets) if one and len(one & other) >= least * len(one | other)] for one in sets]
+    links = [[b for b, two in enumerate(sets) if one and len(one & two) >= least * len(one | two)] for one in sets]
     labels = list(range(len(sets)))
     while labels != (lowered := [min(labels[b] for b in [a, *own]) for a, own in enumerate(links)]):
         labels = lowered

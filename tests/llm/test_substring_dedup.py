@@ -45,8 +45,8 @@ def test_removal_equals_a_plain_scan(spark, monkeypatch, window, spare_bits):
 
 def test_nonbranching_paths_become_one_row_each(spark):
     docs = documents(spark, ["a b c d e f g", "a b c d e f g", "x c d e y"])
-    paths = unitigs(repeated_walks(docs, 3), 3).select("rank", "start", "text")
-    assert sorted_rows(paths.where("rank > 0")) == [(1, 0, "a b c d"), (1, 2, "c d e"), (1, 3, "d e f g"), (2, 1, "c d e")]
+    paths = unitigs(repeated_walks(docs, 3), 3).where("rank > 0").select("rank", "start", "text")
+    assert sorted_rows(paths) == [(1, 0, "a b c d"), (1, 2, "c d e"), (1, 3, "d e f g"), (2, 1, "c d e")]
 
 
 def test_null_ids_come_last_and_identical_rows_agree(spark):

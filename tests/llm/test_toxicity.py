@@ -60,7 +60,8 @@ def test_odd_labels_and_partitioning_leave_the_model_unchanged(spark):
     rows = list(enumerate(labels))
     noisy = [*rows, *rows[:50], (None, 1), (0, None), (labels.index(1), 0), (10**6, 1)]
     plain = train_toxicity_model(documents(spark, texts, 1), frame(spark, rows, LABELS))
-    odd = train_toxicity_model(documents(spark, [*enumerate(texts)] * 2 + [(None, "x")], 5), frame(spark, noisy, LABELS))
+    repeated = documents(spark, [*enumerate(texts)] * 2 + [(None, "x")], 5)
+    odd = train_toxicity_model(repeated, frame(spark, noisy, LABELS))
     assert odd.features.equals(plain.features) and odd.weights.tolist() == plain.weights.tolist()
 
     scored = sorted(score_toxicity(documents(spark, ODD_TEXTS), plain).collect())

@@ -49,7 +49,8 @@ def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
         passage = one.text(winnowing.k + winnowing.window - 1)
         rows.append((before, f"{one.text(before)} {passage} {one.text(0, 30)}", f"{other.text(0, 30)} {passage}"))
     prints = (winnowing.fingerprint(F.col(name)) for name in ("a", "b"))
-    for before, places in frame(spark, rows, "n int, a string, b string").select("n", matching_positions(*prints)).collect():
+    found = frame(spark, rows, "n int, a string, b string").select("n", matching_positions(*prints))
+    for before, places in found.collect():
         assert places and all(before <= place < before + winnowing.window for place in places)
 
 
