@@ -7,37 +7,45 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumewatch.operators.backfill import BatchScorer
 from plumewatch.operators.readings import usable_readings
 from plumewatch.settings import Settings
 from plumewatch.sources.catalog import SCHEMAS
 from plumewatch.streaming.alerts import Alerter
-from plumewatch.streaming.archive import ArchiveQuarantine, Archiver
+from plumewatch.streaming.archive import Archiver
 from plumewatch.streaming.detector import Detector
 from plumewatch.streaming.intake import DeviceSequencer, MessageGuard, RedeliveryFilter
 from plumewatch.streaming.loader import Loader
 from plumewatch.streaming.monitors import ChartMonitor, DeviceMonitor
+from plumewatch.streaming.pacing import PacedDetector
 from plumewatch.streaming.rehearsal import drain
+from plumewatch.streaming.resizer import TopicResizer
 from plumewatch.streaming.summaries import StatusBoard, WindowSummary
-from plumewatch.workflow import load_detect_monitor
+from plumewatch.workflow import clean_detect_alert, export_models, load_detect_monitor, load_files
 
 STREAMS = {
     "watch": ("publish each new CSV file to the raw topic", [Loader]),
     "guard": ("split the raw topics into usable readings and dead letters", [MessageGuard]),
     "deduplicate": ("copy the raw topics without redelivered readings", [RedeliveryFilter]),
     "sequence": ("number each device's raw messages and mark late ones", [DeviceSequencer]),
-    "detect": ("score the raw topics into the enriched topic", [Detector]),
+    "detect": ("score the raw topics into the enriched topic, and report each batch", [PacedDetector]),
     "monitor": ("keep the overall chart and each device's window", [ChartMonitor, DeviceMonitor]),
     "alert": ("raise and clear alerts", [Alerter]),
     "summarise": ("keep the status table and the ten-minute totals", [StatusBoard, WindowSummary]),
-    "archive": ("store the enriched topic by day", [Archiver, ArchiveQuarantine]),
+    "archive": ("store the enriched topic by day", [Archiver]),
+    "resize": ("copy the raw topics to new ones with other partition counts", [TopicResizer]),
 }
 FROM_FILES = {
-    "load": "publish the CSV files to the raw topic",
+    "load": "publish the new CSV files to the raw topic",
     "run": "load, detect and monitor in sequence, and show flagged readings",
 }
+FROM_WORK_FOLDER = {
+    "run-alerts": "deduplicate, detect and alert in sequence, and show the alerts",
+    "export": "copy the detector's models to the table that 'score' continues",
+}
 FROM_TABLE = {
     "backfill": "score a table of readings with fresh models",
     "score": "score the next table of readings with the saved models",
@@ -49,15 +57,16 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="plumewatch", description="Online anomaly scores for fleets of sensors.")
     parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page, which is off otherwise")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, purpose in (FROM_FILES | FROM_TABLE | {name: job[0] for name, job in STREAMS.items()}).items():
+    purposes = FROM_FILES | FROM_WORK_FOLDER | FROM_TABLE | {name: job[0] for name, job in STREAMS.items()}
+    for name, purpose in purposes.items():
         job = jobs.add_parser(name, help=purpose, description=purpose)
         job.add_argument("settings", help="a TOML file")
         if name in FROM_TABLE:
             job.add_argument("readings", help="a Parquet table of seq and the 24 text fields")
         if name in STREAMS:
             job.add_argument("--drain", action="store_true", help="stop once the waiting input is processed")
-        else:
-            job.add_argument("--name", default=uuid.uuid4().hex, help="a run with a finished run's name does nothing")
+        elif name not in FROM_WORK_FOLDER:
+            job.add_argument("--name", help="a finished run's name does nothing; by default the input names the run")
     return parser.parse_args(argv)
 
 
@@ -70,9 +79,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = replace(settings, stop_when_drained=settings.stop_when_drained or arguments.drain)
         drain(*(job(spark, settings) for job in STREAMS[arguments.job][1]))
     elif arguments.job == "load":
-        Loader(spark, settings).load(arguments.name)
+        load_files(spark, settings, arguments.name)
     elif arguments.job == "run":
         load_detect_monitor(spark, settings, arguments.name).where("flagged").show(truncate=False)
+    elif arguments.job == "run-alerts":
+        clean_detect_alert(spark, settings).show(truncate=False)
+    elif arguments.job == "export":
+        export_models(spark, settings, settings.table_folder("score"), uuid.uuid4().hex)
     else:
         _score_table(spark, settings, arguments)
 
@@ -80,14 +93,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _score_table(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
     readings = spark.read.schema(SCHEMAS["readings"]).parquet(arguments.readings)
     scorer = BatchScorer(spark, settings.table_folder(arguments.job), settings.model)
+    name = arguments.name or _name_of_input(readings)
     if arguments.job == "backfill":
-        scorer.backfill(readings, arguments.name)
+        scorer.backfill(readings, name)
     elif arguments.job == "score":
-        scorer.score_next(readings, arguments.name)
+        scorer.score_next(readings, name)
     else:
-        scorer.train(readings, arguments.name)
+        scorer.train(readings, name)
         Detector(spark, settings).hand_over(scorer.models.read(), usable_readings(readings))
 
 
+def _name_of_input(table: DataFrame) -> str:
+    """The same for the same files, so that a run repeated after a failure completes it."""
+    identity = F.xxhash64(*(f"_metadata.file_{part}" for part in ("path", "size", "modification_time")))
+    files = table.select(identity.alias("id"))
+    return f"files{files.distinct().selectExpr('bit_xor(id)').first()[0]}"
+
+
 if __name__ == "__main__":
     main()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumewatch.operators.ordered import Ordered
+from plumewatch.schema import SCORE_FIELDS
 
 
 def align_scores(inferences: DataFrame, warmup_rows: int = 2, error_lag: int = 1) -> DataFrame:
@@ -14,16 +15,21 @@ def align_scores(inferences: DataFrame, warmup_rows: int = 2, error_lag: int = 1
     `prediction` is the forecast made one row earlier. `error` is the miss of the row `error_lag`
     places back. Both `error` and `anomaly` are 0 for a device's first `warmup_rows` rows.
     """
-    ordered = Ordered(inferences, before=error_lag + 1)
+    scores = aligned(Ordered(inferences, before=error_lag + 1), warmup_rows, error_lag)
+    return scores.select(*inferences.columns, "record_number", *SCORE_FIELDS)
+
+
+def aligned(ordered: Ordered, warmup_rows: int, error_lag: int) -> DataFrame:
+    """The same for rows that are prepared for windows of `error_lag + 1` rows back."""
     forecast = F.ifnull("forecast", F.lit(0.0))
     expected = F.lag(forecast, error_lag + 1, 0.0).over(ordered.window)
     measured = F.lag("measurement", error_lag, 0.0).over(ordered.window)
     warm = ordered.position >= warmup_rows
-    aligned = {
+    scores = {
         "record_number": ordered.position,
         "prediction": F.lag(forecast, 1, 0.0).over(ordered.window),
         "error": F.when(warm, F.abs(expected - measured)).otherwise(0.0),
         "anomaly": F.when(warm, F.col("raw_score")).otherwise(0.0),
         "prediction_next": forecast,
     }
-    return ordered.own(ordered.rows.withColumns(aligned)).select(*inferences.columns, *aligned)
+    return ordered.own(ordered.rows.withColumns(scores))

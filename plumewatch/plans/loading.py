@@ -21,7 +21,7 @@ from plumewatch.schema import (
     TEXT_FIELDS,
     WIRE_FIELDS,
 )
-from plumewatch.sources.catalog import read_for_parsing, read_table
+from plumewatch.sources.catalog import read_table
 from plumewatch.sources.csv_files import REJECT_SCHEMA, parse_lines, read_lines, screen_lines
 from plumewatch.sources.messages import decode_messages, encode_messages, readable_messages
 from plumewatch.sources.replay import Replay
@@ -77,13 +77,14 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = settings.raw(spark)
     stored = read_table(spark, data_dir, "readings")
     rows = stored.withColumns({"topic": F.lit(topics.names[0]), "msg_offset": F.col("seq")})
-    topics.send_as_numbered(rows, "stored-readings", partial(encode_messages, n_partitions=settings.raw_partitions))
+    encode = partial(encode_messages, n_partitions=settings.partitions(topics.names[0]))
+    topics.send_as_numbered(rows, "stored-readings", encode)
     return topics.read().selectExpr("msg_offset", "partition_no", *KEY_AND_VALUE)
 
 
 def decode_enriched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the readable enriched messages into a table of the 28 wire fields."""
-    messages = read_for_parsing(spark, data_dir, "enriched_messages")
+    messages = read_table(spark, data_dir, "enriched_messages")
     return readable_messages(messages, TEXT_FIELDS).selectExpr(*MESSAGE_ID, *WIRE_FIELDS)
 
 

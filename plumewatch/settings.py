@@ -13,6 +13,8 @@ from plumewatch.model.config import ModelConfig
 from plumewatch.schema import ALERT_THRESHOLD, DISPLAY_WINDOW, RAW_PARTITIONS
 from plumewatch.sources.topics import FolderTopics, KafkaTopics, Topics, topic_names
 
+CLEANED_SUFFIX = "_cleaned"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -20,7 +22,10 @@ class Settings:
 
     Topics are lists, comma-separated or not: readers follow all, writers add to the first. A stream takes
     in at most `messages_per_batch`; in a folder, that is spread over `files_per_batch` files.
-    `starting_offsets` defaults to 'latest' on a broker and 'earliest' in a folder.
+    `starting_offsets` defaults to 'latest' on a broker and 'earliest' in a folder. A raw topic has
+    `raw_partitions` unless `topic_partitions` names it, and lies in the folder `raw_log`.
+
+    The detector reads the 'raw' or the 'cleaned' topics, from the offsets of `consumer_group` if one is named.
     """
 
     work_folder: str
@@ -28,16 +33,21 @@ class Settings:
 
     csv_path: str | None = None
     skip_header: bool = True
+    csv_bytes_per_batch: int = 16 << 30
 
     raw_topics: str | Sequence[str] = "air_raw"
     enriched_topic: str | Sequence[str] = "air_enriched"
     raw_partitions: int = RAW_PARTITIONS
+    topic_partitions: Mapping[str, int] = field(default_factory=dict)
+    raw_log: str = "raw"
     bootstrap_servers: str | None = None
     kafka: Mapping[str, str] = field(default_factory=dict)
     starting_offsets: str | None = None
     messages_per_batch: int = 500_000
-    files_per_batch: int = 16
+    files_per_batch: int = 64
 
+    detector_input: str = "raw"
+    consumer_group: str | None = None
     detector_interval_seconds: float = 10
     monitor_interval_seconds: float = 3
     stop_when_drained: bool = False
@@ -50,6 +60,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.starting_offsets not in (None, "earliest", "latest"):
             raise ValueError("starting_offsets must be 'earliest' or 'latest'")
+        if self.detector_input not in ("raw", "cleaned"):
+            raise ValueError("detector_input must be 'raw' or 'cleaned'")
 
     @classmethod
     def from_toml(cls, path: str) -> Settings:
@@ -74,18 +86,28 @@ class Settings:
     def checkpoint(self, job: str) -> str:
         return f"{self.checkpoint_folder or self.work_folder + '/checkpoints'}/{job}"
 
+    def partitions(self, topic: str) -> int:
+        if topic in topic_names(self.enriched_topic):
+            return 1
+        return self.topic_partitions.get(topic.removesuffix(CLEANED_SUFFIX), self.raw_partitions)
+
     def raw(self, spark: SparkSession) -> Topics:
-        return self._topics(spark, "raw", self.raw_topics, self.raw_partitions)
+        return self.topics(spark, self.raw_log, self.raw_topics)
 
-    def enriched(self, spark: SparkSession) -> Topics:
-        return self._topics(spark, "enriched", self.enriched_topic, 1)
+    def cleaned(self, spark: SparkSession) -> Topics:
+        """The raw topics without repeats. They have a folder of their own, or on a broker `CLEANED_SUFFIX`."""
+        suffix = CLEANED_SUFFIX if self.bootstrap_servers else ""
+        return self.topics(spark, "cleaned", [name + suffix for name in topic_names(self.raw_topics)])
 
-    def in_folder(self, spark: SparkSession, log: str, listed: str | Sequence[str]) -> FolderTopics:
-        limits = self.files_per_batch, self.messages_per_batch
-        return FolderTopics(spark, self.topic_folder(log), topic_names(listed), *limits)
+    def detector_topics(self, spark: SparkSession) -> Topics:
+        return self.raw(spark) if self.detector_input == "raw" else self.cleaned(spark)
 
-    def _topics(self, spark: SparkSession, log: str, listed: str | Sequence[str], n_partitions: int) -> Topics:
-        if not self.bootstrap_servers:
-            return self.in_folder(spark, log, listed)
+    def enriched(self, spark: SparkSession) -> Topics:
+        return self.topics(spark, "enriched", self.enriched_topic)
+
+    def topics(self, spark: SparkSession, log: str, listed: str | Sequence[str]) -> Topics:
         names = topic_names(listed)
-        return KafkaTopics(spark, self.bootstrap_servers, names, n_partitions, self.messages_per_batch, self.kafka)
+        if not self.bootstrap_servers:
+            return FolderTopics(spark, self.topic_folder(log), names, self.files_per_batch, self.messages_per_batch)
+        sizes = {name: self.partitions(name) for name in names}
+        return KafkaTopics(spark, self.bootstrap_servers, names, sizes, self.messages_per_batch, self.kafka)

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumewatch.schema import MESSAGE_SCHEMA, SCORE_SCHEMA, TEXT_SCHEMA
-from plumewatch.sources.storage import Files
 
-SMALLEST_SPLIT_BYTES = 4 << 20
 SCHEMAS = {
     "readings": f"seq bigint, {TEXT_SCHEMA}",
     "csv_lines": "file_name string, line_no bigint, line_text string",
@@ -35,10 +33,3 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `read_table`, for messages. JSON packs so well that a file of one split is worth sharing among all cores."""
-    table, path = read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet"
-    is_one_split = Files(spark, path).size(path) <= SMALLEST_SPLIT_BYTES
-    return table.repartition(spark.sparkContext.defaultParallelism, "msg_offset") if is_one_split else table

@@ -6,18 +6,23 @@ whose parts follow each other in order.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumewatch.functions.fields import SERIES_FAULT, number, with_columns_once, with_series_columns
 from plumewatch.schema import LINE_ORDER, SCORE_FIELDS, SERIES_COLUMNS, TEXT_FIELDS, WIRE_FIELDS
-from plumewatch.session import task_count
+from plumewatch.session import broadcast_if_small, cached, task_count
 from plumewatch.sources.storage import Files
 
 BLOCK = ("file_path", "file_block_start")
 EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 REJECT_COLUMNS = ("file_name", "line_no", "reason", "n_fields", "line_text")
 REJECT_SCHEMA = "file_name string, line_no bigint, reason string, n_fields int, line_text string"
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -25,11 +30,39 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(_with_origin(spark.read.text(path, recursiveFileLookup=True)), path)
 
 
-def watch_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of files as they appear in a folder; pass each micro-batch to `number_lines`."""
+def watch_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path`, `length` and delivery `file_name` of one file, or of a folder's files as they appear."""
     # By default Spark silently skips a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return _with_origin(reader.text(folder, recursiveFileLookup=True))
+    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).option("maxFileAge", "36500d")
+    # A stream takes a single file only as a pattern.
+    folder, slash, name = _without_wildcards(path.rstrip("/")).rpartition("/")
+    files = reader.load(f"{folder}{slash}{{{name}}}", recursiveFileLookup=True)
+    named = files.select("path", "length", "_metadata.file_path")
+    return named.withColumn("file_name", _delivery_name(Files(spark, path).depth(path))).drop("file_path")
+
+
+def read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """`line_text` of these files and folders, with the input split that it comes from."""
+    return _with_origin(spark.read.text([_without_wildcards(path) for path in paths], recursiveFileLookup=True))
+
+
+@contextmanager
+def parsed_in_place(text: DataFrame, root: str) -> Iterator[DataFrame]:
+    """The numbered and parsed lines of `read_text`, headers included, from one scan and without a shuffle.
+
+    The cache pins each line's id, so that the first id and the size of each input split give the line numbers.
+    """
+    lines = parse_lines(text.withColumn("read_order", F.monotonically_increasing_id()), skip_header=False)
+    columns = *BLOCK, "read_order", *WIRE_FIELDS, "n_fields", "readable", "reason"
+    with cached(lines.selectExpr(*columns, "if(readable, NULL, line_text) AS line_text")) as parsed:
+        sizes = parsed.groupBy(*BLOCK).agg(F.count("*").alias("count"), F.min("read_order").alias("first_read"))
+        with cached(_placed_blocks(sizes, root)) as blocks:
+            placed = parsed.join(broadcast_if_small(blocks, blocks.count()), list(BLOCK))
+            yield placed.withColumn("line_no", F.expr("before + read_order - first_read + 1"))
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[][{}*?,\\]", r"\\\g<0>", path)
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -38,19 +71,23 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 def number_lines(text: DataFrame, root: str) -> DataFrame:
     """Number lines within each input split and add the lines of earlier splits, so no task holds a whole file."""
-    spark = text.sparkSession
-    counts = text.groupBy(*BLOCK).count().withColumn("file_name", _delivery_name(Files(spark, root).depth(root)))
-    in_delivery = "PARTITION BY file_name ORDER BY length(file_path), file_path, file_block_start"
-    blocks = counts.selectExpr(*BLOCK, "file_name", f"sum(count) OVER ({in_delivery}) - count AS before")
+    blocks = _placed_blocks(text.groupBy(*BLOCK).count(), root)
     return (
         text.selectExpr("*", "monotonically_increasing_id() AS read_order")
-        .repartition(task_count(spark), *BLOCK)
+        .repartition(task_count(text.sparkSession), *BLOCK)
         .selectExpr("*", "row_number() OVER (PARTITION BY file_path, file_block_start ORDER BY read_order) AS in_block")
         .join(blocks, list(BLOCK), "left")
         .selectExpr("file_name", "before + in_block AS line_no", "line_text")
     )
 
 
+def _placed_blocks(sizes: DataFrame, root: str) -> DataFrame:
+    """Input splits with their delivery's `file_name`, and in place of their `count` the lines `before` them."""
+    named = sizes.withColumn("file_name", _delivery_name(Files(sizes.sparkSession, root).depth(root)))
+    in_delivery = "PARTITION BY file_name ORDER BY length(file_path), file_path, file_block_start"
+    return named.selectExpr("* EXCEPT (count)", f"sum(count) OVER ({in_delivery}) - count AS before")
+
+
 def _delivery_name(root_depth: int) -> Column:
     """A file's path below the root or, for a part, its folder's name, which Spark has escaped once more."""
 

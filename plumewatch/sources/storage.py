@@ -6,6 +6,7 @@ import re
 import tempfile
 import time
 import uuid
+from pathlib import PurePath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +23,6 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        return self._system.getContentSummary(self._path(path)).getLength()
-
     def depth(self, path: str) -> int:
         """The number of steps from the file system's root."""
         return self._system.makeQualified(self._path(path)).depth()
@@ -46,10 +44,6 @@ class Files:
     def matching(self, pattern: str) -> list[str]:
         return sorted(status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or ())
 
-    def last_matching(self, pattern: str) -> str | None:
-        found = self._system.globStatus(self._path(pattern))
-        return found[len(found) - 1].getPath().toString() if found else None
-
     def move(self, source: str, target: str) -> None:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
@@ -74,12 +68,18 @@ class Files:
     def stamp_in_order(self, folder: str) -> list[str]:
         """Give a written table's files ascending times, as written: a file stream takes the oldest first."""
         parts = sorted(self.matching(f"{folder}/part-*"), key=_task_and_file_number)
-        stamp = 0
+        stamps = [0]
         for part in parts:
-            stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-            self._system.setTimes(self._path(part), stamp, -1)
+            stamps.append(max(stamps[-1], time.time_ns() // 1_000_000) + 1)
+            self._set_time(part, stamps[-1])
+        for part, stamp in zip(parts[:2], stamps[1:]):
+            if self._system.getFileStatus(self._path(part)).getModificationTime() != stamp:
+                raise OSError(f"{folder} does not keep file times to the millisecond, so it cannot hold ordered topics")
         return parts
 
+    def _set_time(self, path: str, milliseconds: int) -> None:
+        self._system.setTimes(self._path(path), milliseconds, -1)
+
 
 def base_name(path: str) -> str:
     return path.rsplit("/", 1)[-1]
@@ -93,12 +93,28 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under `spark.checkpoint.dir`. Only a local session may leave that setting out."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not _is_one_machine(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         root = tempfile.gettempdir()
     return Files(spark, root).make_temporary_folder(root, label)
 
 
+def require_shared(spark: SparkSession, path: str) -> None:
+    """On a cluster, refuse a folder that each machine would look for on its own disk.
+
+    A mount that all machines share must be named as one, by a `file:` URI or by lying below `spark.checkpoint.dir`.
+    """
+    if _is_one_machine(spark) or path.startswith("file:") or not Files(spark, path).uri(path).startswith("file:"):
+        return
+    shared = spark.conf.get(CHECKPOINT_DIR, None)
+    if not (shared and PurePath(path).is_relative_to(shared)):
+        raise ValueError(f"{path} is local to each machine; name a shared store, or a shared mount as file://...")
+
+
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Cut the lineage through a table in shared scratch space, which outlives any executor."""
     spark = rows.sparkSession

@@ -1,37 +1,41 @@
 """Parquet tables whose writes can be repeated safely.
 
-Every write has a name and becomes one numbered sub-folder through a single rename. A job or
-micro-batch that runs again finds its name and writes nothing. Nothing is overwritten or deleted.
-A table takes one writer at a time.
+Every write has a name and becomes the next numbered sub-folder through a single rename. A job or
+micro-batch that runs again finds its name and writes nothing. Names and the latest number are looked up
+by path, never by listing, so a write costs the same however many came before it. Nothing is overwritten
+or deleted. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from bisect import bisect
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumewatch.sources.storage import Files, base_name
+from plumewatch.sources.storage import Files
 
-DIGITS = 12
-NUMBER = "[0-9]" * DIGITS
+NOTE_FILE = "_note.json"
 
 
 class AppendTable:
-    """A table that only grows."""
+    """A table that only grows. Writes are numbered from 1."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
         self.spark, self.folder, self.schema = spark, folder, schema
         self.files = Files(spark, folder)
         self.files.make_folder(folder)
+        self._n_known = 0
 
-    def read(self, *writes: str) -> DataFrame:
-        """The rows of the given writes' folders, or of all."""
-        return self.spark.read.schema(self.schema).parquet(*writes or [self.folder], recursiveFileLookup=True)
+    def read(self, *writes: int) -> DataFrame:
+        """The rows of the given writes, or of all."""
+        paths = [self.path(write) for write in writes] or [self.folder]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, name: str) -> None:
         if not self.has(name):
@@ -39,26 +43,47 @@ class AppendTable:
                 rows.write.parquet(draft)
 
     def has(self, name: str) -> bool:
+        """A write leaves its name in its note, and the next write turns that into a marker."""
         if not re.fullmatch(r"[\w-]+", name):
             raise ValueError(f"a write's name may hold only letters, digits, '_' and '-', not {name!r}")
-        return self.files.last_matching(f"{self.folder}/{NUMBER}.*.{name}") is not None
+        return self.last_note().get("name") == name or self.files.exists(self._marker(name))
 
-    def last_write(self, kind: str = "*") -> str | None:
-        return self.files.last_matching(f"{self.folder}/{NUMBER}.{kind}.*")
+    def last_write(self) -> int:
+        """The latest number, or 0; found by doubling and halving steps from the latest one seen."""
+        step = 1
+        while self.files.exists(self.path(self._n_known + step)):
+            self._n_known, step = self._n_known + step, 2 * step
+        unsure = range(self._n_known + 1, self._n_known + step)
+        self._n_known += bisect(unsure, False, key=lambda write: not self.files.exists(self.path(write)))
+        return self._n_known
+
+    def last_note(self) -> dict:
+        last = self.last_write()
+        return json.loads(self.files.read_text(f"{self.path(last)}/{NOTE_FILE}")) if last else {}
+
+    def path(self, write: int) -> str:
+        return f"{self.folder}/{write:012d}"
 
     @contextmanager
-    def writing(self, name: str, kind: str = "rows") -> Iterator[str]:
-        """Yield a path that readers do not see, and publish it if the block succeeds."""
-        draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
+    def writing(self, name: str, **note: object) -> Iterator[str]:
+        """Yield a path that readers do not see, and publish it with the note if the block succeeds."""
+        draft, previous = f"{self.folder}/_draft-{uuid.uuid4().hex}", self.last_note()
+        target = self.path(self._n_known + 1)
         yield draft
-        self.files.move(draft, f"{self.folder}/{_number(self.last_write()) + 1:0{DIGITS}d}.{kind}.{name}")
+        self.files.write_text(f"{draft}/{NOTE_FILE}", json.dumps(note | {"name": name}))
+        if previous:
+            self.files.make_folder(self._marker(previous["name"]))
+        self.files.move(draft, target)
+
+    def _marker(self, name: str) -> str:
+        return f"{self.folder}/_names/{name}"
 
 
 class KeyedTable:
     """A table with one current row per key.
 
     An upsert writes only the changed rows. Every `snapshot_every` writes it stores the whole table
-    instead; readers start there, so folders numbered below the last snapshot can be retired.
+    instead. Readers start there, so the Parquet files of earlier writes can be retired; their folders must stay.
     """
 
     def __init__(
@@ -71,41 +96,37 @@ class KeyedTable:
         return self._log.has(name)
 
     def is_new(self) -> bool:
-        return self._log.last_write() is None
+        return not self._log.last_write()
 
     def read(self, *columns: str) -> DataFrame:
         """The current rows: the keys and the given `columns`, or all columns if none is given."""
-        log = self._log
-        snapshot = log.last_write("snapshot")
-        base = log.read(snapshot) if snapshot else log.read()
+        writes = self._current_writes()
+        base = self._log.read(*writes[:1])
         if columns:
             base = base.select(*self.keys, *columns)
-        later = range(_number(snapshot) + 1, _number(log.last_write()) + 1)
-        if not later:
+        if len(writes) < 2:
             return base
-        changes = log.read(*(log.files.last_matching(f"{log.folder}/{number:0{DIGITS}d}.*") for number in later))
-        if len(later) > 1:
+        changes = self._log.read(*writes[1:])
+        if len(writes) > 2:
             newest = F.max_by(F.struct(*base.columns), "_metadata.file_path")
             changes = changes.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
         return self._overlaid(base, changes.select(*base.columns))
 
     def upsert(self, changes: DataFrame, name: str) -> None:
         """Insert or replace rows; `changes` holds at most one per key."""
-        log = self._log
-        if log.has(name):
+        if self._log.has(name):
             return
-        snapshot, kind = log.last_write("snapshot"), "changes"
-        if snapshot is None:
-            kind = "snapshot"
-        elif _number(log.last_write()) - _number(snapshot) + 1 >= self.snapshot_every:
-            kind, changes = "snapshot", self._overlaid(self.read(), changes)
-        with log.writing(name, kind) as draft:
+        writes = self._current_writes()
+        snapshot = writes.start
+        if len(writes) >= self.snapshot_every:
+            snapshot, changes = writes.stop, self._overlaid(self.read(), changes)
+        with self._log.writing(name, snapshot=snapshot) as draft:
             changes.write.parquet(draft)
 
+    def _current_writes(self) -> range:
+        """The last snapshot and the changes after it."""
+        return range(self._log.last_note().get("snapshot", 1), self._log.last_write() + 1)
+
     def _overlaid(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         changed = changes.select(F.struct(*self.keys).alias("changed_key"))
         return base.join(changed, F.struct(*self.keys) == F.col("changed_key"), "left_anti").unionByName(changes)
-
-
-def _number(write: str | None) -> int:
-    return int(base_name(write)[:DIGITS]) if write else 0

@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+import operator
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from itertools import batched, pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumewatch.operators.skew import SLICE, Census
 from plumewatch.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
-from plumewatch.session import broadcast_if_small, cached, task_count
-from plumewatch.sources.storage import Files
+from plumewatch.session import cached, task_count
+from plumewatch.sources.storage import Files, materialize
 from plumewatch.sources.tables import AppendTable
 
 Offsets = dict[tuple[str, int], int]
 BROKER_LATEST = -1
 ROW_ID_BITS = 33
-END_OFFSETS_FILE = "_end_offsets.json"
+LANE = ("topic", "partition_no")
+RECENT_WRITES = 16
 
 
 def topic_names(listed: str | Sequence[str]) -> tuple[str, ...]:
@@ -55,7 +59,7 @@ class FolderTopics:
     spark: SparkSession
     folder: str
     names: tuple[str, ...]
-    files_per_batch: int = 16
+    files_per_batch: int = 64
     messages_per_batch: int = 500_000
 
     def read(self) -> DataFrame:
@@ -66,11 +70,19 @@ class FolderTopics:
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
         reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         messages = reader.parquet(self._log().folder).where(F.col("topic").isin(*self.names))
-        if not start:
-            return messages
-        firsts = F.from_json(F.lit(offsets_to_json(start)), "map<string, map<string, bigint>>")
-        first = F.try_element_at(F.try_element_at(firsts, "topic"), F.col("partition_no").cast("string"))
-        return messages.where(F.ifnull(F.col("msg_offset") >= first, F.lit(True)))
+        return messages.where(_at_or_after(start)) if start else messages
+
+    def recent(self) -> DataFrame:
+        """The latest few deliveries."""
+        log = self._log()
+        latest = log.read(*range(1, log.last_write() + 1)[-RECENT_WRITES:])
+        return latest.where(F.col("topic").isin(*self.names))
+
+    def limited_to(self, n_messages: int) -> FolderTopics:
+        """The same topics for a stream that takes at most this many messages a batch, but at least one file."""
+        largest = self.recent().groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
+        n_files = max(1, min(self.files_per_batch, n_messages // (largest or self._messages_per_file)))
+        return replace(self, files_per_batch=n_files, messages_per_batch=n_files * self._messages_per_file)
 
     def stream_from_latest(self, checkpoint: str) -> DataFrame:
         """Follow what is written after this checkpoint's first start."""
@@ -86,22 +98,22 @@ class FolderTopics:
     def send(
         self, rows: DataFrame, value: Column, order: Sequence[str], name: str, keys_together: bool = False
     ) -> None:
-        """Append one message per row of `partition_no` and `msg_key`, in `order`, once per delivery `name`.
+        """Append one message per row of `partition_no`, `msg_key` and optionally `topic`, once per delivery `name`.
 
-        `value` is computed after the shuffle, and offsets run on without gaps. If the rows are cached
-        with each key in one task (`keys_together`), nothing is shuffled and only each key's order is kept.
+        `value` is computed after the shuffle, and offsets run on without gaps. Files follow `order`, so each draws on
+        all partitions. If the rows are cached with each key in one task (`keys_together`), nothing is shuffled and
+        only each key's order is kept.
         """
         log = self._log()
         if log.has(name):
             return
+        rows = _with_topic(rows, self.names[0])
         # Range bounds are sampled anew for every action, so the cache is what keeps rows in their tasks.
-        sort = ["partition_no", *order]
-        pinned = nullcontext(rows) if keys_together else cached(rows.repartitionByRange(task_count(self.spark), *sort))
-        with pinned as placed, log.writing(name) as draft:
-            numbered, ends = self._with_offsets(placed, sort, self._all_end_offsets(log))
-            messages = numbered.withColumns({"topic": F.lit(self.names[0]), "msg_value": value})
-            self._write_in_order(messages, draft)
-            log.files.write_text(f"{draft}/{END_OFFSETS_FILE}", offsets_to_json(ends))
+        pinned = nullcontext(rows) if keys_together else cached(rows.repartitionByRange(task_count(self.spark), *order))
+        with pinned as placed:
+            numbered, ends = _with_offsets(placed, order, self._all_end_offsets(log))
+            with log.writing(name, end_offsets=offsets_to_json(ends)) as draft:
+                self._write_in_order(numbered.withColumn("msg_value", value), draft)
 
     def send_as_numbered(
         self, rows: DataFrame, name: str, encode: Callable[[DataFrame], DataFrame] | None = None
@@ -117,35 +129,22 @@ class FolderTopics:
         with log.writing(name) as draft:
             self._write_in_order(encode(in_order) if encode else in_order, draft)
 
+    @property
+    def _messages_per_file(self) -> int:
+        return max(1, self.messages_per_batch // self.files_per_batch)
+
     def _write_in_order(self, messages: DataFrame, folder: str) -> None:
-        per_file = max(1, self.messages_per_batch // self.files_per_batch)
-        messages.selectExpr(*MESSAGE_COLUMNS).write.option("maxRecordsPerFile", per_file).parquet(folder)
+        messages.selectExpr(*MESSAGE_COLUMNS).write.option("maxRecordsPerFile", self._messages_per_file).parquet(folder)
         Files(self.spark, folder).stamp_in_order(folder)
 
-    def _with_offsets(self, rows: DataFrame, sort: list[str], ends: Offsets) -> tuple[DataFrame, Offsets]:
-        """Sorted, each task holds one run per partition, so one shift per run turns row ids into offsets."""
-        in_tasks = rows.withColumn("task", F.spark_partition_id())
-        topic, shifts, rows_before = self.names[0], [], Counter()
-        for task, partition, n_rows in sorted(in_tasks.groupBy("task", "partition_no").count().collect()):
-            first_offset, first_id = ends.get((topic, partition), 0), (task << ROW_ID_BITS) + rows_before[task]
-            shifts.append({"task": task, "partition_no": partition, "shift": first_offset - first_id})
-            ends[topic, partition] = first_offset + n_rows
-            rows_before[task] += n_rows
-        schema = pa.schema({"task": pa.int32(), "partition_no": pa.int64(), "shift": pa.int64()})
-        per_run = rows.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, schema))
-        in_order = in_tasks.sortWithinPartitions(*sort).withColumn("row_id", F.monotonically_increasing_id())
-        numbered = in_order.join(broadcast_if_small(per_run, len(shifts)), ["task", "partition_no"], "left")
-        return numbered.withColumn("msg_offset", F.expr("row_id + shift")), ends
-
     def _log(self) -> AppendTable:
         return AppendTable(self.spark, self.folder, MESSAGE_SCHEMA)
 
     @staticmethod
     def _all_end_offsets(log: AppendTable) -> Offsets:
-        last = log.last_write()
-        if last and log.files.exists(noted := f"{last}/{END_OFFSETS_FILE}"):
-            return offsets_from_json(log.files.read_text(noted))
-        if not log.files.last_matching(f"{log.folder}/[^_]*"):
+        if noted := log.last_note().get("end_offsets"):
+            return offsets_from_json(noted)
+        if not log.files.matching(f"{log.folder}/[^_]*"):
             return {}
         ends = log.read().groupBy("topic", "partition_no").agg(F.max("msg_offset") + 1)
         return {(topic, partition): end for topic, partition, end in ends.collect()}
@@ -158,7 +157,7 @@ class KafkaTopics:
     spark: SparkSession
     bootstrap_servers: str
     names: tuple[str, ...]
-    n_partitions: int
+    n_partitions: Mapping[str, int]
     messages_per_batch: int | None = None
     client_options: Mapping[str, str] = field(default_factory=dict)
 
@@ -168,7 +167,7 @@ class KafkaTopics:
 
     def sink_options(self) -> dict[str, str]:
         """Every replica acknowledges a write, and retries can neither repeat nor reorder messages."""
-        return {"kafka.acks": "all", "kafka.enable.idempotence": "true", "topic": self.names[0]} | self._client()
+        return {"kafka.acks": "all", "kafka.enable.idempotence": "true"} | self._client()
 
     def read(self) -> DataFrame:
         return from_kafka_columns(self.spark.read.load(format="kafka", **self.source_options("earliest")))
@@ -180,15 +179,24 @@ class KafkaTopics:
         """The connector itself records the starting offsets in the checkpoint."""
         return self._stream("latest")
 
+    def recent(self) -> DataFrame:
+        """A broker retains only recent messages."""
+        return self.read()
+
+    def limited_to(self, n_messages: int) -> KafkaTopics:
+        return replace(self, messages_per_batch=min(n_messages, self.messages_per_batch or n_messages))
+
     def end_offsets(self) -> Offsets:
         """The broker finds the ends itself when a stream starts there."""
-        return {(topic, partition): BROKER_LATEST for topic in self.names for partition in range(self.n_partitions)}
+        return {(topic, no): BROKER_LATEST for topic in self.names for no in range(self.n_partitions[topic])}
 
     def send(
         self, rows: DataFrame, value: Column, order: Sequence[str], name: str, keys_together: bool = False
     ) -> None:
         """At least once: a broker does not know delivery names."""
-        to_kafka_columns(rows, value, order, keys_together).write.save(format="kafka", **self.sink_options())
+        rows = _with_topic(rows, self.names[0])
+        for part in [rows] if keys_together else ordered_slices(rows, order):
+            to_kafka_columns(part, value, order, keys_together).write.save(format="kafka", **self.sink_options())
 
     def _stream(self, starting_offsets: str) -> DataFrame:
         return from_kafka_columns(self.spark.readStream.load(format="kafka", **self.source_options(starting_offsets)))
@@ -209,7 +217,56 @@ def to_kafka_columns(rows: DataFrame, value: Column, order: Sequence[str], keys_
     """A broker keeps only one producer's order, so each key's rows stream through one task, sorted."""
     together = rows if keys_together else rows.repartition("msg_key")
     return together.sortWithinPartitions(*order).select(
+        "topic",
         F.col("partition_no").cast("int").alias("partition"),
         F.col("msg_key").alias("key"),
         value.alias("value"),
     )
+
+
+def ordered_slices(rows: DataFrame, order: Sequence[str]) -> list[DataFrame]:
+    """Parts to send one after another, so that no task has more than its share of a busy key."""
+    census = Census.take(rows, ["msg_key"])
+    if not census.hot:
+        return [rows]
+    sliced, n_slices, _ = census.cut(rows, order, census.task_rows)
+    staged = materialize(sliced, SLICE)
+    return [staged.where(F.col(SLICE) == number).drop(SLICE) for number in range(n_slices)]
+
+
+def _with_topic(rows: DataFrame, default: str) -> DataFrame:
+    return rows if "topic" in rows.columns else rows.withColumn("topic", F.lit(default))
+
+
+def _with_offsets(rows: DataFrame, order: Sequence[str], ends: Offsets) -> tuple[DataFrame, Offsets]:
+    """Sorted, each task holds one run per partition, so one shift per run turns row ids into offsets.
+
+    The shifts are a constant of the plan. A join with them could move rows, and with that lose the files' order.
+    """
+    runs = sorted(rows.groupBy(F.spark_partition_id(), *LANE).count().collect())
+    shifts = [defaultdict(dict) for _ in range(runs[-1][0] + 1 if runs else 0)]
+    next_ids = [task << ROW_ID_BITS for task in range(len(shifts))]
+    for task, topic, partition, n_rows in runs:
+        first_offset = ends.get((topic, partition), 0)
+        shifts[task][topic][partition] = first_offset - next_ids[task]
+        ends[topic, partition] = first_offset + n_rows
+        next_ids[task] += n_rows
+    table = F.from_json(F.lit(json.dumps(shifts)), "array<map<string, map<string, bigint>>>")
+    shift = table[F.shiftright("row_id", ROW_ID_BITS).cast("int")][F.col("topic")][F.col("partition_no").cast("string")]
+    with_ids = rows.sortWithinPartitions(*LANE, *order).withColumn("row_id", F.monotonically_increasing_id())
+    return with_ids.sortWithinPartitions(*order, "row_id").withColumn("msg_offset", F.col("row_id") + shift), ends
+
+
+def _at_or_after(start: Offsets) -> Column:
+    """Plain comparisons, which Parquet can hold against its statistics to skip what lies before the start."""
+    topic, partition = F.col("topic"), F.col("partition_no")
+    names = sorted({name for name, _ in start})
+    cases = [~topic.isin(names)]
+    for name in names:
+        named = sorted(number for other, number in start if other == name)
+        gaps = [partition.between(low + 1, high - 1) for low, high in pairwise(named) if high > low + 1]
+        reached = [(partition == number) & (F.col("msg_offset") >= start[name, number]) for number in named]
+        cases += [(topic == name) & case for case in (partition < named[0], partition > named[-1], *gaps, *reached)]
+    while len(cases) > 1:
+        cases = [reduce(operator.or_, pair) for pair in batched(cases, 2)]
+    return cases[0]

@@ -2,42 +2,40 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumewatch.model.alignment import LAST_RESULT_SCHEMA, RESULT_SCHEMA, LastResult, align
-from plumewatch.model.config import ModelConfig
+from plumewatch.model.alignment import RESULT_SCHEMA
+from plumewatch.operators.alignment import aligned
+from plumewatch.schema import SCORE_FIELDS
+from plumewatch.session import cached
 from plumewatch.settings import Settings
-from plumewatch.streaming.device_state import fold_devices
+from plumewatch.sources.tables import AppendTable
 from plumewatch.streaming.job import StreamingJob
-
-OUTPUT_SCHEMA = f"seq bigint, device_id string, {RESULT_SCHEMA}"
+from plumewatch.streaming.tails import DeviceTails
 
 
 class ScoreAligner(StreamingJob):
-    """The streaming form of `operators.alignment.align_scores`: each device's last result is its state."""
+    """The streaming form of `operators.alignment.align_scores`, which needs each device's last two rows."""
 
     name = "aligned_scores"
 
     def __init__(self, spark: SparkSession, settings: Settings, inferences: DataFrame) -> None:
         super().__init__(spark, settings)
         self.inferences = inferences
+        schema = f"seq bigint, device_id string, {RESULT_SCHEMA}"
+        self._scores = AppendTable(spark, settings.table_folder(self.name), schema)
+        self._tails = DeviceTails(spark, f"{self.checkpoint}/tails", "measurement double, forecast double", size=2)
 
     def start(self) -> StreamingQuery:
-        forecast = F.ifnull("forecast", F.lit(0.0)).alias("forecast")
-        rows = self.inferences.select("seq", "device_id", "measurement", forecast, "raw_score")
-        aligned = fold_devices(rows, ["seq"], partial(_align, self.settings.model), OUTPUT_SCHEMA, LAST_RESULT_SCHEMA)
-        return self.into_parquet(aligned, self.settings.table_folder(self.name))
+        rows = self.inferences.select("seq", "device_id", "measurement", "forecast", "raw_score")
+        return self.for_each_batch(rows, self._align)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(OUTPUT_SCHEMA).parquet(self.settings.table_folder(self.name))
-
+        return self._scores.read()
 
-def _align(config: ModelConfig, device_id: str, rows: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFrame, tuple]:
-    inputs = (rows[name].to_numpy() for name in ("measurement", "forecast", "raw_score"))
-    results, last = align(LastResult(*state or ()), *inputs, config.warmup_rows, config.error_lag)
-    return pd.DataFrame({"seq": rows["seq"].to_numpy(), "device_id": device_id, **results}), tuple(last)
+    def _align(self, rows: DataFrame, name: str) -> None:
+        config, ordered = self.settings.model, self._tails.before(rows, ["seq"], reach=self._tails.size)
+        with cached(aligned(ordered, config.warmup_rows, config.error_lag)) as scores:
+            self._scores.append(scores.where("is_new").select("seq", "device_id", "record_number", *SCORE_FIELDS), name)
+            self._tails.save(scores, name)

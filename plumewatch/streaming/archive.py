@@ -2,42 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumewatch.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA, SCORE_FIELDS, SCORE_SCHEMA, SERIES_SCHEMA
-from plumewatch.settings import Settings
-from plumewatch.sources.messages import decode_messages, usable_messages
-from plumewatch.streaming.dead_letters import DeadLetters
+from plumewatch.schema import MESSAGE_ID, MESSAGE_SCHEMA, SCORE_FIELDS, SCORE_SCHEMA, SERIES_SCHEMA
+from plumewatch.sources.messages import decode_messages
+from plumewatch.streaming.dead_letters import FAULT_TEXT, rejected_messages
 from plumewatch.streaming.job import EnrichedConsumer
 
 COLUMNS = (*MESSAGE_ID, "device_id", "event_date", "event_time", "measurement", *SCORE_FIELDS)
 
 
 class Archiver(EnrichedConsumer):
-    """Appends every usable message to its own day, however late. Rebalancing keeps files few, yet splits a busy day."""
+    """Appends every usable message to its own day, however late. Rebalancing keeps files few, yet splits a busy day.
+
+    The partition without a day is the quarantine, so one parse and one commit serve both.
+    """
 
     name = "archive"
 
     def start(self) -> StreamingQuery:
-        readings = usable_messages(self.messages()).withColumn("event_date", F.to_date("event_time")).select(*COLUMNS)
-        by_day = readings.hint("rebalance", "event_date")
+        usable = F.isnull("reason")
+        fault = F.raise_error(F.expr(FAULT_TEXT)) if self.settings.fail_on_bad_message else F.col("reason")
+        reason = F.when(~usable, fault.cast("string")).alias("reason")
+        originals = (F.when(~usable, F.col(name)).alias(name) for name in ("msg_key", "msg_value"))
+        dated = decode_messages(self.messages()).withColumn("event_date", F.when(usable, F.to_date("event_time")))
+        by_day = dated.select(*COLUMNS, *originals, reason).hint("rebalance", "event_date")
         return self.into_parquet(by_day, self.settings.table_folder(self.name), "event_date")
 
     def read(self) -> DataFrame:
-        schema = f"{MESSAGE_ID_SCHEMA}, {SERIES_SCHEMA}, {SCORE_SCHEMA}, event_date date"
-        return self.spark.read.schema(schema).parquet(self.settings.table_folder(self.name)).select(*COLUMNS)
-
-
-class ArchiveQuarantine(EnrichedConsumer):
-    """Runs beside the archiver and keeps the messages that it leaves out."""
+        return self._stored().where("event_date IS NOT NULL").select(*COLUMNS)
 
-    name = "archive_quarantine"
+    def quarantined(self) -> DataFrame:
+        """The unusable messages, with their original bytes and a reason."""
+        return rejected_messages(self._stored().where("event_date IS NULL"))
 
-    def __init__(self, spark: SparkSession, settings: Settings) -> None:
-        super().__init__(spark, settings)
-        self.dead_letters = DeadLetters(spark, settings, Archiver.name)
-
-    def start(self) -> StreamingQuery:
-        return self.for_each_batch(decode_messages(self.messages()), self.dead_letters.divert)
+    def _stored(self) -> DataFrame:
+        schema = f"{MESSAGE_SCHEMA}, {SERIES_SCHEMA}, {SCORE_SCHEMA}, reason string, event_date date"
+        return self.spark.read.schema(schema).parquet(self.settings.table_folder(self.name))

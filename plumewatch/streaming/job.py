@@ -6,12 +6,14 @@ import itertools
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plumewatch.session import SHUFFLE_PARTITIONS, cached, session_defaults, task_count
 from plumewatch.settings import Settings
+from plumewatch.sources.storage import require_shared
 from plumewatch.sources.topics import Topics
 
 # State never expires, so it is kept off the heap and only changes are uploaded.
@@ -33,11 +35,16 @@ class StreamingJob(ABC):
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark, self.settings = spark, settings
+        for folder in filter(None, (settings.work_folder, settings.checkpoint_folder)):
+            require_shared(spark, folder)
 
     @abstractmethod
     def start(self) -> StreamingQuery:
         """Stopping the returned query leaves the session running."""
 
+    def wait_for(self, query: StreamingQuery) -> None:
+        query.awaitTermination()
+
     @property
     def checkpoint(self) -> str:
         return self.settings.checkpoint(self.name)
@@ -77,14 +84,18 @@ class StreamingJob(ABC):
         """Append through Spark's file sink, which commits every batch exactly once."""
         return self._launch(stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", folder))
 
+    def state_store_settings(self) -> AbstractContextManager[None]:
+        """The settings under which this job's state is written, and must be read."""
+        partitions = {SHUFFLE_PARTITIONS: str(task_count(self.spark))}
+        return session_defaults(self.spark, {**STATE_STORE, **partitions, **self.spark_defaults})
+
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.settings.stop_when_drained:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{round(self.interval_seconds * 1000)} milliseconds")
         writer = writer.queryName(f"{self.name}-{zlib.crc32(self.checkpoint.encode()):08x}")
-        partitions = {SHUFFLE_PARTITIONS: str(task_count(self.spark))}
-        with session_defaults(self.spark, {**STATE_STORE, **partitions, **self.spark_defaults}):
+        with self.state_store_settings():
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 

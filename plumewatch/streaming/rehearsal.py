@@ -28,8 +28,8 @@ def running(*jobs: StreamingJob) -> Iterator[list[StreamingQuery]]:
 def drain(*jobs: StreamingJob) -> None:
     """Process all the input that waits, then stop."""
     with running(*jobs) as queries:
-        for query in queries:
-            query.awaitTermination()
+        for job, query in zip(jobs, queries):
+            job.wait_for(query)
 
 
 def play(replay: Replay, *jobs: StreamingJob) -> None:
@@ -40,11 +40,16 @@ def play(replay: Replay, *jobs: StreamingJob) -> None:
 
 def play_with_restart(replay: Replay, *jobs: StreamingJob) -> None:
     """Stop after the first batch while the rest of the input waits, then resume from the checkpoints."""
+    play_first_batch(replay, *jobs)
+    drain(*jobs)
+
+
+def play_first_batch(replay: Replay, *jobs: StreamingJob) -> None:
+    """Process one batch and stop. The rest of the input arrives meanwhile."""
     replay.release_batch()
     with running(*jobs) as queries:
         while any(query.isActive and not query.status["isDataAvailable"] for query in queries):
             time.sleep(POLL_SECONDS)
         replay.release_all()
-        for query in queries:
-            query.awaitTermination()
-    drain(*jobs)
+        for job, query in zip(jobs, queries):
+            job.wait_for(query)

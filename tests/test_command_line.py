@@ -21,6 +21,21 @@ def test_a_misspelled_setting_is_an_error(tmp_path):
         Settings.from_toml(str(tmp_path / "settings.toml"))
 
 
+@pytest.mark.parametrize("job", ["score", "load", "run"])
+def test_running_a_job_again_changes_no_table(spark, settings, tmp_path, job):
+    readings = [reading(hour, 0.01) | {"seq": hour} for hour in range(24)]
+    frame(spark, readings, "readings").write.parquet(f"{tmp_path}/history")
+    Path(settings.inbox).mkdir()
+    Path(settings.inbox, "day.csv").write_text("\n".join(["header", *map(line, readings)]))
+    (tmp_path / "settings.toml").write_text(f'work_folder = "{settings.work_folder}"')
+    arguments = [job, f"{tmp_path}/settings.toml", *([f"{tmp_path}/history"] if job == "score" else [])]
+    given = set(tmp_path.rglob("*.parquet"))
+    main(arguments)
+    written = set(tmp_path.rglob("*.parquet"))
+    main(arguments)
+    assert given < written == set(tmp_path.rglob("*.parquet"))
+
+
 def test_from_history_and_a_file_to_an_alert(spark, settings, tmp_path, capsys):
     history = [reading(hour, 0.01) | {"seq": hour} for hour in range(60)]
     frame(spark, history, "readings").write.parquet(f"{tmp_path}/history")

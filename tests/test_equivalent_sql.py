@@ -32,6 +32,9 @@ PER_DEVICE_WINDOWS = [
     "recent_anomalies",
     "recent_readings",
     "score_chain_audit",
+    "stream_anomaly_alerts",
+    "stream_device_monitor",
+    "stream_device_order",
     "stuck_sensor_runs",
     "threshold_sweep",
     "to_series",
@@ -59,5 +62,5 @@ def test_splitting_the_larger_devices_changes_nothing(spark, data_root, split_ho
         assert_same_rows(QUERIES[name](spark, data_dir), run_sql(equivalent_sql(name), data_dir))
 
 
-def test_streamed_alignment_equals_the_batch_statement(spark, data_dir, few_partitions):
+def test_streamed_alignment_equals_the_batch_statement(spark, data_dir, either_plan):
     assert_same_rows(streams.stream_align_scores(spark, data_dir), run_sql(equivalent_sql("align_scores"), data_dir))

@@ -139,6 +139,29 @@ def test_the_batch_report_accounts_for_every_reading(spark, data_dir, few_partit
     assert report[-1].n_models == streamed.device_id.nunique()
 
 
+def test_taking_over_a_group(spark, data_dir, few_partitions, select):
+    waiting = select(f"""
+        FROM all_raw JOIN group_offsets USING (topic, partition_no)
+        WHERE reason IS NULL AND consumer_group = 'scoring' AND msg_offset >= next_offset ORDER BY {ARRIVAL}""")
+    assert_equals(detection.detect_take_over_group(spark, data_dir), scored_one_by_one(waiting))
+
+
+def test_exported_models(spark, data_dir, few_partitions, streamed):
+    models = detection.export_detector_models(spark, data_dir).where("model_bytes > 0")
+    assert_equals(models.drop("model_bytes"), streamed.groupby("device_id").tail(1))
+
+
+def test_raw_messages_to_alerts(spark, data_dir, few_partitions, select):
+    firsts = select(f"""
+        FROM all_raw WHERE reason IS NULL QUALIFY 1 = row_number() OVER (
+            PARTITION BY device_id, event_time, measurement ORDER BY {ARRIVAL}
+        ) ORDER BY {ARRIVAL}""")
+    scored = scored_one_by_one(firsts)
+    steps = (scored.anomaly >= 0.7).astype(int).groupby(scored.device_id).diff()
+    expected = scored.assign(transition=steps.map({1: "raised", -1: "cleared"}))
+    assert_equals(detection.raw_to_alerts_end_to_end(spark, data_dir), expected)
+
+
 def test_backfill_then_stream(spark, data_dir, few_partitions, select):
     continued = select(f"""
         FROM checked c WHERE reason IS NULL AND (origin = 'readings' OR origin = 'raw' AND NOT EXISTS (

@@ -10,15 +10,16 @@ from plumewatch.schema import MESSAGE_COLUMNS, TEXT_FIELDS
 from plumewatch.sources.messages import decode_messages
 from plumewatch.sources.replay import Replay
 from plumewatch.streaming.alerts import Alerter
-from plumewatch.streaming.archive import ArchiveQuarantine, Archiver
+from plumewatch.streaming.archive import Archiver
 from plumewatch.streaming.intake import DeviceSequencer, MessageGuard, RedeliveryFilter
 from plumewatch.streaming.job import StreamingJob
 from plumewatch.streaming.loader import Loader
 from plumewatch.streaming.monitors import ChartMonitor, DeviceMonitor
 from plumewatch.streaming.rehearsal import drain, play_with_restart
+from plumewatch.streaming.resizer import TopicResizer
 from plumewatch.streaming.subscription import Subscription
 from plumewatch.streaming.summaries import StatusBoard, WindowSummary
-from tests.samples import DEVICE, frame, line, messages, reading
+from tests.samples import DEVICE, frame, line, messages, payload, reading
 from tests.support import deliver, lose_last_commit, sorted_rows
 
 # Deliberately not JSON, made up for the tests.
@@ -71,6 +72,39 @@ def test_watched_files_are_published_once_however_old(spark, settings):
     assert loader.rejected.read().collect() == [("b.csv", 3, "short_line", 1, "short")]
 
 
+def test_a_backlog_is_loaded_by_name_in_portions(spark, settings):
+    names = ["a.csv", "b [1], {2}.csv", "c,d.csv"]
+    write_files(settings, {name: ["header", line(reading(value=name[0]))] for name in reversed(names)})
+    loader = Loader(spark, replace(settings, csv_bytes_per_batch=250))
+    drain(loader)
+    assert [sorted(row.file_name for row in loader.record.read(write).collect()) for write in (1, 2)] == [
+        names[:2],
+        names[2:],
+    ]
+    sent = decode_messages(settings.raw(spark).read()).select("msg_offset", "sample_measurement")
+    assert sorted_rows(sent) == list(enumerate("abc"))
+
+
+def test_resized_topics_have_their_own_partition_counts(spark, settings):
+    resizer = TopicResizer(spark, replace(settings, topic_partitions={"air_raw_mobile_v2": 1}))
+    first = messages(spark, [reading(0, poc="2"), NOISE], 5, partition_no=7)
+    mobile = messages(spark, [reading(poc="2")], 9, "air_raw_mobile")
+    second = messages(spark, [reading(1, "?", poc="2")], 9).union(mobile)
+    run_with_crash(settings.raw(spark), first, second, resizer)
+    assert sorted_rows(resizer.resized.read().drop("msg_key")) == [
+        ("air_raw_mobile_v2", 0, 0, payload(reading(poc="2"))),
+        ("air_raw_v2", 1, 0, payload(reading(0, poc="2"))),
+        ("air_raw_v2", 1, 1, payload(reading(1, "?", poc="2"))),
+    ]
+    assert resizer.dead_letters.read().select("msg_value").collect() == [(NOISE,)]
+
+
+def test_the_archive_can_fail_instead_of_quarantining(spark, settings):
+    deliver(settings.enriched(spark), messages(spark, [reading(), NOISE], topic="air_enriched"))
+    with pytest.raises(StreamingQueryException, match="bad_json in air_enriched, partition 0, offset 1"):
+        drain(Archiver(spark, replace(settings, fail_on_bad_message=True)))
+
+
 def test_the_guard_can_fail_instead_of_diverting(spark, settings):
     deliver(settings.raw(spark), messages(spark, [reading(), NOISE, reading(value="")]))
     with pytest.raises(StreamingQueryException, match="bad_json in air_raw, partition 0, offset 1"):
@@ -127,8 +161,8 @@ def test_consumers_of_the_enriched_topic_count_a_replayed_batch_once(spark, sett
     settings = replace(settings, display_window=3)
     first = [reading(0, 1, anomaly=0.9, poc="silent"), reading(1, 2, anomaly=0.7), NOISE, reading(30, 3, anomaly=1.0)]
     second = [reading(3, "n/a", anomaly=0.8), reading(1, 5, prediction_next=6.0)]
-    kinds = (ChartMonitor, DeviceMonitor, Alerter, StatusBoard, WindowSummary, Archiver, ArchiveQuarantine)
-    chart, windows, alerts, board, summary, archive, quarantine = jobs = [kind(spark, settings) for kind in kinds]
+    kinds = (ChartMonitor, DeviceMonitor, Alerter, StatusBoard, WindowSummary, Archiver)
+    chart, windows, alerts, board, summary, archive = jobs = [kind(spark, settings) for kind in kinds]
     deliveries = messages(spark, first, 0, "air_enriched"), messages(spark, second, 9, "air_enriched")
     run_with_crash(settings.enriched(spark), *deliveries, *jobs)
 
@@ -154,7 +188,7 @@ def test_consumers_of_the_enriched_topic_count_a_replayed_batch_once(spark, sett
     assert sorted_rows(board.table.read())[0] == (DEVICE, late_time, 5.0, 0.0, 6.0, newest_time, 3, 2)
     assert sorted_rows(summary.table.read())[1] == (late_time, "44201", 2, 1, 0.35, 0.7)
     assert sorted_rows(archive.read().groupBy("event_date").count()) == [(date(2024, 3, 9), 3), (date(2024, 3, 11), 1)]
-    assert sorted_rows(quarantine.dead_letters.read().select("msg_offset", "reason")) == [
+    assert sorted_rows(archive.quarantined().select("msg_offset", "reason")) == [
         (2, "bad_json"),
         (9, "bad_measurement"),
     ]

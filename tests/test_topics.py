@@ -1,20 +1,32 @@
 import pytest
 from pyspark.sql import functions as F
 
+from plumewatch import session
 from plumewatch.schema import MESSAGE_SCHEMA
 from plumewatch.settings import Settings
-from plumewatch.sources.topics import FolderTopics, from_kafka_columns, offsets_to_json, to_kafka_columns, topic_names
+from plumewatch.sources.storage import Files
+from plumewatch.sources.topics import (
+    FolderTopics,
+    from_kafka_columns,
+    offsets_to_json,
+    ordered_slices,
+    to_kafka_columns,
+    topic_names,
+)
 from tests.samples import frame
 from tests.support import session_settings, sorted_rows
 
+WITHOUT_SHORTCUTS = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def numbered_rows(spark, begin, end):
     return spark.range(begin, end).selectExpr("id", "if(id % 4 = 0, 1L, 0L) AS partition_no", "binary('k') AS msg_key")
 
 
-def test_offsets_run_on_without_gaps_across_tasks_and_deliveries(spark, tmp_path):
+def test_offsets_run_on_without_gaps_across_tasks_and_deliveries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", -1)
     topics = FolderTopics(spark, str(tmp_path), ("t",), files_per_batch=2, messages_per_batch=40)
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, WITHOUT_SHORTCUTS):
         for name, begin, end in [("a", 0, 300), ("empty", 0, 0), ("b", 300, 400), ("a", 0, 300)]:
             topics.send(numbered_rows(spark, begin, end), F.expr("binary(string(id))"), ["id"], name)
     lanes = [[n for n in range(400) if n % 4], list(range(0, 400, 4))]
@@ -22,12 +34,60 @@ def test_offsets_run_on_without_gaps_across_tasks_and_deliveries(spark, tmp_path
     assert sorted_rows(topics.read().select("partition_no", "msg_offset", "msg_value")) == expected
     assert topics.end_offsets() == {("t", 0): 300, ("t", 1): 100}
 
-    by_age = topics.read().where("partition_no = 0").orderBy("_metadata.file_modification_time", "_metadata.row_index")
-    assert [row.msg_offset for row in by_age.collect()] == list(range(300))
+    by_age = topics.read().orderBy("_metadata.file_modification_time", "_metadata.row_index").collect()
+    assert [int(row.msg_value) for row in by_age] == list(range(400))
     assert topics.read().groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] == 20
     assert FolderTopics(spark, str(tmp_path), ("other",)).read().count() == 0
 
 
+def batches_of(stream, checkpoint):
+    """The finished query, and the partition and offset of each batch's messages."""
+    batches = []
+    writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(sorted(row[1:3] for row in rows.collect())))
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(checkpoint))
+    query.awaitTermination()
+    return query, batches
+
+
+def test_a_limited_batch_draws_on_all_partitions(spark, tmp_path):
+    topics = FolderTopics(spark, str(tmp_path / "log"), ("t",), files_per_batch=1, messages_per_batch=50)
+    rows = numbered_rows(spark, 0, 200).withColumn("partition_no", F.col("id") % 10)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        topics.send(rows, F.lit(b""), ["id"], "all")
+    _, batches = batches_of(topics.stream(), tmp_path / "checkpoint")
+    assert batches == [[(no, first + step) for no in range(10) for step in range(5)] for first in range(0, 20, 5)]
+
+
+def test_start_offsets_reach_the_scan(spark, tmp_path, capsys):
+    topics = FolderTopics(spark, str(tmp_path / "log"), ("t",))
+    topics.send(numbered_rows(spark, 0, 10).withColumn("partition_no", F.col("id") % 5), F.lit(b""), ["id"], "all")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 5000}):
+        query, batches = batches_of(topics.stream({("t", 1): 1, ("t", 3): 77}), tmp_path / "checkpoint")
+        query.explain()
+    assert batches == [[(0, 0), (0, 1), (1, 1), (2, 0), (2, 1), (4, 0), (4, 1)]]
+    assert "GreaterThanOrEqual(msg_offset,77)" in capsys.readouterr().out.partition("PushedFilters")[2]
+
+
+def test_a_store_that_ignores_file_times_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Files, "_set_time", lambda *_: None)
+    topics = FolderTopics(spark, str(tmp_path), ("t",))
+    with pytest.raises(OSError, match="file times"):
+        topics.send(numbered_rows(spark, 0, 3), F.lit(b""), ["id"], "all")
+    assert topics.read().isEmpty()
+
+
+def test_a_busy_key_goes_to_a_broker_in_ordered_slices(spark, split_hot_keys):
+    parts = [sorted(row.id for row in part.collect()) for part in ordered_slices(numbered_rows(spark, 0, 400), ["id"])]
+    assert [number for part in parts for number in part] == list(range(400)) and max(map(len, parts)) <= 100
+
+
+def test_topics_on_a_broker_may_differ_in_size(spark):
+    sizes = {"raw_partitions": 2, "topic_partitions": {"b": 1}}
+    settings = Settings("unused", raw_topics="a,b", bootstrap_servers="broker:9092", **sizes)
+    assert list(settings.raw(spark).end_offsets()) == [("a", 0), ("a", 1), ("b", 0)]
+    assert list(settings.cleaned(spark).end_offsets()) == [("a_cleaned", 0), ("a_cleaned", 1), ("b_cleaned", 0)]
+
+
 def test_topic_lists():
     assert topic_names("a, b,a,") == ("a", "b")
     with pytest.raises(ValueError):
@@ -46,7 +106,6 @@ def test_broker_options_follow_the_settings(spark):
         "maxOffsetsPerTrigger": "9",
     }
     assert settings.enriched(spark).sink_options() == client | {
-        "topic": "air_enriched",
         "kafka.acks": "all",
         "kafka.enable.idempotence": "true",
     }
@@ -59,6 +118,7 @@ def test_broker_columns(spark):
     )
     assert from_kafka_columns(records).dtypes == frame(spark, [], MESSAGE_SCHEMA).dtypes
     assert from_kafka_columns(records).first() == ("t", 3, 8, b"k", b"v")
-    outgoing = to_kafka_columns(numbered_rows(spark, 0, 50), F.expr("binary(string(id))"), ["id"])
-    assert outgoing.dtypes == [("partition", "int"), ("key", "binary"), ("value", "binary")]
+    rows = numbered_rows(spark, 0, 50).withColumn("topic", F.lit("t"))
+    outgoing = to_kafka_columns(rows, F.expr("binary(string(id))"), ["id"])
+    assert outgoing.dtypes == [("topic", "string"), ("partition", "int"), ("key", "binary"), ("value", "binary")]
     assert [int(row.value) for row in outgoing.collect()] == list(range(50))
