@@ -11,15 +11,13 @@ from plumewatch.sources.storage import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for every node of the bigint edges `(a, b)` that links to another node.
 
-    A component is named after one of its nodes. Each pass merges every node into the neighbour with
-    the lowest hash, which shrinks even a long chain by a constant factor, until no edge is left.
+    A component is named after one of its nodes. Each pass merges every node into the best connected of itself and its
+    neighbours, and among about equals into a random one, until no edge is left. A star goes in one pass, and even a
+    long chain shrinks by a constant factor.
     """
     merges: list[DataFrame] = []
     while not (edges := _distinct_links(edges)).isEmpty():
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.array("a", "b").alias("pair"))
-        choices = ends.select("node", F.explode("pair").alias("choice"))
-        lowest = F.min_by("choice", F.xxhash64("choice", F.lit(len(merges))))
-        merges.append(materialize(choices.groupBy("node").agg(lowest.alias("component"))))
+        merges.append(materialize(_choices(edges, seed=len(merges))))
         for end in ("a", "b"):
             edges = edges.join(merges[-1].toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
 
@@ -30,6 +28,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _choices(edges: DataFrame, seed: int) -> DataFrame:
+    ends = edges.selectExpr("inline(array(struct(a AS node, b AS choice), struct(b AS node, a AS choice)))")
+    appeal = F.shiftleft(F.floor(F.log2(F.count("*"))), 56) + F.shiftrightunsigned(F.xxhash64("choice", F.lit(seed)), 8)
+    nodes = ends.groupBy("choice").agg(appeal.alias("appeal"))
+    options = ends.join(nodes, "choice").unionByName(nodes.withColumn("node", F.col("choice")))
+    return options.groupBy("node").agg(F.max_by("choice", "appeal").alias("component"))
+
+
 def _distinct_links(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize(links.distinct())
