@@ -10,7 +10,9 @@ The method is that of Wang, Qin, Lin, Zhang and Chang 2017, laid out for Spark:
 4. In a pair of bundles only the leaders are intersected. Every other answer is derived from the leader's by the
    differences, and leaves the task as link counts and a spanning forest, never as pairs.
 
-Counting the links among g different near copies still takes g * g / 2 matrix cells, in tiles spread over tasks.
+A crowd of near copies that fills many bundles would still cost a tile for every two of them. So the sets that link
+with a crowd's most typical one form a *family*, which the index treats as one and never compares with itself. Only
+exact link counts need those tiles.
 """
 
 from __future__ import annotations
@@ -45,13 +47,20 @@ from plumewatch.operators.components import connected_components
 from plumewatch.session import task_count
 
 LIST_ENTRIES = 512
+CROWD_SETS = 256
+_CROWD_PROBES = 3
 _SPARE_BITS = 6
 _CLASS = ("digest", "copies", "first_id", "salts")
-_SETS = "digest binary, copies long, first_id long, salts long, size long, shared array<long>, prefix array<long>"
+_SETS = (
+    "digest binary, copies long, first_id long, salts long, "
+    "size long, typicality double, shared array<long>, prefix array<long>"
+)
 
 
-def link_similar(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Add `n_shingles`, `n_links` (other rows at or above the threshold) and `component_id`.
+def link_similar(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
+    """Add `n_shingles`, `component_id` and, with `count_links`, `n_links`: the other rows that reach the threshold.
 
     A document's set is its distinct runs of `shingle_words` words, which lie between ASCII white space and have A-Z
     lowered; a shorter text is one shingle. `component_id` is the smallest id that links lead to, the row's own
@@ -60,13 +69,11 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     """
 
     def columns(size: Column, found: Column) -> Column:
-        return F.struct(
-            size.alias("n_shingles"),
-            F.coalesce(found["component_id"], F.col("doc_id")).alias("component_id"),
-            F.coalesce(found["n_links"], F.lit(0)).alias("n_links"),
-        )
+        component_id = F.coalesce(found["component_id"], F.col("doc_id")).alias("component_id")
+        n_links = [F.coalesce(found["n_links"], F.lit(0)).alias("n_links")] if count_links else []
+        return F.struct(size.alias("n_shingles"), component_id, *n_links)
 
-    return _linked(docs, shingle_words, threshold, columns)
+    return _linked(docs, shingle_words, threshold, columns, count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -97,7 +104,11 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
 
 
 def _linked(
-    docs: DataFrame, shingle_words: int, threshold: float, result: Callable[[Column, Column], Column]
+    docs: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    result: Callable[[Column, Column], Column],
+    count_links: bool = False,
 ) -> DataFrame:
     """Add the fields of `result(size, found)`, where `found` describes the row's set if it has copies or partners."""
     if shingle_words < 1 or not 0 < threshold <= 1:
@@ -109,7 +120,10 @@ def _linked(
 
     members = described.select(F.col(own)["digest"].alias("digest"), "doc_id", "text", salt("doc_id").alias("salt"))
     sets = _related_sets(members, Layout.for_corpus(docs), shingle_words, least)
-    answers = _answers(_bundles(sets.where("size(prefix) > 0")), least)
+    contenders = sets.where("size(prefix) > 0")
+    families = _families(contenders.limit(0) if count_links else contenders, least)
+    answers = _answers(_bundles(contenders.join(families, "node", "left")), least)
+    answers = answers.union(families.select("node", "family", F.lit(0)))
     classes = once_per_salt(_components(sets, answers))
     keys = {"digest": F.col(own)["digest"], "salt": salt("doc_id")}
     return with_findings(described, classes, keys, lambda found: result(F.col(own)["size"], found)).drop(own)
@@ -130,33 +144,61 @@ def _related_sets(members: DataFrame, layout: Layout, shingle_words: int, least:
     return settle(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _families(sets: DataFrame, least: Fraction) -> DataFrame:
+    """`node` and `family` of the sets that link with the most typical set of a crowd.
+
+    A crowd is more than `CROWD_SETS` sets that have the same hash among their few smallest shared ones.
+    """
+    probes = sets.select("node", "typicality", F.explode(F.slice("shared", 1, _CROWD_PROBES)).alias("sketch"))
+    totals = F.max(F.struct("typicality", "node")).alias("best"), (F.count("*") > CROWD_SETS).alias("crowded")
+    crowded = join_totals(probes, ["sketch"], ["node"], *totals, keep=lambda sketches: sketches.where("crowded"))
+    trials = settle(crowded.selectExpr("node", "best.node AS family", "best.typicality").distinct())
+    if trials.isEmpty():
+        return trials.select("node", "family").limit(0)
+
+    shapes = sets.select("node", "size", "shared")
+    anchors = shapes.toDF("family", "anchor_size", "anchor_shared")
+    trials = trials.join(shapes, "node")
+    trials = join_totals(trials, ["family"], ["node"], keep=lambda named: named.join(anchors, "family"))
+    overlap = F.size(F.array_intersect("shared", "anchor_shared")).cast("long")
+    needed = least / (1 + least)
+    linked = trials.where(overlap * needed.denominator >= (F.col("size") + F.col("anchor_size")) * needed.numerator)
+    return settle(linked.groupBy("node").agg(F.max(F.struct("typicality", "family"))["family"].alias("family")))
+
+
 def _bundles(sets: DataFrame) -> DataFrame:
-    """Sets meet by their smallest shared hash, in parts of bounded size; sorting puts similar ones side by side."""
-    sets = sets.select("node", "size", "copies", "shared", "prefix", F.col("shared")[0].alias("sketch"))
+    """Sets meet by family or by their smallest shared hash, in bounded parts; sorting puts similar ones together."""
+    sketch = F.coalesce("family", F.col("shared")[0]).alias("sketch")
+    sets = sets.select("node", "family", "size", "copies", "shared", "prefix", sketch)
     sets = join_totals(sets, ["sketch"], ["node"], F.ceil(F.count("*") / BUNDLE_SETS).alias("parts"))
     sets = sets.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    ordered = sets.repartition(task_count(sets.sparkSession), "sketch", "part").sortWithinPartitions("part", "shared")
+    parts = sets.repartition(task_count(sets.sparkSession), "sketch", "part")
+    ordered = parts.sortWithinPartitions("sketch", "part", "shared")
     return settle(ordered.mapInArrow(set_relations.pack_bundles, set_relations.BUNDLES))
 
 
 def _candidates(bundles: DataFrame, least: Fraction) -> DataFrame:
-    """Pairs of bundles that may hold a link. A long index list is split into parts, each two of which meet once."""
-    entries = bundles.select("bundle", F.inline("entries"))
-    totals = F.ceil(F.count("*") / LIST_ENTRIES).alias("parts"), (F.min("bundle") < F.max("bundle")).alias("mixed")
-    entries = join_totals(entries, ["shingle"], ["bundle"], *totals, keep=lambda lists: lists.where("mixed"))
+    """Pairs of index units that may hold a link. A long list is split into parts, each two of which meet once."""
+    entries = bundles.select("unit", F.inline("entries")).groupBy("shingle", "size", "unit")
+    entries = entries.agg(F.min("position").alias("position"))
+    totals = F.ceil(F.count("*") / LIST_ENTRIES).alias("parts"), (F.min("unit") < F.max("unit")).alias("mixed")
+    entries = join_totals(entries, ["shingle"], ["unit"], *totals, keep=lambda lists: lists.where("mixed"))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    part = F.pmod(F.xxhash64("bundle", "size"), "parts")
+    part = F.pmod(F.xxhash64("unit", "size"), "parts")
     tiles = entries.groupBy("shingle", F.least(part, "other"), F.greatest(part, "other"))
-    lists = tiles.agg(F.collect_list(F.struct("size", "position", "bundle")).alias("entries")).select("entries")
+    lists = tiles.agg(F.collect_list(F.struct("size", "position", "unit")).alias("entries")).select("entries")
     pairs = lists.mapInArrow(lambda batches: set_relations.probe_lists(batches, least), "one long, other long")
     return pairs.distinct()
 
 
 def _answers(bundles: DataFrame, least: Fraction) -> DataFrame:
-    contents = bundles.select("bundle", F.struct(*set_relations.Bundle._fields))
-    within = bundles.where("size(nodes) > 1").select("bundle", "bundle")
+    """A unit of the index is a whole family, or a bundle outside any."""
+    bundles = bundles.withColumn("unit", F.coalesce(F.bitwise_not("family"), F.col("nodes")[0]))
+    contents = bundles.select("unit", F.struct(*set_relations.Bundle._fields))
+    within = bundles.where("family IS NULL AND size(nodes) > 1").select("unit", "unit")
     pairs = _candidates(bundles, least).union(within).join(contents.toDF("one", "left"), "one")
-    pairs = pairs.repartition(task_count(bundles.sparkSession), "other").join(contents.toDF("other", "right"), "other")
+    partners = contents.toDF("other", "right")
+    pairs = join_totals(pairs, ["other"], ["left.nodes"], keep=lambda units: units.join(partners, "other"))
     answers = pairs.select("left", "right").mapInArrow(
         lambda batches: set_relations.answer_pairs(batches, least), "node long, root long, n_links long"
     )
@@ -190,7 +232,10 @@ class _SetBlock:
         self.keys = [self.shingles.view(np.uint64)]
 
     def results(self, found: Counts) -> pa.Table:
-        """Shingles of one set alone come first in its prefix and match nothing, so only their number is kept."""
+        """Shingles of one set alone come first in its prefix and match nothing, so only their number is kept.
+
+        `typicality` is proportional to the cosine between a set and the sum of all sets.
+        """
         frequency, sizes = found.per_key(), np.diff(self.offsets)
         n_shared = row_sums(frequency > 1, self.offsets)
         n_prefix = np.clip(n_shared - set_relations.share_of(sizes, self.least) + 1, 0, n_shared)
@@ -204,6 +249,7 @@ class _SetBlock:
             {
                 **{name: self.table[name].filter(related) for name in _CLASS},
                 "size": sizes[related],
+                "typicality": row_sums(frequency, self.offsets)[related] / np.sqrt(sizes[related]),
                 "shared": as_lists(shared, offsets_of(n_shared)),
                 "prefix": as_lists(prefixes, offsets_of(n_prefix)),
             }

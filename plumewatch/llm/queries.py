@@ -36,9 +36,9 @@ def in_fold(fold: int, n_folds: int) -> Column:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, where a link shares at least 90% of the 3-word shingles."""
-    linked = link_similar(_texts(spark, data_dir), shingle_words=3, threshold=0.9)
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    """Each document's group of near copies, where a link shares at least 90% of the 3-word shingles."""
+    linked = link_similar(_texts(spark, data_dir), shingle_words=3, threshold=0.9, count_links=False)
+    return linked.select("doc_id", "n_shingles", "component_id")
 
 
 def without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from plumewatch.llm.frames import slices
 BUNDLE_SETS = 1024
 BUNDLE_DIFFERENCES = 1 << 18
 BUNDLES = (
-    "bundle long, nodes array<long>, sizes array<long>, copies array<long>, leader array<long>, "
+    "family long, nodes array<long>, sizes array<long>, copies array<long>, leader array<long>, "
     "differences array<long>, n_differences array<long>, entries array<struct<shingle long, size long, position long>>"
 )
 _PROBES_AT_ONCE = 2048
@@ -74,6 +74,7 @@ class _Differences(NamedTuple):
 
 
 class _Member(NamedTuple):
+    family: int | None
     node: int
     size: int
     copies: int
@@ -91,8 +92,9 @@ def pack_bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bundle sets in the order given. Any bundling gives the same links; a good one only saves work."""
     ready, weight = [], 0
     for leader, members in _runs_of_similar(batches):
-        ready.append((_bundle(leader, members), _index_entries(members)))
-        weight += len(leader) + len(ready[-1][0].differences) + len(ready[-1][1])
+        bundle, entries = _bundle(leader, members), _index_entries(members)
+        ready.append((members[0].family, bundle, entries))
+        weight += len(leader) + len(bundle.differences) + len(entries)
         if weight >= BUNDLE_DIFFERENCES:
             yield _as_batch(ready)
             ready, weight = [], 0
@@ -111,8 +113,8 @@ def probe_lists(batches: Iterable[pa.RecordBatch], least: Fraction) -> Iterator[
         entries, lengths = flat(lists)
         columns = owners(lengths), *(field.to_numpy() for field in entries.flatten())
         order = np.lexsort(columns[2::-1])
-        list_no, size, position, bundle = (column[order] for column in columns)
-        names, bundle = np.unique(bundle, return_inverse=True)
+        list_no, size, position, unit = (column[order] for column in columns)
+        names, unit = np.unique(unit, return_inverse=True)
         opens = run_starts(list_no, size)
         block_starts = np.flatnonzero(opens)
         block_keys, entry_keys = ((list_no << 32) + size)[opens], ((np.cumsum(opens) - 1) << 32) + position
@@ -126,7 +128,7 @@ def probe_lists(batches: Iterable[pa.RecordBatch], least: Fraction) -> Iterator[
             first = block_starts[block]
             last_position = size[first] - share_of(size[probe] + size[first], needed)
             n_read = np.searchsorted(entry_keys, (block << 32) + last_position, "right") - first
-            one, other = np.repeat(bundle[probe], n_read), bundle[ranges(first, n_read)]
+            one, other = np.repeat(unit[probe], n_read), unit[ranges(first, n_read)]
             pairs = distinct(((np.minimum(one, other) << 32) + np.maximum(one, other))[one != other])
             yield pa.record_batch({"one": names[pairs >> 32], "other": names[pairs & 0xFFFFFFFF]})
 
@@ -174,31 +176,33 @@ def _roots(links: np.ndarray) -> np.ndarray:
 
 
 def _runs_of_similar(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[_Member]]]:
-    """A set follows the current leader as long as its differences are fewer than its own shingles."""
+    """A set of the same family, or of none, follows the leader as long as it has fewer differences than shingles."""
     leader, members, n_differences = np.empty(0, np.int64), [], 0
     for sets in batches:
-        numbers = (sets[name].to_pylist() for name in ("node", "size", "copies"))
-        for node, size, copies, shared, prefix in zip(*numbers, _arrays_in(sets["shared"]), _arrays_in(sets["prefix"])):
+        numbers = zip(*(sets[name].to_pylist() for name in ("family", "node", "size", "copies")))
+        arrays = zip(_arrays_in(sets["shared"]), _arrays_in(sets["prefix"]))
+        for (family, node, size, copies), (shared, prefix) in zip(numbers, arrays):
             differences = np.setxor1d(leader, shared, assume_unique=True)
             n_differences += len(differences)
-            if len(differences) >= len(shared) or len(members) >= BUNDLE_SETS or n_differences > BUNDLE_DIFFERENCES:
+            is_full = len(members) >= BUNDLE_SETS or n_differences > BUNDLE_DIFFERENCES
+            if is_full or len(differences) >= len(shared) or family != members[0].family:
                 if members:
                     yield leader, members
                 leader, members, differences, n_differences = shared, [], differences[:0], 0
-            members.append(_Member(node, size, copies, size - len(shared), prefix.copy(), differences))
+            members.append(_Member(family, node, size, copies, size - len(shared), prefix.copy(), differences))
     if members:
         yield leader, members
 
 
 def _bundle(leader: np.ndarray, members: list[_Member]) -> Bundle:
-    nodes, sizes, copies, _, _, differences = zip(*members)
+    _, nodes, sizes, copies, _, _, differences = zip(*members)
     n_differences = np.array([len(own) for own in differences])
     return Bundle(*np.array([nodes, sizes, copies]), leader, np.concatenate(differences), n_differences)
 
 
 def _index_entries(members: list[_Member]) -> pa.StructArray:
     """The members' prefixes. Of entries with one shingle and set size, the earliest position speaks for all."""
-    _, sizes, _, first_positions, prefixes, _ = zip(*members)
+    _, _, sizes, _, first_positions, prefixes, _ = zip(*members)
     lengths = np.array([len(prefix) for prefix in prefixes])
     columns = np.concatenate(prefixes), np.repeat(sizes, lengths), ranges(np.array(first_positions), lengths)
     order = np.lexsort(columns[::-1])
@@ -207,9 +211,9 @@ def _index_entries(members: list[_Member]) -> pa.StructArray:
     return as_struct(shingle=shingle[earliest], size=size[earliest], position=position[earliest])
 
 
-def _as_batch(rows: list[tuple[Bundle, pa.StructArray]]) -> pa.RecordBatch:
-    bundles, entries = zip(*rows)
-    columns = {"bundle": pa.array([bundle.nodes[0] for bundle in bundles])}
+def _as_batch(rows: list[tuple[int | None, Bundle, pa.StructArray]]) -> pa.RecordBatch:
+    families, bundles, entries = zip(*rows)
+    columns = {"family": pa.array(families, pa.int64())}
     for name, arrays in zip(Bundle._fields, zip(*bundles)):
         columns[name] = as_lists(np.concatenate(arrays), offsets_of([len(array) for array in arrays]))
     columns["entries"] = as_lists(pa.concat_arrays(entries), offsets_of([len(own) for own in entries]))

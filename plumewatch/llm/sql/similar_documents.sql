@@ -18,6 +18,5 @@ WITH RECURSIVE split AS (
   SELECT doc_id, doc_id AS target FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = target
 )
 SELECT doc_id, size AS n_shingles,
-  (SELECT min(target) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-  (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+  (SELECT min(target) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes

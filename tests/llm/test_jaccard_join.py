@@ -55,6 +55,23 @@ def test_split_bundles_and_split_lists_lose_no_link(spark, monkeypatch):
     assert sorted_rows(link_similar(documents(spark, texts), 2, 0.8).select(COLUMNS)) == all_pairs(texts, 2, 0.8)
 
 
+def test_families_of_crowds_leave_the_components_unchanged(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CROWD_SETS", 4)
+    monkeypatch.setattr(set_relations, "BUNDLE_SETS", 3)
+    texts = families(Writer(4))
+    found = link_similar(documents(spark, texts), 3, 0.85, count_links=False).drop("text")
+    assert sorted_rows(found) == [row[:3] for row in all_pairs(texts, 3, 0.85)]
+
+
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    writer, derived, answers = Writer(), [], jaccard_join._answers
+    monkeypatch.setattr(jaccard_join, "_answers", lambda *given: derived.append(answers(*given)) or derived[0])
+    original = writer.text(300)
+    docs = documents(spark, [writer.edited(original, 2) for _ in range(5000)])
+    assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == [0]
+    assert derived[0].isEmpty()
+
+
 def test_a_tie_with_the_threshold_links_and_ids_may_be_null_or_repeated(spark):
     ten = "a b c d e f g h i j"
     rows = [(5, ten), (4, ten[:-2]), (3, f"{ten[2:]} k"), (None, ten), (None, "x"), (7, "y"), (7, "y"), (7, "z")]
