@@ -28,8 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def strip_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out the lines of ten or more documents, and bring `n_chars` up to date. Every row stays, even if empty."""
-    stripped = LineIndex.of(docs, min_docs=10).strip(docs)
+    """Take out the lines of ten or more documents and bring `n_chars` up to date. A text with nothing left goes."""
+    stripped = LineIndex.of(docs, min_docs=10).strip(docs).where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return stripped
     return stripped.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
