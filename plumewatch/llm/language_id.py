@@ -118,7 +118,7 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, config: LanguageConfig = LanguageConfig()) -> LanguageModel:
     """Count n-grams and scripts over all rows with a non-null `lang`. Without any, the only language is `und`."""
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
+    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     by_frequency = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     languages = tuple(row.lang for row in by_frequency.take(MAX_LANGUAGES + 1)) or (UNDETERMINED,)
     if len(languages) > MAX_LANGUAGES:
@@ -146,7 +146,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, _labels(docs, model))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose score is above `min_score`. Those without a letter never are."""
     return docs.where(_labels(docs, model)["score"] > max(min_score, 0.0))
 
