@@ -19,17 +19,18 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from plumewatch.llm.arrays import offsets_of, run_starts
-from plumewatch.llm.frames import text_bytes
+from plumewatch.llm.frames import row_bytes
 from plumewatch.session import task_count
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 16
 MAX_FAN_OUT = 2048
+MAX_COPIES = 1 << 16
 
 _ADDRESS = [("node", pa.int32()), ("kind", pa.int32()), ("sender", pa.int32()), ("length", pa.int32())]
 _REQUESTS = pa.schema([*_ADDRESS, ("gaps", pa.binary()), ("counts", pa.binary())])
@@ -51,7 +52,7 @@ class Counts(NamedTuple):
 class Block(Protocol):
     """Some documents. `keys` has an array of 64-bit hashes for each kind of n-gram.
 
-    `counted` flags the keys that add to the counts, or is None if all do; the others only look theirs up.
+    `counted` says how much each key adds to its count, or is None if each adds 1. A key that adds 0 only looks it up.
     """
 
     keys: Sequence[np.ndarray]
@@ -69,9 +70,9 @@ class Layout:
     tasks: int
 
     @classmethod
-    def for_corpus(cls, docs: DataFrame) -> Layout:
-        tasks = task_count(docs.sparkSession)
-        blocks = max(2, tasks, math.ceil(text_bytes(docs) / BLOCK_BYTES))
+    def for_size(cls, spark: SparkSession, n_bytes: int) -> Layout:
+        tasks = task_count(spark)
+        blocks = max(2, tasks, math.ceil(n_bytes / BLOCK_BYTES))
         hops = math.ceil(math.log(blocks, MAX_FAN_OUT))
         return cls(math.ceil(blocks ** (1 / hops)), hops, max(tasks, blocks // BLOCKS_PER_TASK))
 
@@ -92,6 +93,22 @@ class Layout:
         return _table(rows, _REQUESTS)
 
 
+def survey(rows: DataFrame) -> tuple[DataFrame, Layout]:
+    """The layout for rows with a `text`, and the rows with their number of `copies` and an `identity` to hash them by.
+
+    Identical rows fall into one block. If they alone would overfill it, they are first merged on the map side, into
+    rows of at most `MAX_COPIES`.
+    """
+    piles = rows.groupBy(F.xxhash64(*rows.columns)).agg(F.sum(row_bytes()).alias("size"), F.count("*").alias("n"))
+    n_bytes, largest_pile = piles.selectExpr("ifnull(sum(size), 0)", "ifnull(max(if(n > 1, size, 0)), 0)").first()
+    layout, own = Layout.for_size(rows.sparkSession, n_bytes), rows.columns
+    if largest_pile <= BLOCK_BYTES:
+        return rows.withColumns({"copies": F.lit(1), "identity": F.xxhash64(*own)}), layout
+    parts = rows.groupBy(*own).count().selectExpr("*", f"explode(sequence(0L, count - 1, {MAX_COPIES}L)) AS before")
+    copies = F.expr(f"int(least(count - before, {MAX_COPIES}))").alias("copies")
+    return parts.select(*own, copies, F.xxhash64(*own, "before").alias("identity")), layout
+
+
 def with_corpus_counts(
     rows: DataFrame,
     identity: Column,

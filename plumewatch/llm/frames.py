@@ -21,6 +21,7 @@ from plumewatch.sources.storage import materialize
 SLICE_SIZE = 1 << 20
 SALTS = 64
 DOCUMENT = ("rank", "variant")
+_ROW_ALLOWANCE = 16
 _LAST_RANK = (1 << 63) - 1
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -39,8 +40,13 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*(key.alias(name) for name, key in document_key().items()), whole_text().alias("text"))
 
 
+def row_bytes() -> Column:
+    """A document's size, with an allowance for its row, so that countless empty texts weigh something too."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_ALLOWANCE
+
+
 def text_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return docs.agg(F.sum(row_bytes())).first()[0] or 0
 
 
 def settle(rows: DataFrame, *partition_by: str) -> DataFrame:

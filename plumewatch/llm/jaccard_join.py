@@ -38,6 +38,7 @@ from plumewatch.llm.frames import (
     settle,
     sliced_udf,
     spare_name,
+    text_bytes,
     whole_text,
     with_findings,
 )
@@ -119,7 +120,7 @@ def _linked(
     described = docs.withColumn(own, describe(whole_text()))
 
     members = described.select(F.col(own)["digest"].alias("digest"), "doc_id", "text", salt("doc_id").alias("salt"))
-    sets = _related_sets(members, Layout.for_corpus(docs), shingle_words, least)
+    sets = _related_sets(members, Layout.for_size(docs.sparkSession, text_bytes(docs)), shingle_words, least)
     contenders = sets.where("size(prefix) > 0")
     families = _families(contenders.limit(0) if count_links else contenders, least)
     answers = _answers(_bundles(contenders.join(families, "node", "left")), least)

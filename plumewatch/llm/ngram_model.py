@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumewatch.llm.arrays import offsets_of, ranges
-from plumewatch.llm.corpus_counts import Counts, Layout, with_corpus_counts
+from plumewatch.llm.corpus_counts import Counts, survey, with_corpus_counts
 from plumewatch.llm.frames import whole_text
 from plumewatch.llm.words import Words, gram_hashes
 
@@ -58,14 +58,13 @@ def score_documents(docs: DataFrame, learn_from: Column, config: NgramConfig = N
     A null or empty text is one end mark. A null `learn_from` is false, ids may be null or repeated, and a repeated
     row is learned and scored as often as it occurs. With nothing to learn from, both scores are 0.
     """
-    layout = Layout.for_corpus(docs)
-    rows = docs.select(
-        F.col("doc_id").cast("long"), F.coalesce(learn_from, F.lit(False)).alias("learned"), whole_text().alias("text")
-    )
+    learned = F.coalesce(learn_from, F.lit(False)).alias("learned")
+    rows, layout = survey(docs.select(F.col("doc_id").cast("long"), learned, whole_text().alias("text")))
     bits = [64] + [layout.fingerprint_bits(config.spare_bits)] * (config.order - 1)
-    return with_corpus_counts(
-        rows, F.xxhash64("doc_id", "text"), layout, bits, lambda table: _TokenBlock(table, config), SCORES
+    scores = with_corpus_counts(
+        rows, F.col("identity"), layout, bits, lambda table: _TokenBlock(table, config), f"{SCORES}, copies int"
     )
+    return scores.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
 @dataclass
@@ -112,7 +111,7 @@ class _TokenBlock:
         self.lengths = words.counts + 1
         tokens = np.insert(words.hashes(), words.offsets, _END)
         depth = ranges(0, self.lengths)
-        learned = np.repeat(table["learned"].to_numpy(), self.lengths)
+        learned = np.repeat(table["learned"].to_numpy() * table["copies"].to_numpy(), self.lengths)
         sizes = range(1, config.order + 1)
         self.ends = [np.flatnonzero(depth + 2 >= size) + 1 for size in sizes]
         self.keys = [gram_hashes(tokens, size)[ends - size + 1] for size, ends in zip(sizes, self.ends)]
@@ -133,6 +132,7 @@ class _TokenBlock:
                 "train_tokens": np.full(len(starts), words.total),
                 "base_score": np.add.reduceat(np.log10(unigrams)[words.ids], starts),
                 "score": np.add.reduceat(weights, starts),
+                "copies": self.table["copies"],
             }
         )
 

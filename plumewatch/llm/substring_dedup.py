@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumewatch.llm.arrays import GOLDEN, as_struct, covered, flat, owners, ranges, row_sums, run_starts
-from plumewatch.llm.corpus_counts import Counts, Layout, with_corpus_counts
+from plumewatch.llm.corpus_counts import Counts, survey, with_corpus_counts
 from plumewatch.llm.frames import (
     DOCUMENT,
     document_key,
@@ -60,11 +60,9 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
 
 def repeated_walks(docs: DataFrame, window: int) -> DataFrame:
     """The longest runs of edges that may occur more than once, with their documents, first words and texts."""
-    layout = Layout.for_corpus(docs)
+    rows, layout = survey(keyed_texts(docs))
     bits = [layout.fingerprint_bits(_SPARE_BITS)]
-    return with_corpus_counts(
-        keyed_texts(docs), F.xxhash64(*DOCUMENT), layout, bits, lambda table: _EdgeBlock(table, window), _PATHS
-    )
+    return with_corpus_counts(rows, F.col("identity"), layout, bits, lambda table: _EdgeBlock(table, window), _PATHS)
 
 
 def unitigs(walks: DataFrame, window: int) -> DataFrame:

@@ -8,9 +8,11 @@ from plumewatch.llm import corpus_counts
 from plumewatch.llm.arrays import as_lists
 from plumewatch.llm.corpus_counts import Layout, with_corpus_counts
 from plumewatch.llm.frames import SALTS, join_totals
+from plumewatch.llm.ngram_model import score_documents
+from plumewatch.llm.substring_dedup import remove_repeated_spans
 from plumewatch.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, words_of
-from tests.support import session_settings
+from tests.support import session_settings, sorted_rows
 
 
 @pytest.mark.parametrize("layout", [Layout(5, 1, 3), Layout(3, 2, 3), Layout(2, 3, 2)], ids=["one", "two", "three"])
@@ -39,13 +41,27 @@ def test_counts_are_the_same_in_any_number_of_hops(spark, layout):
 
 
 @pytest.mark.parametrize(("n_bytes", "hops"), [(0, 1), (10**9, 1), (10**12, 2), (10**14, 3)])
-def test_groups_stay_bounded_at_any_size(spark, monkeypatch, n_bytes, hops):
-    monkeypatch.setattr(corpus_counts, "text_bytes", lambda _: n_bytes)
-    layout = Layout.for_corpus(spark.range(0))
+def test_groups_stay_bounded_at_any_size(spark, n_bytes, hops):
+    layout = Layout.for_size(spark, n_bytes)
     assert layout.hops == hops and layout.fan_out <= corpus_counts.MAX_FAN_OUT
     assert n_bytes / layout.fan_out**hops <= corpus_counts.BLOCK_BYTES
 
 
+def test_a_pile_of_identical_rows_is_merged_without_changing_any_result(spark, monkeypatch):
+    writer = Writer()
+    docs = documents(spark, [(None, writer.text(30))] * 100 + [(number, writer.text(30)) for number in range(20)])
+
+    def results():
+        return sorted_rows(score_documents(docs, F.lit(True))), sorted_rows(remove_repeated_spans(docs))
+
+    expected = results()
+    monkeypatch.setattr(corpus_counts, "BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(corpus_counts, "MAX_COPIES", 40)
+    merged, _ = corpus_counts.survey(docs)
+    assert Counter(row.copies for row in merged.dropDuplicates(["identity"]).collect()) == {1: 20, 40: 2, 20: 1}
+    assert results() == expected
+
+
 def test_joining_totals_spreads_a_hot_group(spark):
     rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
