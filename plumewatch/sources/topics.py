@@ -24,7 +24,7 @@ Offsets = dict[tuple[str, int], int]
 BROKER_LATEST = -1
 ROW_ID_BITS = 33
 LANE = ("topic", "partition_no")
-RECENT_WRITES = 16
+RECENT_FILES = 16
 
 
 def topic_names(listed: str | Sequence[str]) -> tuple[str, ...]:
@@ -73,10 +73,12 @@ class FolderTopics:
         return messages.where(_at_or_after(start)) if start else messages
 
     def recent(self) -> DataFrame:
-        """The latest few deliveries."""
+        """A few files, spread over the latest deliveries."""
         log = self._log()
-        latest = log.read(*range(1, log.last_write() + 1)[-RECENT_WRITES:])
-        return latest.where(F.col("topic").isin(*self.names))
+        folders = [log.path(write) for write in range(1, log.last_write() + 1)[-RECENT_FILES:]] or [log.folder]
+        parts = [part for folder in folders for part in log.files.matching(f"{folder}/part-*")]
+        some = self.spark.read.schema(MESSAGE_SCHEMA).parquet(*parts[:: len(parts) // RECENT_FILES + 1] or folders[:1])
+        return some.where(F.col("topic").isin(*self.names))
 
     def limited_to(self, n_messages: int) -> FolderTopics:
         """The same topics for a stream that takes at most this many messages a batch, but at least one file."""
