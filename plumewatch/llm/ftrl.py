@@ -25,10 +25,15 @@ class Ftrl:
         if min(self.alpha, self.beta, self.epochs) <= 0 or min(self.l1, self.l2) < 0:
             raise ValueError("alpha, beta and epochs must be positive, and l1 and l2 not negative")
 
-    def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, float]:
-        """Weights and intercept. An example lists its distinct features; feature `i` has `values[i]` where present."""
+    def fit(
+        self, examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray, margins: np.ndarray
+    ) -> tuple[np.ndarray, float]:
+        """The weights and intercept to add to a model that gives the examples these `margins`.
+
+        An example lists its distinct features; feature `i` has `values[i]` where it is present.
+        """
         pulls, squares = np.zeros(len(values)), np.zeros(len(values))
-        intercept, intercept_squares = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)), 0.0
+        intercept = intercept_squares = 0.0
         shuffler = np.random.default_rng(0)
         for _ in range(self.epochs):
             for row in shuffler.permutation(len(examples)):
@@ -36,7 +41,7 @@ class Ftrl:
                 pull, square, value = pulls[features], squares[features], values[features]
                 root = np.sqrt(square)
                 weights = self._weights(pull, root)
-                error = sigmoid(intercept + weights @ value) - labels[row]
+                error = sigmoid(margins[row] + intercept + weights @ value) - labels[row]
                 gradient = error * value
                 square += gradient**2
                 pulls[features] = pull + gradient - (np.sqrt(square) - root) / self.alpha * weights

@@ -1,7 +1,8 @@
 """A toxicity classifier: FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
-All labelled documents are used. They are hashed into shards of bounded size, each shard is fitted in a task, and the
-shards' weights are averaged (Zinkevich et al. 2010). L1 regularisation leaves few weights, which are broadcast.
+All labelled documents are used. They are hashed into shards of bounded size. In each round, every shard improves the
+shared model in a task of its own, and the changes are averaged (McDonald, Hall and Mann 2010). L1 regularisation leaves
+few weights, which are broadcast.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumewatch.llm.arrays import GOLDEN, as_struct, distinct, mix, owners
-from plumewatch.llm.frames import settle, share, sliced_udf, slices, whole_text, with_fields
+from plumewatch.llm.frames import row_bytes, settle, share, sliced_udf, slices, whole_text, with_fields
 from plumewatch.llm.ftrl import Ftrl, sigmoid
 from plumewatch.llm.words import Words
 from plumewatch.session import broadcast_if_small
@@ -38,6 +39,7 @@ class ToxicityConfig:
     patterns: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2))
     ftrl: Ftrl = Ftrl()
     shard_bytes: int = 8 << 20
+    rounds: int = 3
     min_documents: int = 2
     min_weight: float = 0.01
 
@@ -64,11 +66,14 @@ class ToxicityModel:
     intercept: float
     config: ToxicityConfig
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def margins(self, texts: pa.Array) -> np.ndarray:
         rows, features = self.config.features(texts)
         places = self.features.get_indexer(features)
         rows, places = _once_per_row(rows[places >= 0], places[places >= 0])
-        scores = sigmoid(self.intercept + np.bincount(rows, self.weights[places], len(texts)))
+        return self.intercept + np.bincount(rows, self.weights[places], len(texts))
+
+    def judge(self, texts: pa.Array) -> pa.StructArray:
+        scores = sigmoid(self.margins(texts))
         return as_struct(score=scores, predicted=(scores >= 0.5).astype(np.int32))
 
 
@@ -85,31 +90,38 @@ def train_toxicity_model(
     texts = docs.select("doc_id", whole_text().alias("text"))
     labelled = texts.join(broadcast_if_small(labels, labels.count()), "doc_id")
     labelled = settle(labelled.select("text", "toxic").distinct())
-    n_texts, n_bytes = labelled.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
-    if not n_texts:
-        return ToxicityModel(pd.Index([], np.int64), np.zeros(0), -math.inf, config)
-
-    n_shards = math.ceil(n_bytes / config.shard_bytes)
-    sharded = labelled.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(n_shards)).cast("int"))
-    shards = sharded.repartitionById(n_shards, "shard").groupBy("shard")
-    fitted = shards.applyInArrow(lambda shard: _fit_shard(shard, config), "feature long, mass double")
-    weights = fitted.groupBy("feature").agg(F.round(F.sum("mass") / n_texts, 6).alias("weight"))
-    kept = weights.where((F.abs("weight") >= config.min_weight) | (F.col("feature") == _INTERCEPT))
-    features, weights = (column.to_numpy() for column in kept.limit(MAX_WEIGHTS + 1).toArrow().sort_by("feature"))
-    if len(features) > MAX_WEIGHTS:
-        raise ValueError(f"the model has more than {MAX_WEIGHTS} weights; raise l1 or min_weight")
-    return ToxicityModel(pd.Index(features[1:]), weights[1:], float(weights[0]), config)
+    n_texts, n_toxic, n_bytes = labelled.agg(F.count("*"), F.count_if("toxic"), F.sum(row_bytes())).first()
+    base_rate = math.log((n_toxic + 0.5) / (n_texts - n_toxic + 0.5)) if n_texts else -math.inf
+    model = ToxicityModel(pd.Index([], np.int64), np.zeros(0), base_rate, config)
+    if n_texts:
+        n_shards = math.ceil(n_bytes / config.shard_bytes)
+        sharded = labelled.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(n_shards)).cast("int"))
+        for _ in range(config.rounds):
+            model = _improved(model, sharded.repartitionById(n_shards, "shard"), n_texts)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score`, from 0 to 1, and `predicted`, which is 1 from 0.5 on. A null or empty text has the base rate."""
+    """Add `score`, from 0 to 1, and `predicted`, which is 1 from 0.5 on. A null or empty text has no features."""
     shared = share(docs.sparkSession, model)
     judge = sliced_udf(lambda texts: shared.value.judge(texts), "score double, predicted int")
     return with_fields(docs, judge(whole_text()))
 
 
-def _fit_shard(shard: pa.Table, config: ToxicityConfig) -> pa.Table:
-    """The shard's nonzero weights, times its number of texts."""
+def _improved(model: ToxicityModel, sharded: DataFrame, n_texts: int) -> ToxicityModel:
+    shared, schema = share(sharded.sparkSession, model), "feature long, mass double"
+    fitted = sharded.groupBy("shard").applyInArrow(lambda shard: _fit_shard(shard, shared.value), schema)
+    weights = fitted.groupBy("feature").agg(F.round(F.sum("mass") / n_texts, 6).alias("weight"))
+    kept = settle(weights.where((F.abs("weight") >= model.config.min_weight) | (F.col("feature") == _INTERCEPT)))
+    if kept.count() > MAX_WEIGHTS:
+        raise ValueError(f"the model has more than {MAX_WEIGHTS} weights; raise l1 or min_weight")
+    features, weights = (column.to_numpy() for column in kept.toArrow().sort_by("feature"))
+    return ToxicityModel(pd.Index(features[1:]), weights[1:], float(weights[0]), model.config)
+
+
+def _fit_shard(shard: pa.Table, model: ToxicityModel) -> pa.Table:
+    """The model's weights and the shard's changes to them, times the shard's number of texts."""
+    config = model.config
     shard = shard.sort_by([("text", "ascending"), ("toxic", "ascending")])
     texts, toxic = shard["text"].combine_chunks(), shard["toxic"].to_numpy()
     sets = []
@@ -124,14 +136,12 @@ def _fit_shard(shard: pa.Table, config: ToxicityConfig) -> pa.Table:
     for row in np.flatnonzero(toxic):
         n_toxic[examples[row]] += 1
     values = _contrast(n_toxic, n_texts - n_toxic)
-    weights, intercept = config.ftrl.fit(examples, toxic.astype(float), values)
-    used = weights != 0
-    return pa.table(
-        {
-            "feature": np.append(known[used].to_numpy(np.int64), _INTERCEPT),
-            "mass": np.append((weights * values)[used], intercept) * len(shard),
-        }
-    )
+    margins = np.concatenate([model.margins(texts[some]) for some in slices(texts)])
+    changes, shift = config.ftrl.fit(examples, toxic.astype(float), values, margins)
+    changed = changes != 0
+    features = np.concatenate([[_INTERCEPT], model.features, known[changed]])
+    weights = np.concatenate([[model.intercept + shift], model.weights, (changes * values)[changed]])
+    return pa.table({"feature": features, "mass": weights * len(shard)})
 
 
 def _contrast(n_toxic: np.ndarray, n_clean: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ def test_updates_follow_the_published_algorithm():
     examples = [np.flatnonzero(random.random(12) < 0.3) for _ in range(200)]
     labels, values = np.array([float(0 in features) for features in examples]), random.random(12)
     z, n = [0.0] * 12, [0.0] * 12
-    bias, bias_n = math.log((labels.sum() + 0.5) / (200.5 - labels.sum())), 0.0
+    bias, bias_n = -1.0, 0.0
 
     def weight(i):
         return 0 if abs(z[i]) <= 0.7 else -(z[i] - math.copysign(0.7, z[i])) / ((0.5 + math.sqrt(n[i])) / 0.3 + 0.2)
@@ -39,8 +39,8 @@ def test_updates_follow_the_published_algorithm():
             n[i] += gradient**2
         bias_n += error**2
         bias -= error * 0.3 / (0.5 + math.sqrt(bias_n))
-    weights, intercept = ftrl.fit(examples, labels, values)
-    assert [*weights, intercept] == pytest.approx([*map(weight, range(12)), bias]) and 0 in weights
+    weights, intercept = ftrl.fit(examples, labels, values, np.full(200, -1.0))
+    assert [*weights, intercept] == pytest.approx([*map(weight, range(12)), bias + 1]) and 0 in weights
 
 
 @pytest.mark.parametrize("shard_bytes", [8 << 20, 500_000], ids=["one shard", "averaged shards"])
