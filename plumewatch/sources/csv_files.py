@@ -32,6 +32,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def watch_files(spark: SparkSession, path: str) -> DataFrame:
     """The `path`, `length` and delivery `file_name` of one file, or of a folder's files as they appear."""
+    if not Files(spark, path).exists(path):
+        raise FileNotFoundError(path)
     # By default Spark silently skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).option("maxFileAge", "36500d")
     # A stream takes a single file only as a pattern.

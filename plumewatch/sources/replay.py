@@ -17,11 +17,11 @@ ROWS_PER_FILE = 5_000
 
 
 class Replay:
-    """Files that wait in scratch space until they are released, in order, into a watched folder."""
+    """Files that wait in the scratch folder `stage` until they are released, in order, into a watched folder."""
 
-    def __init__(self, files: Files, waiting: list[str], folder: str, files_per_batch: int) -> None:
+    def __init__(self, files: Files, stage: str, waiting: list[str], folder: str, files_per_batch: int) -> None:
         self._files, self._waiting = files, waiting
-        self.folder, self.files_per_batch = folder, files_per_batch
+        self.stage, self.folder, self.files_per_batch = stage, folder, files_per_batch
         files.make_folder(folder)
 
     @classmethod
@@ -35,7 +35,7 @@ class Replay:
         stage = f"{scratch_folder(spark, 'replay')}/rows"
         rows.repartitionByRange(n_batches * files_per_batch, *order).write.parquet(stage)
         files = Files(spark, stage)
-        return cls(files, files.stamp_in_order(stage), folder, files_per_batch)
+        return cls(files, stage, files.stamp_in_order(stage), folder, files_per_batch)
 
     @classmethod
     def of_lines(cls, lines: DataFrame, folder: str) -> Replay:
@@ -44,7 +44,7 @@ class Replay:
         write_lines(lines, stage)
         files = Files(lines.sparkSession, stage)
         deliveries = sorted(files.matching(f"{stage}/file_name=*"), key=unquote)
-        return cls(files, deliveries, folder, max(1, math.ceil(len(deliveries) / MIN_BATCHES)))
+        return cls(files, stage, deliveries, folder, max(1, math.ceil(len(deliveries) / MIN_BATCHES)))
 
     @property
     def finished(self) -> bool:

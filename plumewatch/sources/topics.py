@@ -86,11 +86,14 @@ class FolderTopics:
         n_files = max(1, min(self.files_per_batch, n_messages // (largest or self._messages_per_file)))
         return replace(self, files_per_batch=n_files, messages_per_batch=n_files * self._messages_per_file)
 
-    def stream_from_latest(self, checkpoint: str) -> DataFrame:
-        """Follow what is written after this checkpoint's first start."""
+    def resume(self, checkpoint: str, first_start: Callable[[], Offsets] | None = None) -> DataFrame:
+        """Follow the topics from where this checkpoint first started, by default their ends at that time.
+
+        The position is kept beside the checkpoint, so that a replayed batch holds the same messages again.
+        """
         files, marker = Files(self.spark, checkpoint), f"{checkpoint}/starting_offsets.json"
         if not files.exists(marker):
-            files.write_text(marker, offsets_to_json(self.end_offsets()))
+            files.write_text(marker, offsets_to_json((first_start or self.end_offsets)()))
         return self.stream(offsets_from_json(files.read_text(marker)))
 
     def end_offsets(self) -> Offsets:
@@ -177,9 +180,9 @@ class KafkaTopics:
     def stream(self, start: Offsets | None = None) -> DataFrame:
         return self._stream(offsets_to_json(start) if start else "earliest")
 
-    def stream_from_latest(self, checkpoint: str) -> DataFrame:
+    def resume(self, checkpoint: str, first_start: Callable[[], Offsets] | None = None) -> DataFrame:
         """The connector itself records the starting offsets in the checkpoint."""
-        return self._stream("latest")
+        return self._stream(offsets_to_json(first_start()) if first_start else "latest")
 
     def recent(self) -> DataFrame:
         """A broker retains only recent messages."""

@@ -54,7 +54,7 @@ class StreamingJob(ABC):
         return self.settings.detector_interval_seconds
 
     def follow(self, topics: Topics) -> DataFrame:
-        return topics.stream_from_latest(self.checkpoint) if self.settings.starts_at_latest else topics.stream()
+        return topics.resume(self.checkpoint) if self.settings.starts_at_latest else topics.stream()
 
     def for_each_batch(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Like `for_each_uncached_batch`, but a batch is computed once, however often `write` reads it.
