@@ -50,6 +50,7 @@ from plumewatch.session import task_count
 LIST_ENTRIES = 512
 CROWD_SETS = 256
 _CROWD_PROBES = 3
+_SMALLEST_PART = 32
 _SPARE_BITS = 6
 _CLASS = ("digest", "copies", "first_id", "salts")
 _SETS = (
@@ -168,10 +169,14 @@ def _families(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _bundles(sets: DataFrame) -> DataFrame:
-    """Sets meet by family or by their smallest shared hash, in bounded parts; sorting puts similar ones together."""
+    """Sets meet by family or by their smallest shared hash, and sorting puts similar ones together.
+
+    A large group of n is split into about sqrt(n) parts of bounded size, which keeps both tasks and tiles small.
+    """
     sketch = F.coalesce("family", F.col("shared")[0]).alias("sketch")
     sets = sets.select("node", "family", "size", "copies", "shared", "prefix", sketch)
-    sets = join_totals(sets, ["sketch"], ["node"], F.ceil(F.count("*") / BUNDLE_SETS).alias("parts"))
+    part_size = F.least(F.greatest(F.sqrt(F.count("*")), F.lit(_SMALLEST_PART)), F.lit(BUNDLE_SETS))
+    sets = join_totals(sets, ["sketch"], ["node"], F.ceil(F.count("*") / part_size).alias("parts"))
     sets = sets.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
     parts = sets.repartition(task_count(sets.sparkSession), "sketch", "part")
     ordered = parts.sortWithinPartitions("sketch", "part", "shared")
