@@ -72,7 +72,7 @@ class ToxicityModel:
         rows, places = _once_per_row(rows[places >= 0], places[places >= 0])
         return self.intercept + np.bincount(rows, self.weights[places], len(texts))
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def classify(self, texts: pa.Array) -> pa.StructArray:
         scores = sigmoid(self.margins(texts))
         return as_struct(score=scores, predicted=(scores >= 0.5).astype(np.int32))
 
@@ -104,8 +104,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, from 0 to 1, and `predicted`, which is 1 from 0.5 on. A null or empty text has no features."""
     shared = share(docs.sparkSession, model)
-    judge = sliced_udf(lambda texts: shared.value.judge(texts), "score double, predicted int")
-    return with_fields(docs, judge(whole_text()))
+    classify = sliced_udf(lambda texts: shared.value.classify(texts), "score double, predicted int")
+    return with_fields(docs, classify(whole_text()))
 
 
 def _improved(model: ToxicityModel, sharded: DataFrame, n_texts: int) -> ToxicityModel:
