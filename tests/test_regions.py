@@ -2,8 +2,6 @@ import math
 import random
 from itertools import combinations
 
-import pytest
-
 from plumewatch.operators.components import connected_components
 from plumewatch.operators.regions import regional_events
 from tests.samples import frame, scored
