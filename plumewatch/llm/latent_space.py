@@ -24,7 +24,8 @@ from plumewatch.llm.words import Words
 
 MAX_COLUMNS = 1 << 15
 _ROWS_AT_ONCE = 512
-_SUMMED_AT_ONCE = 1 << 15
+_BANDS = 160
+_SUMMED_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -125,8 +126,8 @@ def fit_projection(docs: DataFrame, queries: Passages, vocabulary: pd.Index, con
 def _sum_over(
     corpus: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, pa.RecordBatch], None]
 ) -> np.ndarray:
-    """Sum a matrix over all texts. Tasks exchange it in bands of rows, so that only the total is collected."""
-    band_rows = max(1, _SUMMED_AT_ONCE // shape[1])
+    """Sum a matrix over all texts. It is added up in bands of rows and in two steps; only the total is collected."""
+    band_rows = -(-shape[0] // _BANDS)
 
     def in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
@@ -143,6 +144,8 @@ def _sum_over(
         yield pa.record_batch({"first": batch["first"][:1], "band": [total.tobytes()]})
 
     schema, total = "first long, band binary", np.zeros(shape)
-    for first, band in corpus.mapInArrow(in_task, schema).groupBy("first").applyInArrow(across_tasks, schema).collect():
+    partial = corpus.mapInArrow(in_task, schema).withColumn("team", F.floor(F.spark_partition_id() / _SUMMED_AT_ONCE))
+    by_team = partial.groupBy("first", "team").applyInArrow(across_tasks, schema)
+    for first, band in by_team.groupBy("first").applyInArrow(across_tasks, schema).collect():
         total[first : first + band_rows] = np.frombuffer(band).reshape(-1, shape[1])
     return total
