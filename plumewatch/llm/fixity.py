@@ -38,8 +38,8 @@ def audit_replicas(catalogue: DataFrame, replicas: Mapping[str, str]) -> DataFra
     """
     if CATALOGUE in replicas:
         raise ValueError(f"no replica may be named {CATALOGUE}")
-    expected = catalogue.select(*_RANGE, "sha256").dropna().distinct()
-    leaves = {CATALOGUE: expected} | {name: hash_ranges(expected, folder) for name, folder in replicas.items()}
+    expected = settle(catalogue.select(*_RANGE, "sha256").dropna().distinct())
+    leaves = {CATALOGUE: expected} | {name: settle(hash_ranges(expected, folder)) for name, folder in replicas.items()}
     named = (rows.withColumn("replica", F.lit(name)) for name, rows in leaves.items())
     differing = differing_leaves(merkle_trees(reduce(DataFrame.unionByName, named)), len(leaves))
 
@@ -75,7 +75,7 @@ def hash_ranges(catalogue: DataFrame, folder: str) -> DataFrame:
 def merkle_trees(leaves: DataFrame) -> DataFrame:
     """All nodes of each `replica`'s tree. A node's hash covers its children's names, ranges and hashes, in order."""
     node = F.struct(F.col("file").alias("name"), F.col("ordinal").alias("number"))
-    nodes, levels = settle(leaves.select("replica", node.alias("node"), "offset", "length", "sha256")), []
+    nodes, levels = leaves.select("replica", node.alias("node"), "offset", "length", "sha256"), []
     for level in range(LEAF, ROOT - 1, -1):
         levels.append(nodes.withColumns({"level": F.lit(level), "parent": _parent(level)}))
         children = F.sort_array(F.collect_list(F.struct("node", "offset", "length", "sha256")))
