@@ -54,6 +54,20 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def argsort_hashes(hashes: np.ndarray) -> np.ndarray:
+    """Like `np.argsort` on unsigned values, but sorts their leading bits with their places packed in, which is faster.
+
+    That leaves hashes nearly in order, so the exact sort after it has little to do.
+    """
+    place_bits, width = len(hashes).bit_length(), int(hashes.max(initial=1)).bit_length()
+    packed = hashes << 64 - width
+    packed &= ~np.uint64((1 << place_bits) - 1)
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    nearly = packed.view(np.int64) & (1 << place_bits) - 1
+    return nearly if width + place_bits <= 64 else nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
 def contained(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     """Flags the values that a sorted, non-empty array holds."""
     return ordered.take(np.searchsorted(ordered, values), mode="clip") == values

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from plumewatch.llm.arrays import offsets_of, run_starts
+from plumewatch.llm.arrays import argsort_hashes, offsets_of, row_sums, run_starts
 from plumewatch.llm.frames import row_bytes
 from plumewatch.session import task_count
 
@@ -132,22 +132,22 @@ def with_corpus_counts(
             if block.counted is None:
                 keys, counts = np.unique(prints, return_counts=True)
             else:
-                keys, _, counts = _add_up(prints, block.counted[kind])
+                grouping = _Grouping(prints)
+                keys, counts = grouping.keys, grouping.sums(block.counted[kind])
             requests.append(layout.requests(0, table["node"][0].as_py(), kind, width, keys, counts))
         return pa.concat_tables(requests)
 
     def forward(hop: int) -> Callable[[pa.Table], pa.Table]:
         def ask_on(table: pa.Table) -> pa.Table:
-            keys, _, counts = _merge(table)
-            kind = table["kind"][0].as_py()
-            return layout.requests(hop, table["node"][0].as_py(), kind, bits[kind], keys, counts)
+            grouping, node, kind = _asked_for(table), table["node"][0].as_py(), table["kind"][0].as_py()
+            return layout.requests(hop, node, kind, bits[kind], grouping.keys, grouping.sums(_counts_in(table)))
 
         return ask_on
 
     def finish(table: pa.Table, replies: pa.Table) -> pa.Table:
         block, counts = read(table), []
         for kind, width in enumerate(bits):
-            ids = np.unique(block.keys[kind] >> 64 - width, return_inverse=True)[1]
+            ids = _Grouping(block.keys[kind] >> 64 - width).ids()
             counts.append(Counts(ids, *_gather(replies.filter(replies["kind"].to_numpy() == kind))))
         return block.results(*counts)
 
@@ -161,13 +161,36 @@ def with_corpus_counts(
     return blocks.cogroup(grouped(answers)).applyInArrow(finish, schema)
 
 
+class _Grouping:
+    """Keys brought together by sorting. `keys` are the distinct ones, ascending."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._order = argsort_hashes(keys)
+        self._sorted = keys[self._order]
+        self._is_new = run_starts(self._sorted)
+
+    @property
+    def keys(self) -> np.ndarray:
+        return self._sorted[self._is_new]
+
+    def ids(self) -> np.ndarray:
+        """Each key's place among the distinct ones."""
+        ids = np.empty(len(self._order), np.int64)
+        ids[self._order] = np.cumsum(self._is_new) - 1
+        return ids
+
+    def sums(self, counts: np.ndarray) -> np.ndarray:
+        return row_sums(counts[self._order], np.flatnonzero(np.append(self._is_new, True)))
+
+
 def _answer(requests: pa.Table) -> pa.Table:
-    _, ids, counts = _merge(requests)
-    return _replies(requests, Counts(ids, counts, counts.sum(), np.count_nonzero(counts)))
+    grouping = _asked_for(requests)
+    counts = grouping.sums(_counts_in(requests))
+    return _replies(requests, Counts(grouping.ids(), counts, counts.sum(), np.count_nonzero(counts)))
 
 
 def _pass_back(requests: pa.Table, replies: pa.Table) -> pa.Table:
-    return _replies(requests, Counts(_merge(requests)[1], *_gather(replies)))
+    return _replies(requests, Counts(_asked_for(requests).ids(), *_gather(replies)))
 
 
 def _replies(requests: pa.Table, found: Counts) -> pa.Table:
@@ -179,9 +202,8 @@ def _replies(requests: pa.Table, found: Counts) -> pa.Table:
     return _table(rows, _REPLIES)
 
 
-def _merge(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys = [np.cumsum(_unpack(*row)) for row in _rows(requests, "gaps", "length")]
-    return _add_up(np.concatenate(keys), _counts_in(requests))
+def _asked_for(requests: pa.Table) -> _Grouping:
+    return _Grouping(np.concatenate([np.cumsum(_unpack(*row)) for row in _rows(requests, "gaps", "length")]))
 
 
 def _gather(replies: pa.Table) -> tuple[np.ndarray, int, int]:
@@ -189,23 +211,14 @@ def _gather(replies: pa.Table) -> tuple[np.ndarray, int, int]:
     return _counts_in(replies.sort_by("sender")), total, distinct
 
 
-def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct keys, each key's place among them, and their summed counts."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    is_new = run_starts(keys)
-    ids = np.empty(len(keys), np.int64)
-    ids[order] = np.cumsum(is_new) - 1
-    return keys[is_new], ids, np.add.reduceat(counts[order], np.flatnonzero(is_new), dtype=np.int64)
-
-
 def _counts_in(messages: pa.Table) -> np.ndarray:
     return np.concatenate([_unpack(*row) for row in _rows(messages, "counts", "length")]).view(np.int64)
 
 
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress 64-bit numbers with like bytes side by side, so that their leading zeros cost nothing."""
-    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, length: int) -> np.ndarray:

@@ -144,16 +144,17 @@ class _TokenBlock:
         probability = np.ones(len(count))
         label[1 : firsts[1]], probability[1 : firsts[1]] = np.arange(len(unigrams)), unigrams
 
-        shorter = labels + 1
+        shorter, prior, histories = labels + 1, np.empty(firsts[-2]), slice(firsts[1])
         for found, ends, first, last in zip(grams[1:], self.ends[1:], firsts[1:], firsts[2:]):
+            prior[histories] = self.config.prior * np.maximum(count[histories], 1) ** self.config.prior_growth
             own, seen_at = slice(first, last), np.empty(last - first, np.int64)
             seen_at[found.ids] = ends
             label[own], history[own], suffix[own] = labels[seen_at], shorter[seen_at - 1], shorter[seen_at]
+            seen, assumed = count[history[own]], prior[history[own]]
             # A shared fingerprint must not make an n-gram more frequent than its parts.
-            count[own] = np.minimum(count[own], np.minimum(count[history[own]], count[suffix[own]]))
-            prior = self._prior(count[history[own]])
-            probability[own] = (count[own] + prior * probability[suffix[own]]) / (count[history[own]] + prior)
-            shorter[ends] = first + found.ids
+            count[own] = np.minimum(count[own], np.minimum(seen, count[suffix[own]]))
+            probability[own] = (count[own] + assumed * probability[suffix[own]]) / (seen + assumed)
+            shorter[ends], histories = first + found.ids, own
 
         is_arc = count > 0
         is_arc[_ROOT], is_arc[1 : firsts[1]] = False, True
@@ -162,7 +163,6 @@ class _TokenBlock:
         targets[label[arcs] == labels[0]] = labels[0] + 1
         targets[count[targets] == 0] = _ROOT
         states = slice(firsts[-2])
-        prior = self._prior(count[states])
         return Automaton(
             n_labels=len(unigrams),
             arcs=pd.Index(history[arcs] * len(unigrams) + label[arcs]),
@@ -171,6 +171,3 @@ class _TokenBlock:
             failure_weights=np.log10(prior / (count[states] + prior)),
             failure_targets=suffix[states],
         )
-
-    def _prior(self, counts: np.ndarray) -> np.ndarray:
-        return self.config.prior * np.maximum(counts, 1) ** self.config.prior_growth

@@ -5,6 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from plumewatch.llm.arrays import argsort_hashes
 from plumewatch.llm.frames import slices
 from plumewatch.llm.words import Words, code_points
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, words_of
@@ -49,3 +50,9 @@ def test_slices_cover_all_rows_and_isolate_long_ones():
     texts = pa.array(["ab", None, "c" * 50, "", "de", "fg"])
     assert [(rows.start, rows.stop) for rows in slices(texts, 10)] == [(0, 3), (3, 6)]
     assert not list(slices(texts[:0]))
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_packed_sorting_is_exact_even_for_values_that_differ_in_their_last_bits(values):
+    assert [values[place] for place in argsort_hashes(np.array(values, np.uint64))] == sorted(values)
