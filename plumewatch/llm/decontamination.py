@@ -148,20 +148,29 @@ class _ItemIndex:
             yield from zip(passages.text[own].tolist(), self.items.text[theirs].tolist(), starts.tolist())
 
     def _verify(self, terms: np.ndarray, item: int, start: int) -> tuple[float, bool] | None:
-        """The overlap and whether the answer is there, if that makes a leak."""
-        config, wanted = self.config, self.items.terms_of(item).tolist()
+        """The overlap and whether the answer is there, if that makes a leak.
+
+        A common subsequence has no more words than are there in any order, which rules out most candidates cheaply.
+        """
+        config, wanted = self.config, self.items.terms_of(item)
         slack = 2 * config.latent.stride + len(wanted) // 4
         first, last = max(start - slack, 0), start + len(wanted) + slack
-        matched = longest_common_subsequence(wanted, terms[first:last].tolist())
-        overlap = matched / len(wanted)
-        if matched < min(config.min_matched_words, len(wanted)):
+        is_there = np.zeros(len(self.vocabulary) + 1, bool)
+        is_there[terms[first:last]] = True
+        if not self._suffices(np.count_nonzero(is_there[wanted]), len(wanted)):
             return None
-        if overlap < min(config.paraphrase_overlap, config.copy_overlap):
+        matched = longest_common_subsequence(wanted.tolist(), terms[first:last].tolist())
+        if not self._suffices(matched, len(wanted)):
             return None
-        answer = self.answers.terms_of(item).tolist() or wanted[-config.closing_words :]
+        overlap = matched / len(wanted)
+        answer = self.answers.terms_of(item).tolist() or wanted[-config.closing_words :].tolist()
         near = terms[first : last + len(answer)].tolist()
         answered = any(near[at : at + len(answer)] == answer for at, term in enumerate(near) if term == answer[0])
         return (overlap, answered) if answered or overlap >= config.copy_overlap else None
 
+    def _suffices(self, n_matched: int, n_words: int) -> bool:
+        least_overlap = min(self.config.paraphrase_overlap, self.config.copy_overlap)
+        return n_matched >= min(self.config.min_matched_words, n_words) and n_matched / n_words >= least_overlap
+
     def _passages(self, texts: pa.Array) -> Passages:
         return Passages(texts, self.vocabulary, self.config.latent.stride)
