@@ -14,7 +14,7 @@ from plumewatch.schema import SCORE_FIELDS, SERIES_FIELDS, TEXT_FIELDS, WIRE_FIE
 
 # Marks that the parser adds to a message. They are drawn at random, so that no payload can hold or forge them.
 ENVELOPE = f"envelope_{secrets.token_hex(8)}"
-NUMBER_MARK = secrets.token_hex(8)
+NUMBER_MARK = f"#{secrets.token_hex(8)}"
 PAYLOAD = f"get(parsed.{ENVELOPE}, 0)"
 STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
@@ -67,12 +67,12 @@ def decode_messages(messages: DataFrame, fields: Iterable[str] = ()) -> DataFram
         f"startswith({PAYLOAD}.{wire}, '{NUMBER_MARK}') IS NOT FALSE" for wire in SCORE_FIELDS.values()
     )
     parsed = with_columns_once(messages, parsed=_parse([WIRE_FIELDS[name] for name in (*names, *SCORE_FIELDS)]))
-    readings = with_columns_once(
-        parsed,
-        fault=f"CASE WHEN ({is_object}) IS NOT TRUE THEN 'bad_json' WHEN NOT ({has_scores}) THEN 'bad_score' END",
-        **{name: _as_score(f"{PAYLOAD}.{wire}") for name, wire in SCORE_FIELDS.items()},
-        **{name: _as_written(f"{PAYLOAD}.{TEXT_FIELDS[name]}") for name in names},
-    ).drop("parsed")
+    fault = f"CASE WHEN ({is_object}) IS NOT TRUE THEN 'bad_json' WHEN NOT ({has_scores}) THEN 'bad_score' END"
+    readings = with_columns_once(parsed, fault=fault, payload=PAYLOAD).selectExpr(
+        "* EXCEPT (parsed, payload)",
+        *(f"{_as_score(f'payload.{wire}')} AS {name}" for name, wire in SCORE_FIELDS.items()),
+        *(f"{_as_written(f'payload.{TEXT_FIELDS[name]}')} AS {name}" for name in names),
+    )
     return with_series_columns(readings).selectExpr(
         "* EXCEPT (fault, device_id)",
         "if(fault <=> 'bad_json', NULL, device_id) AS device_id",
@@ -94,12 +94,13 @@ def usable_messages(messages: DataFrame, fields: Iterable[str] = ()) -> DataFram
 def _parse(properties: list[str]) -> str:
     """Parse `msg_value` strictly, with each of the properties as text.
 
-    Spark would respell a bare number, 0.020 as 0.02, so every number token first becomes a marked string. And it
-    stops reading after the first JSON value, so the text goes into an array before a closing mark, which anything
-    that trails the object displaces.
+    Spark would respell a bare number, 0.020 as 0.02, so every number token first becomes a string between marks.
+    And it stops reading after the first JSON value, so the text goes into an array before a closing mark, which
+    anything that trails the object displaces.
     """
     next_number = rf'\G([^"0-9-]*+(?:{JSON_STRING}[^"0-9-]*+)*+)({JSON_NUMBER})(?=\s*+[,}}\]])'
-    text = f"""regexp_replace(try_validate_utf8(string(msg_value)), r'{next_number}', '$1"{NUMBER_MARK}$2"')"""
+    marked = f'"{NUMBER_MARK}$2{NUMBER_MARK}"'
+    text = f"regexp_replace(try_validate_utf8(string(msg_value)), r'{next_number}', '$1{marked}')"
     members = [*(f"{wire}: string" for wire in properties), f"{ENVELOPE}: boolean"]
     return f"""from_json(
         '{{"{ENVELOPE}":[' || {text} || ',{{"{ENVELOPE}":true}}]}}',
@@ -108,10 +109,12 @@ def _parse(properties: list[str]) -> str:
 
 
 def _as_score(value: str) -> str:
-    return f"ifnull(try_cast(substr({value}, {len(NUMBER_MARK) + 1}) AS double), 0D)"
+    return f"ifnull(try_cast(replace(substr({value}, {len(NUMBER_MARK) + 1}), '{NUMBER_MARK}') AS double), 0D)"
 
 
 def _as_written(value: str) -> str:
-    """A marked number, alone or inside the text of an array or object, bare again."""
-    unmarked = f"""regexp_replace({value}, '"?{NUMBER_MARK}([^"]*)"?', '$1')"""
-    return f"if(contains({value}, '{NUMBER_MARK}'), {unmarked}, {value})"
+    """A marked number, alone or inside the text of an array or object, bare again.
+
+    A pattern for each field would make the generated method too long for the JVM to compile.
+    """
+    return f"""replace(replace(replace({value}, '"{NUMBER_MARK}'), '{NUMBER_MARK}"'), '{NUMBER_MARK}')"""

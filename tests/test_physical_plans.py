@@ -7,11 +7,14 @@ import pytest
 from plumewatch.plans import evaluation, loading, monitoring, scoring, stages
 from tests.support import session_settings
 
+# The JVM only interprets a method with more bytes of code than this.
+LONGEST_COMPILED_METHOD = 8000
+
 
 @pytest.fixture
 def plan_of(spark, data_root, capsys):
-    def explain(query):
-        query(spark, f"{data_root}/sf0.001").explain("formatted")
+    def explain(query, mode="formatted"):
+        query(spark, f"{data_root}/sf0.001").explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -49,6 +52,12 @@ def test_display_windows_are_pruned_before_the_shuffle(plan_of, query):
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .*, 501, Partial", plan_of(query))
 
 
+@pytest.mark.parametrize("query", [loading.decode_enriched_messages, loading.split_invalid])
+def test_the_parsers_generate_methods_that_the_jvm_compiles(plan_of, query):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query, "codegen"))
+    assert 0 < max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
 def test_the_sweep_scans_and_learns_in_one_pass(plan_of):
     plan = plan_of(scoring.model_parameter_sweep)
     assert count("Scan parquet", plan) == count("MapInArrow", plan) == 1
