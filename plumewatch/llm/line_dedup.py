@@ -4,6 +4,9 @@ A reference-count table holds the number of documents for each line key. Sharded
 count has reached the limit. Cleaning asks the filters first, so only the few suspect lines are joined with the exact
 counts. Cuckoo filters can forget: deleting documents lowers the counts and takes keys out again, and the index then
 cleans as if those documents had never come.
+
+The counts are kept as signed changes that add up. A change scans the earlier ones for the keys that it touches, but
+never rewrites them; only `save` does, to merge them.
 """
 
 from __future__ import annotations
@@ -41,7 +44,8 @@ _KEY = ["high", "low"]
 _LINES = "rank long, variant long, line long, is_first boolean, high long, low long"
 _TABLES = {
     "members": "rank long, variant long, copies long",
-    "counts": "high long, low long, n_docs long",
+    "references": "high long, low long, n_docs long",
+    "common": "high long, low long",
     "filters": "shard long, filter binary",
 }
 
@@ -52,14 +56,23 @@ class LineIndex:
 
     Lines end at a line feed. A line's key is its 128-bit hash once ASCII white space is stripped from both ends and
     A-Z is lowered; blank lines have no key. Every row counts as a document, repeated ones too.
+
+    `members` and `references` hold the changes to each document's copies and each key's count, and `common` the keys
+    that are now in the filters.
     """
 
     min_docs: int
     n_shards: int
     members: DataFrame
-    counts: DataFrame
+    references: DataFrame
+    common: DataFrame
     filters: DataFrame
 
+    @property
+    def counts(self) -> DataFrame:
+        """`n_docs` for every key that an indexed document has."""
+        return _summed(self.references)
+
     @classmethod
     def empty(cls, spark: SparkSession, min_docs: int = 10, n_shards: int = 64) -> LineIndex:
         """Allow a shard for every `TEXT_BYTES_PER_SHARD` that the corpus will reach."""
@@ -79,10 +92,11 @@ class LineIndex:
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder. The settings go last, so an unfinished copy cannot be loaded."""
+        merged = replace(self, members=_summed(self.members), references=self.counts)
         for name in _TABLES:
-            getattr(self, name).write.parquet(f"{folder}/{name}")
+            getattr(merged, name).write.parquet(f"{folder}/{name}")
         settings = F.lit(self.min_docs).alias("min_docs"), F.lit(self.n_shards).alias("n_shards")
-        self.counts.sparkSession.range(1, numPartitions=1).select(*settings).write.parquet(f"{folder}/settings")
+        self.common.sparkSession.range(1, numPartitions=1).select(*settings).write.parquet(f"{folder}/settings")
 
     def insert(self, docs: DataFrame) -> LineIndex:
         return self._changed(docs, 1)
@@ -108,25 +122,28 @@ class LineIndex:
         return with_findings(docs, self._common_lines(docs), document_key(), text)
 
     def _common_lines(self, docs: DataFrame) -> DataFrame:
-        common = self.counts.where(F.col("n_docs") >= self.min_docs)
         suspects = settle(self._suspects(_lines(docs)))
-        confirmed = join_totals(suspects, _KEY, DOCUMENT, keep=lambda keys: keys.join(common, _KEY, "left_semi"))
+        confirmed = join_totals(suspects, _KEY, DOCUMENT, keep=lambda keys: keys.join(self.common, _KEY, "left_semi"))
         return confirmed.groupBy(*DOCUMENT).agg(F.collect_set("line").alias("lines"))
 
     def _changed(self, docs: DataFrame, step: int) -> LineIndex:
-        members = self.members.union(keyed_texts(docs).select(*DOCUMENT, F.lit(step)))
-        members = settle(members.groupBy(*DOCUMENT).agg(F.sum("copies").alias("copies")).where("copies != 0"))
-        if step < 0 and not members.where("copies < 0").isEmpty():
+        members = settle(_summed(keyed_texts(docs).select(*DOCUMENT, F.lit(step).alias("copies"))))
+        if step < 0 and not _with_before(members, self.members).where("before + copies < 0").isEmpty():
             raise ValueError("cannot delete a document that is not in the index")
 
-        references = _lines(docs).where("is_first").select(*_KEY, F.lit(step), F.lit(0))
-        counts = self.counts.withColumn("before", F.col("n_docs")).union(references)
-        counts = settle(counts.groupBy(*_KEY).agg(F.sum("n_docs").alias("n_docs"), F.sum("before").alias("before")))
-        was, now = F.col("before") >= self.min_docs, F.col("n_docs") >= self.min_docs
-        common = counts.where(was | now).select(self._shard(), "low", was.alias("was"), now.alias("now"))
-        shards = self.filters.groupBy("shard").cogroup(common.groupBy("shard"))
-        filters = shards.applyInArrow(_update, _TABLES["filters"])
-        return replace(self, members=members, counts=counts.where("n_docs > 0").drop("before"), filters=settle(filters))
+        references = settle(_summed(_lines(docs).where("is_first").select(*_KEY, F.lit(step).alias("n_docs"))))
+        was, now = F.col("before") >= self.min_docs, F.col("before") + F.col("n_docs") >= self.min_docs
+        crossed = _with_before(references, self.references).where(was != now).select(*_KEY, now.alias("now"))
+        keys = self.common.withColumn("was", F.lit(True)).join(crossed, _KEY, "full")
+        keys = settle(keys.fillna({"was": False, "now": True}))
+        shards = self.filters.groupBy("shard").cogroup(keys.select(self._shard(), "low", "was", "now").groupBy("shard"))
+        return replace(
+            self,
+            members=self.members.union(members),
+            references=self.references.union(references),
+            common=keys.where("now").select(*_KEY),
+            filters=settle(shards.applyInArrow(_update, _TABLES["filters"])),
+        )
 
     def _suspects(self, lines: DataFrame) -> DataFrame:
         """The lines that the filters accept. Small filters go to the lines; otherwise the lines go to their shards."""
@@ -142,6 +159,19 @@ class LineIndex:
         return F.pmod("high", F.lit(self.n_shards)).alias("shard")
 
 
+def _summed(changes: DataFrame) -> DataFrame:
+    """Add up the last column for each key, which is the other columns. Keys that come to 0 go."""
+    *key, amount = changes.columns
+    return changes.groupBy(*key).agg(F.sum(amount).alias(amount)).where(F.col(amount) != 0)
+
+
+def _with_before(changes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add `before`, which is what the earlier changes to the row's key come to."""
+    *key, amount = changes.columns
+    touched = _summed(earlier.join(changes, key, "left_semi")).withColumnRenamed(amount, "before")
+    return changes.join(touched, key, "left").fillna({"before": 0})
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs).mapInArrow(_hash_lines, _LINES)
 

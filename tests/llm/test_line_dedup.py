@@ -70,6 +70,19 @@ def test_insertions_and_deletions_are_reversible_through_storage(spark, tmp_path
         shrunk.delete(documents(spark, new[:1]))
 
 
+def test_a_change_writes_only_its_own_counts(spark):
+    rows, late = [(number, f"footer\nline {number}") for number in range(40)], [(99, "Footer\nnew")]
+    before = LineIndex.of(documents(spark, rows), min_docs=41)
+    grown = before.insert(documents(spark, late))
+    written = set(grown.references.inputFiles()) - set(before.references.inputFiles())
+    assert spark.read.parquet(*written).count() == 2
+    assert cleaned(spark, grown, rows) == by_counting(rows, rows + late, 41) != by_counting(rows, rows, 41)
+
+    shrunk = grown.delete(documents(spark, rows[:1]))
+    assert shrunk.common.isEmpty() and shrunk.filters.isEmpty()
+    assert Counter(row.n_docs for row in shrunk.counts.collect()) == {40: 1, 1: 40}
+
+
 def test_the_limit_is_inclusive_and_a_false_alarm_of_the_filter_drops_nothing(spark, monkeypatch):
     monkeypatch.setattr(LineIndex, "_suspects", lambda _, lines: lines)
     docs = documents(spark, ["ten\nnine"] * 9 + [" TEN", None])
