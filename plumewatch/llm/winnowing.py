@@ -71,11 +71,18 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def matching_positions(one: Column, other: Column) -> Column:
-    """The positions of the first fingerprint's marks that the second has too, which locate shared passages."""
-    return let(
-        F.array_intersect(one["hash"], other["hash"]),
-        lambda shared: F.filter(one, lambda mark: F.array_contains(shared, mark["hash"]))["position"],
-    )
+    """The positions of the first fingerprint's marks that the second has too, which locate shared passages.
+
+    Looking up each mark would take quadratic time. Instead, the marks are sorted into runs of one hash, and the runs
+    are sorted together with the other's hashes, so that a shared hash comes directly before its run.
+    """
+    theirs = F.transform(other["hash"], lambda value: _run(value, F.array().cast("array<long>")))
+    merged = F.sort_array(F.concat(let(F.sort_array(one), _runs), theirs))
+
+    def shared(runs: Column) -> Column:
+        return F.filter(runs, lambda run, at: F.get(runs, at - 1)["hash"] == run["hash"])
+
+    return F.sort_array(F.flatten(let(merged, shared)["positions"]))
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -84,6 +91,23 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(marks, " ")
 
 
+def _runs(marks: Column) -> Column:
+    """Each hash of sorted marks, with all its positions."""
+
+    def is_border(at: Column) -> Column:
+        return ~F.get(marks, at - 1)["hash"].eqNullSafe(F.get(marks, at)["hash"])
+
+    def between(start: Column, end: Column) -> Column:
+        return _run(marks[start]["hash"], F.slice(marks, start + 1, end - start)["position"])
+
+    borders = F.filter(F.sequence(F.lit(0), F.size(marks)), is_border)
+    return F.zip_with(F.array_remove(borders, F.size(marks)), F.array_remove(borders, 0), between)
+
+
+def _run(value: Column, positions: Column) -> Column:
+    return F.struct(value.alias("hash"), positions.alias("positions"))
+
+
 def _roll(hashes: Column, size: int) -> Column:
     """The cyclic-polynomial rolling hash (Cohen 1997) of every run of `size` hashes.
 

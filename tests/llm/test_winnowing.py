@@ -54,6 +54,17 @@ def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
         assert places and all(before <= place < before + winnowing.window for place in places)
 
 
+def test_matching_positions_equal_a_plain_lookup_in_long_repetitive_and_empty_texts(spark):
+    writer = Writer()
+    long = writer.text(200_000)
+    pairs = [(long, writer.edited(long, 500)), ("a b " * 99, "a b " * 9), ("a " * 30, "b"), ("", "a"), ("a", "")]
+    prints = frame(spark, pairs, "a string, b string")
+    prints = prints.select(*(Winnowing().fingerprint(F.col(name)).alias(name) for name in "ab"))
+    for one, other, places in prints.select("a", "b", matching_positions(F.col("a"), F.col("b"))).collect():
+        theirs = {mark.hash for mark in other}
+        assert places == [mark.position for mark in one if mark.hash in theirs]
+
+
 def test_likeness_ignores_case_and_punctuation_and_follows_overlap(spark):
     writer = Writer()
     text = writer.text(900)
