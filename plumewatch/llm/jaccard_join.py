@@ -83,8 +83,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     Blank texts all stay, except that rows with the same id and text stay once.
     """
-    group = spare_name()
-    linked = _linked(docs, shingle_words, threshold, lambda _, found: F.struct(found["component"].alias(group)))
+    group, is_first = spare_name(), spare_name()
+
+    def columns(_: Column, found: Column) -> Column:
+        """Only rows with their component's id reach the window, which settles ties, so no crowd meets in a task."""
+        has_its_id = found.isNull() | F.col("doc_id").eqNullSafe(found["component_id"])
+        return F.struct(found["component"].alias(group), has_its_id.alias(is_first))
+
+    linked = _linked(docs, shingle_words, threshold, columns).where(is_first).drop(is_first)
     alone = F.when(F.col(group).isNull(), F.struct("doc_id", F.xxhash64("text")))
     order = Window.partitionBy(group, alone).orderBy(F.asc_nulls_last("doc_id"), "text")
     return linked.withColumn(group, F.row_number().over(order)).where(F.col(group) == 1).drop(group)

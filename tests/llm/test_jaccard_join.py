@@ -92,3 +92,10 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(9, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (4, "alone"), (5, None), (6, None)]
     kept = drop_near_duplicates(documents(spark, rows))
     assert sorted_rows(kept) == [(2, f"{text} more"), (4, "alone"), (5, None), (6, None)]
+
+
+def test_the_smallest_text_stays_where_ids_tie_or_are_all_null(spark):
+    one, other = Writer(1).text(200), Writer(2).text(200)
+    rows = [(1, f"{one} b"), (1, f"{one} a"), (3, one), (None, f"{other} b"), (None, f"{other} a"), (None, "alone")]
+    kept = drop_near_duplicates(documents(spark, rows * 2)).collect()
+    assert len(kept) == 3 and set(kept) == {(1, f"{one} a"), (None, f"{other} a"), (None, "alone")}
