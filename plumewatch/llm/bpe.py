@@ -3,9 +3,6 @@
 A pattern splits texts into pre-tokens. Those that are whole tokens, as most are in natural text, are resolved for a
 whole batch at once through a minimal perfect hash. The others are merged from their bytes, which are kept in a linked
 list under a heap of pairs, so that even a pre-token of n bytes takes only O(n log n).
-
-The pattern's classes follow the Unicode version of the installed `regex` package. Characters that are newer than
-another tokenizer's tables may be split differently there.
 """
 
 from __future__ import annotations
@@ -14,22 +11,19 @@ import base64
 import os
 from array import array
 from heapq import heapify, heappop, heappush
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from plumewatch.llm.arrays import as_binary, as_lists, bytes_of, flat, offsets_of
 from plumewatch.llm.frames import share, sliced_udf, whole_text
 from plumewatch.llm.perfect_hash import PerfectHash
+from plumewatch.llm.pre_tokens import PATTERN, pre_tokens
 from plumewatch.llm.words import hash_spans
 
-# The split pattern that belongs to the public 50,000-token rank files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 MAX_TOKENS = 1 << 21
 MEMO_ENTRIES = 1 << 19
@@ -45,7 +39,7 @@ class Vocabulary:
         by_rank = {rank: token for token, rank in ranks.items()}
         if len(by_rank) < len(ranks) or not 0 <= min(by_rank) <= max(by_rank) < MAX_TOKENS:
             raise ValueError(f"ranks must be distinct and lie between 0 and {MAX_TOKENS - 1}")
-        self.ranks, self.pattern = ranks, regex.compile(pattern)
+        self.ranks, self.pattern = ranks, pattern
         self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         keys = _hashes(pa.array(list(ranks), pa.binary()))
         self._slots = PerfectHash(keys)
@@ -61,8 +55,8 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = [self.pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
-        pieces = pa.array(chain.from_iterable(split), pa.string()).view(pa.binary()).dictionary_encode()
+        split, offsets = pre_tokens(texts, self.pattern)
+        pieces = split.dictionary_encode()
         ranks = self._rank_in_slot[self._slots.slots(_hashes(pieces.dictionary))]
         missed = pc.not_equal(self.tokens.take(ranks), pieces.dictionary)
         known = self._memo.get
@@ -70,7 +64,7 @@ class Vocabulary:
         whole = as_binary(ranks, 4 * np.arange(len(ranks) + 1))
         ids_of_piece = pc.replace_with_mask(whole, missed, pa.array(merged, pa.binary()))
         packed, starts = bytes_of(ids_of_piece.take(pieces.indices))
-        return as_lists(packed.view(np.int32), starts[offsets_of([len(found) for found in split])] // 4)
+        return as_lists(packed.view(np.int32), starts[offsets] // 4)
 
     def decode(self, token_ids: pa.ListArray | pa.BinaryArray) -> pa.BinaryArray:
         ids, counts = flat(token_ids if pa.types.is_list(token_ids.type) else _unpacked(token_ids))
