@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pandas as pd
 
 from plumewatch.model.config import ModelConfig
 
 TIE_TOLERANCE = 1e-12
+BLOCK_ROWS = 48
+# How far a support may move within a block, so that its exponential stays in range.
+MAX_DRIFT = 100
+# The support of a bucket that has not been seen yet: its odds are 0, and unlike -inf it can be multiplied by 0.
+NO_SUPPORT = -1e6
 
 
 class Forecaster:
@@ -31,34 +34,50 @@ class Forecaster:
 
         Row i's distinct active cells are `cells[offsets[i] : offsets[i + 1]]`.
         """
-        n_seen = len(self.buckets)
+        n_known = len(self.buckets)
         slot_of = {bucket: slot for slot, bucket in enumerate(self.buckets.tolist())}
-        slots = [slot_of.setdefault(bucket, len(slot_of)) for bucket in buckets.tolist()]
+        slots = np.array([slot_of.setdefault(bucket, len(slot_of)) for bucket in buckets.tolist()])
+        n_seen = np.maximum.accumulate(np.maximum(slots + 1, n_known))
         self.buckets = np.array(list(slot_of), np.int64)
-        previous, rows = np.split(self._weight_rows(np.concatenate([self.previous, cells])), [len(self.previous)])
+        rows = self._weight_rows(np.concatenate([self.previous, cells]))
+        bounds = np.concatenate([[0], offsets + len(self.previous)])
         self.previous = cells[offsets[-2] :].astype(np.int64)
 
-        weights, rate = self.weights, self.config.learning_rate
-        supports = np.full((len(slots), len(slot_of)), -np.inf)
-        step = np.zeros(len(slot_of))
-        block = weights.take(previous, 0)
-        support = np.add.reduce(block)
-        for row, (slot, (begin, end)) in enumerate(zip(slots, pairwise(offsets.tolist()))):
-            n_seen = max(n_seen, slot + 1)
-            if n_seen > 1:
-                odds = np.exp(support[:n_seen] - support[support.argmax()])
-                np.multiply(odds, -rate / np.add.reduce(odds), out=step[:n_seen])
-                step[slot] += rate
-                block += step
-                weights[previous] = block
-            previous = rows[begin:end]
-            block = weights.take(previous, 0)
-            support = np.add.reduce(block)
-            supports[row, :n_seen] = support[:n_seen]
-
-        tied = supports >= supports.max(axis=1, keepdims=True) - TIE_TOLERANCE
-        likeliest = np.where(tied, self.buckets, np.inf).argmin(axis=1)
-        return self.buckets[likeliest], self._track_values(slots, measurements.tolist(), likeliest.tolist())
+        drift = abs(self.config.learning_rate) * np.diff(bounds).max()
+        length = BLOCK_ROWS if drift * BLOCK_ROWS <= MAX_DRIFT else int(MAX_DRIFT / drift) + 1
+        likeliest = np.empty(len(slots), np.intp)
+        for first in range(0, len(slots), length):
+            block = slice(first, first + length)
+            supports = self._learn(rows, bounds[first : first + length + 2], slots[block], n_seen[block])
+            tied = supports >= supports.max(axis=1, keepdims=True) - TIE_TOLERANCE
+            likeliest[block] = np.where(tied, self.buckets, np.inf).argmin(axis=1)
+        return self.buckets[likeliest], self._track_values(slots.tolist(), measurements.tolist(), likeliest.tolist())
+
+    def _learn(self, rows: np.ndarray, bounds: np.ndarray, slots: np.ndarray, n_seen: np.ndarray) -> np.ndarray:
+        """Learn a block of rows and return their supports. `bounds` cuts out the cells of the row before, then theirs.
+
+        A step is added to every cell of one row, so it moves a later row's support once for each cell that they share.
+        The steps are thus found one by one without touching the weights, which take them all at the end.
+        """
+        n_rows, rate, rows = len(slots), self.config.learning_rate, rows[bounds[0] : bounds[-1]]
+        is_used = np.zeros(len(self.weights), bool)
+        is_used[rows] = True
+        used = is_used.nonzero()[0]
+        fired = np.zeros((n_rows + 1, len(used)))
+        fired.put((np.arange(n_rows + 1) * len(used) - 1).repeat(np.diff(bounds)) + is_used.cumsum().take(rows), 1)
+        weights, unseen = self.weights.take(used, 0), np.arange(len(self.buckets)) >= n_seen[:, None]
+        at_first, shared = fired @ weights, np.tril(fired @ fired[:-1].T, -1)
+
+        starts = np.where(unseen, -np.inf, at_first[:-1])
+        terms = np.vstack([np.zeros_like(starts), np.maximum(starts - starts.max(axis=1, keepdims=True), NO_SUPPORT)])
+        steps, ones = terms[:n_rows], np.ones(len(self.buckets))
+        for factors, step, slot in zip(np.hstack([shared[:-1], np.eye(n_rows)]), steps, slots.tolist()):
+            odds = np.exp(factors.dot(terms))
+            np.multiply(odds, -rate / odds.dot(ones), step)
+            step[slot] += rate
+        weights += fired[:-1].T @ steps
+        self.weights[used] = weights
+        return np.where(unseen, -np.inf, at_first[1:] + shared[1:] @ steps)
 
     def _weight_rows(self, active: np.ndarray) -> np.ndarray:
         """Make room for new cells and buckets, and translate cells into weight rows."""

@@ -2,11 +2,12 @@
 
 One step of one series is too little work for NumPy, so the series of an Arrow batch advance side
 by side as a single wide memory in which each has its own range of columns. They never interact.
+A series whose input changes slowly, as a busy device's does, runs alone instead and follows only what changes.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +21,11 @@ LOW_MASK = np.int32((1 << LOW_BITS) - 1)
 NEVER_DRAWN = np.iinfo(np.int32).max
 BYTE_ONES = np.full(32, 0x0101010101010101, np.uint64)
 TOP_BYTE = np.array(56, np.uint64)
+STRETCH_ROWS = 1024
+MIN_CALM_ROWS = 64
+CALM_SHARE = 0.3
+MAX_TALLY_BYTES = 1 << 27
+NEVER_FIRES = 255
 
 
 @dataclass
@@ -38,6 +44,17 @@ class Memory:
         none = np.zeros(0, np.int32)
         return cls(np.zeros(1, np.int64), none, none.reshape(0, 0), np.zeros((0, 0), np.int8), none, none)
 
+    def absorb(self, part: Memory, segments: np.ndarray) -> None:
+        """Take over what a part of this memory has learned. It began as these `segments`; its others are new."""
+        n_segments = len(self.cell) + len(part.cell) - len(segments)
+        places = np.concatenate([segments, np.arange(len(self.cell), n_segments)])
+        width = max(self.strength.shape[1], part.strength.shape[1])
+        self.cell = np.concatenate([self.cell, part.cell[len(segments) :]])
+        self.source, self.strength = (_enlarged(own, n_segments, width) for own in (self.source, self.strength))
+        self.source[places] = _enlarged(part.source, len(places), width)
+        self.strength[places] = _enlarged(part.strength, len(places), width)
+        self.n_rows, self.active, self.learners = part.n_rows, part.active, part.learners
+
 
 @dataclass
 class Activity:
@@ -65,10 +82,50 @@ def remember(
 
     Scoring looks only at segments in active columns; `predict` also lists all predicted columns.
     """
-    longest_first = sorted(range(len(columns)), key=lambda index: -len(columns[index]))
-    cohort = _Cohort(config, draws, [memories[index] for index in longest_first])
-    activities = dict(zip(longest_first, cohort.run([columns[index] for index in longest_first], predict)))
-    return [activities[index] for index in range(len(columns))]
+    together = [index for index, rows in enumerate(columns) if len(columns) > 1 and not _is_calm(rows)]
+    together.sort(key=lambda index: -len(columns[index]))
+    activities = {}
+    if len(together) > 1:
+        cohort = _Cohort(config, draws, [memories[index] for index in together])
+        activities = dict(zip(together, cohort.run([columns[index] for index in together], predict)))
+    return [
+        activities.get(index) or _remember_alone(config, draws, memory, rows, predict)
+        for index, (memory, rows) in enumerate(zip(memories, columns))
+    ]
+
+
+def _is_calm(columns: np.ndarray) -> bool:
+    """Whether the rows dwell on few column sets. This picks the quicker way, and never changes a result."""
+    sketches = np.square(columns, dtype=np.int64).sum(axis=1)
+    return len(columns) >= MIN_CALM_ROWS and len(set(sketches.tolist())) <= CALM_SHARE * len(columns)
+
+
+def _remember_alone(
+    config: ModelConfig, draws: np.ndarray, memory: Memory, columns: np.ndarray, predict: bool
+) -> Activity:
+    """Take the rows in stretches, each with only the segments that it can teach or fire, however old the memory is."""
+    height, parts = config.cells_per_column, []
+    for rows in np.array_split(columns, -(-len(columns) // STRETCH_ROWS)):
+        reached = np.zeros(config.n_columns, bool)
+        reached[rows] = reached[memory.active // height] = True
+        reached = reached.repeat(height)
+        involved = reached[memory.cell]
+        if predict:
+            links = reached[memory.source] & (memory.strength >= config.memory_connected)
+            involved |= np.count_nonzero(links, axis=1) >= config.activation_threshold
+        own = np.flatnonzero(involved)
+        part = replace(memory, cell=memory.cell[own], source=memory.source[own], strength=memory.strength[own])
+        fits = np.count_nonzero(reached) * (len(own) + rows.size) <= MAX_TALLY_BYTES
+        is_tallied = fits and (predict or _is_calm(rows))
+        learner = _Tallied(config, draws, part, reached) if is_tallied else _Cohort(config, draws, [part])
+        parts += learner.run([rows], predict)
+        memory.absorb(part, own)
+    return Activity(
+        np.concatenate([part.cells for part in parts]),
+        np.concatenate([[0], *(np.diff(part.offsets) for part in parts)]).cumsum(),
+        np.concatenate([part.n_unpredicted for part in parts]),
+        [row for part in parts for row in part.predicted_columns],
+    )
 
 
 def _count(mask: np.ndarray) -> np.ndarray:
@@ -104,11 +161,12 @@ class _Cohort:
         self.choice_of_cell = np.zeros(self.first_cell[-1], np.int16)
         self.cells_of_column = np.arange(self.first_cell[-1]).reshape(-1, config.cells_per_column)
         swing = config.memory_gain + config.memory_loss
-        levels = (0, FULL_STRENGTH, config.memory_connected, config.memory_loss, swing)
-        self.zero, self.full, self.connected, self.loss, self.swing = (np.array(level, np.int8) for level in levels)
+        levels = (0, config.memory_connected, config.memory_loss, swing)
+        self.zero, self.connected, self.loss, self.swing = (np.array(level, np.int8) for level in levels)
+        self.floor = self.ceiling = np.zeros(0, np.int8)
 
         width = _whole_words(max(config.new_synapses, *(memory.strength.shape[1] for memory in memories)))
-        self.source = np.zeros((len(self.cell), width), np.intp)
+        self.source = np.zeros((len(self.cell), width), np.int32)
         self.strength = np.zeros((len(self.cell), width), np.int8)
         self.n_segments = 1
         for memory, first in placed:
@@ -177,8 +235,8 @@ class _Cohort:
             chosen, unmatched = np.concatenate([chosen, places.searchsorted(best[matched])]), burst[~matched]
 
         segments, before, hits = segments.take(chosen), strength.take(chosen, 0), live.take(chosen, 0) > self.zero
-        after = (hits.view(np.int8) * self.swing - self.loss + before).clip(self.zero, self.full)
-        self.strength[segments] = after
+        after = self._reinforced(before, hits)
+        self._set_strengths(segments, before, after)
         cells, n_hits, was_active = self.cells_of_column.take(columns, 0), _count(hits), self.active
         self.active_mask[was_active] = 0
         self.active_mask[self.cell.take(segments)] = -1
@@ -201,6 +259,22 @@ class _Cohort:
         quiet = repeated and not len(short) and not len(burst)
         return quiet and was_active.tobytes() == self.active.tobytes() and before.tobytes() == after.tobytes()
 
+    def _reinforced(self, before: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        """Hits gain and all other synapses lose. NumPy bounds by arrays several times faster than by numbers."""
+        after = hits.view(np.int8) * self.swing - self.loss + before
+        flat = after.ravel()
+        if len(flat) > len(self.floor):
+            self.floor, self.ceiling = (np.full(2 * len(flat), level, np.int8) for level in (0, FULL_STRENGTH))
+        np.minimum(np.maximum(flat, self.floor[: len(flat)], out=flat), self.ceiling[: len(flat)], out=flat)
+        return after
+
+    def _set_strengths(self, segments: np.ndarray, before: np.ndarray, after: np.ndarray) -> None:
+        self.strength[segments] = after
+
+    def _set_synapses(self, slots: np.ndarray, sources: np.ndarray) -> None:
+        self.source.ravel()[slots] = sources
+        self.strength.ravel()[slots] = self.config.memory_initial
+
     def _add_segments(self, cells: np.ndarray) -> np.ndarray:
         """An empty segment on each cell; a cell at its limit reuses its weakest one."""
         full, reused = self.load.take(cells) >= self.config.max_segments_per_cell, []
@@ -208,8 +282,8 @@ class _Cohort:
             in_column = self.by_column[cell // self.config.cells_per_column]
             own = in_column[(in_column > 0) & (self.cell[in_column] == cell)]
             reused.append(own[self.strength[own].sum(axis=1).argmin()])
-            self.strength[reused[-1]] = 0
         if reused:
+            self._set_strengths(np.array(reused), self.strength[reused], np.zeros_like(self.strength[reused]))
             cells = cells[~full]
 
         segments = np.arange(self.n_segments, self.n_segments + len(cells))
@@ -243,8 +317,7 @@ class _Cohort:
         weakest = (strength.astype(np.int32) << LOW_BITS) + np.arange(width, dtype=np.int32)
         weakest[:, :limit].sort(axis=1)
         slots = (weakest.take(rows * width + nth) & LOW_MASK) + (segments * width).take(rows)
-        self.source.ravel()[slots] = sources
-        self.strength.ravel()[slots] = self.config.memory_initial
+        self._set_synapses(slots, sources)
 
     def _draw_sources(
         self, step: int, segments: np.ndarray, in_use: np.ndarray, rows: np.ndarray, nth: np.ndarray
@@ -291,3 +364,107 @@ class _Cohort:
         memory.source = (self.source[own, :width] - first).astype(np.int32) * (memory.strength > 0)
         memory.cell = (self.cell[own] - first).astype(np.int32)
         memory.n_rows, memory.active, memory.learners = memory.n_rows + n_rows, active, learners
+
+
+class _Tallied(_Cohort):
+    """One memory that keeps a `tally` of each segment's connected synapses to active cells, instead of recounting.
+
+    `wired` has a row for each cell that can become active, which marks the segments that the cell is connected to.
+    A row of input in which no column bursts then touches only the segments that fire.
+    """
+
+    def __init__(self, config: ModelConfig, draws: np.ndarray, memory: Memory, reached: np.ndarray) -> None:
+        super().__init__(config, draws, [memory])
+        self.row_of_cell = reached.cumsum() * reached
+        self.wired = np.zeros((np.count_nonzero(reached) + 1, len(self.cell)), np.uint8)
+        self.bar = np.full(len(self.cell), NEVER_FIRES, np.uint8)
+        self.open_bar = min(config.activation_threshold - 1, NEVER_FIRES)
+        self.outcomes: dict[tuple[bytes, bytes], tuple | None] = {}
+        self._wire(np.flatnonzero(self.strength >= self.connected), 1)
+        self._recount()
+
+    def _step(self, step: int, columns: np.ndarray, learning: np.ndarray, bursting: np.ndarray, repeated: bool) -> bool:
+        if not (repeated and self.is_barred):
+            self.bar.fill(NEVER_FIRES)
+            self.bar[self.by_column.take(columns, 0).ravel()] = self.open_bar
+            self.is_barred = True
+        segments = (self.tally > self.bar).nonzero()[0]
+        key = segments.tobytes(), columns.tobytes()
+        if key not in self.outcomes:
+            self.outcomes[key] = self._outcome(segments, columns)
+        if not (outcome := self.outcomes[key]):
+            super()._step(step, columns, learning, bursting, repeated)
+            self._recount()
+            return False
+
+        before = self.strength.take(segments, 0)
+        hits = (before & self.active_mask.take(self.source.take(segments, 0))) > self.zero
+        after = self._reinforced(before, hits)
+        self._set_strengths(segments, before, after)
+        n_hits = _count(hits)
+        short = (n_hits < self.wanted).nonzero()[0]
+        if len(short):
+            self._grow(step, segments.take(short), self.wanted - n_hits.take(short))
+
+        learning[:], active, rows = outcome
+        is_still = rows == self.tallied
+        self.active_mask[self.active] = 0
+        self.active_mask[active] = -1
+        self.active = self.learners = active
+        if not is_still:
+            for row in rows ^ self.tallied:
+                (np.add if row in rows else np.subtract)(self.tally, self.wired[row], self.tally)
+            self.tallied = rows
+        return repeated and is_still and not len(short) and before.tobytes() == after.tobytes()
+
+    def _outcome(self, segments: np.ndarray, columns: np.ndarray) -> tuple | None:
+        """The firing segments' cells as a mask of the columns, as numbers and as rows of `wired`. None for a burst."""
+        fires = np.zeros(self.n_cells, bool)
+        fires[self.cell.take(segments)] = True
+        cells = self.cells_of_column.take(columns, 0)
+        learning = fires.take(cells)
+        if np.count_nonzero(learning.any(axis=1)) < len(columns):
+            return None
+        active = cells[learning]
+        return learning, active, set(self.row_of_cell.take(active).tolist())
+
+    def _recount(self) -> None:
+        rows = self.row_of_cell.take(self.active_mask.view(bool).nonzero()[0])
+        self.tally = np.add.reduce(self.wired.take(rows, 0), dtype=np.uint8)
+        self.tallied, self.is_barred = set(rows.tolist()), False
+
+    def _wire(self, slots: np.ndarray, mark: int) -> None:
+        self.wired[self.row_of_cell.take(self.source.take(slots)), slots // self.source.shape[1]] = mark
+
+    def _set_strengths(self, segments: np.ndarray, before: np.ndarray, after: np.ndarray) -> None:
+        """Only a hit can connect, so it joins the tally; a synapse that misses and comes loose was not in it."""
+        self.strength[segments] = after
+        connected = after >= self.connected
+        crossed = ((before >= self.connected) != connected).ravel().nonzero()[0]
+        if len(crossed):
+            row, slot = np.divmod(crossed, after.shape[1])
+            owners, marks = segments.take(row), connected.take(crossed).view(np.uint8)
+            self.wired[self.row_of_cell.take(self.source[owners, slot]), owners] = marks
+            np.add.at(self.tally, owners, marks)
+
+    def _set_synapses(self, slots: np.ndarray, sources: np.ndarray) -> None:
+        displaced = slots[self.strength.take(slots) >= self.connected]
+        starts_connected = self.config.memory_initial >= self.config.memory_connected
+        if len(displaced):
+            self._wire(displaced, 0)
+        super()._set_synapses(slots, sources)
+        if starts_connected:
+            self._wire(slots, 1)
+        if starts_connected or len(displaced):
+            self._recount()
+
+    def _reserve(self, n_segments: int, width: int) -> None:
+        super()._reserve(n_segments, width)
+        if n_segments > len(self.bar):
+            self.wired = _enlarged(self.wired, len(self.wired), n_segments)
+            self.bar = _enlarged(self.bar, n_segments)
+
+    def _predicted_columns(self, n_running: int) -> list[np.ndarray]:
+        expected = np.zeros(self.config.n_columns, bool)
+        expected[self.cell[self.tally > self.open_bar] // self.config.cells_per_column] = True
+        return [expected.nonzero()[0]]

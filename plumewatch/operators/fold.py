@@ -1,15 +1,17 @@
 """Run an online learner over every key's rows in order.
 
 Spark shuffles and sorts; a task sees only a bounded buffer of its rows at a time. Learning cannot
-be split within a key, so a hot key runs as a relay: one slice per job, with the model handed on
-through shared storage. A lost executor then costs one slice, never the key's whole history. The
-other keys take no part in that: they are shuffled once, in the pass that also runs the last slices.
+be split within a key, so a hot key gets a task to itself, which starts first and runs beside those of the other keys.
+
+A key too long for one task runs as a relay: one slice per job, with the model handed on through shared storage. A
+lost executor then costs one slice, never the key's whole history. The other keys are shuffled once, in the pass that
+also runs the last slices. They wait for all earlier slices, which is why slices are long.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import pairwise
 from typing import Any, NamedTuple, Protocol
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from plumewatch.operators.skew import SEED, SLICE, Census
+from plumewatch.operators.skew import MIN_HOT_ROWS_SETTING, SEED, SLICE, Census
 from plumewatch.sources.storage import materialize, scratch_folder
 
 MODEL = "model"
@@ -29,6 +31,8 @@ KEEP = "_keep_model"
 BUFFER_ROWS = 60_000
 BUFFER_BYTES = 64 << 20
 SERIES_AT_ONCE = 16
+PIECE_ROWS = 2048
+MIN_LEG_ROWS = 10_000_000
 
 
 class Learner(Protocol):
@@ -76,10 +80,11 @@ def fold_series(
     rows = rows.withColumn(MODEL, F.lit(None).cast("binary"))
     if saved is not None:
         rows = rows.unionByName(saved.select(*keys, MODEL), allowMissingColumns=True)
-    relayed = []
-    if census.hot:
-        relayed, last_leg = _relay(rows.where(census.is_hot), order, census, partial(learn, keep=True))
-        rows = rows.where(~census.is_hot).unionByName(last_leg)
+    leg_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_LEG_ROWS)))
+    relayed, too_long = [], replace(census, task_rows=max(census.task_rows, leg_rows))
+    if too_long.hot:
+        relayed, last_leg = _relay(rows.where(too_long.is_hot), order, too_long, partial(learn, keep=True))
+        rows = rows.where(~too_long.is_hot).unionByName(last_leg)
     result = materialize(learn(rows, True)) if keep_models else learn(rows, False)
     learned = reduce(DataFrame.union, relayed, result).where(F.isnull(MODEL))
     return Folded(learned.drop(MODEL), result.where(F.isnotnull(MODEL)) if keep_models else None)
@@ -138,7 +143,9 @@ class _Task:
             for first in range(0, len(longest_first), SERIES_AT_ONCE):
                 spans = longest_first[first : first + SERIES_AT_ONCE]
                 cohort = [self._open(buffer, begin, end, resumed if begin == 0 else None) for begin, end in spans]
-                yield from self._feed([series for series in cohort if series.rows.num_rows])
+                for row in range(0, max(series.rows.num_rows for series in cohort), PIECE_ROWS):
+                    pieces = (replace(series, rows=series.rows[row : row + PIECE_ROWS]) for series in cohort)
+                    yield from self._feed([piece for piece in pieces if piece.rows.num_rows])
                 for series, (_, end) in zip(cohort, spans):
                     if end == buffer.num_rows:
                         unfinished = series
