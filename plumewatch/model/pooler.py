@@ -75,7 +75,8 @@ class Pooler:
         """Learn from the inputs in order and return rows x winners, ascending.
 
         `overlaps`, if given, is filled with each row's summed overlap before learning. Winners can
-        only gain overlap from their own input, so a run of equal inputs is learned in one step.
+        only gain overlap from their own input, so a run of equal inputs is learned in one step. Its first
+        row's overlap is in the winners' ranks, and later rows add the synapses that have connected since.
         """
         start, config = self.start, self.start.config
         firsts, lengths = _runs(seasons, buckets, FULL_STRENGTH // max(config.pooler_gain, config.pooler_loss, 1))
@@ -85,19 +86,16 @@ class Pooler:
         steps = on_bits * np.int16(config.pooler_gain + config.pooler_loss) - np.int16(config.pooler_loss)
         steps *= lengths.astype(np.int16)[:, None]
 
-        winners = np.empty((len(firsts), start.n_winners), np.int32)
+        best = np.empty((len(firsts), start.n_winners), np.int32)
+        gained = np.zeros(len(buckets) + 1, np.int64)
         of_pattern, of_column, worth = list(rank), rank.T, patterns.T * np.int32(start.stride)
         floor = np.zeros((start.n_winners, config.n_inputs), np.int16)
         ceiling, connected = floor + FULL_STRENGTH, np.array(config.pooler_connected, np.int16)
         column_mask, n_inputs = np.array(start.stride - 1, np.int32), config.n_inputs
-        for run, ((season, bucket), step, columns) in enumerate(zip(halves.tolist(), steps, winners)):
-            np.bitwise_and(start.best(of_pattern[season], of_pattern[bucket]), column_mask, columns)
-            columns = columns.astype(np.intp)
+        for first, length, (season, bucket), step, won in zip(firsts, lengths, halves.tolist(), steps, best):
+            won[:] = start.best(of_pattern[season], of_pattern[bucket])
+            columns = (won & column_mask).astype(np.intp)
             before = self.permanences.take(columns, 0)
-            if overlaps is not None:
-                rising = np.sort(before[start.exists.take(columns, 0) & on_bits[run]].astype(np.int32))
-                needed = config.pooler_connected - config.pooler_gain * np.arange(lengths[run], dtype=np.int32)
-                overlaps[firsts[run] :][: len(needed)] = len(rising) - rising.searchsorted(needed)
             after = before + step
             self.permanences[columns] = np.minimum(np.maximum(after, floor, out=after), ceiling, out=after)
             for crossing in ((before >= connected) != (after >= connected)).ravel().nonzero()[0].tolist():
@@ -105,6 +103,13 @@ class Pooler:
                 if start.exists.item(column, bit):
                     ranks = of_column[column]
                     (np.subtract if step.item(bit) > 0 else np.add)(ranks, worth[bit], ranks)
+                    if overlaps is not None and length > 1 and step.item(bit) > 0:
+                        wait = -((before.item(crossing) - config.pooler_connected) // config.pooler_gain)
+                        gained[first + wait] += 1
+                        gained[first + length] -= 1
+        if overlaps is not None:
+            overlaps[:] = gained[:-1].cumsum() - (best // start.stride).sum(axis=1).repeat(lengths)
+        winners = best & column_mask
         self.has_won[winners] = True
         winners.sort(axis=1)
         return winners.repeat(lengths, axis=0)
