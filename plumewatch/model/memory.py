@@ -21,11 +21,13 @@ LOW_MASK = np.int32((1 << LOW_BITS) - 1)
 NEVER_DRAWN = np.iinfo(np.int32).max
 BYTE_ONES = np.full(32, 0x0101010101010101, np.uint64)
 TOP_BYTE = np.array(56, np.uint64)
+SPARE_SEGMENTS = 256
 STRETCH_ROWS = 1024
 MIN_CALM_ROWS = 64
 CALM_SHARE = 0.3
 MAX_TALLY_BYTES = 1 << 27
 NEVER_FIRES = 255
+MIN_RESTING_SEGMENTS = 48
 
 
 @dataclass
@@ -292,7 +294,7 @@ class _Cohort:
         segments = np.arange(self.n_segments, self.n_segments + len(cells))
         self.n_segments += len(cells)
         if self.n_segments > len(self.cell):
-            self._reserve(2 * self.n_segments, self.source.shape[1])
+            self._reserve(self.n_segments * 5 // 4 + SPARE_SEGMENTS, self.source.shape[1])
         columns = cells // self.config.cells_per_column
         depth = self.depth.take(columns)
         if np.count_nonzero(depth == self.by_column.shape[1]):
@@ -377,52 +379,68 @@ class _Tallied(_Cohort):
     """One memory that keeps a `tally` of each segment's connected synapses to active cells, instead of recounting.
 
     `wired` has a row for each cell that can become active, which marks the segments that the cell is connected to.
-    A row of input in which no column bursts then touches only the segments that fire.
+    A row of input in which no column bursts then touches only the segments that fire and still have something to learn.
+    Most segments of an old memory do not: all their synapses are at full strength, and `rest` holds their number.
     """
 
     def __init__(self, config: ModelConfig, draws: np.ndarray, memory: Memory, reached: np.ndarray) -> None:
         super().__init__(config, draws, [memory])
         self.row_of_cell = reached.cumsum() * reached
         self.wired = np.zeros((np.count_nonzero(reached) + 1, len(self.cell)), np.uint8)
-        self.bar = np.full(len(self.cell), NEVER_FIRES, np.uint8)
+        self.rest = np.zeros(len(self.cell), np.uint8)
         self.open_bar = min(config.activation_threshold - 1, NEVER_FIRES)
+        self.can_rest = config.memory_gain > 0 and config.memory_loss > 0
+        self.bars: dict[bytes, np.ndarray] = {}
         self.outcomes: dict[tuple[bytes, bytes], tuple | None] = {}
         self._wire(np.flatnonzero(self.strength >= self.connected), 1)
         self._recount()
 
     def _step(self, step: int, columns: np.ndarray, learning: np.ndarray, bursting: np.ndarray, repeated: bool) -> bool:
-        if not (repeated and self.is_barred):
-            self.bar.fill(NEVER_FIRES)
-            self.bar[self.by_column.take(columns, 0).ravel()] = self.open_bar
-            self.is_barred = True
-        segments = (self.tally > self.bar).nonzero()[0]
-        key = segments.tobytes(), columns.tobytes()
+        name = columns.tobytes()
+        if (bar := self.bars.get(name)) is None:
+            bar = self.bars[name] = np.full(len(self.cell), NEVER_FIRES, np.uint8)
+            bar[self.by_column.take(columns, 0).ravel()] = self.open_bar
+        fires = self.tally > bar
+        key = np.packbits(fires).tobytes(), name
         if key not in self.outcomes:
-            self.outcomes[key] = self._outcome(segments, columns)
+            self.outcomes[key] = self._outcome(fires.nonzero()[0], columns)
         if not (outcome := self.outcomes[key]):
             super()._step(step, columns, learning, bursting, repeated)
+            self.rest[self.taught] = 0
             self._recount()
             return False
 
+        segments = (fires & (self.tally != self.rest)).nonzero()[0]
+        has_learned = len(segments) > 0 and self._teach(step, segments)
+        learning[:], active, rows = outcome
+        is_still = rows.tobytes() == self.tallied.tobytes()
+        if not is_still:
+            self.active_mask[self.active] = 0
+            self.active_mask[active] = -1
+            self._retally(np.add, (rows > self.tallied).nonzero()[0])
+            self._retally(np.subtract, (rows < self.tallied).nonzero()[0])
+            self.tallied = rows
+        self.active = self.learners = active
+        return repeated and is_still and not has_learned
+
+    def _retally(self, change: np.ufunc, rows: np.ndarray) -> None:
+        if len(rows):
+            change(self.tally, np.add.reduce(self.wired.take(rows, 0), 0, np.uint8), self.tally)
+
+    def _teach(self, step: int, segments: np.ndarray) -> bool:
+        """Reinforce firing segments, and say whether any changed. One that did not rests until a source is missing."""
         before = self.strength.take(segments, 0)
         hits = (before & self.active_mask.take(self.source.take(segments, 0))) > self.zero
         after = self._reinforced(before, hits)
         self._set_strengths(segments, before, after)
         n_hits = _count(hits)
+        is_worth_noting = self.can_rest and len(segments) >= MIN_RESTING_SEGMENTS
+        self.rest[segments] = np.where(_count(before != after), 0, n_hits) if is_worth_noting else 0
         short = (n_hits < self.wanted).nonzero()[0]
         if len(short):
+            self.rest[segments.take(short)] = 0
             self._grow(step, segments.take(short), self.wanted - n_hits.take(short))
-
-        learning[:], active, rows = outcome
-        is_still = rows == self.tallied
-        self.active_mask[self.active] = 0
-        self.active_mask[active] = -1
-        self.active = self.learners = active
-        if not is_still:
-            for row in rows ^ self.tallied:
-                (np.add if row in rows else np.subtract)(self.tally, self.wired[row], self.tally)
-            self.tallied = rows
-        return repeated and is_still and not len(short) and before.tobytes() == after.tobytes()
+        return len(short) > 0 or before.tobytes() != after.tobytes()
 
     def _outcome(self, segments: np.ndarray, columns: np.ndarray) -> tuple | None:
         """The firing segments' cells as a mask of the columns, as numbers and as rows of `wired`. None for a burst."""
@@ -433,12 +451,20 @@ class _Tallied(_Cohort):
         if np.count_nonzero(learning.any(axis=1)) < len(columns):
             return None
         active = cells[learning]
-        return learning, active, set(self.row_of_cell.take(active).tolist())
+        return learning, active, self._rows_of(active)
+
+    def _rows_of(self, cells: np.ndarray) -> np.ndarray:
+        rows = np.zeros(len(self.wired), bool)
+        rows[self.row_of_cell.take(cells)] = True
+        return rows
 
     def _recount(self) -> None:
-        rows = self.row_of_cell.take(self.active_mask.view(bool).nonzero()[0])
-        self.tally = np.add.reduce(self.wired.take(rows, 0), dtype=np.uint8)
-        self.tallied, self.is_barred = set(rows.tolist()), False
+        self.tallied = self._rows_of(self.active_mask.view(bool).nonzero()[0])
+        self.tally = np.add.reduce(self.wired.compress(self.tallied, 0), dtype=np.uint8)
+
+    def _add_segments(self, cells: np.ndarray) -> np.ndarray:
+        self.bars.clear()
+        return super()._add_segments(cells)
 
     def _wire(self, slots: np.ndarray, mark: int) -> None:
         self.wired[self.row_of_cell.take(self.source.take(slots)), slots // self.source.shape[1]] = mark
@@ -467,9 +493,9 @@ class _Tallied(_Cohort):
 
     def _reserve(self, n_segments: int, width: int) -> None:
         super()._reserve(n_segments, width)
-        if n_segments > len(self.bar):
+        if n_segments > len(self.rest):
             self.wired = _enlarged(self.wired, len(self.wired), n_segments)
-            self.bar = _enlarged(self.bar, n_segments)
+            self.rest = _enlarged(self.rest, n_segments)
 
     def _predicted_columns(self, n_running: int) -> list[np.ndarray]:
         expected = np.zeros(self.config.n_columns, bool)
