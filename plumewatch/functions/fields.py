@@ -33,6 +33,9 @@ def number(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' AND {is_finite(value)} THEN {value} END"
 
 
+MEASUREMENT = number("sample_measurement")
+
+
 def is_flagged(threshold: float = ALERT_THRESHOLD) -> Column:
     """Whether the row's anomaly score reaches the threshold."""
     return F.expr(f"anomaly >= {float(threshold)}D")
@@ -49,5 +52,5 @@ def with_columns_once(rows: DataFrame, **expressions: str) -> DataFrame:
 
 def with_series_columns(readings: DataFrame) -> DataFrame:
     """Add `device_id`, `event_time` and `measurement`; the last two are null where the text is invalid."""
-    typed = with_columns_once(readings, event_time=EVENT_TIME, measurement=number("sample_measurement"))
+    typed = with_columns_once(readings, event_time=EVENT_TIME, measurement=MEASUREMENT)
     return typed.selectExpr("*", f"{DEVICE_ID} AS device_id")

@@ -11,6 +11,8 @@ from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from plumewatch.model.config import ModelConfig
 
@@ -21,6 +23,7 @@ LOW_MASK = np.int32((1 << LOW_BITS) - 1)
 NEVER_DRAWN = np.iinfo(np.int32).max
 BYTE_ONES = np.full(32, 0x0101010101010101, np.uint64)
 TOP_BYTE = np.array(56, np.uint64)
+MIN_ARROW_LOOKUPS = 20_000
 SPARE_SEGMENTS = 256
 STRETCH_ROWS = 1024
 MIN_CALM_ROWS = 64
@@ -154,6 +157,8 @@ class _Cohort:
         self.n_cells = config.n_columns * config.cells_per_column
         self.first_cell = np.arange(len(memories) + 1) * self.n_cells
         self.n_rows = np.concatenate([memory.n_rows for memory in memories])
+        if any(memory.source.view(np.uint32).max(initial=0) >= self.n_cells for memory in memories):
+            raise ValueError("a memory has synapses from cells that these settings do not have")
         placed = list(zip(memories, self.first_cell))
         self.cell = np.concatenate([[0], *(memory.cell + first for memory, first in placed)])
         self.active = np.concatenate([memory.active + first for memory, first in placed])
@@ -226,7 +231,7 @@ class _Cohort:
         places = table.astype(bool).ravel().nonzero()[0]
         segments, column_of = table.take(places), places // table.shape[1]
         strength = self.strength.take(segments, 0)
-        live = strength & self.active_mask.take(self.source.take(segments, 0))
+        live = strength & self._of_sources(self.active_mask, segments)
         chosen = (_count(live >= self.connected) >= self.config.activation_threshold).nonzero()[0]
         bursting.fill(True)
         bursting[column_of.take(chosen)] = False
@@ -264,6 +269,14 @@ class _Cohort:
         quiet = repeated and not len(short) and not len(burst)
         return quiet and was_active.tobytes() == self.active.tobytes() and before.tobytes() == after.tobytes()
 
+    def _of_sources(self, by_cell: np.ndarray, segments: np.ndarray) -> np.ndarray:
+        """The entry of each synapse's source. Arrow is slower to call, but unlike NumPy does not widen the indices."""
+        sources = self.source.take(segments, 0)
+        if sources.size < MIN_ARROW_LOOKUPS:
+            return by_cell.take(sources, mode="wrap")
+        found = pc.take(pa.array(by_cell), pa.array(sources.ravel()), boundscheck=False)
+        return found.to_numpy().reshape(sources.shape)
+
     def _reinforced(self, before: np.ndarray, hits: np.ndarray) -> np.ndarray:
         """Hits gain and all other synapses lose. NumPy bounds by arrays several times faster than by numbers."""
         after = hits.view(np.int8) * self.swing - self.loss + before
@@ -332,7 +345,7 @@ class _Cohort:
         before_first = self.learners.searchsorted(self.first_cell) - 1
         n_choices = before_first[1:] - before_first[:-1]
         self.choice_of_cell[self.learners] = np.arange(len(self.learners)) - before_first[:-1].repeat(n_choices)
-        taken = self.choice_of_cell.take(self.source.take(segments, 0)) * in_use
+        taken = self._of_sources(self.choice_of_cell, segments) * in_use
         self.choice_of_cell[self.learners] = 0
 
         most = max(n_choices.tolist()) + 1
@@ -359,7 +372,7 @@ class _Cohort:
         self._mark_able(self.taught)
         segments = self.is_able.nonzero()[0]
         segments = segments[self.cell.take(segments) < self.first_cell[n_running]]
-        live = self.strength.take(segments, 0) & self.active_mask.take(self.source.take(segments, 0))
+        live = self.strength.take(segments, 0) & self._of_sources(self.active_mask, segments)
         firing = segments[_count(live >= self.connected) >= config.activation_threshold]
         expected = np.zeros((n_running, config.n_columns), bool)
         expected.put(self.cell.take(firing) // config.cells_per_column, True)
@@ -430,7 +443,7 @@ class _Tallied(_Cohort):
     def _teach(self, step: int, segments: np.ndarray) -> bool:
         """Reinforce firing segments, and say whether any changed. One that did not rests until a source is missing."""
         before = self.strength.take(segments, 0)
-        hits = (before & self.active_mask.take(self.source.take(segments, 0))) > self.zero
+        hits = (before & self._of_sources(self.active_mask, segments)) > self.zero
         after = self._reinforced(before, hits)
         self._set_strengths(segments, before, after)
         n_hits = _count(hits)

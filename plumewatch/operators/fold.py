@@ -29,9 +29,10 @@ from plumewatch.sources.storage import materialize, scratch_folder
 MODEL = "model"
 KEEP = "_keep_model"
 IS_MODEL = "_is_model"
-BUFFER_ROWS = 60_000
+# The more series a buffer holds, the more alike in length are those that advance side by side.
+BUFFER_ROWS = 400_000
 BUFFER_BYTES = 64 << 20
-SERIES_AT_ONCE = 16
+SERIES_AT_ONCE = 32
 PIECE_ROWS = 2048
 MIN_LEG_ROWS = 10_000_000
 

@@ -20,6 +20,7 @@ SLICE = "_slice"
 LENT = "_lent"
 MIN_HOT_ROWS_SETTING = "spark.plumewatch.minHotKeyRows"
 MIN_HOT_ROWS = 50_000
+MIN_TASK_ROWS = 40_000
 MAX_TASK_ROWS = 20_000_000
 CENSUS_SAMPLES_PER_HOT_KEY = 1_000
 CUT_SAMPLES_PER_SLICE = 64
@@ -65,6 +66,8 @@ class Census:
         largest = {key_hash: round(count / fraction) for key_hash, count in top}
         total = largest.pop(None, 0)
         n_tasks = min(partitions, max(spark.sparkContext.defaultParallelism, total // min_rows))
+        # Hot keys hold some cores throughout. Short tasks for the others keep cores from idling in the last wave.
+        n_tasks = max(n_tasks, min(partitions * PIECES_PER_TASK, total // MIN_TASK_ROWS))
         return cls(tuple(keys), n_tasks, max(min_rows, min(total // partitions, MAX_TASK_ROWS)), largest)
 
     @property

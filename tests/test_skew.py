@@ -65,3 +65,10 @@ def test_an_empty_table_has_no_hot_keys(skewed, split_hot_keys):
     empty = skewed[1].limit(0)
     census = Census.take(empty, ["device_id"])
     assert not census.hot and census.balance(empty).count() == 0
+
+
+def test_a_large_table_is_balanced_in_several_waves_of_short_tasks(spark):
+    table = spark.range(1_500_000).selectExpr("if(id % 5 = 0, -1, id % 4999) AS key")
+    placed = Census.take(table, ["key"]).balance(table)
+    hot, *others = sorted(placed.groupBy(F.spark_partition_id()).count().collect())
+    assert hot["count"] == 300_000 and max(row["count"] for row in others) < 60_000
