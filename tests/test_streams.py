@@ -212,3 +212,12 @@ def test_a_rehearsed_stop_leaves_input_waiting(spark, settings):
     play_with_restart(replay, Recorder(spark, settings))
     assert [len(batches) for batches in runs] == [1, 4]
     assert [number for batches in runs for batch in batches for number in batch] == list(range(500))
+
+
+def test_the_redelivery_filter_keeps_to_its_intake_when_files_are_large(spark, settings):
+    for first in (0, 4, 8):
+        deliver(settings.raw(spark), messages(spark, [reading(hour % 10) for hour in range(first, first + 4)], first))
+    job = RedeliveryFilter(spark, replace(settings, files_per_batch=4, messages_per_batch=4))
+    drain(job)
+    assert len(list(Path(job.checkpoint, "commits").glob("[0-9]*"))) == 3
+    assert sorted(row.msg_offset for row in job.cleaned.read().collect()) == list(range(10))
