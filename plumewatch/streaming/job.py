@@ -56,17 +56,19 @@ class StreamingJob(ABC):
     def follow(self, topics: Topics) -> DataFrame:
         return topics.resume(self.checkpoint) if self.settings.starts_at_latest else topics.stream()
 
-    def for_each_batch(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
+    def for_each_batch(
+        self, stream: DataFrame, write: BatchWriter, mode: str = "append", has_state: bool = True
+    ) -> StreamingQuery:
         """Like `for_each_uncached_batch`, but a batch is computed once, however often `write` reads it.
 
-        A run's first batch may be a replay, whose writes are all skipped. It is computed regardless,
-        because that is what commits its state.
+        A run's first batch may be a replay, whose writes are all skipped. If the stream `has_state`, that batch
+        is computed regardless, because that is what commits its state.
         """
         calls = itertools.count()
 
         def write_cached(batch: DataFrame, name: str) -> None:
             with cached(batch):
-                if next(calls) == 0:
+                if has_state and next(calls) == 0:
                     batch.write.mode("append").format("noop").save()
                 write(batch, name)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumewatch.functions.routing import home_partition
+from plumewatch.schema import MESSAGE_COLUMNS
 from plumewatch.settings import Settings
 from plumewatch.sources.messages import decode_messages
 from plumewatch.sources.topics import topic_names
@@ -32,16 +33,25 @@ class TopicResizer(StreamingJob):
 
     def start(self) -> StreamingQuery:
         decoded = decode_messages(self.settings.raw(self.spark).stream())
-        return self.for_each_batch(decoded.withColumn("reason", F.expr("if(readable, NULL, reason)")), self._move)
+        return self.for_each_batch(self._routed(decoded), self._move, has_state=False)
 
-    def _move(self, decoded: DataFrame, name: str) -> None:
+    def _routed(self, decoded: DataFrame) -> DataFrame:
+        """Messages with their destination. It is cached with the batch, which `send` reads more than once."""
         counts = [self.settings.partitions(new) for new in self.resized.names]
         sizes = F.map_from_arrays(F.lit(list(self.resized.names)), F.lit(counts))
         topic = F.concat("topic", F.lit(self.suffix))
-        readable = self.dead_letters.divert(decoded, name).withColumns({"topic": topic, "n_partitions": sizes[topic]})
-        rows = readable.selectExpr(
-            "topic",
-            f"{home_partition('device_id', 'n_partitions')} AS partition_no",
+        return decoded.withColumns({"new_topic": topic, "n_partitions": sizes[topic]}).selectExpr(
+            *MESSAGE_COLUMNS,
+            "device_id",
+            "if(readable, NULL, reason) AS reason",
+            "new_topic",
+            f"if(readable, {home_partition('device_id', 'n_partitions')}, NULL) AS new_partition",
+        )
+
+    def _move(self, routed: DataFrame, name: str) -> None:
+        rows = self.dead_letters.divert(routed, name).selectExpr(
+            "new_topic AS topic",
+            "new_partition AS partition_no",
             "binary(device_id) AS msg_key",
             "msg_value",
             "msg_offset AS old_offset",

@@ -6,16 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from plumewatch.schema import MESSAGE_COLUMNS, TEXT_FIELDS
+from plumewatch.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA, TEXT_FIELDS
 from plumewatch.sources.messages import decode_messages
 from plumewatch.sources.replay import Replay
+from plumewatch.sources.topics import FolderTopics
 from plumewatch.streaming.alerts import Alerter
 from plumewatch.streaming.archive import Archiver
 from plumewatch.streaming.intake import DeviceSequencer, MessageGuard, RedeliveryFilter
 from plumewatch.streaming.job import StreamingJob
 from plumewatch.streaming.loader import Loader
 from plumewatch.streaming.monitors import ChartMonitor, DeviceMonitor
-from plumewatch.streaming.rehearsal import drain, play_with_restart
+from plumewatch.streaming.rehearsal import drain, play_with_restart, running
 from plumewatch.streaming.resizer import TopicResizer
 from plumewatch.streaming.subscription import Subscription
 from plumewatch.streaming.summaries import StatusBoard, WindowSummary
@@ -42,6 +43,13 @@ def run_with_crash(topics, first, second, *jobs):
     drain(*jobs)
 
 
+def messages_read(job):
+    """Run the job over the input that waits, and count what its scans of the topic returned."""
+    with running(job) as (query,):
+        job.wait_for(query)
+        return sum(progress.numInputRows for progress in query.recentProgress)
+
+
 def test_the_loader_sends_readings_in_order_under_the_device_key(spark, settings):
     readings = [reading(), reading(time_local="01:00", time_gmt="06:00")]
     write_files(settings, {"two.csv": map(line, readings)})
@@ -99,6 +107,35 @@ def test_resized_topics_have_their_own_partition_counts(spark, settings):
     assert resizer.dead_letters.read().select("msg_value").collect() == [(NOISE,)]
 
 
+def test_the_resizer_reads_and_routes_a_message_once(spark, settings, monkeypatch, capsys):
+    send = FolderTopics.send
+    monkeypatch.setattr(FolderTopics, "send", lambda topics, rows, *rest: rows.explain() or send(topics, rows, *rest))
+    deliver(settings.raw(spark), messages(spark, [reading(), NOISE]))
+    resizer = TopicResizer(spark, settings)
+    assert messages_read(resizer) == 2
+    on_every_read = capsys.readouterr().out
+    assert "InMemoryTableScan" in on_every_read and "aggregate(split(device_id" not in on_every_read
+    lose_last_commit(resizer)
+    assert messages_read(resizer) == 0
+    assert Path(resizer.checkpoint, "commits", "0").exists()
+    assert resizer.resized.read().count() == resizer.dead_letters.read().count() == 1
+
+
+def test_the_resizer_keeps_repeats_and_sets_odd_messages_aside(spark, settings):
+    # Deliberately empty and damaged values, made up for the test.
+    good, other, bad_score = payload(reading()), payload(reading(1)), payload(reading(anomaly="high"))
+    arrived = [(3, 0, None, good), (3, 0, None, good), (1, 0, b"wrong", other), (0, 1, b"", b"{}")]
+    unreadable = [(0, 2, None, None), (0, 3, b"key", b""), (5, 4, b"key", bad_score)]
+    resizer = TopicResizer(spark, replace(settings, raw_partitions=1))
+    for rows in (arrived, [], unreadable):
+        deliver(settings.raw(spark), frame(spark, [("air_raw", *row) for row in rows], MESSAGE_SCHEMA))
+    drain(resizer)
+    moved = [*((DEVICE.encode(), value) for value in (other, good, good)), (b"null-null-null-null-null", b"{}")]
+    assert sorted_rows(resizer.resized.read()) == [("air_raw_v2", 0, offset, *row) for offset, row in enumerate(moved)]
+    faults = [("bad_json", None), ("bad_json", None), ("bad_score", DEVICE)]
+    assert sorted_rows(resizer.dead_letters.read()) == [("air_raw", *row, *why) for row, why in zip(unreadable, faults)]
+
+
 def test_the_archive_can_fail_instead_of_quarantining(spark, settings):
     deliver(settings.enriched(spark), messages(spark, [reading(), NOISE], topic="air_enriched"))
     with pytest.raises(StreamingQueryException, match="bad_json in air_enriched, partition 0, offset 1"):
