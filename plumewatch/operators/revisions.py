@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumewatch.functions.fields import MEASUREMENT
 from plumewatch.operators.readings import latest_versions, usable_readings
 from plumewatch.schema import LINE_ORDER, SERIES_SCHEMA, TEXT_FIELDS, TEXT_SCHEMA
 from plumewatch.sources.csv_files import usable_lines
@@ -13,27 +16,44 @@ from plumewatch.sources.tables import KeyedTable
 KEY = ["device_id", "event_time"]
 CONTENT = ["measurement", *TEXT_FIELDS]
 
+# In a usable reading these follow exactly from other columns. `time_length` tells 5:00 from 05:00.
+DERIVED = {
+    "measurement": MEASUREMENT,
+    "date_gmt": "left(string(event_time), 10)",
+    "time_gmt": "right(left(string(event_time), 16), time_length)",
+}
+# The fields that a device repeats lie side by side in the shuffle, where they compress as one run.
+PER_READING = ["date_of_last_change", "date_local", "time_local", "sample_measurement", "uncertainty", "qualifier"]
+SHUFFLED = ["time_length", *(name for name in CONTENT if name not in (*DERIVED, *PER_READING)), *PER_READING]
+
 
 class ReadingStore:
     """`outcome` tells how a row came to be current: 'kept' from the first load, 'inserted' or 'updated'."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, f"{SERIES_SCHEMA}, {TEXT_SCHEMA}, outcome string", KEY)
+        schema = f"{SERIES_SCHEMA}, {TEXT_SCHEMA}, outcome string"
+        self._table = KeyedTable(spark, folder, schema, KEY, bulk_changes=True)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def load(self, readings: DataFrame) -> None:
         """Fill the store, once, from a table of readings as they were received."""
-        current = latest_versions(usable_readings(readings), ["seq"], CONTENT)
+        current = _latest_content(usable_readings(readings), ["seq"])
         self._table.upsert(current.withColumn("outcome", F.lit("kept")), "first-load")
 
     def merge(self, lines: DataFrame, name: str, skip_header: bool = True) -> None:
         """Upsert a delivery. A line replaces the stored reading unless that has a later revision date."""
-        delivered = latest_versions(usable_lines(lines, skip_header), LINE_ORDER, CONTENT)
+        delivered = _latest_content(usable_lines(lines, skip_header), LINE_ORDER)
         revision = F.ifnull("date_of_last_change", F.lit(""))
         stored = self.read().select(*KEY, revision.alias("stored_revision"))
         is_new = F.isnull("stored_revision")
         changes = delivered.join(stored, KEY, "left").where(is_new | (revision >= F.col("stored_revision")))
         outcome = F.when(is_new, "inserted").otherwise("updated")
         self._table.upsert(changes.select(*KEY, *CONTENT, outcome.alias("outcome")), name)
+
+
+def _latest_content(usable: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
+    """The whole latest version of each reading. Derived columns stay out of the shuffle and are restored after it."""
+    winners = latest_versions(usable.withColumn("time_length", F.length("time_gmt")), arrival_order, SHUFFLED)
+    return winners.withColumns({name: F.expr(value) for name, value in DERIVED.items()}).select(*KEY, *CONTENT)

@@ -18,6 +18,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumewatch.session import MAX_BROADCAST_ROWS
 from plumewatch.sources.storage import Files
 
 NOTE_FILE = "_note.json"
@@ -84,12 +85,21 @@ class KeyedTable:
 
     An upsert writes only the changed rows. Every `snapshot_every` writes it stores the whole table
     instead. Readers start there, so the Parquet files of earlier writes can be retired; their folders must stay.
+
+    Spark sizes the changed keys by their compressed files, and may broadcast millions. With `bulk_changes`,
+    readers count them from the files' footers and join more than `MAX_BROADCAST_ROWS` through a shuffle.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = 16,
+        bulk_changes: bool = False,
     ) -> None:
-        self.keys, self.snapshot_every = list(keys), snapshot_every
+        self.keys, self.snapshot_every, self.bulk_changes = list(keys), snapshot_every, bulk_changes
         self._log = AppendTable(spark, folder, schema)
 
     def has(self, name: str) -> bool:
@@ -107,6 +117,8 @@ class KeyedTable:
         if len(writes) < 2:
             return base
         changes = self._log.read(*writes[1:])
+        if self.bulk_changes and changes.count() > MAX_BROADCAST_ROWS:
+            base = base.hint("merge")
         if len(writes) > 2:
             newest = F.max_by(F.struct(*base.columns), "_metadata.file_path")
             changes = changes.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
