@@ -153,6 +153,42 @@ def test_the_guard_can_fail_instead_of_diverting(spark, settings):
     assert guard.dead_letters.read().orderBy("msg_offset").select("reason", "msg_value").first() == ("bad_json", NOISE)
 
 
+def test_the_guard_reads_a_message_once_and_caches_only_rejected_bytes(spark, settings):
+    cached_values = []
+
+    class WatchedGuard(MessageGuard):
+        def _split(self, decoded, name):
+            super()._split(decoded, name)
+            cached_values.extend(sorted_rows(decoded.select("msg_offset", "msg_key", "msg_value")))
+
+    deliver(settings.raw(spark), messages(spark, [reading(), NOISE]))
+    assert messages_read(WatchedGuard(spark, settings)) == 2
+    assert cached_values == [(0, None, None), (1, b"ignored", NOISE)]
+    guard = MessageGuard(spark, settings)
+    lose_last_commit(guard)
+    assert messages_read(guard) == 0
+    assert guard.usable.read().count() == guard.dead_letters.read().count() == 1
+
+
+def test_the_guard_puts_odd_and_repeated_messages_on_one_side_each(spark, settings):
+    # Deliberately empty and damaged values, made up for the test.
+    no_code = reading(poc=None)
+    usable = [("air_raw", 0, 0, None, payload(no_code))] * 2
+    rejected = [
+        ("air_raw", 0, 1, None, None, "bad_json", None),
+        ("air_raw", 0, 2, b"", b"", "bad_json", None),
+        *[("air_raw", 0, 3, b"key", payload(reading(anomaly="high")), "bad_score", DEVICE)] * 2,
+        ("air_raw", 0, 4, NOISE, b"{}", "bad_time", "null-null-null-null-null"),
+        ("air_raw", 0, 5, None, payload(reading(value="NaN")), "bad_measurement", DEVICE),
+    ]
+    for rows in ([], [*usable, *rejected]):
+        deliver(settings.raw(spark), frame(spark, [row[:5] for row in rows], MESSAGE_SCHEMA))
+    guard = MessageGuard(spark, settings)
+    drain(guard)
+    assert guard.usable.read().select(*TEXT_FIELDS).toArrow().to_pylist() == [no_code] * 2
+    assert sorted_rows(guard.dead_letters.read()) == rejected
+
+
 def test_a_subscription_moves_only_its_own_offsets(spark, settings):
     for partition_no in (0, 1):
         deliver(settings.raw(spark), messages(spark, [reading(), NOISE, reading()], 10, partition_no=partition_no))
